@@ -1,8 +1,12 @@
-"""Keyed merges, expressed as the rows to add and the rows to remove."""
+"""Keyed merges, expressed as the rows to add and the rows to remove.
+
+The rules of a merge are SQL expressions, as in ``MERGE INTO``: a plain column is the new row's, and
+``stored.<column>`` is the stored row's.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHANGE = "change"
@@ -12,12 +16,10 @@ REMOVED = "removed"
 # New ids are counted out in this many independent lanes, so no task numbers all the rows.
 ID_LANES = 4096
 
-_STORED = "_stored"
-
 
 def tagged(rows: DataFrame, change: str) -> DataFrame:
     """Mark all of ``rows`` as added or as removed."""
-    return rows.withColumn(CHANGE, F.lit(change))
+    return rows.selectExpr("*", f"'{change}' AS {CHANGE}")
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -25,60 +27,57 @@ def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return rows.join(_sharing_keys(stored, rows, key), list(key), "left_anti")
 
 
-def stored_value(name: str) -> Column:
-    """In the rules of a merge, a column of the stored row. Plain columns are the new row's."""
-    return F.col(_STORED)[name]
-
-
-def keeping(*names: str) -> dict[str, Column]:
+def keeping(*names: str) -> dict[str, str]:
     """The ``on_update`` rule that leaves these columns as stored."""
-    return {name: stored_value(name) for name in names}
+    return {name: f"stored.{name}" for name in names}
 
 
 def merge_changes(
     rows: DataFrame,
     stored: DataFrame,
     key: Sequence[str],
-    on_update: Mapping[str, Column],
-    update_if: Column | None = None,
-    delete_if: Column | None = None,
+    on_update: Mapping[str, str],
+    update_if: str = "true",
+    delete_if: str = "false",
 ) -> DataFrame:
     """The changes that merge ``rows`` into ``stored``. A row equal to the stored one makes none."""
-    old, new = F.col(_STORED), F.struct(*stored.columns)
-    found = _sharing_keys(stored, rows, key).select(*key, F.struct(*stored.columns).alias(_STORED))
-    paired = rows.join(found, list(key), "left").withColumns(
-        {name: F.when(old.isNull(), F.col(name)).otherwise(on_update[name]) for name in on_update}
+    values = ", ".join(
+        f"if(stored IS NULL, {name}, {on_update[name]}) AS {name}" if name in on_update else name
+        for name in stored.columns
+    )
+    updated = f"({update_if}) AND merged != stored"
+    changes = f"""explode(map(
+        '{REMOVED}', if(deleted OR {updated}, stored, NULL),
+        '{ADDED}', if(NOT deleted AND (stored IS NULL OR {updated}), merged, NULL)
+    )) AS ({CHANGE}, row)"""
+    found = _sharing_keys(stored, rows, key).selectExpr(*key, "struct(*) AS stored")
+    return (
+        rows.join(found, list(key), "left")
+        .selectExpr("*", f"struct({values}) AS merged", f"{delete_if} AS deleted")
+        .selectExpr(changes)
+        .where("row IS NOT NULL")
+        .selectExpr("row.*", CHANGE)
     )
-    deleted = F.lit(False) if delete_if is None else delete_if
-    updated = new != old if update_if is None else update_if
-    removal = F.when(deleted | updated, old.withField(CHANGE, F.lit(REMOVED)))
-    addition = F.when(~deleted & (old.isNull() | updated), new.withField(CHANGE, F.lit(ADDED)))
-    return paired.select(F.inline(F.array(removal, addition))).where(F.col(CHANGE).isNotNull())
 
 
 def without_removed(
     added: DataFrame, removed: DataFrame, key: Sequence[str], version: str
 ) -> DataFrame:
     """The added rows that no later ``version`` has removed."""
-    last = removed.groupBy(*key).agg(F.max(version).alias(version)).alias("removed")
-    same_key = [F.col(f"added.{name}") == F.col(f"removed.{name}") for name in key]
-    earlier = F.col(f"added.{version}") < F.col(f"removed.{version}")
-    return added.alias("added").join(last, [*same_key, earlier], "left_anti")
+    same_key = " AND ".join(f"added.{name} = removed.{name}" for name in key)
+    removes = F.expr(f"{same_key} AND added.{version} < removed.{version}")
+    return added.alias("added").join(removed.alias("removed"), removes, "left_anti")
 
 
 def with_action(
     rows: DataFrame, added: DataFrame, removed: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """Label each row of a merged table as ``inserted``, ``updated`` or ``kept``."""
-    action = (
-        F.when(F.col("was_removed"), "updated")
-        .when(F.col("was_added"), "inserted")
-        .otherwise("kept")
-    )
+    action = "CASE WHEN was_removed THEN 'updated' WHEN was_added THEN 'inserted' ELSE 'kept' END"
     return (
-        rows.join(added.select(*key, F.lit(True).alias("was_added")), list(key), "left")
-        .join(removed.select(*key, F.lit(True).alias("was_removed")), list(key), "left")
-        .select(*rows.columns, action.alias("action"))
+        rows.join(added.selectExpr(*key, "true AS was_added"), list(key), "left")
+        .join(removed.selectExpr(*key, "true AS was_removed"), list(key), "left")
+        .selectExpr(*rows.columns, f"{action} AS action")
     )
 
 
@@ -88,11 +87,11 @@ def new_ids(highest: Column, spread_by: Sequence[str], order: Sequence[str]) ->
     Hashes of the key would collide among billions of rows, and one global sequence would pass them
     all through one task. Here each row falls into a lane, and the lanes' counts are interleaved.
     """
-    lane = F.pmod(F.xxhash64(*spread_by), F.lit(ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*order)).cast("bigint") - 1
-    return F.coalesce(highest, F.lit(0)) + 1 + turn * ID_LANES + lane
+    lane = f"pmod(xxhash64({', '.join(spread_by)}), {ID_LANES})"
+    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {', '.join(order)}) - 1L"
+    return highest + F.expr(f"1 + ({turn}) * {ID_LANES} + {lane}")
 
 
 def _sharing_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Narrow ``stored`` first: a small batch is then broadcast and the table is not shuffled."""
-    return stored.join(rows.select(*key), list(key), "left_semi")
+    return stored.join(rows, list(key), "left_semi").selectExpr(*stored.columns)

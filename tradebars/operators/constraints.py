@@ -17,10 +17,10 @@ class ConstraintViolation(ValueError):
     """Rows break a required column, a unique key or a foreign key."""
 
 
-def check_schema(rows: DataFrame, spec: TableSpec) -> None:
+def check_schema(rows: DataFrame, spec: TableSpec, ignore: str | None = None) -> None:
     """Refuse missing, surplus and mistyped columns. Their order does not matter."""
-    found = {field.name: field.dataType.simpleString() for field in rows.schema}
-    declared = {name: kind.simpleString() for name, kind in spec.types.items()}
+    found = {name: kind for name, kind in rows.dtypes if name != ignore}
+    declared = spec.sql_types
     problems = [
         f"{name} is {found.get(name, 'absent')} but should be {declared.get(name, 'absent')}"
         for name in declared | found

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradebars.functions.times import interval, iso_text, parse_time, time_literal
 from tradebars.operators.bars import BUCKET, bars_for
-from tradebars.operators.changes import keeping, stored_value
+from tradebars.operators.changes import keeping
 from tradebars.operators.paging import top_per_group
 from tradebars.operators.star import with_listing
 from tradebars.schemas import DEAD_LETTER, JOB_FIELDS
@@ -37,6 +37,12 @@ UNLISTED_ERROR = "symbol is not listed in dim_symbol"
 # The attempt id of a dead letter whose attempt is in no log.
 UNLOGGED_ATTEMPT = 0
 
+# How a ledger entry updates a stored job: what none of its attempts sets carries over.
+LEDGER_UPDATE = keeping("job_type", "time_bucket", "created_at") | {
+    "duration_ms": "if(sets_duration, duration_ms, stored.duration_ms)",
+    "error_msg": "if(sets_error, error_msg, stored.error_msg)",
+}
+
 
 def jobs_for(buckets: DataFrame, batch: Column) -> DataFrame:
     """Make each row a job. The id follows from batch and bucket, so a rerun names the same jobs."""
@@ -173,7 +179,7 @@ def dead_letters_of_builds(builds: DataFrame, batch: str) -> DataFrame:
 
 
 def ledger_entries(attempts: DataFrame) -> DataFrame:
-    """Fold each job's started attempts into one ledger row, to merge by :func:`ledger_update`.
+    """Fold each job's started attempts into one ledger row, to merge by ``LEDGER_UPDATE``.
 
     The last attempt gives status and retry count. The duration is that of the last success, and
     the error that of the last attempt to end the job, a success clearing it. Repeated rows and
@@ -200,14 +206,6 @@ def ledger_entries(attempts: DataFrame) -> DataFrame:
     )
 
 
-def ledger_update() -> dict[str, Column]:
-    """How :func:`ledger_entries` updates a stored job: what no attempt sets carries over."""
-    return keeping("job_type", "time_bucket", "created_at") | {
-        name: F.when(F.col(is_set), F.col(name)).otherwise(stored_value(name))
-        for name, is_set in [("duration_ms", "sets_duration"), ("error_msg", "sets_error")]
-    }
-
-
 def _unlogged_letters(jobs: DataFrame) -> DataFrame:
     letters = jobs.withColumn("attempt_id", F.lit(UNLOGGED_ATTEMPT).cast("bigint"))
     return letters.select(*DEAD_LETTER.columns)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tradebars.operators import landing
 from tradebars.operators.bars import buckets_of
-from tradebars.operators.changes import stored_value
 from tradebars.operators.jobs import jobs_for
 from tradebars.operators.landing import OnDuplicate
 from tradebars.plans.run import Run, together
@@ -16,20 +15,21 @@ from tradebars.sources.warehouse import Warehouse
 
 def land(
     warehouse: Warehouse,
-    messages: DataFrame,
+    normalized: DataFrame,
     run: Run,
     on_duplicate: OnDuplicate = OnDuplicate.LAST,
 ) -> Changes:
-    """Merge messages into the raw table, quarantine those that cannot land, and return the raw
-    table's changes. A message that is older than the stored version of its trade changes nothing.
+    """Merge normalized messages into the raw table and return its changes.
+
+    Those that cannot land go to the quarantine. A message that is older than the stored version of
+    its trade changes nothing.
     """
-    normalized = landing.normalize(messages)
     winners = landing.winning_trades(normalized, on_duplicate)
 
     def store() -> Changes:
         if on_duplicate is OnDuplicate.FIRST:
             return warehouse.raw.insert_missing(winners, step=run.name)
-        newer = F.coalesce(F.col("message_id") > stored_value("message_id"), F.lit(True))
+        newer = "stored.message_id IS NULL OR message_id > stored.message_id"
         return warehouse.raw.merge(winners, update_if=newer, step=run.name)
 
     def quarantine() -> Changes:
@@ -50,11 +50,11 @@ def consume(
 
     A corrected trade touches the bucket that it leaves as well as the one that it enters.
     """
-    changes = land(warehouse, messages, run, on_duplicate)
+    normalized = landing.normalize(messages)
+    changes = land(warehouse, normalized, run, on_duplicate)
     touching = changes.touched.select("symbol", "event_time")
     if on_duplicate is OnDuplicate.LAST:
         # A version that is superseded within the batch counts too, as it would have in a batch of
         # its own. Otherwise the split into batches would decide which bars are rebuilt.
-        versions = landing.landed(landing.normalize(messages))
-        touching = touching.unionByName(versions.select("symbol", "event_time"))
+        touching = touching.unionByName(landing.landed(normalized).select("symbol", "event_time"))
     return enqueue(warehouse, jobs_for(buckets_of(touching), F.lit(run.name)), run)

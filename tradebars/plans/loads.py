@@ -1,5 +1,8 @@
 """Whole loads: from messages or posted bodies to the star schema, and rebuilds from raw trades."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from tradebars.plans import serving
 from tradebars.plans.consumer import consume
 from tradebars.plans.ingest import read_requests
 from tradebars.plans.run import Run, together
-from tradebars.plans.star_load import FactMode, announce, check_star, days_of, store_bars
-from tradebars.plans.worker import WorkDone, run_jobs
+from tradebars.plans.star_load import FactMode, check_star, days_of, store_bars
+from tradebars.plans.worker import Work, WorkDone, build, store
 from tradebars.scratch import pin
 from tradebars.sources.warehouse import Warehouse
 
@@ -25,8 +28,29 @@ def load_messages(
     on_duplicate: OnDuplicate = OnDuplicate.LAST,
 ) -> WorkDone:
     """Land messages and rebuild every bar that they touch, however old it is."""
-    jobs = consume(warehouse, messages, run, on_duplicate)
-    return run_jobs(warehouse, jobs, run, mode, drop_empty=True)
+    return load_batches(warehouse, [(messages, run)], mode, on_duplicate)
+
+
+def load_batches(
+    warehouse: Warehouse,
+    batches: Sequence[tuple[DataFrame, Run]],
+    mode: FactMode = FactMode.REFRESH,
+    on_duplicate: OnDuplicate = OnDuplicate.LAST,
+) -> WorkDone:
+    """Load batches of messages in order, and return the work done for the last.
+
+    While one batch's bars are being stored, the next is landed and built. The two halves write to
+    different tables, so the result is that of loading the batches strictly one after another.
+    """
+
+    def prepare(messages: DataFrame, run: Run) -> Work:
+        return build(warehouse, consume(warehouse, messages, run, on_duplicate), run)
+
+    work = prepare(*batches[0])
+    for batch in batches[1:]:
+        storing = partial(store, work, mode, drop_empty=True)
+        _, work = together(warehouse.spark, storing, partial(prepare, *batch))
+    return store(work, mode, drop_empty=True)
 
 
 def load_requests(
@@ -65,7 +89,7 @@ def backfill(warehouse: Warehouse, run: Run, trades: DataFrame | None = None) ->
     letters = lifecycle.dead_letters_of_builds(builds, "backfill")
     together(
         warehouse.spark,
-        lambda: serving.renew(warehouse, announce(warehouse, facts, run), run),
+        lambda: serving.follow(warehouse, facts, run),
         lambda: warehouse.dead_letters.insert_missing(letters, step=run.name),
         lambda: check_star(warehouse),
     )

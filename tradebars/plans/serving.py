@@ -9,6 +9,7 @@ from tradebars.operators.paging import Page, page_of, with_totals
 from tradebars.operators.reports import BarFilter, matching_bars, report_order
 from tradebars.operators.serving import SERVED_BARS, latest_bars
 from tradebars.plans.run import Run
+from tradebars.plans.star_load import announce
 from tradebars.sources.table import Changes
 from tradebars.sources.warehouse import Warehouse
 
@@ -21,13 +22,16 @@ def preload(warehouse: Warehouse, facts: DataFrame | None = None) -> Changes:
 
 def renew(warehouse: Warehouse, notices: DataFrame, run: Run) -> None:
     """Replace the served bars of the symbols that ``notices`` name. A null symbol means all."""
-    total, named = notices.agg(F.count("*"), F.count("symbol")).first()
-    if named < total:
+    if notices.where("symbol IS NULL").isEmpty():
+        _renew_symbols(warehouse, notices, run)
+    else:
         preload(warehouse)
-    elif named:
-        old = warehouse.latest_bars.read().join(notices, "symbol", "left_semi")
-        new = latest_bars(warehouse.facts.read().join(notices, "symbol", "left_semi"))
-        warehouse.latest_bars.swap(old, new, step=run.name)
+
+
+def follow(warehouse: Warehouse, facts: Changes, run: Run) -> None:
+    """After a write to the facts, announce the changed symbols and renew their served bars."""
+    if facts:
+        _renew_symbols(warehouse, announce(warehouse, facts, run), run)
 
 
 def report(
@@ -46,3 +50,9 @@ def report(
     hot = symbol_only and page.offset + page.length <= SERVED_BARS
     source = matching_bars(warehouse.latest_bars.read(), wanted) if hot else matches
     return with_totals(page_of(source, report_order(sort), page), matches, page)
+
+
+def _renew_symbols(warehouse: Warehouse, symbols: DataFrame, run: Run) -> None:
+    old = warehouse.latest_bars.read().join(symbols, "symbol", "left_semi")
+    new = latest_bars(warehouse.facts.read().join(symbols, "symbol", "left_semi"))
+    warehouse.latest_bars.swap(old, new, step=run.name)

@@ -45,7 +45,7 @@ def upsert_staging(warehouse: Warehouse, bars: DataFrame, run: Run, days: Days =
     return warehouse.staging.merge(
         bars.withColumn("created_at", time_literal(run.at)),
         on_update=keeping("created_at"),
-        delete_if=F.col("event_count").isNull(),
+        delete_if="event_count IS NULL",
         days=days,
         step=run.name,
     )
@@ -55,8 +55,8 @@ def load_facts(
     warehouse: Warehouse, bars: DataFrame, run: Run, mode: FactMode, days: Days = None
 ) -> Changes:
     """Write the facts of listed symbols' bars, after adding their minutes to the dimension."""
-    add_minutes(warehouse, bars.where(F.col("event_count").isNotNull()), run)
-    emptied = F.col("trade_count").isNull()
+    add_minutes(warehouse, bars.where("event_count IS NOT NULL"), run)
+    emptied = "trade_count IS NULL"
     facts = (
         star.as_facts(bars)
         .join(warehouse.minutes.read().select("ts", "time_id"), "ts", "left")
@@ -65,7 +65,8 @@ def load_facts(
         )
     )
     if mode is FactMode.INSERT_ONCE:
-        return warehouse.facts.insert_missing(facts.where(~emptied), days=days, step=run.name)
+        filled = facts.where(f"NOT {emptied}")
+        return warehouse.facts.insert_missing(filled, days=days, step=run.name)
     kept = keeping("created_at", "batch_no")
     return warehouse.facts.merge(facts, on_update=kept, delete_if=emptied, days=days, step=run.name)
 

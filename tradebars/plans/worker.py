@@ -10,6 +10,7 @@ from the same bars. The ledger comes after the bars and never reports work that
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +21,42 @@ from tradebars.operators.bars import BUCKET
 from tradebars.operators.jobs import BUILT, EMPTY, UNLISTED
 from tradebars.plans import serving
 from tradebars.plans.run import Run, together
-from tradebars.plans.star_load import FactMode, announce, days_of, store_bars
+from tradebars.plans.star_load import FactMode, days_of, store_bars
 from tradebars.schemas import JOB_FIELDS, STAGING_MEASURES
 from tradebars.sources.table import Changes
 from tradebars.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class WorkDone:
-    """The jobs of a run, the buckets built for them and the changes to the fact table."""
+class Work:
+    """A run's jobs, the days of their buckets and the bar that was built for each bucket."""
 
     warehouse: Warehouse
+    run: Run
     jobs: DataFrame
+    days: list[date]
     builds: DataFrame
+
+
+@dataclass(frozen=True)
+class WorkDone(Work):
+    """Work that has been stored, with its changes to the fact table."""
+
     facts: Changes
 
     def per_bucket(self) -> DataFrame:
         """Each bucket's ``action``, with its staging bar and its fact as they are now."""
-
-        def by_bucket(facts: DataFrame, **columns) -> DataFrame:
-            named = [column.alias(name) for name, column in columns.items()]
-            return facts.select("symbol", F.col("ts").alias("time_bucket"), *named)
-
-        stored = self.warehouse.facts.read()
+        key = ["symbol", "ts AS time_bucket"]
+        stored = self.warehouse.facts.read(self.days)
+        lookups = [
+            self.warehouse.staging.read(self.days),
+            stored.selectExpr(*key, "trade_count AS fact_count", "avg_price AS fact_avg"),
+            self.facts.added.selectExpr(*key, "true AS written"),
+            self.facts.removed.selectExpr(*key, "true AS replaced"),
+        ]
+        buckets = self.builds.select(*BUCKET, "result")
+        for lookup in lookups:
+            buckets = buckets.join(lookup, BUCKET, "left")
         action = (
             F.when(F.col("result") == EMPTY, "empty")
             .when(F.col("result") == UNLISTED, "dead")
@@ -50,21 +64,12 @@ class WorkDone:
             .when(F.col("written"), "fact_inserted")
             .otherwise("fact_kept")
         )
-        return (
-            self.builds.select(*BUCKET, "result")
-            .join(self.warehouse.staging.read(), BUCKET, "left")
-            .join(
-                by_bucket(stored, fact_count=F.col("trade_count"), fact_avg=F.col("avg_price")),
-                BUCKET,
-                "left",
-            )
-            .join(by_bucket(self.facts.added, written=F.lit(True)), BUCKET, "left")
-            .join(by_bucket(self.facts.removed, replaced=F.lit(True)), BUCKET, "left")
-            .select(*BUCKET, action.alias("action"), *STAGING_MEASURES, "fact_count", "fact_avg")
+        return buckets.select(
+            *BUCKET, action.alias("action"), *STAGING_MEASURES, "fact_count", "fact_avg"
         )
 
     def per_job(self) -> DataFrame:
-        """Each job with its ledger ``status`` and ``retry_count`` and its row of `per_bucket`."""
+        """Each job with its ledger ``status`` and ``retry_count`` and its bucket's row."""
         ledger = self.warehouse.ledger.read().select("job_id", "status", "retry_count")
         jobs = self.jobs.select("job_id", *BUCKET)
         return jobs.join(self.per_bucket(), BUCKET).join(ledger, "job_id")
@@ -83,56 +88,55 @@ def enqueue(warehouse: Warehouse, jobs: DataFrame, run: Run) -> DataFrame:
     return warehouse.queue.append(upper_cased, step=run.name).added
 
 
-def run_jobs(
-    warehouse: Warehouse,
-    jobs: DataFrame,
-    run: Run,
-    mode: FactMode,
-    *,
-    drop_empty: bool = False,
-    trades: DataFrame | None = None,
-) -> WorkDone:
-    """Run queued jobs to their end: success, or the dead letters once the retries are used up.
-
-    Args:
-        jobs: What :func:`enqueue` returned.
-        drop_empty: Remove the bar of a bucket that has no trades. That is right when a trade has
-            just moved away, and wrong for an old bucket whose trades are no longer kept.
-        trades: The raw trades, if they are not in the warehouse.
-    """
+def build(warehouse: Warehouse, jobs: DataFrame, run: Run, trades: DataFrame | None = None) -> Work:
+    """Compute the bars of queued ``jobs``, from the warehouse's raw trades unless others are given."""
     days = days_of(jobs)
     built = lifecycle.build_buckets(
         jobs.select(*BUCKET).distinct(),
         warehouse.raw.read(days) if trades is None else trades,
         warehouse.symbols.read(),
     )
-    builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name).added
-    bars = builds.where(F.col("result").isin([BUILT, EMPTY] if drop_empty else [BUILT]))
-    facts = store_bars(warehouse, bars, run, mode, days)
-    together(
-        warehouse.spark,
-        lambda: serving.renew(warehouse, announce(warehouse, facts, run), run),
-        lambda: _record(warehouse, jobs, builds, run),
-    )
-    return WorkDone(warehouse, jobs, builds, facts)
+    builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name)
+    return Work(warehouse, run, jobs, days, builds.added)
+
+
+def store(work: Work, mode: FactMode, drop_empty: bool = False) -> WorkDone:
+    """Write built bars and end their jobs: in success, or dead once the retries are used up.
+
+    ``drop_empty`` removes the bar of a bucket without trades. That is right when a trade has just
+    moved away, and wrong for an old bucket whose trades are no longer kept.
+    """
+    warehouse, run = work.warehouse, work.run
+    bars = work.builds.where(F.col("result").isin([BUILT, EMPTY] if drop_empty else [BUILT]))
+    facts = store_bars(warehouse, bars, run, mode, work.days)
+    together(warehouse.spark, lambda: serving.follow(warehouse, facts, run), lambda: _record(work))
+    return WorkDone(**vars(work), facts=facts)
+
+
+def run_jobs(
+    warehouse: Warehouse, jobs: DataFrame, run: Run, mode: FactMode, trades: DataFrame | None = None
+) -> WorkDone:
+    """Queue, build and store ``jobs``. A bucket without trades is left as it is."""
+    return store(build(warehouse, enqueue(warehouse, jobs, run), run, trades), mode)
 
 
 def work_off_queue(warehouse: Warehouse, run: Run, mode: FactMode = FactMode.REFRESH) -> WorkDone:
     """Run the jobs that a consumer has queued and the ledger does not know yet."""
     waiting = warehouse.queue.read().join(warehouse.ledger.read(), "job_id", "left_anti")
     jobs = enqueue(warehouse, waiting.select(*JOB_FIELDS).distinct(), run)
-    return run_jobs(warehouse, jobs, run, mode, drop_empty=True)
+    return store(build(warehouse, jobs, run), mode, drop_empty=True)
 
 
 def update_ledger(warehouse: Warehouse, attempts: DataFrame, run: Run) -> Changes:
     """Apply attempts, as :func:`jobs.read_attempts` returns them, to the ledger."""
     entries = lifecycle.ledger_entries(attempts)
-    return warehouse.ledger.merge(entries, on_update=lifecycle.ledger_update(), step=run.name)
+    return warehouse.ledger.merge(entries, on_update=lifecycle.LEDGER_UPDATE, step=run.name)
 
 
-def _record(warehouse: Warehouse, jobs: DataFrame, builds: DataFrame, run: Run) -> None:
+def _record(work: Work) -> None:
     """Log the attempts, update the ledger, and keep a dead letter for just the jobs that died."""
-    made = lifecycle.attempts_for(jobs, builds, run.at)
+    warehouse, run, jobs = work.warehouse, work.run, work.jobs
+    made = lifecycle.attempts_for(jobs, work.builds, run.at)
     numbered = warehouse.attempts.with_ids(made, order=["job_id", "retry_count"])
     attempts = lifecycle.read_attempts(warehouse.attempts.append(numbered, step=run.name).added)
     old_letters = warehouse.dead_letters.read().join(jobs, "job_id", "left_semi")

@@ -66,14 +66,14 @@ def trade_topic_roundtrip(
 
 def raw_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Each message in its stored form, with the reason if it cannot land."""
-    normalized = landing.normalize(Inputs(spark, folder).read(TRADE_MESSAGE))
+    normalized = _normalized(Inputs(spark, folder))
     return normalized.select("message_id", "verdict", *WIRE_FIELDS, "time_bucket").distinct()
 
 
 def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the messages into the raw table, last version winning, and list what changed."""
     inputs = Inputs(spark, folder)
-    changes = consumer.land(working_copy(inputs, RAW_TRADE), inputs.read(TRADE_MESSAGE), Run())
+    changes = consumer.land(working_copy(inputs, RAW_TRADE), _normalized(inputs), Run())
     return landing.describe_upsert(changes.added, changes.removed)
 
 
@@ -81,14 +81,18 @@ def raw_insert_first(spark: SparkSession, folder: str) -> DataFrame:
     """Append only the first version of each new trade, and return the appended trades."""
     inputs = Inputs(spark, folder)
     warehouse = working_copy(inputs, RAW_TRADE)
-    changes = consumer.land(warehouse, inputs.read(TRADE_MESSAGE), Run(), OnDuplicate.FIRST)
+    changes = consumer.land(warehouse, _normalized(inputs), Run(), OnDuplicate.FIRST)
     return changes.added.select(*RAW_TRADE.columns)
 
 
 def dirty_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON job message per delivery batch and bucket that it touches."""
-    landed = landing.landed(landing.normalize(Inputs(spark, folder).read(TRADE_MESSAGE)))
+    landed = landing.landed(_normalized(Inputs(spark, folder)))
     queued = pin(jobs.jobs_per_batch(landed))
     Export(spark, scratch_folder(spark, "job-messages"), "text").write(queued.select(job_json()))
     bucket_text = iso_text("time_bucket").alias("time_bucket")
     return queued.select("batch_no", "symbol", bucket_text, "job_id", "job_type", "messages")
+
+
+def _normalized(inputs: Inputs) -> DataFrame:
+    return landing.normalize(inputs.read(TRADE_MESSAGE))

@@ -21,9 +21,8 @@ def staging_job_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all waiting jobs into staging and the star schema, and say what became of each."""
     inputs = Inputs(spark, folder)
     warehouse, run = working_copy(inputs, *BAR_TABLES, JOB_EXECUTION), Run(at=RUN_TIME)
-    queued = worker.enqueue(warehouse, jobs.waiting_jobs(_attempts(inputs)), run)
-    trades = inputs.read(RAW_TRADE)
-    return _outcomes(worker.run_jobs(warehouse, queued, run, FactMode.INSERT_ONCE, trades=trades))
+    waiting, trades = jobs.waiting_jobs(_attempts(inputs)), inputs.read(RAW_TRADE)
+    return _outcomes(worker.run_jobs(warehouse, waiting, run, FactMode.INSERT_ONCE, trades))
 
 
 def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,9 +37,17 @@ class TableSpec:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def sql_types(self) -> dict[str, str]:
+        return {name: kind.simpleString() for name, kind in self.types.items()}
+
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.sql_types.items())
+
     @property
     def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
+        return _struct(**self.types)
 
 
 def _struct(**types: T.DataType) -> T.StructType:

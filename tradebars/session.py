@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The library never forces a broadcast; this size check decides, and larger sides are shuffled.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # A micro-batch of the whole load compiles several hundred classes; keep them for the next.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

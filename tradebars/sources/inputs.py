@@ -17,7 +17,7 @@ class Inputs:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table under its declared schema."""
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def read_as_found(self, spec: TableSpec) -> DataFrame:
         """A table under the schema of its files, to check that against the declared one."""

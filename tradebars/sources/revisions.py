@@ -6,24 +6,38 @@ while later writes go on, also when lost tasks are computed again.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-STEP_NAME = re.compile(r"[A-Za-z0-9_-]+")
-_FOLDER_NAME = re.compile(rf"revision=(\d+)\.(full|changes)(?:\.({STEP_NAME.pattern}))?")
+_STEP_NAME = r"[A-Za-z0-9_-]+"
+_LISTED_PATH = re.compile(
+    rf"/(revision=(\d+)\.(full|changes)(?:\.({_STEP_NAME}))?)(?:/([\w=]+))?(?=[,}}])"
+)
 
 
 @dataclass(frozen=True)
 class Revision:
-    """One write. A ``full`` one stands for everything; ``step`` names the work that made it."""
+    """One write.
+
+    Attributes:
+        full: Whether it stands for everything, so that earlier revisions no longer count.
+        step: The name of the work that made it, if that must happen only once; else empty.
+        entries: Its ``_SUCCESS`` marker and ``change=`` folders, as far as it has them.
+    """
 
     path: str
     number: int
     full: bool
-    step: str | None
+    step: str
+    entries: frozenset[str]
+
+    @property
+    def finished(self) -> bool:
+        return "_SUCCESS" in self.entries
 
 
 @dataclass(frozen=True)
@@ -33,53 +47,51 @@ class Revisions:
     spark: SparkSession
     folder: str
 
+    def all(self) -> list[Revision]:
+        """Every revision, finished or not, oldest first."""
+        entries = defaultdict(set)
+        for *revision, entry in _LISTED_PATH.findall(self._listing()):
+            entries[tuple(revision)].add(entry)
+        return [
+            Revision(f"{self.folder}/{name}", int(number), kind == "full", step, frozenset(held))
+            for (name, number, kind, step), held in sorted(entries.items())
+        ]
+
     def current(self) -> list[Revision]:
-        """The newest full revision and those after it, oldest first."""
-        finished = self.holding("_SUCCESS")
+        """The newest finished full revision and the finished ones after it."""
+        finished = [revision for revision in self.all() if revision.finished]
         start = max((revision.number for revision in finished if revision.full), default=0)
         return [revision for revision in finished if revision.number >= start]
 
     def superseded(self) -> list[Revision]:
         """Revisions that new readers no longer need, for a retention policy to clear away."""
-        current = self.current()
-        start = current[0].number if current else 0
-        return [revision for revision in self._all() if revision.number < start]
-
-    def holding(self, name: str) -> list[Revision]:
-        """The revisions that contain a file or folder called ``name``."""
-        return self._parse(path.removesuffix(f"/{name}") for path in self._glob(f"/{name}"))
+        start = min((revision.number for revision in self.current()), default=0)
+        return [revision for revision in self.all() if revision.number < start]
 
     def write(
         self, writer: Callable[[], DataFrameWriter], *, full: bool, step: str | None = None
     ) -> Revision:
         """Add a revision, unless ``step`` has already written one; then return that one."""
-        if step is not None:
-            if not STEP_NAME.fullmatch(step):
-                raise ValueError(f"a step name takes letters, digits, '_' and '-', not {step!r}")
-            for revision in self.holding("_SUCCESS"):
-                if revision.step == step:
-                    return revision
-        number = max((revision.number for revision in self._all()), default=0) + 1
+        if step is not None and not re.fullmatch(_STEP_NAME, step):
+            raise ValueError(f"a step name takes letters, digits, '_' and '-', not {step!r}")
+        existing = self.all()
+        for revision in existing:
+            if step and revision.step == step and revision.finished:
+                return revision
+        number = existing[-1].number + 1 if existing else 1
         name = ".".join(filter(None, [f"{number:09d}", "full" if full else "changes", step]))
-        path = f"{self.folder}/revision={name}"
-        writer().option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return Revision(path, number, full, step)
-
-    def _all(self) -> list[Revision]:
-        return self._parse(self._glob(""))
-
-    def _glob(self, suffix: str) -> list[str]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/revision=*{suffix}")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [status.getPath().toString() for status in files.globStatus(pattern) or []]
-
-    def _parse(self, paths) -> list[Revision]:
-        names = (_FOLDER_NAME.fullmatch(path.rpartition("/")[2]) for path in sorted(paths))
-        return [
-            Revision(f"{self.folder}/{name[0]}", int(name[1]), name[2] == "full", name[3])
-            for name in names
-            if name
-        ]
+        marking = writer().option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.save(f"{self.folder}/revision={name}")
+        return next(revision for revision in self.all() if revision.number == number)
+
+    def _listing(self) -> str:
+        """The paths as one text, ``{a,b}``, which saves several calls to the JVM for each."""
+        jvm = self.spark._jvm
+        wanted = f"{self.folder}/{{revision=*,revision=*/_SUCCESS,revision=*/change=*}}"
+        pattern = getattr(jvm, "org.apache.hadoop.fs.Path")(wanted)
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
 
 
 @dataclass(frozen=True)

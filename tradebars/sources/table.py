@@ -18,17 +18,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tradebars.functions.times import day_of
 from tradebars.operators import changes as diff
 from tradebars.operators.changes import ADDED, CHANGE, REMOVED
 from tradebars.operators.constraints import check_schema
 from tradebars.schemas import TableSpec
 from tradebars.sources.revisions import Revision, Revisions
 
-DAY = "day"
-_REVISION = "revision"
-
-# Which days to read: a list of dates, a condition on the ``day`` column, or None for all.
+# Which days to read: some dates, a condition on the column ``day``, or None for all.
 Days = Collection[date] | Column | None
 
 
@@ -39,6 +35,9 @@ class Changes:
     table: "Table"
     revision: Revision
 
+    def __bool__(self) -> bool:
+        return bool(_folders([self.revision], ADDED, REMOVED))
+
     @property
     def added(self) -> DataFrame:
         return self._rows(ADDED)
@@ -52,8 +51,8 @@ class Changes:
         return self._rows(ADDED, REMOVED)
 
     def _rows(self, *kinds: str) -> DataFrame:
-        log = self.table.log([self.revision])
-        return log.where(F.col(CHANGE).isin(*kinds)).select(*self.table.spec.columns)
+        rows = self.table.scan(_folders([self.revision], *kinds))
+        return rows.selectExpr(*self.table.spec.columns)
 
 
 class Table:
@@ -67,26 +66,25 @@ class Table:
     def read(self, days: Days = None) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
         current = self.revisions.current()
-        rows = self.log(current, days).where(F.col(CHANGE) == ADDED)
-        removing = [r for r in self.revisions.holding(f"{CHANGE}={REMOVED}") if r in current]
-        if removing:
-            removals = self.log(removing, days).where(F.col(CHANGE) == REMOVED)
-            rows = diff.without_removed(rows, removals, self.spec.key, _REVISION)
-        return rows.select(*self.spec.columns)
-
-    def log(self, revisions: Sequence[Revision], days: Days = None) -> DataFrame:
-        """Every row that ``revisions`` added or removed, with its ``revision`` and ``change``."""
-        schema = self.spec.schema.add(_REVISION, "string").add(CHANGE, "string")
-        if self.spec.day_column:
-            schema = schema.add(DAY, "date")
-        if not revisions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+        rows = self.scan(_folders(current, ADDED), days)
+        if removals := _folders(current, REMOVED):
+            rows = diff.without_removed(rows, self.scan(removals, days), self.spec.key, "revision")
+        return rows.selectExpr(*self.spec.columns)
+
+    def scan(self, folders: Sequence[str], days: Days = None) -> DataFrame:
+        """The rows in some of the table's folders, whether or not they were removed later."""
+        if not folders:
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.sql_types.items()]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        schema = f"{self.spec.ddl}, revision string{', day date' if self.spec.day_column else ''}"
         reader = self.spark.read.schema(schema).option("basePath", self.revisions.folder)
-        log = reader.parquet(*[revision.path for revision in revisions])
+        rows = reader.parquet(*folders)
         if days is None:
-            return log
-        return log.where(days if isinstance(days, Column) else F.col(DAY).isin(list(days)))
+            return rows
+        if isinstance(days, Column):
+            return rows.where(days)
+        dates = ", ".join(f"DATE '{day}'" for day in days)
+        return rows.where(f"day IN ({dates})" if dates else "false")
 
     def replace(self, rows: DataFrame, *, step: str | None = None) -> Changes:
         """Make ``rows`` the whole table."""
@@ -94,55 +92,58 @@ class Table:
 
     def replace_day(self, day: date, rows: DataFrame) -> Changes:
         """Make ``rows`` the whole of one day. Rows of any other day are refused."""
-        if not rows.where(~day_of(self.spec.day_column).eqNullSafe(day)).isEmpty():
+        if not rows.where(f"date({self.spec.day_column}) IS DISTINCT FROM DATE '{day}'").isEmpty():
             raise ValueError(f"{self.spec.name}: some of the rows do not belong to {day}")
-        return self.swap(self.read([day]), rows)
-
-    def swap(self, old: DataFrame, new: DataFrame, *, step: str | None = None) -> Changes:
-        """In one write, remove rows that were read from this table and add others."""
-        changes = diff.tagged(old, REMOVED).unionByName(diff.tagged(self.with_ids(new), ADDED))
-        return self._write(lambda: changes, step)
+        moved = self.read().join(rows, list(self.spec.key), "left_semi")
+        return self.swap(self.read([day]).unionByName(moved).dropDuplicates(self.spec.key), rows)
 
     def append(self, rows: DataFrame, *, step: str | None = None) -> Changes:
         """Add rows whose keys are known to be new."""
         return self._write(lambda: diff.tagged(self.with_ids(rows), ADDED), step)
 
-    def delete(self, rows: DataFrame, *, step: str | None = None) -> Changes:
-        """Remove rows that were read from this table."""
-        return self._write(lambda: diff.tagged(rows, REMOVED), step)
-
     def insert_missing(
         self, rows: DataFrame, *, days: Days = None, step: str | None = None
     ) -> Changes:
         """Add those of ``rows``, one per key, whose key is not stored on ``days``."""
         return self.append(diff.missing_from(rows, self.read(days), self.spec.key), step=step)
 
+    def put(self, rows: DataFrame, *, step: str | None = None) -> Changes:
+        """Let whole ``rows`` replace any stored under their keys, without reading the table."""
+        both = rows.selectExpr("*", f"explode(array('{REMOVED}', '{ADDED}')) AS {CHANGE}")
+        return self._write(lambda: both, step)
+
+    def swap(self, old: DataFrame, new: DataFrame, *, step: str | None = None) -> Changes:
+        """In one write, remove rows that were read from this table and add others."""
+        changes = diff.tagged(old, REMOVED).unionByName(diff.tagged(self.with_ids(new), ADDED))
+        return self._write(lambda: changes, step)
+
     def merge(
         self,
         rows: DataFrame,
         *,
-        on_update: Mapping[str, Column] | None = None,
-        update_if: Column | None = None,
-        delete_if: Column | None = None,
+        on_update: Mapping[str, str] | None = None,
+        update_if: str = "true",
+        delete_if: str = "false",
         days: Days = None,
         step: str | None = None,
     ) -> Changes:
         """Insert, update or delete by key, writing only what differs.
 
+        The rules are SQL expressions, in which ``stored.<column>`` is the stored row's value.
+
         Args:
-            rows: At most one row per key.
+            rows: At most one row per key. Columns that only the rules use may be added.
             on_update: What an update sets instead of the new row's value. Ids are always kept.
-            update_if: Whether the new row wins over the stored one; by default, if they differ.
+            update_if: Whether the new row wins over the stored one.
             delete_if: Marks those of ``rows`` whose key is to be removed.
             days: The days on which the keys can be stored, if known.
             step: Names the write, so that it happens once.
         """
+        rules = {**(on_update or {}), **diff.keeping(*filter(None, [self.spec.id_column]))}
 
         def changes() -> DataFrame:
-            rules = {**(on_update or {}), **diff.keeping(*filter(None, [self.spec.id_column]))}
-            return diff.merge_changes(
-                self.with_ids(rows), self.read(days), self.spec.key, rules, update_if, delete_if
-            )
+            offered, stored = self.with_ids(rows), self.read(days)
+            return diff.merge_changes(offered, stored, self.spec.key, rules, update_if, delete_if)
 
         return self._write(changes, step)
 
@@ -159,7 +160,8 @@ class Table:
         name = self.spec.id_column
         if name is None or name in rows.columns:
             return rows
-        highest = self.log(self.revisions.current()).agg(F.max(name)).scalar()
+        ever_added = _folders(self.revisions.current(), ADDED)
+        highest = self.scan(ever_added).selectExpr(f"max({name})").scalar() if ever_added else F.lit(0)
         spread_by = order[:-1] if order else self.spec.key
         return rows.withColumn(name, diff.new_ids(highest, spread_by, order or self.spec.key))
 
@@ -170,13 +172,18 @@ class Table:
         return Changes(self, revision)
 
     def _writer(self, changes: DataFrame, full: bool) -> DataFrameWriter:
-        check_schema(changes.drop(CHANGE), self.spec)
-        changes = changes.select(*self.spec.columns, CHANGE)
+        check_schema(changes, self.spec, ignore=CHANGE)
+        columns = [*self.spec.columns, CHANGE]
         if not self.spec.day_column:
-            return changes.write.format("parquet").partitionBy(CHANGE)
-        changes = changes.withColumn(DAY, day_of(self.spec.day_column))
+            return changes.selectExpr(*columns).write.format("parquet").partitionBy(CHANGE)
+        changes = changes.selectExpr(*columns, f"date({self.spec.day_column}) AS day")
         if not full:
             # After a shuffle by key every task holds every day. Rebalancing gathers small days
             # into few files and still splits a large day over many tasks.
-            changes = changes.hint("rebalance", CHANGE, DAY)
-        return changes.write.format("parquet").partitionBy(CHANGE, DAY)
+            changes = changes.hint("rebalance", CHANGE, "day")
+        return changes.write.format("parquet").partitionBy(CHANGE, "day")
+
+
+def _folders(revisions: Sequence[Revision], *kinds: str) -> list[str]:
+    names = [f"{CHANGE}={kind}" for kind in kinds]
+    return [f"{r.path}/{name}" for r in revisions for name in names if name in r.entries]

@@ -12,7 +12,7 @@ from tradebars.operators.serving import newest_per_symbol
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import days_of
 from tradebars.sources.table import Table
-from tradebars.streaming.runner import append_to, each_batch, upsert_updates
+from tradebars.streaming.runner import append_to, cached, each_batch, upsert_updates
 
 # A minute takes trades until this many minutes after its start.
 CLOSE_AFTER_MINUTES = 3
@@ -27,6 +27,7 @@ def first_version_bars(
     do, as it keeps an arbitrary version of those that share a micro-batch.
     """
 
+    @cached
     def handle(batch: DataFrame, run: Run) -> None:
         firsts = landing.winning_trades(landing.normalize(batch), OnDuplicate.FIRST)
         unseen = seen.insert_missing(firsts.select("event_id"), step=run.name).added
@@ -62,6 +63,7 @@ def latest_bars(trades: DataFrame, latest: Table, checkpoint: str) -> DataStream
     back, so nothing about older minutes needs to be kept.
     """
 
+    @cached
     def handle(batch: DataFrame, run: Run) -> None:
         fresh = partial_bars(batch)
         earlier = latest.read().join(fresh.select("symbol").distinct(), "symbol", "left_semi")

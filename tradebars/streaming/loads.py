@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradebars.operators.landing import OnDuplicate
 from tradebars.plans.consumer import consume
-from tradebars.plans.loads import load_messages
+from tradebars.plans.loads import load_batches
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import FactMode
 from tradebars.schemas import TRADE_MESSAGE
 from tradebars.sources.warehouse import Warehouse
-from tradebars.streaming.runner import each_batch
+from tradebars.streaming.runner import cached, each_batch
 
 
 def consume_stream(
@@ -26,6 +26,7 @@ def consume_stream(
 ) -> DataStreamWriter:
     """Land each micro-batch in the raw table and queue its jobs for a separate worker."""
 
+    @cached
     def handle(batch: DataFrame, run: Run) -> None:
         consume(warehouse, batch, run, on_duplicate)
 
@@ -47,10 +48,10 @@ def load_stream(
     """
     by_delivery = mode is FactMode.INSERT_ONCE and "batch_no" in messages.columns
 
+    @cached
     def handle(batch: DataFrame, run: Run) -> None:
         parts = _delivery_batches(batch, run) if by_delivery else [(batch, run)]
-        for rows, part in parts:
-            load_messages(warehouse, rows, part, mode, on_duplicate)
+        load_batches(warehouse, parts, mode, on_duplicate)
 
     return each_batch(messages, checkpoint, handle, warehouse.tables)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradebars.operators import job_reports, jobs, monitoring, validation
 from tradebars.plans.run import Run
 from tradebars.sources.table import Table
-from tradebars.streaming.runner import each_batch, upsert_updates
+from tradebars.streaming.runner import cached, each_batch, upsert_updates
 
 
 def ingest_counts(requests: DataFrame, counts: Table, checkpoint: str) -> DataStreamWriter:
@@ -27,6 +27,7 @@ def job_states(attempts: DataFrame, states: Table, checkpoint: str) -> DataStrea
 def backlog_episodes(snapshots: DataFrame, episodes: Table, checkpoint: str) -> DataStreamWriter:
     """Keep one row per backlog episode, from snapshots that arrive in the order they were taken."""
 
+    @cached
     def handle(batch: DataFrame, run: Run) -> None:
         still_open = episodes.read().where(F.col("cleared_at").isNull())
         going_on = still_open.join(batch.select("run_id").distinct(), "run_id", "left_semi")

@@ -14,18 +14,16 @@ from tradebars.sources.table import Table
 # A stream compacts its tables after this many micro-batches, so that reading them stays cheap.
 COMPACT_EVERY = 200
 
+BatchHandler = Callable[[DataFrame, Run], object]
+
 # Sets up a job, given its input stream and its checkpoint folder.
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def each_batch(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, Run], object],
-    tables: Sequence[Table],
-    compact_every: int = COMPACT_EVERY,
+    stream: DataFrame, checkpoint: str, handle: BatchHandler, tables: Sequence[Table]
 ) -> DataStreamWriter:
-    """Call ``handle`` with every micro-batch that has rows; it may write to ``tables``.
+    """Call ``handle`` with every micro-batch; it may write to ``tables``.
 
     The run is named after the query and the batch. Spark keeps both in the checkpoint and hands
     out the same rows after a restart, so each write takes effect exactly once.
@@ -33,24 +31,33 @@ def each_batch(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, Run(f"{query_id}-{batch_id}"))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            for table in tables:
+                table.compact()
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+
+
+def cached(handle: BatchHandler) -> BatchHandler:
+    """For a handler that uses its batch several times: read the source once, skip empty batches."""
+
+    def handle_cached(batch: DataFrame, run: Run) -> None:
         batch.persist()
         try:
             # Counting fills the cache, and so tells the optimizer whether the batch is small.
             if batch.count():
-                handle(batch, Run(f"{query_id}-{batch_id}"))
+                handle(batch, run)
         finally:
             batch.unpersist()
-        if (batch_id + 1) % compact_every == 0:
-            for table in tables:
-                table.compact()
 
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return handle_cached
 
 
 def upsert_updates(aggregate: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
-    """Merge the rows that a streaming aggregate changes into ``table``, after each micro-batch."""
+    """Write the rows that a streaming aggregate changes to ``table``, after each micro-batch."""
     writer = each_batch(
-        aggregate, checkpoint, lambda rows, run: table.merge(rows, step=run.name), [table]
+        aggregate, checkpoint, lambda rows, run: table.put(rows, step=run.name), [table]
     )
     return writer.outputMode("update")
 
