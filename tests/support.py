@@ -3,9 +3,15 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tradebars import schemas
 
@@ -24,6 +30,46 @@ INPUT_TABLES = (
     schemas.METRIC_LINE,
 )
 
+DAY = "2026-04-02"
+
+
+def at(time: str) -> datetime:
+    """A time of day on ``DAY``, or a whole ISO time."""
+    return datetime.fromisoformat(time if "T" in time else f"{DAY}T{time}")
+
+
+def arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows given as tuples, or as dicts in which absent columns are null."""
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(
+    spark: SparkSession, schema: schemas.TableSpec | str, rows: Iterable[tuple | dict]
+) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, sorted with nulls last."""
+    found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+def trade(event_id: str, symbol: str, price: str, time: str, volume=100, landed=None) -> tuple:
+    """A row of ``raw_trade``."""
+    return event_id, symbol, Decimal(price), volume, at(time), at(landed or time)
+
+
+def message(
+    message_id: int, event_id: str, symbol: str, price: str, time: str, volume=100, batch_no=1
+) -> tuple:
+    """A row of ``trade_message``."""
+    published_at = at("12:00") + timedelta(seconds=message_id)
+    event_time = time if "-" in time else f"{DAY}T{time}"
+    return message_id, batch_no, published_at, event_id, symbol, Decimal(price), volume, event_time
+
 
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

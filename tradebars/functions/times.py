@@ -16,6 +16,7 @@ from tradebars.functions.numbers import quotient
 # An ISO local date-time: seconds and fraction are optional, and there is no zone.
 ISO_LOCAL_TIME = r"\A\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 _LENGTH_TO_MILLIS = len("yyyy-MM-ddTHH:mm:ss.SSS")
+_EPOCH = datetime(1970, 1, 1)
 
 
 def time_literal(value: datetime) -> Column:
@@ -70,8 +71,12 @@ def units_between(start: ColumnOrName, end: ColumnOrName, unit: str) -> Column:
 
 def as_instant(time: ColumnOrName) -> Column:
     """A wall-clock time read as UTC, for watermarks, which accept only zoned timestamps."""
-    epoch = time_literal(datetime(1970, 1, 1))
-    return F.timestamp_micros(units_between(epoch, time, "microsecond"))
+    return F.timestamp_micros(units_between(time_literal(_EPOCH), time, "microsecond"))
+
+
+def as_wall_clock(instant: ColumnOrName) -> Column:
+    """The UTC wall-clock time of a zoned timestamp, to the millisecond."""
+    return time_literal(_EPOCH) + interval(1, "millisecond") * F.unix_millis(instant)
 
 
 def calendar_parts(time: ColumnOrName) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradebars import schemas
 from tradebars.functions.times import day_of
-from tradebars.operators.jobs import FAILED, SUCCESS, unstarted
+from tradebars.operators.jobs import FAILED, SUCCESS
 from tradebars.operators.star import FACT_NAMES, as_facts
 from tradebars.operators.summaries import side_by_side
 from tradebars.schemas import FACT_MEASURES, PRICE, STAGING_MEASURES
@@ -39,9 +39,9 @@ def layer_sizes(
 
 
 def dashboard(
-    raw: DataFrame, staging: DataFrame, facts: DataFrame, attempts: DataFrame, ledger: DataFrame
+    raw: DataFrame, staging: DataFrame, facts: DataFrame, waiting: DataFrame, ledger: DataFrame
 ) -> DataFrame:
-    """One row: the size and freshness of each layer, and the work that is outstanding."""
+    """One row: the size and freshness of each layer, and the jobs that are ``waiting`` or dead."""
     return side_by_side(
         raw.agg(F.count("*").alias("raw_rows"), F.max("event_time").alias("newest_trade")),
         staging.agg(F.count("*").alias("stg_rows")),
@@ -50,7 +50,7 @@ def dashboard(
             F.count_distinct("symbol").alias("served_symbols"),
             F.max("ts").alias("newest_bar"),
         ),
-        unstarted(attempts).agg(F.count_distinct("job_id").alias("waiting_jobs")),
+        waiting.agg(F.count_distinct("job_id").alias("waiting_jobs")),
         ledger.agg(F.count_if(F.col("status") == FAILED).alias("dead_jobs")),
     ).select(
         "raw_rows",

@@ -11,6 +11,20 @@ from tradebars.schemas import FACT_MEASURES
 # Attributes of a symbol that is listed without them.
 SYMBOL_DEFAULTS = {"company_name": "", "sector": "", "exchange": "HOSE"}
 
+# Symbol, company and sector of the listings that a new warehouse can start with.
+STARTER_SYMBOLS = [
+    ("VCB", "Vietcombank", "Banking"),
+    ("VNM", "Vinamilk", "Consumer"),
+    ("HPG", "Hoa Phat Group", "Steel"),
+    ("FPT", "FPT Corporation", "Technology"),
+    ("MSN", "Masan Group", "Consumer"),
+    ("TCB", "Techcombank", "Banking"),
+    ("BID", "BIDV", "Banking"),
+    ("CTG", "VietinBank", "Banking"),
+    ("VIC", "Vingroup", "Real Estate"),
+    ("GAS", "PetroVietnam Gas", "Energy"),
+]
+
 # Columns that a fact names differently from a bar.
 FACT_NAMES = {
     "time_bucket": "ts",

@@ -57,4 +57,4 @@ def consume(
         # A version that is superseded within the batch counts too, as it would have in a batch of
         # its own. Otherwise the split into batches would decide which bars are rebuilt.
         touching = touching.unionByName(landing.landed(normalized).select("symbol", "event_time"))
-    return enqueue(warehouse, jobs_for(buckets_of(touching), F.lit(run.name)), run)
+    return enqueue(warehouse.queue, jobs_for(buckets_of(touching), F.lit(run.name)), run)

@@ -39,7 +39,7 @@ def import_tables(
     What follows from them is set up too: the serving table from the facts, and a dead letter for
     each failed job of the ledger.
     """
-    tables = {table.spec.name: table for table in warehouse.tables}
+    tables = warehouse.tables
     steps = [partial(tables[spec.name].replace, _stored_form(inputs, spec)) for spec in specs]
     if schemas.FACT_MARKET_1M in specs:
         steps.append(partial(serving.preload, warehouse, inputs.timed_facts()))

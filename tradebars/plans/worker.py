@@ -23,7 +23,7 @@ from tradebars.plans import serving
 from tradebars.plans.run import Run, together
 from tradebars.plans.star_load import FactMode, days_of, store_bars
 from tradebars.schemas import JOB_FIELDS, STAGING_MEASURES
-from tradebars.sources.table import Changes
+from tradebars.sources.table import Changes, Table
 from tradebars.sources.warehouse import Warehouse
 
 
@@ -75,17 +75,16 @@ class WorkDone(Work):
         return jobs.join(self.per_bucket(), BUCKET).join(ledger, "job_id")
 
 
-def enqueue(warehouse: Warehouse, jobs: DataFrame, run: Run) -> DataFrame:
-    """Write jobs to the queue and return them. Without a ``retry_count`` they start at 0."""
+def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
+    """Write a run's jobs to ``queue`` and return them. Without a ``retry_count`` they start at 0."""
     retry_count = F.col("retry_count") if "retry_count" in jobs.columns else F.lit(0)
-    messages = jobs.select(
+    messages = jobs.withColumn("symbol", F.upper("symbol")).select(
         F.lit(run.name).alias("run"),
         *JOB_FIELDS,
         retry_count.alias("retry_count"),
         time_literal(run.at).alias("queued_at"),
     )
-    upper_cased = messages.withColumn("symbol", F.upper("symbol"))
-    return warehouse.queue.append(upper_cased, step=run.name).added
+    return queue.append(messages, step=run.name).added
 
 
 def build(warehouse: Warehouse, jobs: DataFrame, run: Run, trades: DataFrame | None = None) -> Work:
@@ -116,14 +115,18 @@ def store(work: Work, mode: FactMode, drop_empty: bool = False) -> WorkDone:
 def run_jobs(
     warehouse: Warehouse, jobs: DataFrame, run: Run, mode: FactMode, trades: DataFrame | None = None
 ) -> WorkDone:
-    """Queue, build and store ``jobs``. A bucket without trades is left as it is."""
-    return store(build(warehouse, enqueue(warehouse, jobs, run), run, trades), mode)
+    """Take, build and store ``jobs``. A bucket without trades is left as it is."""
+    return store(build(warehouse, enqueue(warehouse.taken, jobs, run), run, trades), mode)
+
+
+def waiting_in_queue(warehouse: Warehouse) -> DataFrame:
+    """The jobs that a consumer has queued and the ledger does not know yet."""
+    return warehouse.queue.read().join(warehouse.ledger.read(), "job_id", "left_anti")
 
 
 def work_off_queue(warehouse: Warehouse, run: Run, mode: FactMode = FactMode.REFRESH) -> WorkDone:
-    """Run the jobs that a consumer has queued and the ledger does not know yet."""
-    waiting = warehouse.queue.read().join(warehouse.ledger.read(), "job_id", "left_anti")
-    jobs = enqueue(warehouse, waiting.select(*JOB_FIELDS).distinct(), run)
+    """Run the waiting jobs. A consumer may go on meanwhile, as the two share no table to write."""
+    jobs = enqueue(warehouse.taken, waiting_in_queue(warehouse), run)
     return store(build(warehouse, jobs, run), mode, drop_empty=True)
 
 

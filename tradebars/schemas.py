@@ -205,6 +205,8 @@ JOB_QUEUE = TableSpec(
     {"run": TEXT, **JOB_FIELDS, "retry_count": INT, "queued_at": TIME},
     key=("run", "job_id"),
 )
+# The jobs that a worker or a replay has taken on, fixed at the start of its run.
+JOB_TAKEN = replace(JOB_QUEUE, name="job_taken")
 BAR_BUILD = TableSpec(
     "bar_build",
     {"run": TEXT, "symbol": TEXT, "time_bucket": TIME, "result": TEXT, **BAR_MEASURES},

@@ -1,4 +1,4 @@
-"""A folder of input tables, one ``<name>.parquet`` file or directory each."""
+"""A folder of input tables."""
 
 from dataclasses import dataclass
 
@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradebars.operators.star import with_minutes
 from tradebars.schemas import DIM_TIME, FACT_MARKET_1M, TableSpec
+from tradebars.sources import files
+from tradebars.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Read-only access to the tables in ``folder``."""
+    """Read-only access to the tables in ``folder``.
+
+    Each is a file or directory called ``<name>.parquet``. The folder may also be a warehouse, so
+    that reports and audits run on live tables as they do on copies.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table under its declared schema."""
+        table = Warehouse(self.spark, self.folder).tables.get(spec.name)
+        if table and files.exists(self.spark, table.revisions.folder):
+            return table.read().select(*spec.columns)
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def read_as_found(self, spec: TableSpec) -> DataFrame:

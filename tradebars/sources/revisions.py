@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tradebars.sources import files
+
 _STEP_NAME = r"[A-Za-z0-9_-]+"
 _LISTED_PATH = re.compile(
     rf"/(revision=(\d+)\.(full|changes)(?:\.({_STEP_NAME}))?)(?:/([\w=]+))?(?=[,}}])"
@@ -49,8 +51,9 @@ class Revisions:
 
     def all(self) -> list[Revision]:
         """Every revision, finished or not, oldest first."""
+        wanted = f"{self.folder}/{{revision=*,revision=*/_SUCCESS,revision=*/change=*}}"
         entries = defaultdict(set)
-        for *revision, entry in _LISTED_PATH.findall(self._listing()):
+        for *revision, entry in _LISTED_PATH.findall(files.glob_as_text(self.spark, wanted)):
             entries[tuple(revision)].add(entry)
         return [
             Revision(f"{self.folder}/{name}", int(number), kind == "full", step, frozenset(held))
@@ -84,15 +87,6 @@ class Revisions:
         marking.save(f"{self.folder}/revision={name}")
         return next(revision for revision in self.all() if revision.number == number)
 
-    def _listing(self) -> str:
-        """The paths as one text, ``{a,b}``, which saves several calls to the JVM for each."""
-        jvm = self.spark._jvm
-        wanted = f"{self.folder}/{{revision=*,revision=*/_SUCCESS,revision=*/change=*}}"
-        pattern = getattr(jvm, "org.apache.hadoop.fs.Path")(wanted)
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        return getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-
 
 @dataclass(frozen=True)
 class Export:

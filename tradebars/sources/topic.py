@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebars.functions.times import interval, time_literal
+from tradebars.functions.times import as_wall_clock
 from tradebars.functions.wire import trade_from_json, trade_json
 from tradebars.operators.changes import missing_from
 from tradebars.schemas import TOPIC_RECORD, WIRE_FIELDS
+from tradebars.sources import files
 
 DEFAULT_PARTITIONS = 3
 
@@ -54,27 +54,23 @@ class FolderTopic:
                 "record_offset": F.col("message_id"),
             }
         )
-        self._create()
+        files.make_folder(self.spark, self.folder)
         published = self.spark.read.schema(TOPIC_RECORD.schema).parquet(self.folder)
         missing_from(records, published, TOPIC_RECORD.key).write.mode("append").parquet(self.folder)
 
     def read(self) -> DataFrame:
         """All messages."""
-        self._create()
+        files.make_folder(self.spark, self.folder)
         return decode(self.spark.read.schema(TOPIC_RECORD.schema).parquet(self.folder))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The messages from the earliest offset on, at most ``max_files`` files per micro-batch."""
-        self._create()
+        files.make_folder(self.spark, self.folder)
         reader = self.spark.readStream.schema(TOPIC_RECORD.schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return decode(reader.parquet(self.folder))
 
-    def _create(self) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -120,14 +116,12 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     which orders the versions of a trade for as long as they keep one symbol.
     """
     header = F.get(F.filter("headers", lambda header: header["key"] == _ID_HEADER), 0)
+    sent_id = header["value"].cast("string").try_cast("bigint")
     position = F.shiftleft("offset", 16) + F.col("partition")
-    since_epoch = interval(1, "millisecond") * F.unix_millis("timestamp")
     return decode(
         rows.select(
-            F.coalesce(header["value"].cast("string").try_cast("bigint"), position).alias(
-                "message_id"
-            ),
-            (time_literal(datetime(1970, 1, 1)) + since_epoch).alias("published_at"),
+            F.coalesce(sent_id, position).alias("message_id"),
+            as_wall_clock("timestamp").alias("published_at"),
             F.col("key").cast("string"),
             F.col("value").cast("string"),
             F.col("partition").alias("partition_no"),

@@ -24,6 +24,7 @@ class Warehouse:
         self.latest_bars = Table(spark, root, schemas.LATEST_BARS)
 
         self.queue = Table(spark, root, schemas.JOB_QUEUE)
+        self.taken = Table(spark, root, schemas.JOB_TAKEN)
         self.builds = Table(spark, root, schemas.BAR_BUILD)
         self.attempts = Table(spark, root, schemas.JOB_ATTEMPT)
         self.ledger = Table(spark, root, schemas.JOB_EXECUTION)
@@ -31,5 +32,6 @@ class Warehouse:
         self.dead_letters = Table(spark, root, schemas.DEAD_LETTER)
 
     @property
-    def tables(self) -> list[Table]:
-        return [value for value in vars(self).values() if isinstance(value, Table)]
+    def tables(self) -> dict[str, Table]:
+        """All tables by name."""
+        return {table.spec.name: table for table in vars(self).values() if isinstance(table, Table)}

@@ -53,7 +53,7 @@ def load_stream(
         parts = _delivery_batches(batch, run) if by_delivery else [(batch, run)]
         load_batches(warehouse, parts, mode, on_duplicate)
 
-    return each_batch(messages, checkpoint, handle, warehouse.tables)
+    return each_batch(messages, checkpoint, handle, list(warehouse.tables.values()))
 
 
 def load_folder(
