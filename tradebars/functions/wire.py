@@ -33,13 +33,13 @@ REPORT_NAMES = {
 }
 
 
-def trade_json() -> Column:
-    """The row's five trade columns as a JSON object."""
-    return F.to_json(_json_struct(TRADE_NAMES))
+def trade_struct() -> Column:
+    """The row's five trade columns under their JSON names, ready for ``to_json``."""
+    return _json_struct(TRADE_NAMES)
 
 
 def trade_from_json(value: ColumnOrName) -> Column:
-    """Decode :func:`trade_json` into a struct of the five trade columns."""
+    """Decode a published trade into a struct of the five trade columns."""
     as_sent = [T.StructField(name, WIRE_FIELDS[column]) for name, column in TRADE_NAMES.items()]
     as_stored = [T.StructField(column, WIRE_FIELDS[column]) for column in TRADE_NAMES.values()]
     return F.from_json(value, T.StructType(as_sent)).cast(T.StructType(as_stored))

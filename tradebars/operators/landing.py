@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradebars.functions.columns import evaluated_once, first_label
 from tradebars.functions.times import minute_of, parse_time
-from tradebars.functions.wire import trade_json
+from tradebars.functions.wire import trade_struct
 from tradebars.operators.paging import top_per_group
 from tradebars.schemas import PRICE, REJECTED_TRADE, STORED_TRADE, WIRE_FIELDS
 
@@ -30,12 +30,12 @@ def normalize(messages: DataFrame) -> DataFrame:
     The symbol is upper-cased. Price and time are rounded half up, to 4 places and to milliseconds,
     and ``time_bucket`` is the minute of the rounded time. ``verdict`` is ``ok``, ``bad_time``,
     ``long_id``, or ``incomplete`` for a record that reached the topic without all five fields.
-    ``payload`` keeps the message as it came, for the quarantine.
+    ``as_sent`` keeps the five fields as they came.
     """
-    if "payload" not in messages.columns:
-        messages = messages.withColumn("payload", trade_json())
     time = F.col("_time")
-    rounded = messages.withColumn("price", F.col("price").try_cast(PRICE))
+    rounded = messages.withColumns(
+        {"as_sent": trade_struct(), "price": F.col("price").try_cast(PRICE)}
+    )
     verdict = first_label(
         [
             (F.greatest(*[F.col(name).isNull() for name in WIRE_FIELDS]), "incomplete"),
@@ -64,11 +64,12 @@ def landed(normalized: DataFrame) -> DataFrame:
 
 def rejected_messages(normalized: DataFrame) -> DataFrame:
     """The messages that do not land, each once, as rows of the quarantine table."""
+    payload = F.col("payload") if "payload" in normalized.columns else F.to_json("as_sent")
     rejected = normalized.where(F.col("verdict") != LANDS).select(
         F.col("message_id").alias("arrival_id"),
         F.col("published_at").alias("arrived_at"),
         F.col("verdict").alias("reason"),
-        "payload",
+        payload.alias("payload"),
     )
     no_errors = F.lit(None).cast(REJECTED_TRADE.types["errors"])
     return rejected.distinct().withColumns({"stage": F.lit("landing"), "errors": no_errors})

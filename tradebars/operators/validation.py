@@ -23,8 +23,13 @@ _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _ABOVE_ZERO = r"\A\+?[0.]*+[1-9]"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_BODIES = f"array<struct<{', '.join(f'{name}: string' for name in TRADE_NAMES)}>>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+_BODY = f"struct<{', '.join(f'{name}: string' for name in TRADE_NAMES)}>"
+# Spark reads an unquoted fraction as a double. Quoting it first keeps every digit that was sent.
 _FIELD_WITH_FRACTION = (
     rf'("(?:{"|".join(TRADE_NAMES)})"\s*+:\s*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
@@ -41,13 +46,15 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     - ``flaw``: for a malformed body, ``empty``, ``not_object`` or ``not_json``;
     - ``errors``: for a JSON object, each failing field with the first rule that it breaks.
     """
-    payload, bodies = F.col("payload"), F.col("_bodies")
-    sealed = _sealed(F.regexp_replace(payload, _FIELD_WITH_FRACTION, '$1"$2"'))
-    parsed = requests.withColumn(
-        "_bodies", evaluated_once(F.from_json(sealed, _BODIES, _STRICT_JSON))
+    payload = F.col("payload")
+    exact = F.regexp_replace(payload, _FIELD_WITH_FRACTION, '$1"$2"')
+    parsed = requests.withColumn("_read", evaluated_once(_read_sealed(exact, _BODY)))
+    body, second = F.get("_read.values", 0), F.get("_read.values", 1)
+    is_object = (
+        F.col("_read.unreadable").isNull()
+        & body.isNotNull()
+        & second["eventId"].eqNullSafe(_seal())
     )
-    body = F.get(bodies, 0)
-    is_object = body.isNotNull() & _is_seal(bodies, F.get(bodies, 1)["eventId"])
     decoded = parsed.withColumns(
         {
             "flaw": F.when(~is_object, _flaw(payload)),
@@ -65,7 +72,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     judged = decoded.withColumn("errors", evaluated_once(errors))
-    return judged.withColumn("verdict", verdict).drop("_bodies")
+    return judged.withColumn("verdict", verdict).drop("_read")
 
 
 def accepted_messages(judged: DataFrame) -> DataFrame:
@@ -107,14 +114,15 @@ def counts_per_minute(judged: DataFrame) -> DataFrame:
     )
 
 
-def _sealed(text: Column) -> Column:
-    """Put a body into an array with a seal after it.
+def _read_sealed(text: Column, value_type: str) -> Column:
+    """Read a body and a seal after it as the array ``values``; ``unreadable`` tells of an error.
 
     ``from_json`` stops after the first value and ignores the rest. A body is exactly one value
-    only if the seal is read as the second and last element. The seal is a hash of the payload, so
-    the payload cannot bring its own.
+    only if the seal is read as the second. The seal is a hash of the payload, so the payload cannot
+    bring its own.
     """
-    return F.concat(F.lit("["), text, F.lit(","), _seal_json(), F.lit("]"))
+    sealed = F.concat(F.lit('{"values":['), text, F.lit(","), _seal_json(), F.lit("]}"))
+    return F.from_json(sealed, f"values array<{value_type}>, unreadable string", _STRICT_JSON)
 
 
 def _seal() -> Column:
@@ -125,13 +133,9 @@ def _seal_json() -> Column:
     return F.concat(F.lit('{"eventId":"'), _seal(), F.lit('"}'))
 
 
-def _is_seal(values: Column, second: Column) -> Column:
-    return F.size(values).eqNullSafe(2) & second.eqNullSafe(_seal())
-
-
 def _flaw(payload: Column) -> Column:
-    values = F.from_json(_sealed(payload), "array<string>", _STRICT_JSON)
-    is_json = F.get(values, 1) == _seal_json()
+    read = _read_sealed(payload, "string")
+    is_json = read["unreadable"].isNull() & (F.get(read["values"], 1) == _seal_json())
     return F.when(_is_blank(payload), "empty").when(is_json, "not_object").otherwise("not_json")
 
 

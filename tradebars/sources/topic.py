@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebars.functions.times import as_wall_clock
-from tradebars.functions.wire import trade_from_json, trade_json
+from tradebars.functions.wire import trade_from_json, trade_struct
 from tradebars.operators.changes import missing_from
 from tradebars.schemas import TOPIC_RECORD, WIRE_FIELDS
 from tradebars.sources import files
@@ -23,9 +23,8 @@ _ID_HEADER = "message_id"
 def encode(messages: DataFrame) -> DataFrame:
     """One record per distinct message: its ``key`` and ``value``, with id and time beside them."""
     distinct = messages.select("message_id", "published_at", *WIRE_FIELDS).distinct()
-    return distinct.select(
-        "message_id", "published_at", F.col("symbol").alias("key"), trade_json().alias("value")
-    )
+    key, value = F.col("symbol").alias("key"), F.to_json(trade_struct()).alias("value")
+    return distinct.select("message_id", "published_at", key, value)
 
 
 def decode(records: DataFrame) -> DataFrame:
