@@ -2,7 +2,6 @@
 
 import random
 from collections import defaultdict
-from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
@@ -20,7 +19,7 @@ TRADES = st.lists(
         st.sampled_from(["vcb", "VCB", "VCB ", "É"]),
         st.decimals("0", "9999999.9999", places=4),
         st.integers(1, 2**40),
-        st.sampled_from([0, 1, 59_999, 60_000]).map(lambda ms: at("10:00") + timedelta(0, 0, 0, ms)),
+        st.sampled_from(["10:00", "10:00:00.001", "10:00:59.999", "10:01"]).map(at),
         st.just(at("11:00")),
     ),
     unique_by=lambda row: row[0],
@@ -44,7 +43,8 @@ def bars_by_python(trades):
 def test_bars_equal_a_plain_computation_however_the_trades_are_split(spark, trades, cut):
     expected = list(bars_by_python(trades))
     assert rows_of(bars.minute_bars(frame(spark, RAW_TRADE, trades))) == expected
-    early, late = (bars.partial_bars(frame(spark, RAW_TRADE, x)) for x in (trades[:cut], trades[cut:]))
+    early = bars.partial_bars(frame(spark, RAW_TRADE, trades[:cut]))
+    late = bars.partial_bars(frame(spark, RAW_TRADE, trades[cut:]))
     assert rows_of(bars.finish_bars(bars.merge_partial_bars(late.unionByName(early)))) == expected
 
 
@@ -60,9 +60,9 @@ def test_the_mean_is_rounded_only_once(spark):
 
 
 def test_a_moved_trade_counts_only_in_its_new_bucket(spark):
-    stored = [trade("a", "X", "1", "10:00"), trade("b", "x", "2", "10:01"), trade("c", "X", "3", "10:02")]
-    stored, moved = frame(spark, RAW_TRADE, stored), frame(spark, RAW_TRADE, [trade("a", "X", "4", "10:01:30")])
-    corrected = bars.corrected_bars(stored, moved, bars.touched_buckets(stored, moved))
+    stored = [trade(name, "x", "2", f"10:0{minute}") for minute, name in enumerate("abc")]
+    moved = [trade("a", "X", "4", "10:01:30")]
+    corrected = bars.corrected_bars(frame(spark, RAW_TRADE, stored), frame(spark, RAW_TRADE, moved))
     assert rows_of(corrected, "time_bucket", "old_count", "event_count", "avg_price") == [
         (at("10:00"), 1, 0, None),
         (at("10:01"), 1, 2, 3),

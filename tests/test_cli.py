@@ -113,7 +113,8 @@ def test_queries_and_exports_read_a_warehouse(spark, run, loaded, tmp_path):
 
 def test_publish_stream_work_and_replay(run, tmp_path):
     warehouse, topic = f"--warehouse {tmp_path}/warehouse", f"--topic {tmp_path}/topic"
-    source = write_bodies(tmp_path / "bodies.jsonl", [*morning()[:2], ("x", "VCB", "-1", 1, "10:00")])
+    trades = [*morning()[:2], ("x", "VCB", "-1", 1, "10:00")]
+    source = write_bodies(tmp_path / "bodies.jsonl", trades)
     (tmp_path / "listing.csv").write_text('symbol,company_name,sector,exchange\nvcb,"A, B",,\n')
 
     assert run(f"publish {warehouse} {source} {topic}") == ["accepted 2 trades"]

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import at, frame, message, rows_of, trade
 from tradebars.operators.constraints import ConstraintViolation
-from tradebars.operators.landing import OnDuplicate
+from tradebars.operators.landing import OnDuplicate, normalize
 from tradebars.operators.serving import latest_bars
 from tradebars.plans import job_control, loads, serving, star_load, worker
 from tradebars.plans.consumer import consume
@@ -78,7 +78,7 @@ def test_facts_inserted_once_freeze_while_staging_moves_on(new_warehouse):
 def test_an_immutable_raw_table_ignores_corrections(spark, new_warehouse):
     warehouse = new_warehouse("VCB")
     for batch in (FIRST_BATCH, SECOND_BATCH + [message(9, "d", "VCB", "2", "10:00:02")]):
-        consume(warehouse, frame(spark, TRADE_MESSAGE, batch), Run(), OnDuplicate.FIRST)
+        consume(warehouse, normalize(frame(spark, TRADE_MESSAGE, batch)), Run(), OnDuplicate.FIRST)
     prices = {"a": 10, "b": 20, "c": 30, "d": 2, "e": 1, "z": 5}
     assert dict(rows_of(warehouse.raw.read(), "event_id", "price")) == prices
 
@@ -90,7 +90,8 @@ def test_an_immutable_raw_table_ignores_corrections(spark, new_warehouse):
 def test_an_unlisted_symbol_dies_after_four_attempts_and_loads_once_listed(spark, new_warehouse):
     warehouse = new_warehouse("VCB")
     load(warehouse, [FIRST_BATCH[3], message(9, "y", "YYY", "6", "10:05")])
-    attempts = rows_of(warehouse.attempts.read().where("symbol = 'ZZZ'"), "attempt_id", "retry_count")
+    logged = warehouse.attempts.read().where("symbol = 'ZZZ'")
+    attempts = rows_of(logged, "attempt_id", "retry_count")
     assert [retry_count for _, retry_count in attempts] == [0, 1, 2, 3]
     assert rows_of(warehouse.ledger.read(), "status", "retry_count") == [("FAILED", 3)] * 2
     assert warehouse.raw.read().count() == 2
@@ -98,13 +99,15 @@ def test_an_unlisted_symbol_dies_after_four_attempts_and_loads_once_listed(spark
 
     star_load.add_symbols(warehouse, frame(spark, "symbol string", [("zzz",)]), Run())
     done = job_control.replay_dead_letters(warehouse, Run())
-    assert rows_of(done.per_job(), "symbol", "action") == [("YYY", "dead"), ("ZZZ", "fact_inserted")]
-    ledger = rows_of(warehouse.ledger.read(), "symbol", "status", "retry_count", "error_msg")
+    actions = dict(rows_of(done.per_job(), "symbol", "action"))
+    assert actions == {"YYY": "dead", "ZZZ": "fact_inserted"}
+    shown = ("symbol", "status", "retry_count", "error_msg")
+    ledger = rows_of(warehouse.ledger.read(), *shown)
     assert ledger[1] == ("ZZZ", "SUCCESS", 0, None)
     assert rows_of(warehouse.dead_letters.read(), "symbol") == [("YYY",)]
 
     assert [job_control.purge_dead_letters(warehouse) for _ in range(2)] == [1, 0]
-    assert rows_of(warehouse.ledger.read(), "symbol", "status", "retry_count", "error_msg") == ledger
+    assert rows_of(warehouse.ledger.read(), *shown) == ledger
 
 
 def test_a_replay_adds_no_job_and_keeps_bars_whose_trades_are_gone(spark, new_warehouse):
@@ -127,7 +130,8 @@ class Stopped(Exception):
 def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse, monkeypatch):
     steady, stopping = new_warehouse("VCB"), new_warehouse("VCB")
     first = Run("first", at("12:00"))
-    second, batch = replace(first, name="second"), [*SECOND_BATCH, message(9, "z", "ZZZ", "6", "10:00")]
+    second = replace(first, name="second")
+    batch = [*SECOND_BATCH, message(9, "z", "ZZZ", "6", "10:00")]
     for warehouse in (steady, stopping):
         load(warehouse, FIRST_BATCH, first)
     load(steady, batch, second)
@@ -153,7 +157,8 @@ def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse
 
 def test_a_backfill_can_be_repeated_and_checks_the_keys(spark, new_warehouse):
     warehouse = new_warehouse("VCB")
-    trades = frame(spark, RAW_TRADE, [trade("a", "vcb", "1", "10:00"), trade("b", "VCB ", "2", "10:01")])
+    listed, unlisted = trade("a", "vcb", "1", "10:00"), trade("b", "VCB ", "2", "10:01")
+    trades = frame(spark, RAW_TRADE, [listed, unlisted])
     tables = (warehouse.staging, warehouse.minutes, warehouse.facts, warehouse.dead_letters)
     loads.backfill(warehouse, Run(), trades)
     built = [rows_of(table.read()) for table in tables]

@@ -32,7 +32,8 @@ def test_the_forecast_beats_the_training_mean_on_later_days(spark, scale):
     folder = data_folder(scale)
     training = Inputs(spark, folder).timed_facts().where(f"ts < '{models.FORECAST_FROM}'")
     (mean,) = training.agg(F.avg(F.log1p("total_volume"))).first()
-    actual, predicted = np.array(rows_of(models.volume_forecast(spark, folder), "actual", "predicted")).T
+    forecasts = models.volume_forecast(spark, folder)
+    actual, predicted = np.array(rows_of(forecasts, "actual", "predicted")).T
     assert np.mean((actual - predicted) ** 2) < 0.5 * np.mean((actual - mean) ** 2)
 
 
@@ -43,7 +44,8 @@ def test_a_forecast_never_sees_its_own_bar_or_later_ones(spark, tmp_path):
 
     def forecasts(rows, partitions):
         stored = frame(spark, STORED_FACT, rows).repartition(partitions)
-        return dict(rows_of(volume.train_and_forecast(stored, at("09:40"), str(tmp_path)), "id", "predicted"))
+        later = volume.train_and_forecast(stored, at("09:40"), str(tmp_path))
+        return dict(rows_of(later, "id", "predicted"))
 
     plain, after_change = forecasts(facts, 1), forecasts(changed, 5)
     assert [n for n in plain if plain[n] != after_change[n]] == list(range(52, 60))
@@ -86,7 +88,8 @@ def test_planted_faults_are_the_suspect_bars(spark, tmp_path):
 
 def test_a_duration_line_needs_two_sizes(spark):
     def fit(*examples):
-        return tuple(capacity.fit_durations(frame(spark, "size int, duration_ms int", examples)).first())
+        sized = frame(spark, "size int, duration_ms int", examples)
+        return tuple(capacity.fit_durations(sized).first())
 
     assert fit((3, 10), (3, 12)) == (2, None, None, None)
     assert fit((1, 6), (1, 8), (3, 11), (3, 11)) == pytest.approx((4, 5, 2, 0.5**0.5))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from tradebars.operators import ordered
-from tradebars.operators.lookup import salted_join
+from tradebars.operators.lookup import key_filter, salted_join
 from tradebars.operators.percentiles import RankRule, percentile, with_ranks
 
 
@@ -86,6 +86,13 @@ def test_salting_does_not_change_a_join(spark, rows, how):
     assert rows_of(salted) == rows_of(rows.join(answers, "key", how))
 
 
+def test_a_key_filter_keeps_every_wanted_row_and_few_others(spark):
+    table = spark.range(600_000).selectExpr("string(id) AS name", "id % 3 AS part")
+    kept = table.transform(key_filter(table.where("part = 0"), ["name", "part"]))
+    counts = dict(rows_of(kept.groupBy(F.expr("part = 0 AS wanted")).count()))
+    assert counts[True] == 200_000 and counts.get(False, 0) < 400
+
+
 def test_the_three_rank_rules(spark):
     values = [("wide", 5000 * step, 1) for step in range(-10, 40)]
     values += [("one", 7, 1), ("one", None, 9), ("none", None, 2)]

@@ -84,7 +84,8 @@ def test_bulk_totals_equal_a_search_through_all_facts(spark, facts, calls):
 def test_pages_are_disjoint_and_together_hold_every_fact(spark, facts, monkeypatch, depth):
     monkeypatch.setattr(paging, "TOP_K_DEPTH", depth)
     stored = frame(spark, STORED_FACT, facts)
-    pages = [reports.bars_page(stored, page=Page(n, 80), sort=["totalVolume,desc"]) for n in range(3)]
+    sort = ["totalVolume,desc"]
+    pages = [reports.bars_page(stored, page=Page(number, 80), sort=sort) for number in range(3)]
     ordered = sorted(facts, key=lambda f: (MINUTES[0] - f["ts"], -f["total_volume"], f["id"]))
     found = [row for page in pages for row in rows_of(page, "position", "id", "total_pages")]
     assert found == [(position, fact["id"], 3) for position, fact in enumerate(ordered, 1)]

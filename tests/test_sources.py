@@ -25,14 +25,15 @@ MESSAGES = [
     message(2, 'q"\n', "É", "9999999.9999", "not-a-time", volume=2**63 - 1),
     message(3, "c", "vcb", "1.5", "10:01"),
 ]
+SENT = [(message_id, *fields) for message_id, _, _, *fields in MESSAGES]
 
 
 def test_publishing_again_adds_no_records(spark, tmp_path):
     folder = topic.FolderTopic(spark, str(tmp_path / "topic"), partitions=2)
-    folder.publish(frame(spark, schemas.TRADE_MESSAGE, MESSAGES[:2] * 2))
+    folder.publish(frame(spark, schemas.TRADE_MESSAGE, MESSAGES[:2]))
     folder.publish(frame(spark, schemas.TRADE_MESSAGE, MESSAGES))
     records = folder.read()
-    assert rows_of(records, "message_id", *schemas.WIRE_FIELDS) == [(m[0], *m[3:]) for m in MESSAGES]
+    assert rows_of(records, "message_id", *schemas.WIRE_FIELDS) == SENT
     assert records.select("key", "partition_no").distinct().count() == 2
     sent = json.loads(records.where("message_id = 3").first().payload)
     assert list(sent) == ["eventId", "symbol", "price", "volume", "eventTime"]
@@ -69,7 +70,7 @@ def test_kafka_rows_round_trip_and_foreign_records_are_quarantined(spark):
     )
     received = topic.from_kafka(on_broker)
     decoded = rows_of(received, "message_id", *schemas.WIRE_FIELDS)
-    assert decoded[:3] == [(m[0], *m[3:]) for m in MESSAGES]
+    assert decoded[:3] == SENT
     rejected = landing.rejected_messages(landing.normalize(received))
     assert rows_of(rejected, "arrival_id", "arrived_at", "reason") == [
         (2, at("03:00"), "bad_time"),

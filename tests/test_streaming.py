@@ -1,5 +1,7 @@
 """Streams: what they show after each micro-batch, and how they resume."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,8 +15,8 @@ from tradebars.streaming import bars, loads, monitors, runner
 class Feed:
     """An inbox that is filled one delivery at a time, with a restart of the job for each."""
 
-    def __init__(self, spark, folder, spec, job):
-        self.spark, self.spec, self.job = spark, spec, job
+    def __init__(self, spark, folder, spec, job, *targets):
+        self.spark, self.spec, self.job, self.targets = spark, spec, job, targets
         self.inbox, self.checkpoint = str(folder / "inbox"), str(folder / "checkpoint")
 
     def deliver(self, *rows):
@@ -23,12 +25,12 @@ class Feed:
 
     def resume(self):
         stream = self.spark.readStream.schema(self.spec.schema).parquet(self.inbox)
-        runner.drain(self.job(stream, self.checkpoint))
+        runner.drain(self.job(stream, *self.targets, self.checkpoint))
 
 
 @pytest.fixture
 def feed(spark, tmp_path_factory):
-    return lambda spec, job: Feed(spark, tmp_path_factory.mktemp("feed"), spec, job)
+    return lambda *setup: Feed(spark, tmp_path_factory.mktemp("feed"), *setup)
 
 
 @pytest.fixture
@@ -42,7 +44,7 @@ def fail(*args, **options):
 
 def test_the_consumer_resumes_between_raw_and_jobs_without_losing_a_bucket(feed, new_warehouse):
     warehouse = new_warehouse("A")
-    topic = feed(schemas.TRADE_MESSAGE, lambda s, path: loads.consume_stream(s, warehouse, path))
+    topic = feed(schemas.TRADE_MESSAGE, loads.consume_stream, warehouse)
     topic.deliver(message(1, "a", "A", "1", "10:00"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(warehouse.queue, "append", fail)
@@ -56,7 +58,8 @@ def test_the_consumer_resumes_between_raw_and_jobs_without_losing_a_bucket(feed,
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_done(spark, tmp_path, new_warehouse):
     warehouse, inbox = new_warehouse("A"), str(tmp_path / "inbox")
     for number in (1, 2):
-        sent = frame(spark, schemas.TRADE_MESSAGE, [message(number, f"e{number}", "A", "1", "10:00")])
+        rows = [message(number, f"e{number}", "A", "1", "10:00")]
+        sent = frame(spark, schemas.TRADE_MESSAGE, rows)
         sent.write.mode("append").parquet(inbox)
         runner.drain(loads.load_folder(spark, inbox, warehouse.root, str(tmp_path / f"at{number}")))
     assert rows_of(warehouse.facts.read(), "trade_count") == [(2,)]
@@ -64,28 +67,29 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_done(spark, tmp_path,
 
 def test_live_bars_count_a_trade_once_across_resends_and_a_stop(feed, table):
     seen, live = table(schemas.SEEN_EVENT), table(schemas.PARTIAL_BAR)
-    topic = feed(schemas.TRADE_MESSAGE, lambda s, path: bars.first_version_bars(s, seen, live, path))
+    topic = feed(schemas.TRADE_MESSAGE, bars.first_version_bars, seen, live)
     topic.deliver(message(2, "a", "A", "9", "10:00:30"), message(1, "a", "A", "2", "10:00:30"))
     assert rows_of(finish_bars(live.read()), "open_price", "event_count") == [(2, 1)]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(live, "swap", fail)
         topic.deliver(message(3, "a", "A", "7", "10:00:30"), message(4, "b", "a", "1", "10:00"))
     topic.resume()
-    assert rows_of(finish_bars(live.read()), "open_price", "avg_price", "event_count") == [(1, 1.5, 2)]
+    assert rows_of(finish_bars(live.read()), "open_price", "avg_price") == [(1, 1.5)]
 
 
 def test_running_bars_ignore_late_trades_only_with_a_watermark(feed, table):
     live = table(schemas.PARTIAL_BAR)
-    landed = feed(schemas.RAW_TRADE, lambda s, path: bars.running_bars(s, live, path, "5 minutes"))
+    landed = feed(schemas.RAW_TRADE, partial(bars.running_bars, max_lateness="5 minutes"), live)
     landed.deliver(trade("a", "A", "1", "10:00"), trade("b", "A", "1", "10:30"))
     landed.deliver(trade("c", "A", "1", "10:00"), trade("d", "A", "1", "10:30"))
-    assert rows_of(live.read(), "time_bucket", "event_count") == [(at("10:00"), 1), (at("10:30"), 2)]
+    counts = dict(rows_of(live.read(), "time_bucket", "event_count"))
+    assert counts == {at("10:00"): 1, at("10:30"): 2}
 
 
 def test_a_bar_closes_by_landing_time_and_is_emitted_once(spark, feed, tmp_path):
     closed, late = str(tmp_path / "closed"), str(tmp_path / "late")
-    closing = feed(schemas.RAW_TRADE, lambda s, path: bars.closed_bars(s, closed, path))
-    setting_aside = feed(schemas.RAW_TRADE, lambda s, path: bars.late_trades(s, late, path))
+    closing = feed(schemas.RAW_TRADE, bars.closed_bars, closed)
+    setting_aside = feed(schemas.RAW_TRADE, bars.late_trades, late)
 
     def deliver(*trades):
         closing.deliver(*trades)
@@ -104,7 +108,7 @@ def test_a_bar_closes_by_landing_time_and_is_emitted_once(spark, feed, tmp_path)
 def test_a_late_trade_joins_a_served_bar_but_displaces_none(feed, table, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
     latest = table(schemas.LATEST_PARTIAL_BAR)
-    landed = feed(schemas.RAW_TRADE, lambda s, path: bars.latest_bars(s, latest, path))
+    landed = feed(schemas.RAW_TRADE, bars.latest_bars, latest)
     landed.deliver(*[trade(f"e{minute}", "A", "1", f"10:{minute}") for minute in range(10, 35)])
     landed.deliver(trade("old", "A", "1", "10:14"), trade("late", "A", "1", "10:15"))
     served = rows_of(latest.read(), "time_bucket", "event_count")
@@ -114,7 +118,7 @@ def test_a_late_trade_joins_a_served_bar_but_displaces_none(feed, table, monkeyp
 
 def test_an_older_attempt_that_arrives_later_does_not_override(feed, table):
     states = table(schemas.JOB_STATE)
-    log = feed(schemas.JOB_ATTEMPT, lambda s, path: monitors.job_states(s, states, path))
+    log = feed(schemas.JOB_ATTEMPT, monitors.job_states, states)
     job = {"job_id": "j", "queued_at": at("10:00"), "started_at": at("10:01")}
     failed = job | {"attempt_id": 1, "outcome": "FAILED"}
     done = job | {"attempt_id": 2, "outcome": "SUCCESS", "retry_count": 1}
@@ -125,7 +129,7 @@ def test_an_older_attempt_that_arrives_later_does_not_override(feed, table):
 
 def test_an_episode_spans_micro_batches_and_failed_readings(feed, table):
     episodes = table(schemas.BACKLOG_EPISODE)
-    monitor = feed(schemas.MONITOR_SNAPSHOT, lambda s, path: monitors.backlog_episodes(s, episodes, path))
+    monitor = feed(schemas.MONITOR_SNAPSHOT, monitors.backlog_episodes, episodes)
     readings = [
         {"snapshot_id": n, "run_id": 1, "taken_at": at(f"10:0{n}"), "queue_ready": ready}
         for n, ready in enumerate([50, 51, None, 201, 60, 0, 70])

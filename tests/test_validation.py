@@ -100,7 +100,7 @@ def judged(spark):
 
 @pytest.mark.parametrize("payload", ERRORS)
 def test_each_field_gets_the_first_rule_it_breaks(judged, payload):
-    assert judged[payload].errors == ERRORS[payload]
+    assert judged[payload].errors == (ERRORS[payload] or None)
     assert judged[payload].verdict == ("invalid" if ERRORS[payload] else "accepted")
 
 

@@ -54,7 +54,7 @@ ARGUMENTS = {
     "--mend-facts": {"action": "store_true", "help": "also overwrite stored facts"},
     "--on-duplicate": {"type": OnDuplicate, "default": "last", "help": "last or first"},
     "--run": {"type": Run, "required": True, "help": "a new name, or a stopped run's to finish it"},
-    "--listing": {"help": "CSV of symbol, company_name, sector, exchange; by default a starter set"},
+    "--listing": {"help": "CSV of symbol, company_name, sector, exchange; else a starter set"},
     "--symbol": {"help": "only this symbol, in any case"},
     "--start": {"type": datetime.fromisoformat, "help": "earliest bar, inclusive"},
     "--end": {"type": datetime.fromisoformat, "help": "latest bar, inclusive"},
@@ -81,7 +81,7 @@ def list_symbols(warehouse: Warehouse, listing: str | None) -> None:
 
 
 def import_tables(spark: SparkSession, inputs: str, warehouse: Warehouse) -> None:
-    """Check the raw, staging, star and ledger tables of a folder and bring them into a warehouse."""
+    """Check a folder's raw, staging, star and ledger tables and bring them into a warehouse."""
     imports.import_checked(warehouse, Inputs(spark, inputs))
 
 

@@ -23,13 +23,14 @@ def quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 
 def divide_cut(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
     """The quotient truncated toward zero, as ``decimal(18, places)``."""
-    scaled = as_column(dividend) * F.lit(Decimal(10**places))
-    return _with_places(quotient(scaled, _non_zero(divisor)), places)
+    return _with_places(quotient(as_column(dividend) * 10**places, _non_zero(divisor)), places)
 
 
 def divide_half_up(dividend: ColumnOrName, count: ColumnOrName, places: int) -> Column:
     """The quotient with halves rounded away from zero, as ``decimal(18, places)``."""
-    halves = quotient(as_column(dividend) * F.lit(Decimal(2 * 10**places)), _non_zero(count))
+    scaled, count = as_column(dividend) * (2 * 10**places), _non_zero(count)
+    # Dividing a bigint is many times faster than dividing a decimal, and nearly every sum fits one.
+    halves = F.coalesce(quotient(scaled.try_cast("bigint"), count), quotient(scaled, count))
     return _with_places(halves - quotient(halves, F.lit(2)), places)
 
 

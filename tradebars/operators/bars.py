@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tradebars.functions.columns import ColumnOrName
 from tradebars.functions.numbers import divide_half_up
-from tradebars.functions.times import minute_of
+from tradebars.operators.lookup import Narrowing, key_filter
 from tradebars.schemas import BAR_MEASURES, PARTIAL_BAR, STAGING_MEASURES
+from tradebars.scratch import pin
 
 BUCKET = ["symbol", "time_bucket"]
 
@@ -20,7 +21,8 @@ TRADE_ORDER = ["event_time", "event_id"]
 
 def with_bucket(trades: DataFrame) -> DataFrame:
     """Upper-case ``symbol`` and add ``time_bucket``, the start of the trade's minute."""
-    return trades.withColumns({"symbol": F.upper("symbol"), "time_bucket": minute_of("event_time")})
+    minute = F.window("event_time", "1 minute")["start"]
+    return trades.withColumns({"symbol": F.upper("symbol"), "time_bucket": minute})
 
 
 def buckets_of(trades: DataFrame) -> DataFrame:
@@ -33,14 +35,10 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     return finish_bars(partial_bars(trades))
 
 
-def bars_for(trades: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The bars of the given buckets only.
-
-    If ``buckets`` is small enough to broadcast, Catalyst moves the join below the aggregate, where
-    it filters the scan. Otherwise trades are aggregated first, so a busy bucket is never shuffled
-    whole.
-    """
-    return minute_bars(trades).join(buckets, BUCKET, "left_semi")
+def near_buckets(buckets: DataFrame) -> Narrowing:
+    """A step that keeps all trades of the given buckets, and few others, without a shuffle."""
+    keep = key_filter(buckets, BUCKET)
+    return lambda trades: keep(with_bucket(trades))
 
 
 def partial_bars(trades: DataFrame, *also_by: ColumnOrName) -> DataFrame:
@@ -82,17 +80,23 @@ def finish_bars(partials: DataFrame) -> DataFrame:
     return partials.select(*BUCKET, *STAGING_MEASURES, mean.alias("avg_price"))
 
 
-def corrected_bars(stored: DataFrame, winners: DataFrame, touched: DataFrame) -> DataFrame:
-    """Before and after for each of the ``touched`` buckets that already held trades.
+def corrected_bars(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Before and after for each bucket of ``stored`` trades that ``winners`` enter or leave.
 
-    ``winners`` replace the ``stored`` trades with their ids. A bucket that loses its last trade
-    keeps a row, with null prices and no volume.
+    ``winners`` replace the stored trades with their ids. A bucket that loses its last trade keeps a
+    row, with null prices and no volume. The trades that stay are summarized once, for both sides.
     """
-    before = bars_for(stored, touched).select(
+    candidates = stored.transform(key_filter(winners, ["event_id"]))
+    replaced = pin(candidates.join(winners, "event_id", "left_semi"))
+    leaving, entering = partial_bars(replaced), partial_bars(winners)
+    touched = pin(leaving.unionByName(entering).select(*BUCKET).distinct())
+    survivors = stored.transform(near_buckets(touched)).join(replaced, "event_id", "left_anti")
+    staying = pin(partial_bars(survivors).join(touched, BUCKET, "left_semi"))
+
+    before = merge_partial_bars(staying.unionByName(leaving)).select(
         *BUCKET, F.col("event_count").alias("old_count"), F.col("total_volume").alias("old_volume")
     )
-    survivors = stored.join(winners, "event_id", "left_anti")
-    after = bars_for(survivors.unionByName(winners.select(*stored.columns)), touched)
+    after = finish_bars(merge_partial_bars(staying.unionByName(entering)))
     return (
         before.join(after, BUCKET, "left")
         .fillna(0, ["total_volume", "event_count"])
@@ -100,12 +104,6 @@ def corrected_bars(stored: DataFrame, winners: DataFrame, touched: DataFrame) ->
     )
 
 
-def touched_buckets(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The buckets that ``winners`` go to, and those whose stored trades they replace."""
-    replaced = stored.join(winners, "event_id", "left_semi")
-    return buckets_of(replaced.unionByName(winners.select(*stored.columns)))
-
-
 def _by_bucket(rows: DataFrame, *also_by: ColumnOrName) -> GroupedData:
     """Group by bucket, led by its hash.
 

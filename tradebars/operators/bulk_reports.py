@@ -5,10 +5,12 @@ stretch of the report order: one per symbol and day for calls that name a symbol
 for calls that do not. A symbol has one fact per minute, so the first kind holds at most 1,440 facts
 and the second at most one per listed symbol, however many trades there were.
 
-A filter meets each shelf as a single row and counts its matches there by binary search on price.
-Only the shelves at the two ends of its time range, and those under its page, are gone through.
+A filter meets each shelf as a single row and counts its matches there by binary search. A shelf is
+gone through only where a price bound cuts it at an end of the time range or under the page.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def fill_pages(pages: DataFrame, facts: DataFrame, shelves: DataFrame) -> DataFr
     opened = needed.join(shelves, [_same_symbol(), F.col("shelf") == F.col("newest")])
     skipped = F.greatest(offset - before, F.lit(0))
     taken = F.least(end - before, matches) - skipped
-    ids = F.slice(_passing()["id"], (skipped + 1).cast("int"), taken.cast("int"))
+    ids = F.slice(_passing("ids"), (skipped + 1).cast("int"), taken.cast("int"))
     placed = opened.select(
         *PAGE_KEY, (before + skipped + 1).alias("first"), F.posexplode(ids).alias("step", "id")
     )
@@ -107,80 +109,115 @@ def snap_bounds(request_log: DataFrame, minutes: DataFrame) -> DataFrame:
             F.col("found.time_id").alias(f"{side}_time_id"),
         )
 
-    return snapped("from_ts", "first", True).join(snapped("to_ts", "last", False), "call_id", "full")
+    first, last = snapped("from_ts", "first", forward=True), snapped("to_ts", "last", forward=False)
+    return first.join(last, "call_id", "full")
 
 
 def _shelve(facts: DataFrame, symbol: Column, stretch: Column) -> DataFrame:
-    priced = facts.select(
-        symbol.alias("symbol"), stretch.alias("stretch"), "ts", "id", ticks("avg_price").alias("price")
-    )
+    """``times``, ``ids`` and ``prices`` (in ticks) line up in report order."""
+    priced = facts.withColumns({"symbol": symbol, "stretch": stretch, "price": ticks("avg_price")})
     # The complement of the id makes one descending sort give newest first, then lowest id.
     entry = F.struct("ts", F.bitwise_not("id").alias("tie_break"), "id", "price")
     shelves = priced.groupBy("symbol", "stretch").agg(
-        F.sort_array(F.collect_list(entry), asc=False).alias("entries"),
-        F.min("ts").alias("oldest"),
-        F.max("ts").alias("newest"),
-        F.min("price").alias("cheapest"),
-        F.max("price").alias("dearest"),
+        F.sort_array(F.collect_list(entry), asc=False).alias("entries")
+    )
+    return shelves.select(
+        "symbol",
+        day_of("stretch").alias("day"),
+        F.array_min("entries.ts").alias("oldest"),
+        F.array_max("entries.ts").alias("newest"),
+        F.array_min("entries.price").alias("cheapest"),
+        F.array_max("entries.price").alias("dearest"),
+        F.size("entries").alias("length"),
+        F.col("entries.ts").alias("times"),
+        F.col("entries.id").alias("ids"),
+        F.col("entries.price").alias("prices"),
+        F.sort_array("entries.price").alias("sorted_prices"),
     )
-    return shelves.withColumns(
-        {"day": day_of("newest"), "prices": F.sort_array("entries.price")}
-    ).drop("stretch")
 
 
 def _matches_per_shelf(asked: DataFrame, shelves: DataFrame) -> DataFrame:
     """Each row of ``asked`` once per shelf that its filter overlaps, with the ``matches`` there.
 
+    They lie among the ``span`` entries after the first ``too_new``, and unless ``all_prices`` are
+    wanted they must also cost from ``low`` to ``high``.
+    """
+    start, end, low, high = map(F.col, ("start", "end", "low", "high"))
+    too_new = F.when(end == F.col("newest"), 0).otherwise(_leading("times", lambda ts: ts > end))
+    not_too_old = F.when(start == F.col("oldest"), F.col("length")).otherwise(
+        _leading("times", lambda ts: ts >= start)
+    )
+    timed = (
+        _overlaps(asked, shelves)
+        .withColumn("too_new", too_new)
+        .withColumn("span", not_too_old - F.col("too_new"))
+    )
+    affordable = _leading("sorted_prices", lambda price: price <= high)
+    too_cheap = _leading("sorted_prices", lambda price: price < low)
+    matches = (
+        F.when(F.col("all_prices"), F.col("span"))
+        .when(F.col("span") == F.col("length"), affordable - too_cheap)
+        .otherwise(F.size(_passing("prices")))
+    )
+    found = ["newest", "too_new", "span", "all_prices", "low", "high"]
+    return timed.select(*asked.columns, *found, matches.alias("matches"))
+
+
+def _overlaps(asked: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Join filters to shelves, narrowing their bounds to the shelf's, which also fills in nulls.
+
     The day is part of the join key so that a popular symbol's calls spread over its days.
     """
-    wanted, day = F.col("filter"), F.col("asked_day")
-    days = shelves.agg(F.collect_set("day")).scalar()
+    day = F.col("asked_day")
     daily = (
-        asked.withColumn("days", days)
+        asked.withColumn("days", shelves.agg(F.collect_set("day")).scalar())
         .select(*asked.columns, F.explode("days").alias("asked_day"))
-        .where(day >= F.coalesce(day_of(wanted["from_ts"]), day))
-        .where(day <= F.coalesce(day_of(wanted["to_ts"]), day))
+        .where(day >= F.coalesce(day_of("filter.from_ts"), day))
+        .where(day <= F.coalesce(day_of("filter.to_ts"), day))
     )
-    start, end, low, high = _bounds_on_shelf()
-    met = daily.join(shelves, [_same_symbol(), day == F.col("day"), start <= end, low <= high])
-
+    start, end = F.greatest("filter.from_ts", "oldest"), F.least("filter.to_ts", "newest")
+    low, high = F.greatest("filter.price_from", "cheapest"), F.least("filter.price_to", "dearest")
     all_times = (start == F.col("oldest")) & (end == F.col("newest"))
     all_prices = (low == F.col("cheapest")) & (high == F.col("dearest"))
-    matches = (
-        F.when(all_times & all_prices, F.size("prices"))
-        .when(all_times, _prices_up_to(high) - _prices_up_to(low - 1))
-        .otherwise(F.size(_passing()))
+    # Searching copies the row, so the arrays that this filter will not look at are dropped first.
+    narrowed = F.struct(
+        start.alias("start"),
+        end.alias("end"),
+        low.alias("low"),
+        high.alias("high"),
+        all_prices.alias("all_prices"),
+        F.when(~all_times, F.col("times")).alias("times"),
+        F.when(~all_times & ~all_prices, F.col("prices")).alias("prices"),
+        F.when(~all_prices, F.col("sorted_prices")).alias("sorted_prices"),
     )
-    return met.select(*asked.columns, "newest", matches.alias("matches"))
+    met = daily.join(shelves, [_same_symbol(), day == F.col("day"), start <= end, low <= high])
+    return met.select(*asked.columns, "oldest", "newest", "length", F.inline(F.array(narrowed)))
 
 
 def _same_symbol() -> Column:
     return F.col("filter.symbol").eqNullSafe(F.col("symbol"))
 
 
-def _bounds_on_shelf() -> tuple[Column, Column, Column, Column]:
-    """The filter's time and price bounds narrowed to the shelf's, which also fills in nulls."""
-    return (
-        F.greatest("filter.from_ts", "oldest"),
-        F.least("filter.to_ts", "newest"),
-        F.greatest("filter.price_from", "cheapest"),
-        F.least("filter.price_to", "dearest"),
-    )
+def _passing(values: str) -> Column:
+    """Those of a shelf's ``values`` whose entries pass the filter."""
+    too_new = F.col("too_new")
 
+    def in_price_range(_: Column, step: Column) -> Column:
+        return F.get("prices", too_new + step).between(F.col("low"), F.col("high"))
 
-def _passing() -> Column:
-    start, end, low, high = _bounds_on_shelf()
-    return F.filter(
-        "entries", lambda entry: entry["ts"].between(start, end) & entry["price"].between(low, high)
-    )
+    in_time = F.slice(values, too_new + 1, F.col("span"))
+    return F.when(F.col("all_prices"), in_time).otherwise(F.filter(in_time, in_price_range))
 
 
-def _prices_up_to(limit: Column) -> Column:
-    """How many of the shelf's sorted prices are at most ``limit``, found one bit at a time."""
+def _leading(values: str, holds: Callable[[Column], Column]) -> Column:
+    """For how many of the sorted ``values``, from the first on, a condition holds.
+
+    This is a binary search that settles the count one bit at a time.
+    """
 
     def extend(count: Column, bit: Column) -> Column:
         longer = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get("prices", longer - 1) <= limit, longer).otherwise(count)
+        return F.when(holds(F.get(values, longer - 1)), longer).otherwise(count)
 
-    bits = F.sequence(F.ceil(F.log2(F.size("prices"))).cast("int"), F.lit(0), F.lit(-1))
+    bits = F.sequence(F.ceil(F.log2("length")).cast("int"), F.lit(0), F.lit(-1))
     return F.aggregate(bits, F.lit(0), extend)

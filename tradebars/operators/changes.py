@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradebars.operators.lookup import key_filter
+
 CHANGE = "change"
 ADDED = "added"
 REMOVED = "removed"
@@ -24,7 +26,7 @@ def tagged(rows: DataFrame, change: str) -> DataFrame:
 
 def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose key is not in ``stored``."""
-    return rows.join(_sharing_keys(stored, rows, key), list(key), "left_anti")
+    return rows.join(stored.transform(key_filter(rows, key)), list(key), "left_anti")
 
 
 def keeping(*names: str) -> dict[str, str]:
@@ -50,7 +52,7 @@ def merge_changes(
         '{REMOVED}', if(deleted OR {updated}, stored, NULL),
         '{ADDED}', if(NOT deleted AND (stored IS NULL OR {updated}), merged, NULL)
     )) AS ({CHANGE}, row)"""
-    found = _sharing_keys(stored, rows, key).selectExpr(*key, "struct(*) AS stored")
+    found = stored.selectExpr(*key, "struct(*) AS stored")
     return (
         rows.join(found, list(key), "left")
         .selectExpr("*", f"struct({values}) AS merged", f"{delete_if} AS deleted")
@@ -90,8 +92,3 @@ def new_ids(highest: Column, spread_by: Sequence[str], order: Sequence[str]) ->
     lane = f"pmod(xxhash64({', '.join(spread_by)}), {ID_LANES})"
     turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {', '.join(order)}) - 1L"
     return highest + F.expr(f"1 + ({turn}) * {ID_LANES} + {lane}")
-
-
-def _sharing_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Narrow ``stored`` first: a small batch is then broadcast and the table is not shuffled."""
-    return stored.join(rows, list(key), "left_semi").selectExpr(*stored.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.functions.times import interval, iso_text, parse_time, time_literal
-from tradebars.operators.bars import BUCKET, bars_for
+from tradebars.operators.bars import BUCKET, minute_bars, with_bucket
 from tradebars.operators.changes import keeping
 from tradebars.operators.paging import top_per_group
 from tradebars.operators.star import with_listing
@@ -52,15 +52,14 @@ def jobs_for(buckets: DataFrame, batch: Column) -> DataFrame:
 
 def jobs_per_batch(landed: DataFrame) -> DataFrame:
     """One job per delivery batch and bucket that it touches; ``messages`` counts what asked."""
-    touched = landed.groupBy("batch_no", *BUCKET).agg(
-        F.count_distinct("message_id").alias("messages")
-    )
+    messages = F.count_distinct("message_id").alias("messages")
+    touched = with_bucket(landed).groupBy("batch_no", *BUCKET).agg(messages)
     return jobs_for(touched, F.col("batch_no"))
 
 
 def build_buckets(buckets: DataFrame, trades: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each of the distinct ``buckets`` with its bar and its ``result``."""
-    return with_build_result(buckets.join(bars_for(trades, buckets), BUCKET, "left"), symbols)
+    return with_build_result(buckets.join(minute_bars(trades), BUCKET, "left"), symbols)
 
 
 def with_build_result(bars: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -27,48 +27,42 @@ class OnDuplicate(Enum):
 def normalize(messages: DataFrame) -> DataFrame:
     """Bring each message into its stored form and say whether it can land.
 
-    The symbol is upper-cased. Price and time are rounded half up, to 4 places and to milliseconds,
-    and ``time_bucket`` is the minute of the rounded time. ``verdict`` is ``ok``, ``bad_time``,
-    ``long_id``, or ``incomplete`` for a record that reached the topic without all five fields.
-    ``as_sent`` keeps the five fields as they came.
+    The symbol is upper-cased. Price and time are rounded half up, to 4 places and to milliseconds.
+    ``landing`` is ``ok``, ``bad_time``, ``long_id``, or ``incomplete`` for a record that is on the
+    topic without all five fields. If it is not ok, ``as_sent`` keeps the fields as they came.
     """
-    time = F.col("_time")
-    rounded = messages.withColumns(
-        {"as_sent": trade_struct(), "price": F.col("price").try_cast(PRICE)}
-    )
-    verdict = first_label(
+    time, price = F.col("_time"), F.col("price").try_cast(PRICE)
+    fields = [price, *map(F.col, WIRE_FIELDS)]
+    obstacle = first_label(
         [
-            (F.greatest(*[F.col(name).isNull() for name in WIRE_FIELDS]), "incomplete"),
+            (F.greatest(*[field.isNull() for field in fields]), "incomplete"),
             (time.isNull(), "bad_time"),
             (F.length("event_id") > MAX_EVENT_ID_LENGTH, "long_id"),
         ]
     )
-    return (
-        rounded.withColumn("_time", evaluated_once(parse_time("event_time")))
-        .withColumns(
-            {
-                "verdict": verdict.otherwise(LANDS),
-                "symbol": F.upper("symbol"),
-                "event_time": time,
-                "time_bucket": minute_of(time),
-            }
-        )
-        .drop("_time")
-    )
+    stored_form = {
+        "landing": obstacle.otherwise(LANDS),
+        "as_sent": F.when(obstacle.isNotNull(), trade_struct()),
+        "symbol": F.upper("symbol"),
+        "price": price,
+        "event_time": time,
+    }
+    timed = messages.withColumn("_time", evaluated_once(parse_time("event_time")))
+    return timed.withColumns(stored_form).drop("_time")
 
 
 def landed(normalized: DataFrame) -> DataFrame:
     """The messages that land, with all their versions and redeliveries."""
-    return normalized.where(F.col("verdict") == LANDS)
+    return normalized.where(F.col("landing") == LANDS)
 
 
 def rejected_messages(normalized: DataFrame) -> DataFrame:
     """The messages that do not land, each once, as rows of the quarantine table."""
     payload = F.col("payload") if "payload" in normalized.columns else F.to_json("as_sent")
-    rejected = normalized.where(F.col("verdict") != LANDS).select(
+    rejected = normalized.where(F.col("landing") != LANDS).select(
         F.col("message_id").alias("arrival_id"),
         F.col("published_at").alias("arrived_at"),
-        F.col("verdict").alias("reason"),
+        F.col("landing").alias("reason"),
         payload.alias("payload"),
     )
     no_errors = F.lit(None).cast(REJECTED_TRADE.types["errors"])

@@ -1,4 +1,4 @@
-"""Checks that the raw, staging and fact layers agree. ``facts`` come with their minute as ``ts``."""
+"""Checks that the raw, staging and fact layers agree. Facts come with their minute as ``ts``."""
 
 from functools import reduce
 

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebars.functions.numbers import divide_cut, divide_half_even
-from tradebars.operators.percentiles import RankRule, percentile, value_sum, with_ranks
+from tradebars.operators.percentiles import (
+    RankRule,
+    percentile,
+    value_sum,
+    weight_where,
+    with_ranks,
+)
 
 LEVEL = ["test_id", "kind", "workers"]
 LEVEL_SECONDS = 20
@@ -57,13 +63,13 @@ UNCACHED_REPORT = Limits(error_pct=1, p99_ms=1000)
 
 def level_summaries(calls: DataFrame, seconds: int = LEVEL_SECONDS) -> DataFrame:
     """Throughput, errors and latency of each level. A call without a status is an error."""
-    total, errors = F.sum("weight"), F.sum("weight") - F.sum("ok")
+    total, errors = F.sum("weight"), weight_where(~F.col("ok"))
     return (
         _latency_histogram(calls)
         .groupBy(*LEVEL)
         .agg(
             total.alias("total"),
-            F.sum("ok").alias("ok"),
+            (total - errors).alias("ok"),
             errors.alias("errors"),
             divide_cut(100 * errors, total, 2).cast("decimal(5,2)").alias("error_pct"),
             divide_cut(total, F.lit(seconds), 1).alias("rps"),
@@ -173,7 +179,5 @@ def cache_effect(calls: DataFrame) -> DataFrame:
 
 def _latency_histogram(calls: DataFrame) -> DataFrame:
     expected = F.when(F.col("kind") == "ingest", INGEST_OK).otherwise(REPORT_OK)
-    histogram = calls.groupBy(*LEVEL, F.col("latency_ms").alias("value")).agg(
-        F.count("*").alias("weight"), F.count_if(F.col("status") == expected).alias("ok")
-    )
-    return with_ranks(histogram, LEVEL)
+    keys = [F.col("latency_ms").alias("value"), F.col("status").eqNullSafe(expected).alias("ok")]
+    return with_ranks(calls.groupBy(*LEVEL, *keys).agg(F.count("*").alias("weight")), LEVEL)

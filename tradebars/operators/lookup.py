@@ -1,10 +1,36 @@
-"""A join for rows of which very many share one key."""
+"""Joins that need help at scale: a batch against a far larger table, and rows that share a key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most this many 64-bit words, whatever the number of keys: 16 MB with their
+# numbers. It passes about 1 in 140 other rows for 4 million keys, and 1 in 7 for 16 million.
+FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def key_filter(wanted: DataFrame, key: Sequence[str]) -> Narrowing:
+    """A step that keeps every row whose ``key`` is in ``wanted``, and few others.
+
+    It is a Bloom filter, so it can be broadcast when the keys themselves are too many. Put before
+    an exact join, it saves shuffling the rows of a large table that have no partner.
+    """
+
+    def digest(seed: int, size: int) -> str:
+        return f"pmod(xxhash64({seed}, {', '.join(key)}), {size})"
+
+    word = digest(0, FILTER_WORDS)
+    bits = [f"shiftleft(1L, int({digest(seed + 1, 64)}))" for seed in range(_BITS_PER_KEY)]
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(
+        F.expr(f"bit_or({' | '.join(bits)}) AS _bits")
+    )
+    passes = F.expr(" AND ".join([f"{word} = _word", *[f"_bits & {bit} != 0" for bit in bits]]))
+    return lambda rows: rows.join(F.broadcast(words), passes, "left_semi")
+
 
 def salted_join(
     rows: DataFrame, answers: DataFrame, key: Sequence[str], unique: str, how: str = "inner"

@@ -64,10 +64,13 @@ def sector_totals(facts: DataFrame, symbols: DataFrame) -> DataFrame:
 def movers(facts: DataFrame, count: int) -> DataFrame:
     """Each day's largest moves, up or down, from a symbol's previous close to its close."""
     close, previous = F.col("close_price"), F.col("previous_close")
+    by_day = Window.partitionBy("symbol").orderBy("day")
     closes = (
         facts.groupBy(day_of("ts").alias("day"), "symbol")
-        .agg(F.max_by(close, "ts").alias("close_price"), F.sum("total_volume").alias("total_volume"))
-        .withColumn("previous_close", F.lag(close).over(Window.partitionBy("symbol").orderBy("day")))
+        .agg(
+            F.max_by(close, "ts").alias("close_price"), F.sum("total_volume").alias("total_volume")
+        )
+        .withColumn("previous_close", F.lag(close).over(by_day))
         .where(previous != 0)
     )
     change, base = ticks(close) - ticks(previous), ticks(previous)

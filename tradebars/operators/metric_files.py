@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tradebars.functions.columns import evaluated_once
 from tradebars.functions.numbers import divide_half_even, parse_digits, parse_fraction
 from tradebars.operators.monitoring import QUEUE_LEVELS, STAGE, severity
-from tradebars.operators.percentiles import RankRule, percentile, value_sum, with_ranks
+from tradebars.operators.percentiles import (
+    RankRule,
+    percentile,
+    value_sum,
+    weight_where,
+    with_ranks,
+)
 
 # The metric files and their fields, in order.
 PROBE_FILE = "e2e_latency.csv"
@@ -80,15 +86,15 @@ def probe_summary(probes: DataFrame) -> DataFrame:
     """Per run and load stage, how long probes took to show in reports and how many never did."""
     histogram = (
         probes.where(F.col("stage").isin(*LOAD_STAGES))
-        .groupBy(*STAGE, F.col("delay_ms").alias("value"))
-        .agg(F.count("*").alias("weight"), F.count_if("missed").alias("missed"))
+        .groupBy(*STAGE, F.col("delay_ms").alias("value"), "missed")
+        .agg(F.count("*").alias("weight"))
     )
     return (
         with_ranks(histogram, STAGE)
         .groupBy(*STAGE)
         .agg(
             F.max("n").alias("n"),
-            F.sum("missed").alias("missed"),
+            weight_where(F.col("missed")).alias("missed"),
             F.min("value").alias("min_ms"),
             divide_half_even(value_sum(), F.max("n")).alias("avg_ms"),
             percentile(95, RankRule.NEXT).alias("p95_ms"),

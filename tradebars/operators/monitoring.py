@@ -168,9 +168,8 @@ def backlog_episodes(snapshots: DataFrame, still_open: DataFrame | None = None)
         "run_id", *SNAPSHOT_ORDER, ready, F.lit(1).alias("snapshots")
     )
     if still_open is not None:
-        readings = readings.union(
-            still_open.select("run_id", "started_at", "first_snapshot_id", "peak_ready", "snapshots")
-        )
+        stand_in = ["run_id", "started_at", "first_snapshot_id", "peak_ready", "snapshots"]
+        readings = readings.union(still_open.select(*stand_in))
     calm = severity(ready, QUEUE_LEVELS).isNull()
     ended = scan(
         readings,

@@ -117,6 +117,7 @@ def as_of(
         .where(F.col("instant").isNotNull())
         .groupBy(*key)
         .agg(F.count("probes").alias("probes"), fold.aggregate("own").alias("own"))
+        .where("probes > 0 OR own IS NOT NULL")
     )
     minute = clock("instant", "minute")
     swept = scan(

@@ -30,9 +30,9 @@ class RankRule(Enum):
 def with_ranks(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     """Prepare a histogram for :func:`percentile`.
 
-    ``histogram`` has one row per group and whole-number ``value``, and ``weight`` counts the
-    occurrences. A null value is kept but takes no rank. Two columns are added: ``last_rank``, the
-    highest rank that the value occupies, and ``n``, the group's number of non-null values.
+    Each row stands for ``weight`` occurrences of a whole-number ``value``. A null value is kept but
+    takes no rank. Two columns are added: ``last_rank``, the highest rank that the row occupies, and
+    ``n``, the group's number of non-null values.
     """
     ranked = F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0)
     counted = scan(
@@ -55,3 +55,8 @@ def percentile(percent: int, rule: RankRule) -> Column:
 def value_sum() -> Column:
     """An aggregate over a histogram: the sum of all the values that it stands for."""
     return F.sum(F.col("value") * F.col("weight"))
+
+
+def weight_where(condition: Column) -> Column:
+    """An aggregate over a histogram: how many of the occurrences meet ``condition``."""
+    return F.sum(F.when(condition, F.col("weight")).otherwise(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradebars.functions.columns import evaluated_once, first_label
 from tradebars.functions.times import minute_of
 from tradebars.functions.wire import TRADE_NAMES
-from tradebars.schemas import WIRE_FIELDS, WIRE_PRICE
+from tradebars.schemas import WIRE_PRICE
 
 # What the ingest endpoint accepts.
 MAX_SYMBOL_LENGTH = 10
@@ -44,7 +44,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
     - ``verdict``: accepted, invalid, or malformed if the body is not one strict JSON object;
     - ``flaw``: for a malformed body, ``empty``, ``not_object`` or ``not_json``;
-    - ``errors``: for a JSON object, each failing field with the first rule that it breaks.
+    - ``errors``: for an invalid body, each failing field with the first rule that it breaks.
     """
     payload = F.col("payload")
     exact = F.regexp_replace(payload, _FIELD_WITH_FRACTION, '$1"$2"')
@@ -65,24 +65,26 @@ def judge_requests(requests: DataFrame) -> DataFrame:
             "event_time": body["eventTime"],
         }
     )
-    errors = F.when(F.col("flaw").isNull(), _errors(body))
+    broken = {name: F.col("_broken")[name] for name in TRADE_NAMES}
     verdict = (
         F.when(F.col("flaw").isNotNull(), MALFORMED)
-        .when(F.size("errors") > 0, INVALID)
+        .when(F.coalesce(*broken.values()).isNotNull(), INVALID)
         .otherwise(ACCEPTED)
     )
-    judged = decoded.withColumn("errors", evaluated_once(errors))
-    return judged.withColumn("verdict", verdict).drop("_read")
+    by_field = F.map_from_arrays(F.lit(list(broken)), F.array(*broken.values()))
+    errors = F.map_filter(by_field, lambda _, rule: rule.isNotNull())
+    return (
+        decoded.withColumn("_broken", evaluated_once(_first_broken_rules(body)))
+        .withColumn("verdict", verdict)
+        .withColumn("errors", F.when(F.col("verdict") == INVALID, errors))
+        .drop("_read", "_broken")
+    )
 
 
 def accepted_messages(judged: DataFrame) -> DataFrame:
     """The accepted requests as messages. A request's id and time become the message's."""
-    return judged.where(F.col("verdict") == ACCEPTED).select(
-        F.col("request_id").alias("message_id"),
-        F.col("received_at").alias("published_at"),
-        *WIRE_FIELDS,
-        "payload",
-    )
+    names = {"request_id": "message_id", "received_at": "published_at"}
+    return judged.where(F.col("verdict") == ACCEPTED).withColumnsRenamed(names)
 
 
 def rejected_requests(judged: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def _exceeds_max_price(text: Column) -> Column:
     return price.isNull() | (price > MAX_PRICE) | beyond_places
 
 
-def _errors(body: Column) -> Column:
+def _first_broken_rules(body: Column) -> Column:
     rules = {
         "eventId": [(_is_blank(body["eventId"]), "blank")],
         "symbol": [
@@ -182,5 +184,4 @@ def _errors(body: Column) -> Column:
         ],
         "eventTime": [(body["eventTime"].isNull(), "missing")],
     }
-    broken = F.map_from_arrays(F.lit(list(rules)), F.array(*map(first_label, rules.values())))
-    return F.map_filter(broken, lambda _, rule: rule.isNotNull())
+    return F.struct(*[first_label(cases).alias(name) for name, cases in rules.items()])

@@ -42,15 +42,14 @@ def land(
 
 def consume(
     warehouse: Warehouse,
-    messages: DataFrame,
+    normalized: DataFrame,
     run: Run,
     on_duplicate: OnDuplicate = OnDuplicate.LAST,
 ) -> DataFrame:
-    """Land messages and return the jobs that were queued for them.
+    """Land normalized messages and return the jobs that were queued for them.
 
     A corrected trade touches the bucket that it leaves as well as the one that it enters.
     """
-    normalized = landing.normalize(messages)
     changes = land(warehouse, normalized, run, on_duplicate)
     touching = changes.touched.select("symbol", "event_time")
     if on_duplicate is OnDuplicate.LAST:

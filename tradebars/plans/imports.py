@@ -24,7 +24,7 @@ ALL_TABLES = (schemas.RAW_TRADE, *BAR_TABLES, schemas.JOB_EXECUTION)
 def import_checked(
     warehouse: Warehouse, inputs: Inputs, specs: Sequence[TableSpec] = ALL_TABLES
 ) -> None:
-    """Like :func:`import_tables`, but write nothing unless types, nulls and keys are as declared."""
+    """Like :func:`import_tables`, but write nothing unless types, nulls and keys are right."""
     for spec in specs:
         check_schema(inputs.read_as_found(spec), spec)
     enforce(*[row_violations(inputs.read(spec), spec) for spec in specs])

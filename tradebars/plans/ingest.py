@@ -33,7 +33,8 @@ def ingest_files(spark: SparkSession, source: str, output: str) -> int:
 
 def ingest(requests: DataFrame, topic: FolderTopic | KafkaTopic, quarantine: Table) -> int:
     """Publish or quarantine each request, never both, and return the number accepted."""
-    judged = pin(validation.judge_requests(requests))
+    if_rejected = F.when(F.col("verdict") != validation.ACCEPTED, F.col("payload"))
+    judged = pin(validation.judge_requests(requests).withColumn("payload", if_rejected))
     messages = validation.accepted_messages(judged)
     accepted, _, _ = together(
         requests.sparkSession,

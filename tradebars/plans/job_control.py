@@ -48,7 +48,7 @@ def purge_dead_letters(warehouse: Warehouse) -> int:
 
 
 def route_finished(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
-    """Write a retry message or a dead letter for each failed attempt, once, and return the routes."""
+    """Write each failed attempt's retry message or dead letter once, and return the routes."""
     routed = pin(lifecycle.route_attempts(attempts))
     together(
         warehouse.spark,

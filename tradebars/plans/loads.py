@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebars.operators import jobs as lifecycle
-from tradebars.operators import validation
+from tradebars.operators import landing, validation
 from tradebars.operators.bars import minute_bars
 from tradebars.operators.landing import OnDuplicate
 from tradebars.plans import serving
@@ -28,7 +28,7 @@ def load_messages(
     on_duplicate: OnDuplicate = OnDuplicate.LAST,
 ) -> WorkDone:
     """Land messages and rebuild every bar that they touch, however old it is."""
-    return load_batches(warehouse, [(messages, run)], mode, on_duplicate)
+    return load_batches(warehouse, [(landing.normalize(messages), run)], mode, on_duplicate)
 
 
 def load_batches(
@@ -37,14 +37,14 @@ def load_batches(
     mode: FactMode = FactMode.REFRESH,
     on_duplicate: OnDuplicate = OnDuplicate.LAST,
 ) -> WorkDone:
-    """Load batches of messages in order, and return the work done for the last.
+    """Load batches of normalized messages in order, and return the work done for the last.
 
     While one batch's bars are being stored, the next is landed and built. The two halves write to
     different tables, so the result is that of loading the batches strictly one after another.
     """
 
-    def prepare(messages: DataFrame, run: Run) -> Work:
-        return build(warehouse, consume(warehouse, messages, run, on_duplicate), run)
+    def prepare(normalized: DataFrame, run: Run) -> Work:
+        return build(warehouse, consume(warehouse, normalized, run, on_duplicate), run)
 
     work = prepare(*batches[0])
     for batch in batches[1:]:
@@ -64,10 +64,12 @@ def load_requests(
     By default the run is named after its input, so loading the same requests again finishes a load
     that was stopped and changes nothing after one that was not.
     """
-    judged = pin(validation.judge_requests(requests))
+    normalized = landing.normalize(validation.judge_requests(requests))
+    loads = (F.col("verdict") == validation.ACCEPTED) & (F.col("landing") == landing.LANDS)
+    judged = pin(normalized.withColumn("payload", F.when(~loads, F.col("payload"))))
     run = run or Run(f"load-{_fingerprint(judged)}")
     warehouse.quarantine.insert_missing(validation.rejected_requests(judged), step=run.name)
-    return load_messages(warehouse, validation.accepted_messages(judged), run, mode)
+    return load_batches(warehouse, [(validation.accepted_messages(judged), run)], mode)
 
 
 def load_files(spark: SparkSession, source: str, warehouse_root: str) -> WorkDone:

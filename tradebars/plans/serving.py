@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradebars.operators.paging import Page, page_of, with_totals
 from tradebars.operators.reports import BarFilter, matching_bars, report_order

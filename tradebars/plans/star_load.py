@@ -3,13 +3,12 @@
 A bar with a null ``event_count`` stands for a bucket that has lost its last trade.
 """
 
-from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.functions.times import day_of, time_literal
+from tradebars.functions.times import time_literal
 from tradebars.operators import star
 from tradebars.operators.changes import keeping
 from tradebars.operators.constraints import enforce, orphan_violations, row_violations
@@ -25,19 +24,24 @@ class FactMode(Enum):
     INSERT_ONCE = "insert_once"  # It stays as the first job to see trades wrote it.
 
 
-def days_of(buckets: DataFrame) -> list[date]:
-    """The dates of the buckets: a list that grows with the calendar, not with the traffic."""
-    return [day for (day,) in buckets.select(day_of("time_bucket")).distinct().collect()]
+def days_of(buckets: DataFrame) -> list[str]:
+    """The dates of the buckets: a list that grows with the calendar, not with the traffic.
+
+    They come as ISO texts, because a sender can name a year that Python's dates cannot hold.
+    """
+    return [day for (day,) in buckets.selectExpr("string(date(time_bucket))").distinct().collect()]
 
 
 def add_symbols(warehouse: Warehouse, offered: DataFrame, run: Run) -> Changes:
     """List the ``offered`` symbols that the dimension lacks. Listed ones are left as they are."""
-    return warehouse.symbols.insert_missing(star.symbol_rows(offered, run.at), step=run.name)
+    new = star.symbol_rows(offered, run.at).join(warehouse.symbols.read(), "symbol", "left_anti")
+    return warehouse.symbols.append(new, step=run.name)
 
 
 def add_minutes(warehouse: Warehouse, buckets: DataFrame, run: Run) -> Changes:
     """Add the minutes of ``buckets`` that the time dimension lacks."""
-    return warehouse.minutes.insert_missing(star.minute_rows(buckets), step=run.name)
+    new = star.minute_rows(buckets).join(warehouse.minutes.read(), "ts", "left_anti")
+    return warehouse.minutes.append(new, step=run.name)
 
 
 def upsert_staging(warehouse: Warehouse, bars: DataFrame, run: Run, days: Days = None) -> Changes:

@@ -10,14 +10,13 @@ from the same bars. The ledger comes after the bars and never reports work that
 """
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.functions.times import time_literal
 from tradebars.operators import jobs as lifecycle
-from tradebars.operators.bars import BUCKET
+from tradebars.operators.bars import BUCKET, near_buckets
 from tradebars.operators.jobs import BUILT, EMPTY, UNLISTED
 from tradebars.plans import serving
 from tradebars.plans.run import Run, together
@@ -34,7 +33,7 @@ class Work:
     warehouse: Warehouse
     run: Run
     jobs: DataFrame
-    days: list[date]
+    days: list[str]
     builds: DataFrame
 
 
@@ -76,7 +75,7 @@ class WorkDone(Work):
 
 
 def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
-    """Write a run's jobs to ``queue`` and return them. Without a ``retry_count`` they start at 0."""
+    """Write a run's jobs to ``queue`` and return them. ``retry_count`` is 0 if they have none."""
     retry_count = F.col("retry_count") if "retry_count" in jobs.columns else F.lit(0)
     messages = jobs.withColumn("symbol", F.upper("symbol")).select(
         F.lit(run.name).alias("run"),
@@ -88,13 +87,11 @@ def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
 
 
 def build(warehouse: Warehouse, jobs: DataFrame, run: Run, trades: DataFrame | None = None) -> Work:
-    """Compute the bars of queued ``jobs``, from the warehouse's raw trades unless others are given."""
-    days = days_of(jobs)
-    built = lifecycle.build_buckets(
-        jobs.select(*BUCKET).distinct(),
-        warehouse.raw.read(days) if trades is None else trades,
-        warehouse.symbols.read(),
-    )
+    """Compute the bars of queued ``jobs``, from the warehouse's trades unless others are given."""
+    days, near = days_of(jobs), near_buckets(jobs)
+    trades = warehouse.raw.read(days, near) if trades is None else near(trades)
+    buckets = jobs.select(*BUCKET).distinct()
+    built = lifecycle.build_buckets(buckets, trades, warehouse.symbols.read())
     builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name)
     return Work(warehouse, run, jobs, days, builds.added)
 

@@ -23,7 +23,8 @@ SELECT (SELECT count(*) FROM raw_trade) AS raw_rows,
 LAYER_AUDIT = """
 SELECT 'raw_trade' AS layer, count(*) AS row_count, '-' AS note FROM raw_trade
 UNION ALL SELECT 'stg_trade_1m', count(*), count(DISTINCT symbol) || ' symbols' FROM stg_trade_1m
-UNION ALL SELECT 'fact_market_1m', count(*), count(DISTINCT symbol) || ' symbols' FROM fact_market_1m
+UNION ALL
+SELECT 'fact_market_1m', count(*), count(DISTINCT symbol) || ' symbols' FROM fact_market_1m
 UNION ALL
 SELECT 'job_execution', count(*),
        count(*) FILTER (status = 'SUCCESS') || '/' || count(*) || ' success'
@@ -45,7 +46,8 @@ GROUP BY 1, 2
 
 FACT_DRIFT_AUDIT = f"""
 SELECT id, f.symbol, ts,
-       (b.open_price, b.close_price, high_price, low_price, b.avg_price, b.total_volume, event_count)
+       (b.open_price, b.close_price, high_price, low_price, b.avg_price, b.total_volume,
+        event_count)
        <> (f.open_price, f.close_price, max_price, min_price, f.avg_price, f.total_volume,
            trade_count) AS stale,
        (event_count - trade_count)::BIGINT AS missing_trades,

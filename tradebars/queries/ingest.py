@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebars.functions.times import iso_text
+from tradebars.functions.times import iso_text, minute_of
 from tradebars.functions.wire import job_json
 from tradebars.operators import jobs, landing, validation
 from tradebars.operators.landing import OnDuplicate
@@ -56,9 +56,9 @@ def trade_topic_roundtrip(
     """Publish each message once as a keyed JSON record, then stream them all back."""
     work = scratch_folder(spark, "topic")
     topic = FolderTopic(spark, f"{work}/topic", partitions)
-    topic.publish(Inputs(spark, folder).read(TRADE_MESSAGE))
-    records = topic.stream().select(
-        "message_id", F.col("key").alias("record_key"), "partition_no", "record_offset", *WIRE_FIELDS
+    topic.publish(pin(Inputs(spark, folder).read(TRADE_MESSAGE).distinct()))
+    records = topic.stream().selectExpr(
+        "message_id", "key AS record_key", "partition_no", "record_offset", *WIRE_FIELDS
     )
     drain(append_to(records, f"{work}/consumed", f"{work}/checkpoint"))
     return spark.read.schema(records.schema).parquet(f"{work}/consumed")
@@ -66,8 +66,10 @@ def trade_topic_roundtrip(
 
 def raw_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Each message in its stored form, with the reason if it cannot land."""
+    verdict = F.col("landing").alias("verdict")
+    bucket = minute_of("event_time").alias("time_bucket")
     normalized = _normalized(Inputs(spark, folder))
-    return normalized.select("message_id", "verdict", *WIRE_FIELDS, "time_bucket").distinct()
+    return normalized.select("message_id", verdict, *WIRE_FIELDS).distinct().select("*", bucket)
 
 
 def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:

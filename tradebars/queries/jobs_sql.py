@@ -22,7 +22,8 @@ def _after_running(jobs: str) -> str:
     WITH bars AS (
         SELECT symbol, time_bucket, avg_price, struct_pack({STAGING_MEASURES}) AS bar
         FROM {bars_of(TRADES)}),
-    staged AS (SELECT symbol, time_bucket, struct_pack({STAGING_MEASURES}) AS was FROM stg_trade_1m),
+    staged AS (
+        SELECT symbol, time_bucket, struct_pack({STAGING_MEASURES}) AS was FROM stg_trade_1m),
     facts AS (
         SELECT symbol, ts AS time_bucket, trade_count, avg_price AS stored_avg FROM {TIMED_FACTS})
     SELECT j.*,
@@ -39,7 +40,8 @@ def _after_running(jobs: str) -> str:
 
 _WAITING = f"(SELECT * FROM {ATTEMPTS} WHERE started_at IS NULL QUALIFY {_LAST_OF_JOB})"
 _DEAD = """(
-    SELECT job_id, upper(symbol) AS symbol, time_bucket FROM job_execution WHERE status = 'FAILED')"""
+    SELECT job_id, upper(symbol) AS symbol, time_bucket
+    FROM job_execution WHERE status = 'FAILED')"""
 _SUCCEEDED = """(
     SELECT upper(symbol) AS symbol, time_bucket, count(*) AS jobs
     FROM job_execution WHERE status = 'SUCCESS' GROUP BY 1, 2)"""
@@ -116,7 +118,8 @@ GROUP BY state
 
 JOB_STATS = f"""
 SELECT count(*) AS total, count(*) FILTER (status = 'SUCCESS') AS success,
-       count(*) FILTER (status = 'FAILED') AS failed, count(*) FILTER (status = 'RUNNING') AS running,
+       count(*) FILTER (status = 'FAILED') AS failed,
+       count(*) FILTER (status = 'RUNNING') AS running,
        avg(duration_ms) FILTER (status = 'SUCCESS') AS ledger_avg_ms,
        (SELECT coalesce(100 * avg((outcome = 'SUCCESS')::INT), 0)
         FROM {ATTEMPTS} WHERE outcome IN ('SUCCESS', 'FAILED')) AS success_pct,

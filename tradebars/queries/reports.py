@@ -28,7 +28,9 @@ REPORT_FILTER = BarFilter(
     max_price=Decimal("64.25"),
 )
 EXPORT_FILTER = BarFilter(
-    start=datetime(2025, 12, 24, 9, 1), end=datetime(2025, 12, 29, 14, 58, 30), min_price=Decimal(20)
+    start=datetime(2025, 12, 24, 9, 1),
+    end=datetime(2025, 12, 29, 14, 58, 30),
+    min_price=Decimal(20),
 )
 
 

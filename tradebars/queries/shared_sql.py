@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that several of the ``*_sql`` modules use."""
 
-FACT_MEASURES = "open_price, close_price, max_price, min_price, avg_price, total_volume, trade_count"
+FACT_MEASURES = """open_price, close_price, max_price, min_price, avg_price, total_volume,
+    trade_count"""
 STAGING_MEASURES = "open_price, close_price, high_price, low_price, total_volume, event_count"
 BAR_AS_FACT = """open_price, close_price, high_price AS max_price, low_price AS min_price,
     avg_price, total_volume, event_count AS trade_count"""

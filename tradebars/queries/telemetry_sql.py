@@ -96,10 +96,11 @@ WITH readings AS (
                        behind := {_offset_total("lag")}) AS reading
     FROM monitor_snapshot
     WHERE len(offsets) > 0 AND 3 * len(offsets)
-        = len({_offsets("current_offset")}) + len({_offsets("end_offset")}) + len({_offsets("lag")}))
+        = len({_offsets("current_offset")} || {_offsets("end_offset")} || {_offsets("lag")}))
 SELECT run_id, stage, date_diff('second', a.taken_at, z.taken_at) AS seconds,
        greatest(z.written - a.written, 0) AS produced, greatest(z.read - a.read, 0) AS consumed,
-       {cut("produced", "seconds", 1)} AS produce_rps, {cut("consumed", "seconds", 1)} AS consume_rps,
+       {cut("produced", "seconds", 1)} AS produce_rps,
+       {cut("consumed", "seconds", 1)} AS consume_rps,
        z.behind AS final_lag, z.behind - a.behind AS lag_change,
        CASE WHEN lag_change > 500 THEN 'critical' WHEN lag_change > 50 THEN 'growing'
             WHEN lag_change < -50 THEN 'shrinking' ELSE 'stable' END AS trend
@@ -165,7 +166,8 @@ FROM monitor_snapshot WHERE queue_dead > 0
 QUEUE_DEPTH_REPORT = f"""
 SELECT run_id, count(*) AS samples, max(ready) AS peak_ready,
        count(*) FILTER (ready > 50 AND ready <= 200) AS warning_samples,
-       count(*) FILTER (ready > 200) AS overload_samples, count(*) FILTER (dead > 0) AS dead_samples,
+       count(*) FILTER (ready > 200) AS overload_samples,
+       count(*) FILTER (dead > 0) AS dead_samples,
        arg_max(success, line_no) - arg_min(success, line_no) AS jobs_completed
 FROM (SELECT run_id, line_no, {digits("f[2]")} AS ready, {digits("f[7]")} AS dead,
              {digits("f[9]")} AS success

@@ -25,10 +25,9 @@ def ohlcv_1m(spark: SparkSession, folder: str) -> DataFrame:
 def late_trade_recompute(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute just the past bars that late or corrected trades touch."""
     inputs = Inputs(spark, folder)
-    stored = inputs.read(RAW_TRADE)
     normalized = landing.normalize(inputs.read(TRADE_MESSAGE))
     winners = pin(landing.winning_trades(normalized, OnDuplicate.LAST))
-    return bars.corrected_bars(stored, winners, pin(bars.touched_buckets(stored, winners)))
+    return bars.corrected_bars(inputs.read(RAW_TRADE), winners)
 
 
 def dirty_bucket_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +51,11 @@ def raw_bucket_scan(
 
 
 def raw_recent_scan(
-    spark: SparkSession, folder: str, symbol: str = "QEMEL", as_of: datetime = AS_OF, count: int = 200
+    spark: SparkSession,
+    folder: str,
+    symbol: str = "QEMEL",
+    as_of: datetime = AS_OF,
+    count: int = 200,
 ) -> DataFrame:
     """One symbol's newest trades of the last hour."""
     trades = trade_scans.recent_trades(Inputs(spark, folder).read(RAW_TRADE), symbol, as_of, count)

@@ -31,7 +31,8 @@ RAW_BUCKET_SCAN = f"""
 SELECT event_id, row_number() OVER (ORDER BY event_time, event_id) AS position,
        symbol, price, volume, event_time, created_at
 FROM {TRADES}
-WHERE symbol = 'QEMEL' AND event_time >= '2025-12-31 09:01:00' AND event_time < '2025-12-31 09:02:00'
+WHERE symbol = 'QEMEL'
+  AND event_time >= '2025-12-31 09:01:00' AND event_time < '2025-12-31 09:02:00'
 """
 
 RAW_RECENT_SCAN = f"""

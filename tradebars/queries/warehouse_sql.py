@@ -85,5 +85,6 @@ GROUP BY table_name, day
 """
 
 WAREHOUSE_DATABASE_COPY = f"""
-SELECT id, symbol, company_name, ts, {FACT_MEASURES} FROM {TIMED_FACTS} JOIN dim_symbol USING (symbol)
+SELECT id, symbol, company_name, ts, {FACT_MEASURES}
+FROM {TIMED_FACTS} JOIN dim_symbol USING (symbol)
 """

@@ -24,6 +24,7 @@ class TableSpec:
         optional: Columns that may be null.
         id_column: A surrogate id, which the table hands out to new rows.
         day_column: The time whose date splits the table's files into days.
+        sorted_by: The order within a file, which lets a filter skip row groups.
     """
 
     name: str
@@ -32,6 +33,7 @@ class TableSpec:
     optional: tuple[str, ...] = ()
     id_column: str | None = None
     day_column: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -142,6 +144,7 @@ STG_TRADE_1M = TableSpec(
     key=("symbol", "time_bucket"),
     id_column="id",
     day_column="time_bucket",
+    sorted_by=("symbol",),
 )
 DIM_SYMBOL = TableSpec(
     "dim_symbol",
@@ -182,6 +185,7 @@ STORED_FACT = replace(
     key=("symbol", "ts"),
     optional=("batch_no",),
     day_column="ts",
+    sorted_by=("symbol",),
 )
 
 # Serving.

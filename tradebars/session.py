@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The library never forces a broadcast; this size check decides, and larger sides are shuffled.
+    # This size check decides whether a table is broadcast; a larger one is shuffled.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A micro-batch of the whole load compiles several hundred classes; keep them for the next.
     "spark.sql.codegen.cache.maxEntries": "3000",

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tradebars.operators import changes as diff
 from tradebars.operators.changes import ADDED, CHANGE, REMOVED
 from tradebars.operators.constraints import check_schema
+from tradebars.operators.lookup import Narrowing, key_filter
 from tradebars.schemas import TableSpec
 from tradebars.sources.revisions import Revision, Revisions
 
 # Which days to read: some dates, a condition on the column ``day``, or None for all.
-Days = Collection[date] | Column | None
+Days = Collection[date | str] | Column | None
 
 
 @dataclass(frozen=True)
@@ -63,18 +64,27 @@ class Table:
         self.spec = spec
         self.revisions = Revisions(spark, f"{root.rstrip('/')}/{spec.name}")
 
-    def read(self, days: Days = None) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned DataFrame."""
+    def read(self, days: Days = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The rows as they are now; later writes do not change the returned DataFrame.
+
+        ``narrow`` filters the scans themselves, so the rows that it drops are never shuffled.
+        """
         current = self.revisions.current()
-        rows = self.scan(_folders(current, ADDED), days)
+        rows = narrow(self.scan(_folders(current, ADDED), days))
         if removals := _folders(current, REMOVED):
-            rows = diff.without_removed(rows, self.scan(removals, days), self.spec.key, "revision")
+            removed = narrow(self.scan(removals, days))
+            rows = diff.without_removed(rows, removed, self.spec.key, "revision")
         return rows.selectExpr(*self.spec.columns)
 
+    def read_near(self, rows: DataFrame, days: Days = None) -> DataFrame:
+        """All stored rows that share a key with ``rows``, and few others."""
+        return self.read(days, key_filter(rows, self.spec.key))
+
     def scan(self, folders: Sequence[str], days: Days = None) -> DataFrame:
         """The rows in some of the table's folders, whether or not they were removed later."""
         if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.sql_types.items()]
+            types = self.spec.sql_types
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         schema = f"{self.spec.ddl}, revision string{', day date' if self.spec.day_column else ''}"
         reader = self.spark.read.schema(schema).option("basePath", self.revisions.folder)
@@ -94,7 +104,7 @@ class Table:
         """Make ``rows`` the whole of one day. Rows of any other day are refused."""
         if not rows.where(f"date({self.spec.day_column}) IS DISTINCT FROM DATE '{day}'").isEmpty():
             raise ValueError(f"{self.spec.name}: some of the rows do not belong to {day}")
-        moved = self.read().join(rows, list(self.spec.key), "left_semi")
+        moved = self.read_near(rows).join(rows, list(self.spec.key), "left_semi")
         return self.swap(self.read([day]).unionByName(moved).dropDuplicates(self.spec.key), rows)
 
     def append(self, rows: DataFrame, *, step: str | None = None) -> Changes:
@@ -105,7 +115,8 @@ class Table:
         self, rows: DataFrame, *, days: Days = None, step: str | None = None
     ) -> Changes:
         """Add those of ``rows``, one per key, whose key is not stored on ``days``."""
-        return self.append(diff.missing_from(rows, self.read(days), self.spec.key), step=step)
+        missing = rows.join(self.read_near(rows, days), list(self.spec.key), "left_anti")
+        return self.append(missing, step=step)
 
     def put(self, rows: DataFrame, *, step: str | None = None) -> Changes:
         """Let whole ``rows`` replace any stored under their keys, without reading the table."""
@@ -142,15 +153,19 @@ class Table:
         rules = {**(on_update or {}), **diff.keeping(*filter(None, [self.spec.id_column]))}
 
         def changes() -> DataFrame:
-            offered, stored = self.with_ids(rows), self.read(days)
+            offered, stored = self.with_ids(rows), self.read_near(rows, days)
             return diff.merge_changes(offered, stored, self.spec.key, rules, update_if, delete_if)
 
         return self._write(changes, step)
 
     def compact(self) -> None:
         """Fold all changes into one full revision, so that a read is a plain scan again."""
-        if len(self.revisions.current()) > 1:
-            self.replace(self.read())
+        if len(self.revisions.current()) < 2:
+            return
+        # Rebalancing gathers a small day into one file and still splits a large one.
+        day = f"date({self.spec.day_column})" if self.spec.day_column else "0"
+        rows = self.read().selectExpr("*", f"{day} AS day")
+        self.replace(rows.hint("rebalance", "day").drop("day"))
 
     def with_ids(self, rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
         """Give ``rows`` unused surrogate ids, if the table has such ids and the rows do not.
@@ -160,28 +175,28 @@ class Table:
         name = self.spec.id_column
         if name is None or name in rows.columns:
             return rows
-        ever_added = _folders(self.revisions.current(), ADDED)
-        highest = self.scan(ever_added).selectExpr(f"max({name})").scalar() if ever_added else F.lit(0)
+        highest = F.lit(0)
+        if ever_added := _folders(self.revisions.current(), ADDED):
+            highest = self.scan(ever_added).selectExpr(f"max({name})").scalar()
         spread_by = order[:-1] if order else self.spec.key
         return rows.withColumn(name, diff.new_ids(highest, spread_by, order or self.spec.key))
 
     def _write(
         self, changes: Callable[[], DataFrame], step: str | None, full: bool = False
     ) -> Changes:
-        revision = self.revisions.write(lambda: self._writer(changes(), full), full=full, step=step)
+        revision = self.revisions.write(lambda: self._writer(changes()), full=full, step=step)
         return Changes(self, revision)
 
-    def _writer(self, changes: DataFrame, full: bool) -> DataFrameWriter:
+    def _writer(self, changes: DataFrame) -> DataFrameWriter:
         check_schema(changes, self.spec, ignore=CHANGE)
-        columns = [*self.spec.columns, CHANGE]
-        if not self.spec.day_column:
-            return changes.selectExpr(*columns).write.format("parquet").partitionBy(CHANGE)
-        changes = changes.selectExpr(*columns, f"date({self.spec.day_column}) AS day")
-        if not full:
-            # After a shuffle by key every task holds every day. Rebalancing gathers small days
-            # into few files and still splits a large day over many tasks.
-            changes = changes.hint("rebalance", CHANGE, "day")
-        return changes.write.format("parquet").partitionBy(CHANGE, "day")
+        columns, folders = [*self.spec.columns, CHANGE], [CHANGE]
+        if self.spec.day_column:
+            columns.append(f"date({self.spec.day_column}) AS day")
+            folders.append("day")
+        rows = changes.selectExpr(*columns)
+        if self.spec.sorted_by:
+            rows = rows.sortWithinPartitions(*folders, *self.spec.sorted_by)
+        return rows.write.format("parquet").partitionBy(*folders)
 
 
 def _folders(revisions: Sequence[Revision], *kinds: str) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradebars.functions.times import as_wall_clock
 from tradebars.functions.wire import trade_from_json, trade_struct
 from tradebars.operators.changes import missing_from
-from tradebars.schemas import TOPIC_RECORD, WIRE_FIELDS
+from tradebars.schemas import TOPIC_RECORD
 from tradebars.sources import files
 
 DEFAULT_PARTITIONS = 3
@@ -21,10 +21,9 @@ _ID_HEADER = "message_id"
 
 
 def encode(messages: DataFrame) -> DataFrame:
-    """One record per distinct message: its ``key`` and ``value``, with id and time beside them."""
-    distinct = messages.select("message_id", "published_at", *WIRE_FIELDS).distinct()
+    """One record per message: its ``key`` and ``value``, with id and time beside them."""
     key, value = F.col("symbol").alias("key"), F.to_json(trade_struct()).alias("value")
-    return distinct.select("message_id", "published_at", key, value)
+    return messages.select("message_id", "published_at", key, value)
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ class FolderTopic:
     partitions: int = DEFAULT_PARTITIONS
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages that the topic does not have yet."""
+        """Append those of ``messages``, one row per id, that the topic does not have yet."""
         records = encode(messages).withColumns(
             {
                 "partition_no": F.pmod(F.hash("key"), F.lit(self.partitions)),

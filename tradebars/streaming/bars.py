@@ -29,17 +29,17 @@ def first_version_bars(
 
     @cached
     def handle(batch: DataFrame, run: Run) -> None:
-        firsts = landing.winning_trades(landing.normalize(batch), OnDuplicate.FIRST)
+        firsts = landing.winning_trades(batch, OnDuplicate.FIRST)
         unseen = seen.insert_missing(firsts.select("event_id"), step=run.name).added
         fresh = partial_bars(firsts.join(unseen, "event_id", "left_semi")).persist()
         try:
             days = days_of(fresh)
-            earlier = bars.read(days).join(fresh, BUCKET, "left_semi")
+            earlier = bars.read_near(fresh, days).join(fresh, BUCKET, "left_semi")
             bars.swap(earlier, merge_partial_bars(earlier.unionByName(fresh)), step=run.name)
         finally:
             fresh.unpersist()
 
-    return each_batch(messages, checkpoint, handle, [seen, bars])
+    return each_batch(landing.normalize(messages), checkpoint, handle, [seen, bars])
 
 
 def running_bars(

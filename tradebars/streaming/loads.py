@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradebars.operators.landing import OnDuplicate
+from tradebars.operators.landing import OnDuplicate, normalize
 from tradebars.plans.consumer import consume
 from tradebars.plans.loads import load_batches
 from tradebars.plans.run import Run
@@ -31,7 +31,7 @@ def consume_stream(
         consume(warehouse, batch, run, on_duplicate)
 
     tables = [warehouse.quarantine, warehouse.raw, warehouse.queue]
-    return each_batch(messages, checkpoint, handle, tables)
+    return each_batch(normalize(messages), checkpoint, handle, tables)
 
 
 def load_stream(
@@ -53,7 +53,7 @@ def load_stream(
         parts = _delivery_batches(batch, run) if by_delivery else [(batch, run)]
         load_batches(warehouse, parts, mode, on_duplicate)
 
-    return each_batch(messages, checkpoint, handle, list(warehouse.tables.values()))
+    return each_batch(normalize(messages), checkpoint, handle, list(warehouse.tables.values()))
 
 
 def load_folder(
