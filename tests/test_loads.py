@@ -128,6 +128,7 @@ class Stopped(Exception):
 
 
 def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse, monkeypatch):
+    monkeypatch.setattr(worker, "monotonic", lambda: 0.0)
     steady, stopping = new_warehouse("VCB"), new_warehouse("VCB")
     first = Run("first", at("12:00"))
     second = replace(first, name="second")

@@ -7,6 +7,7 @@ from importlib import import_module
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import AwkwardTables
 from tests.support import INPUT_TABLES, arrow_table, assert_same_rows, data_folder, run_sql
 from tradebars.queries.catalog import QUERIES
 
@@ -18,10 +19,19 @@ SQL = {
 
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
-    for spec in INPUT_TABLES:
-        pq.write_table(arrow_table(spec.schema, []), empty / f"{spec.name}.parquet")
-    return {"regular": data_folder("sf0.01"), "odd": data_folder("odd"), "empty": str(empty)}
+    def written(name, rows_for):
+        folder = tmp_path_factory.mktemp(name)
+        for spec in INPUT_TABLES:
+            rows = arrow_table(spec.schema, rows_for(spec))
+            pq.write_table(rows, folder / f"{spec.name}.parquet")
+        return str(folder)
+
+    return {
+        "regular": data_folder("sf0.01"),
+        "odd": data_folder("odd"),
+        "awkward": written("awkward", AwkwardTables(seed=1).rows),
+        "empty": written("empty", lambda spec: []),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +52,7 @@ def results(request, spark, folders):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["regular", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["regular", "odd", "awkward", "empty"])
 def test_query_matches_its_sql(results, folders, name, tables):
     if (name, tables) not in results:
         pytest.skip(f"{folders[tables]} is absent")

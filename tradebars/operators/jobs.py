@@ -4,7 +4,7 @@ A job builds the bar of one bucket. The attempt log is the source of truth; rout
 ledger are all derived from it.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,25 +69,27 @@ def with_build_result(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     return listed.select(*bars.columns, result.otherwise(UNLISTED).alias("result"))
 
 
-def attempts_for(jobs: DataFrame, builds: DataFrame, at: datetime) -> DataFrame:
+def attempts_for(
+    jobs: DataFrame, builds: DataFrame, started_at: datetime, duration_ms: int
+) -> DataFrame:
     """The attempts, still without ids, that one run makes at its jobs.
 
     A job fails if its symbol is unlisted and is then tried until its retries are used up. All the
     tries of a run see the same symbol dimension, so they are settled together and without waiting.
     """
     fails = F.col("result") == UNLISTED
-    last_try = F.greatest("retry_count", F.when(fails, MAX_RETRIES))
+    last_try = F.when(fails, MAX_RETRIES).otherwise(F.col("retry_count"))
     return jobs.join(builds.select(*BUCKET, "result"), BUCKET).select(
         "job_id",
         "job_type",
         "symbol",
         iso_text("time_bucket").alias("time_bucket"),
-        F.explode(F.sequence("retry_count", last_try)).alias("retry_count"),
+        F.explode(F.sequence(F.least("retry_count", last_try), last_try)).alias("retry_count"),
         "queued_at",
-        time_literal(at).alias("started_at"),
-        time_literal(at).alias("finished_at"),
+        time_literal(started_at).alias("started_at"),
+        time_literal(started_at + timedelta(milliseconds=duration_ms)).alias("finished_at"),
         F.when(fails, FAILED).otherwise(SUCCESS).alias("outcome"),
-        F.lit(None).cast("bigint").alias("duration_ms"),
+        F.when(~fails, duration_ms).cast("bigint").alias("duration_ms"),
         F.when(fails, UNLISTED_ERROR).alias("error_msg"),
     )
 

@@ -10,6 +10,7 @@ from the same bars. The ledger comes after the bars and never reports work that
 """
 
 from dataclasses import dataclass
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class Work:
     jobs: DataFrame
     days: list[str]
     builds: DataFrame
+    began: float
 
 
 @dataclass(frozen=True)
@@ -88,12 +90,12 @@ def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
 
 def build(warehouse: Warehouse, jobs: DataFrame, run: Run, trades: DataFrame | None = None) -> Work:
     """Compute the bars of queued ``jobs``, from the warehouse's trades unless others are given."""
-    days, near = days_of(jobs), near_buckets(jobs)
+    began, days, near = monotonic(), days_of(jobs), near_buckets(jobs)
     trades = warehouse.raw.read(days, near) if trades is None else near(trades)
     buckets = jobs.select(*BUCKET).distinct()
     built = lifecycle.build_buckets(buckets, trades, warehouse.symbols.read())
     builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name)
-    return Work(warehouse, run, jobs, days, builds.added)
+    return Work(warehouse, run, jobs, days, builds.added, began)
 
 
 def store(work: Work, mode: FactMode, drop_empty: bool = False) -> WorkDone:
@@ -134,9 +136,13 @@ def update_ledger(warehouse: Warehouse, attempts: DataFrame, run: Run) -> Change
 
 
 def _record(work: Work) -> None:
-    """Log the attempts, update the ledger, and keep a dead letter for just the jobs that died."""
+    """Log the attempts, update the ledger, and keep a dead letter for just the jobs that died.
+
+    The jobs of a run are done together, so each took as long as building and storing them all.
+    """
     warehouse, run, jobs = work.warehouse, work.run, work.jobs
-    made = lifecycle.attempts_for(jobs, work.builds, run.at)
+    duration_ms = round(1000 * (monotonic() - work.began))
+    made = lifecycle.attempts_for(jobs, work.builds, run.at, duration_ms)
     numbered = warehouse.attempts.with_ids(made, order=["job_id", "retry_count"])
     attempts = lifecycle.read_attempts(warehouse.attempts.append(numbered, step=run.name).added)
     old_letters = warehouse.dead_letters.read().join(jobs, "job_id", "left_semi")

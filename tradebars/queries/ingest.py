@@ -30,6 +30,14 @@ def trade_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trade_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """The endpoint's answer to each request: its verdict, with the trade if it is accepted."""
+    judged = validation.judge_requests(Inputs(spark, folder).read(TRADE_REQUEST))
+    accepted = F.col("verdict") == validation.ACCEPTED
+    trade = [F.when(accepted, F.col(name)).alias(name) for name in WIRE_FIELDS]
+    return judged.select("request_id", "verdict", *trade)
+
+
 def validation_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Tell senders which field of each rejected trade broke which rule."""
     requests = Inputs(spark, folder).read(TRADE_REQUEST)
