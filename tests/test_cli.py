@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import DAY
+from tests.support import DAY, rows_of
 from tradebars import cli
+from tradebars.sources.database import embedded_database
+from tradebars.sources.inputs import Inputs
 
 
 def morning() -> list[tuple]:
@@ -111,6 +113,14 @@ def test_queries_and_exports_read_a_warehouse(spark, run, loaded, tmp_path):
     assert tuple(spark.read.parquet(path).select("sector", "exchange").first()) == ("Steel", "HOSE")
 
 
+def test_the_star_goes_through_a_database_and_back(spark, run, loaded, tmp_path):
+    with embedded_database(spark) as database:
+        run(f"copy-to-database --warehouse {loaded} --url {database.url}")
+        run(f"copy-from-database fact_market_1m dim_time --url {database.url} --folder {tmp_path}")
+    copied, stored = (Inputs(spark, folder).timed_facts() for folder in (str(tmp_path), loaded))
+    assert rows_of(copied) == rows_of(stored)
+
+
 def test_publish_stream_work_and_replay(run, tmp_path):
     warehouse, topic = f"--warehouse {tmp_path}/warehouse", f"--topic {tmp_path}/topic"
     trades = [*morning()[:2], ("x", "VCB", "-1", 1, "10:00")]

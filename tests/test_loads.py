@@ -182,6 +182,15 @@ def test_a_notice_renews_its_symbol_and_one_without_a_symbol_renews_all(spark, n
         assert rows_of(warehouse.latest_bars.read(), "symbol") == served
 
 
+def test_an_older_bar_takes_the_place_of_a_served_one_that_goes(new_warehouse):
+    warehouse = new_warehouse("A")
+    load(warehouse, [message(n, f"e{n}", "A", "1", f"10:{n}") for n in range(10, 35)])
+    for batch in ([message(50, "e34", "A", "2", "10:33")], [message(51, "e9", "A", "3", "10:20")]):
+        load(warehouse, batch)
+        assert rows_of(warehouse.latest_bars.read()) == rows_of(latest_bars(warehouse.facts.read()))
+    assert rows_of(warehouse.latest_bars.read(), "ts")[0] == (at("10:14"),)
+
+
 def test_times_at_the_ends_of_the_calendar_load(new_warehouse):
     warehouse = new_warehouse("A")
     times = ["0000-01-01T00:00", "1582-10-10T10:00", "9999-12-31T23:59:59.9999"]

@@ -103,6 +103,16 @@ def test_the_star_survives_a_database_and_its_keys_hold(spark):
             database.insert_missing(schemas.FACT_MARKET_1M, orphan)
 
 
+def test_raw_trades_are_read_from_a_database_in_ranges_of_time(spark):
+    trades = [trade(f"e{minute}", "A", "1", f"10:{minute}:00.001") for minute in range(10, 40)]
+    with embedded_database(spark) as database:
+        database.create_table(schemas.RAW_TRADE)
+        database.insert_missing(schemas.RAW_TRADE, frame(spark, schemas.RAW_TRADE, trades))
+        copied = database.read(schemas.RAW_TRADE)
+        assert rows_of(copied) == trades
+        assert copied.select(F.spark_partition_id()).distinct().count() == database.connections
+
+
 def test_an_import_that_does_not_fit_writes_nothing(spark, tmp_path):
     warehouse, inputs = Warehouse(spark, str(tmp_path / "warehouse")), Inputs(spark, str(tmp_path))
     twice = arrow_table(schemas.RAW_TRADE.schema, [trade("a", "A", "1", "10:00")] * 2)

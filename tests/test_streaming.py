@@ -118,7 +118,7 @@ def test_a_late_trade_joins_a_served_bar_but_displaces_none(feed, table, monkeyp
 
 def test_an_older_attempt_that_arrives_later_does_not_override(feed, table):
     states = table(schemas.JOB_STATE)
-    log = feed(schemas.JOB_ATTEMPT, monitors.job_states, states)
+    log = feed(schemas.JOB_ATTEMPT, monitors.job_states, table(schemas.SEEN_ATTEMPT), states)
     job = {"job_id": "j", "queued_at": at("10:00"), "started_at": at("10:01")}
     failed = job | {"attempt_id": 1, "outcome": "FAILED"}
     done = job | {"attempt_id": 2, "outcome": "SUCCESS", "retry_count": 1}

@@ -35,6 +35,8 @@ from tradebars.streaming.runner import drain
 ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "job_ids": {"nargs": "+", "help": "ids of jobs in the ledger"},
+    "tables": {"nargs": "+", "choices": [spec.name for spec in imports.ALL_TABLES]},
+    "--folder": {"required": True, "help": "where each <table>.parquet goes; none is replaced"},
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--inputs": {"required": True, "help": "a folder of <table>.parquet, or a warehouse"},
     "--source": {"required": True, "help": "files of posted bodies"},
@@ -196,6 +198,13 @@ def copy_to_database(warehouse: Warehouse, url: str, time_type: str) -> None:
     Database(warehouse.spark, url, time_type=time_type).export_star(*star)
 
 
+def copy_from_database(spark: SparkSession, url: str, tables: Sequence[str], folder: str) -> None:
+    """Copy tables of a relational database to a folder, ready for 'import-tables' or 'query'."""
+    for spec in imports.ALL_TABLES:
+        if spec.name in tables:
+            Database(spark, url).read(spec).write.parquet(Inputs(spark, folder).path(spec))
+
+
 def compact(warehouse: Warehouse) -> None:
     """Fold each table's changes together, and print the folders that are no longer read."""
     for table in warehouse.tables.values():
@@ -226,6 +235,7 @@ COMMANDS = (
     job,
     status,
     copy_to_database,
+    copy_from_database,
     compact,
     query,
 )

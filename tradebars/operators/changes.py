@@ -83,7 +83,7 @@ def with_action(
     )
 
 
-def new_ids(highest: Column, spread_by: Sequence[str], order: Sequence[str]) -> Column:
+def new_ids(highest: int, spread_by: Sequence[str], order: Sequence[str]) -> Column:
     """Unique ids above ``highest`` that are the same on every run, with small gaps.
 
     Hashes of the key would collide among billions of rows, and one global sequence would pass them
@@ -91,4 +91,4 @@ def new_ids(highest: Column, spread_by: Sequence[str], order: Sequence[str]) ->
     """
     lane = f"pmod(xxhash64({', '.join(spread_by)}), {ID_LANES})"
     turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {', '.join(order)}) - 1L"
-    return highest + F.expr(f"1 + ({turn}) * {ID_LANES} + {lane}")
+    return F.expr(f"{highest + 1}L + ({turn}) * {ID_LANES} + {lane}")

@@ -13,18 +13,28 @@ from tradebars.operators.summaries import side_by_side
 OPEN_STATES = ["pending", "retrying", "running", "dead"]
 
 
-def job_states(attempts: DataFrame) -> DataFrame:
-    """Each job's state and attempt counts. Works on a stream too, in any order of arrival."""
-    distinct = attempts.select(
-        "attempt_id", "job_id", "retry_count", "queued_at", "started_at", "outcome"
-    ).dropDuplicates(["attempt_id"])
-    return distinct.groupBy("job_id").agg(
-        F.max_by(jobs.state(), "attempt_id").alias("state"),
-        F.max("attempt_id").alias("last_attempt_id"),
-        F.max_by("retry_count", "attempt_id").alias("retry_count"),
-        F.count("started_at").alias("attempts"),
-        F.count_if(F.col("outcome") == FAILED).alias("failures"),
-        F.min("queued_at").alias("first_queued_at"),
+def attempt_states(attempts: DataFrame) -> DataFrame:
+    """Each attempt once, as the state of a job that has had no other."""
+    return attempts.select(
+        "job_id",
+        jobs.state().alias("state"),
+        F.col("attempt_id").alias("last_attempt_id"),
+        "retry_count",
+        F.col("started_at").isNotNull().cast("bigint").alias("attempts"),
+        F.col("outcome").eqNullSafe(FAILED).cast("bigint").alias("failures"),
+        F.col("queued_at").alias("first_queued_at"),
+    ).distinct()
+
+
+def merge_job_states(states: DataFrame) -> DataFrame:
+    """Combine states of the same job that cover different attempts. The highest id decides."""
+    return states.groupBy("job_id").agg(
+        F.max_by("state", "last_attempt_id").alias("state"),
+        F.max("last_attempt_id").alias("last_attempt_id"),
+        F.max_by("retry_count", "last_attempt_id").alias("retry_count"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+        F.min("first_queued_at").alias("first_queued_at"),
     )
 
 

@@ -20,17 +20,31 @@ def preload(warehouse: Warehouse, facts: DataFrame | None = None) -> Changes:
 
 
 def renew(warehouse: Warehouse, notices: DataFrame, run: Run) -> None:
-    """Replace the served bars of the symbols that ``notices`` name. A null symbol means all."""
-    if notices.where("symbol IS NULL").isEmpty():
-        _renew_symbols(warehouse, notices, run)
-    else:
+    """Rebuild the served bars of the symbols that ``notices`` name. A null symbol means all."""
+    if not notices.where("symbol IS NULL").isEmpty():
         preload(warehouse)
+        return
+    served = warehouse.latest_bars.read().join(notices, "symbol", "left_semi")
+    facts = warehouse.facts.read().join(notices, "symbol", "left_semi")
+    warehouse.latest_bars.swap(served, latest_bars(facts), step=run.name)
 
 
 def follow(warehouse: Warehouse, facts: Changes, run: Run) -> None:
-    """After a write to the facts, announce the changed symbols and renew their served bars."""
-    if facts:
-        _renew_symbols(warehouse, announce(warehouse, facts, run), run)
+    """After a write to the facts, announce the changed symbols and renew their served bars.
+
+    The newest bars are among those served and those just written. Only if a served bar has been
+    removed must the fact table be searched for an older one to take its place.
+    """
+    if not facts:
+        return
+    notices, key = announce(warehouse, facts, run), list(warehouse.facts.spec.key)
+    served, written = warehouse.latest_bars.read().join(notices, "symbol", "left_semi"), facts.added
+    others = served.join(written, key, "left_anti")
+    if others.join(facts.removed, key, "left_semi").isEmpty():
+        newest = latest_bars(others.unionByName(written, allowMissingColumns=True))
+        warehouse.latest_bars.swap(served, newest, step=run.name)
+    else:
+        renew(warehouse, notices, run)
 
 
 def report(
@@ -49,9 +63,3 @@ def report(
     hot = symbol_only and page.offset + page.length <= SERVED_BARS
     source = matching_bars(warehouse.latest_bars.read(), wanted) if hot else matches
     return with_totals(page_of(source, report_order(sort), page), matches, page)
-
-
-def _renew_symbols(warehouse: Warehouse, symbols: DataFrame, run: Run) -> None:
-    old = warehouse.latest_bars.read().join(symbols, "symbol", "left_semi")
-    new = latest_bars(warehouse.facts.read().join(symbols, "symbol", "left_semi"))
-    warehouse.latest_bars.swap(old, new, step=run.name)

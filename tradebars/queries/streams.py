@@ -114,10 +114,10 @@ def stream_ingest_counts(
 
 def stream_job_state(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Track each job's live state and attempt counts from the stream of attempts."""
-    states = _new_table(spark, schemas.JOB_STATE)
+    seen, states = _new_table(spark, schemas.SEEN_ATTEMPT), _new_table(spark, schemas.JOB_STATE)
     replay(
         in_order(Inputs(spark, folder).read(schemas.JOB_ATTEMPT), "attempt_id", deliveries),
-        lambda attempts, checkpoint: monitors.job_states(attempts, states, checkpoint),
+        lambda attempts, checkpoint: monitors.job_states(attempts, seen, states, checkpoint),
     )
     return states.read()
 

@@ -356,6 +356,7 @@ PARTIAL_BAR = TableSpec(
 )
 LATEST_PARTIAL_BAR = replace(PARTIAL_BAR, name="latest_partial_bar", day_column=None)
 SEEN_EVENT = TableSpec("seen_event", {"event_id": TEXT}, key=("event_id",))
+SEEN_ATTEMPT = TableSpec("seen_attempt", {"attempt_id": LONG}, key=("attempt_id",))
 INGEST_COUNT = TableSpec(
     "ingest_count",
     {"minute_start": TIME, "received": LONG, "accepted": LONG, "invalid": LONG, "malformed": LONG},

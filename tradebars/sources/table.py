@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from tradebars.operators import changes as diff
 from tradebars.operators.changes import ADDED, CHANGE, REMOVED
@@ -63,6 +62,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.revisions = Revisions(spark, f"{root.rstrip('/')}/{spec.name}")
+        self._highest_seen = self._ids_seen_through = 0
 
     def read(self, days: Days = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame.
@@ -175,11 +175,18 @@ class Table:
         name = self.spec.id_column
         if name is None or name in rows.columns:
             return rows
-        highest = F.lit(0)
-        if ever_added := _folders(self.revisions.current(), ADDED):
-            highest = self.scan(ever_added).selectExpr(f"max({name})").scalar()
         spread_by = order[:-1] if order else self.spec.key
-        return rows.withColumn(name, diff.new_ids(highest, spread_by, order or self.spec.key))
+        ids = diff.new_ids(self._highest_id(), spread_by, order or self.spec.key)
+        return rows.withColumn(name, ids)
+
+    def _highest_id(self) -> int:
+        """Revisions never change, so a long-running stream looks at each one only once."""
+        unseen = [r for r in self.revisions.current() if r.number > self._ids_seen_through]
+        if folders := _folders(unseen, ADDED):
+            (highest,) = self.scan(folders).selectExpr(f"max({self.spec.id_column})").first()
+            self._highest_seen = max(self._highest_seen, highest)
+            self._ids_seen_through = unseen[-1].number
+        return self._highest_seen
 
     def _write(
         self, changes: Callable[[], DataFrame], step: str | None, full: bool = False

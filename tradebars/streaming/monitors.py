@@ -16,12 +16,24 @@ def ingest_counts(requests: DataFrame, counts: Table, checkpoint: str) -> DataSt
     return upsert_updates(per_minute, counts, checkpoint)
 
 
-def job_states(attempts: DataFrame, states: Table, checkpoint: str) -> DataStreamWriter:
+def job_states(
+    attempts: DataFrame, seen: Table, states: Table, checkpoint: str
+) -> DataStreamWriter:
     """Track each job's state. Attempts may come in any order and more than once.
 
-    Any job can be replayed at any time, so none leaves the state; run this on RocksDB.
+    Any job can be replayed at any time, so nothing may be forgotten. The state is therefore kept in
+    tables and not in the executors' memory; ``seen`` holds the attempts counted so far.
     """
-    return upsert_updates(job_reports.job_states(jobs.read_attempts(attempts)), states, checkpoint)
+
+    @cached
+    def handle(batch: DataFrame, run: Run) -> None:
+        unseen = seen.insert_missing(batch.select("attempt_id").distinct(), step=run.name).added
+        distinct = job_reports.attempt_states(batch)
+        fresh = distinct.join(unseen, F.expr("last_attempt_id = attempt_id"), "left_semi")
+        earlier = states.read_near(batch).join(batch.select("job_id").distinct(), "job_id")
+        states.swap(earlier, job_reports.merge_job_states(earlier.union(fresh)), step=run.name)
+
+    return each_batch(jobs.read_attempts(attempts), checkpoint, handle, [seen, states])
 
 
 def backlog_episodes(snapshots: DataFrame, episodes: Table, checkpoint: str) -> DataStreamWriter:
