@@ -124,10 +124,12 @@ def test_an_import_that_does_not_fit_writes_nothing(spark, tmp_path):
 
 
 def test_lines_of_text_become_requests_in_order(spark, tmp_path):
-    (tmp_path / "b.jsonl").write_text("third\n")
-    (tmp_path / "a.jsonl").write_text("first\n\n")
-    requests = text_files.requests_from_lines(spark, str(tmp_path), first_id=10)
-    assert rows_of(requests, "request_id", "payload") == [(10, "first"), (11, ""), (12, "third")]
+    (tmp_path / "b.jsonl").write_text("first\n\n")
+    before = rows_of(text_files.requests_from_lines(spark, str(tmp_path)))
+    (tmp_path / "a.jsonl").write_text("third\n")
+    requests = text_files.requests_from_lines(spark, str(tmp_path))
+    assert [payload for *_, payload in rows_of(requests)] == ["first", "", "third"]
+    assert rows_of(requests)[:2] == before
     assert dict(requests.dtypes) == schemas.TRADE_REQUEST.sql_types
 
 

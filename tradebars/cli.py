@@ -45,7 +45,6 @@ ARGUMENTS = {
         "choices": ["parquet", "json", "lines"],
         "help": "rows of request_id, received_at and payload, or 'lines' of bare bodies",
     },
-    "--first-id": {"type": int, "default": 1, "help": "request id of the first of the 'lines'"},
     "--topic": {"required": True, "help": "the topic's folder, or its name on Kafka"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "--checkpoint": {"required": True, "help": "where the stream keeps its progress"},
@@ -88,25 +87,19 @@ def import_tables(spark: SparkSession, inputs: str, warehouse: Warehouse) -> Non
 
 
 def publish(
-    warehouse: Warehouse,
-    source: str,
-    source_format: str,
-    first_id: int,
-    topic: str,
-    kafka: str | None,
+    warehouse: Warehouse, source: str, source_format: str, topic: str, kafka: str | None
 ) -> None:
     """Validate posted bodies, publish the valid ones to a topic and quarantine the rest."""
     spark = warehouse.spark
-    requests = _requests(spark, source, source_format, first_id)
+    requests = _requests(spark, source, source_format)
+    # The endpoint has a quarantine of its own, since a stream may be writing to the warehouse's.
     quarantine = Table(spark, f"{warehouse.root}/endpoint", schemas.REJECTED_TRADE)
     print(f"accepted {ingest.ingest(requests, _topic(spark, topic, kafka), quarantine)} trades")
 
 
-def load(
-    warehouse: Warehouse, source: str, source_format: str, first_id: int, fact_mode: FactMode
-) -> None:
+def load(warehouse: Warehouse, source: str, source_format: str, fact_mode: FactMode) -> None:
     """Take posted bodies all the way to the star schema, in one batch."""
-    requests = _requests(warehouse.spark, source, source_format, first_id)
+    requests = _requests(warehouse.spark, source, source_format)
     print(f"ran {loads.load_requests(warehouse, requests, mode=fact_mode).jobs.count()} jobs")
 
 
@@ -272,9 +265,9 @@ def _parameters(command: Callable) -> list[str]:
     return list(inspect.signature(command).parameters)
 
 
-def _requests(spark: SparkSession, source: str, source_format: str, first_id: int) -> DataFrame:
+def _requests(spark: SparkSession, source: str, source_format: str) -> DataFrame:
     if source_format == "lines":
-        return requests_from_lines(spark, source, first_id)
+        return requests_from_lines(spark, source)
     return ingest.read_requests(spark, source, source_format)
 
 

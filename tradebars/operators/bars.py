@@ -36,7 +36,7 @@ def minute_bars(trades: DataFrame) -> DataFrame:
 
 
 def near_buckets(buckets: DataFrame) -> Narrowing:
-    """A step that keeps all trades of the given buckets, and few others, without a shuffle."""
+    """A step that adds each trade's bucket and keeps the given buckets' trades, and few others."""
     keep = key_filter(buckets, BUCKET)
     return lambda trades: keep(with_bucket(trades))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.functions.times import time_literal
-from tradebars.operators.bars import BUCKET, TRADE_ORDER, buckets_of, with_bucket
+from tradebars.operators.bars import BUCKET, TRADE_ORDER, buckets_of, near_buckets
 from tradebars.operators.ordered import with_position
 from tradebars.operators.paging import top
 from tradebars.scratch import pin
@@ -24,7 +24,7 @@ def trades_between(trades: DataFrame, symbol: str, start: datetime, end: datetim
 def trades_in_buckets(trades: DataFrame, jobs: DataFrame) -> DataFrame:
     """All trades of the buckets that ``jobs`` name, numbered oldest first within each bucket."""
     buckets = pin(jobs.select(*BUCKET).distinct())
-    wanted = with_bucket(trades).join(buckets, BUCKET, "left_semi")
+    wanted = trades.transform(near_buckets(buckets)).join(buckets, BUCKET, "left_semi")
     return with_position(wanted, TRADE_ORDER, BUCKET)
 
 

@@ -16,6 +16,7 @@ from tradebars.plans.ingest import read_requests
 from tradebars.plans.run import Run, together
 from tradebars.plans.star_load import FactMode, check_star, days_of, store_bars
 from tradebars.plans.worker import Work, WorkDone, build, store
+from tradebars.schemas import WIRE_FIELDS
 from tradebars.scratch import pin
 from tradebars.sources.warehouse import Warehouse
 
@@ -98,5 +99,5 @@ def backfill(warehouse: Warehouse, run: Run, trades: DataFrame | None = None) ->
 
 
 def _fingerprint(requests: DataFrame) -> str:
-    mixed = F.hex(F.bit_xor(F.xxhash64("request_id", "received_at", "event_id")))
+    mixed = F.hex(F.bit_xor(F.xxhash64("request_id", "received_at", *WIRE_FIELDS)))
     return requests.agg(F.concat_ws("-", F.count("*"), mixed)).first()[0]

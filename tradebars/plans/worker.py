@@ -19,6 +19,7 @@ from tradebars.functions.times import time_literal
 from tradebars.operators import jobs as lifecycle
 from tradebars.operators.bars import BUCKET, near_buckets
 from tradebars.operators.jobs import BUILT, EMPTY, UNLISTED
+from tradebars.operators.lookup import salted_join
 from tradebars.plans import serving
 from tradebars.plans.run import Run, together
 from tradebars.plans.star_load import FactMode, days_of, store_bars
@@ -73,7 +74,7 @@ class WorkDone(Work):
         """Each job with its ledger ``status`` and ``retry_count`` and its bucket's row."""
         ledger = self.warehouse.ledger.read().select("job_id", "status", "retry_count")
         jobs = self.jobs.select("job_id", *BUCKET)
-        return jobs.join(self.per_bucket(), BUCKET).join(ledger, "job_id")
+        return salted_join(jobs, self.per_bucket(), BUCKET, "job_id").join(ledger, "job_id")
 
 
 def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from tradebars.functions.times import as_wall_clock
 from tradebars.operators.ordered import with_position
 
-_LINE_ORDER = ["file_path", "file_block_start", "read_order"]
+_LINE_ORDER = ["file_block_start", "read_order"]
 
 
-def requests_from_lines(spark: SparkSession, source: str, first_id: int = 1) -> DataFrame:
+def requests_from_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each line as a request that was received when its file was written.
 
-    Ids count up from ``first_id`` in the order of file names and lines. A later load into the same
-    warehouse must start above the ids of the earlier ones, since the higher id is the newer trade.
+    A request's id is that time in nanoseconds plus the line's position. So ids rise with arrival,
+    also from one load to the next, and reading the same files again gives the same ids.
     """
-    return with_position(_lines(spark, source), _LINE_ORDER).select(
-        (F.col("position") + (first_id - 1)).alias("request_id"),
+    order = ["file_modification_time", "file_path", *_LINE_ORDER]
+    return with_position(_lines(spark, source), order).select(
+        (1000 * F.unix_micros("file_modification_time") + F.col("position")).alias("request_id"),
         as_wall_clock("file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
     )
@@ -24,7 +25,7 @@ def requests_from_lines(spark: SparkSession, source: str, first_id: int = 1) ->
 
 def metric_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of ``<folder>/<run>/<name>.csv``. The digits in ``<run>`` are the ``run_id``."""
-    numbered = with_position(_lines(spark, f"{folder}/*/*.csv"), _LINE_ORDER[1:], _LINE_ORDER[:1])
+    numbered = with_position(_lines(spark, f"{folder}/*/*.csv"), _LINE_ORDER, ["file_path"])
     run = F.split_part("file_path", F.lit("/"), F.lit(-2))
     return numbered.select(
         F.col("read_order").alias("line_id"),

@@ -80,7 +80,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages at least once. The consumer drops copies by their message id."""
+        """Send the messages at least once, in no order. The consumer goes by their message ids."""
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
 
     def stream(self, max_records: int | None = None) -> DataFrame:
