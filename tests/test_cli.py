@@ -129,7 +129,11 @@ def test_publish_stream_work_and_replay(run, tmp_path):
 
     assert run(f"publish {warehouse} {source} {topic}") == ["accepted 2 trades"]
     run(f"stream {warehouse} {topic} --checkpoint {tmp_path}/checkpoint --land-only")
+    (before,) = run(f"snapshot {warehouse}")
     assert run(f"work {warehouse} --run one") == ["ran 2 jobs"]
+    (after,) = run(f"snapshot {warehouse}")
+    assert [(x["queue_ready"], x["queue_dead"]) for x in (before, after)] == [(2, 0), (0, 2)]
+    assert "failing" in "".join(run(f"query backlog_alerts --inputs {tmp_path}/warehouse"))
     assert run(f"list-symbols {warehouse} --listing {tmp_path}/listing.csv") == ["listed 1 symbols"]
     assert run(f"replay-dead {warehouse} --run two") == ["replayed 2 jobs"]
     assert run(f"purge-dead {warehouse}") == ["cleared 1 dead letters"]

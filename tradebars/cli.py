@@ -16,7 +16,7 @@ from tradebars.operators.jobs import read_attempts
 from tradebars.operators.landing import OnDuplicate
 from tradebars.operators.paging import DEFAULT_PAGE_SIZE, Page
 from tradebars.operators.star import STARTER_SYMBOLS
-from tradebars.plans import imports, ingest, job_control, loads, serving, star_load, worker
+from tradebars.plans import imports, ingest, job_control, loads, monitor, serving, star_load, worker
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import FactMode
 from tradebars.queries.catalog import QUERIES
@@ -65,6 +65,9 @@ ARGUMENTS = {
     "--status": {"help": "running, success or failed"},
     "--page": {"type": int, "default": 0, "help": "zero-based"},
     "--size": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": "rows on a page"},
+    "--run-id": {"type": int, "default": 1, "help": "the monitored run that a reading is part of"},
+    "--stage": {"default": "baseline", "help": "the stage of that run"},
+    "--target-rps": {"type": int, "default": 0, "help": "trades per second that are being sent"},
     "--output": {"help": "write all rows to this folder instead of showing the first"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--time-type": {"default": "TIMESTAMP", "help": "SQL type of a time without zone"},
@@ -185,6 +188,11 @@ def status(warehouse: Warehouse) -> None:
     _print(job_reports.stats(ledger, attempts))
 
 
+def snapshot(warehouse: Warehouse, run_id: int, stage: str, target_rps: int) -> None:
+    """Record the backlog and the running totals, for the queries on rates and alerts."""
+    _print(monitor.take_snapshot(warehouse, Run(), run_id, stage, target_rps))
+
+
 def copy_to_database(warehouse: Warehouse, url: str, time_type: str) -> None:
     """Add the star schema's rows to a relational database."""
     star = [table.read() for table in (warehouse.symbols, warehouse.minutes, warehouse.facts)]
@@ -227,6 +235,7 @@ COMMANDS = (
     jobs,
     job,
     status,
+    snapshot,
     copy_to_database,
     copy_from_database,
     compact,

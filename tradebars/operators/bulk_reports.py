@@ -1,32 +1,18 @@
-"""Answer a whole log of report calls at once, without pairing every call with every bar.
+"""Answer a whole log of report calls at once. Calls with equal arguments are answered once."""
 
-Calls with equal arguments are answered once. The facts are packed into *shelves*, each an unbroken
-stretch of the report order: one per symbol and day for calls that name a symbol, and one per minute
-for calls that do not. A symbol has one fact per minute, so the first kind holds at most 1,440 facts
-and the second at most one per listed symbol, however many trades there were.
-
-A filter meets each shelf as a single row and counts its matches there by binary search. A shelf is
-gone through only where a price bound cuts it at an end of the time range or under the page.
-"""
-
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.functions.numbers import ticks
-from tradebars.functions.times import day_of
+from tradebars.operators import shelves
 from tradebars.operators.lookup import salted_join
 from tradebars.operators.ordered import as_of, greatest, least
 from tradebars.operators.paging import DEFAULT_PAGE_SIZE, page_count
 from tradebars.operators.reports import REPORT_COLUMNS
-from tradebars.scratch import pin
+from tradebars.operators.shelves import PAGE_KEY
 
 REPORT_KINDS = ("simple", "filtered")
 
-# What makes two calls ask for the same page.
-PAGE_KEY = ["filter", "offset", "size"]
-
 
 def report_calls(request_log: DataFrame) -> DataFrame:
     """The logged report calls as ``call_id``, a ``filter`` struct, ``offset`` and ``size``."""
@@ -46,62 +32,25 @@ def report_calls(request_log: DataFrame) -> DataFrame:
 
 def answer_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per call and bar on its page, with the bar's ``position`` among all matches."""
-    pages = fill_pages(calls.select(*PAGE_KEY).distinct(), facts, all_shelves(facts))
-    return salted_join(calls, pages, PAGE_KEY, "call_id").select(
-        "call_id", "position", *REPORT_COLUMNS
-    )
+    pages = shelves.find_pages(calls.select(*PAGE_KEY).distinct(), shelves.pack(facts))
+    answered = salted_join(calls, pages.join(facts, "id"), PAGE_KEY, "call_id")
+    return answered.select("call_id", "position", *REPORT_COLUMNS)
 
 
 def count_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
     """Each call's ``total_rows`` and ``total_pages``."""
-    counted = _matches_per_shelf(calls.select("filter").distinct(), pin(all_shelves(facts)))
-    totals = counted.groupBy("filter").agg(F.sum("matches").alias("total_rows"))
+    totals = shelves.count_matches(calls.select("filter").distinct(), shelves.pack(facts))
     answered = salted_join(calls, totals, ["filter"], "call_id", "left").fillna(0, ["total_rows"])
     pages = page_count(F.col("total_rows"), F.col("size"))
     return answered.select("call_id", "total_rows", pages.alias("total_pages"))
 
 
-def fill_pages(pages: DataFrame, facts: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The report rows of distinct ``pages``, each with its page's key and its ``position``."""
-    shelves = pin(shelves)
-    offset, before, matches = F.col("offset"), F.col("before"), F.col("matches")
-    end = offset + F.col("size")
-    so_far = F.sum(matches).over(Window.partitionBy(*PAGE_KEY).orderBy(F.desc("newest")))
-    needed = (
-        _matches_per_shelf(pages, shelves)
-        .withColumn("before", so_far - matches)
-        .where((matches > 0) & (before < end) & (before + matches > offset))
-        .withColumnRenamed("newest", "shelf")
-    )
-    opened = needed.join(shelves, [_same_symbol(), F.col("shelf") == F.col("newest")])
-    skipped = F.greatest(offset - before, F.lit(0))
-    taken = F.least(end - before, matches) - skipped
-    ids = F.slice(_passing("ids"), (skipped + 1).cast("int"), taken.cast("int"))
-    placed = opened.select(
-        *PAGE_KEY, (before + skipped + 1).alias("first"), F.posexplode(ids).alias("step", "id")
-    )
-    position = F.col("first") + F.col("step")
-    return placed.join(facts, "id").select(*PAGE_KEY, position.alias("position"), *REPORT_COLUMNS)
-
-
-def symbol_shelves(facts: DataFrame) -> DataFrame:
-    """The shelves for calls that name a symbol."""
-    return _shelve(facts, F.col("symbol"), day_of("ts"))
-
-
-def all_shelves(facts: DataFrame) -> DataFrame:
-    """The shelves for any call. Those that span all symbols have a null ``symbol``."""
-    no_symbol = F.lit(None).cast("string")
-    return symbol_shelves(facts).unionByName(_shelve(facts, no_symbol, F.col("ts")))
-
-
 def snap_bounds(request_log: DataFrame, minutes: DataFrame) -> DataFrame:
     """Move each call's lower bound forward and its upper bound back to a known minute."""
-    calls = request_log.select("call_id", "from_ts", "to_ts").dropna(thresh=2)
     known = minutes.select(F.col("ts").alias("instant"), F.struct("ts", "time_id").alias("minute"))
 
     def snapped(bound: str, side: str, forward: bool) -> DataFrame:
-        probes = calls.select("call_id", F.col(bound).alias("instant")).dropna()
+        probes = request_log.select("call_id", F.col(bound).alias("instant")).dropna()
         nearest = as_of(probes, known, (least if forward else greatest)("minute"), forward=forward)
         return salted_join(probes, nearest, ["instant"], "call_id").select(
             "call_id",
@@ -111,113 +60,3 @@ def snap_bounds(request_log: DataFrame, minutes: DataFrame) -> DataFrame:
 
     first, last = snapped("from_ts", "first", forward=True), snapped("to_ts", "last", forward=False)
     return first.join(last, "call_id", "full")
-
-
-def _shelve(facts: DataFrame, symbol: Column, stretch: Column) -> DataFrame:
-    """``times``, ``ids`` and ``prices`` (in ticks) line up in report order."""
-    priced = facts.withColumns({"symbol": symbol, "stretch": stretch, "price": ticks("avg_price")})
-    # The complement of the id makes one descending sort give newest first, then lowest id.
-    entry = F.struct("ts", F.bitwise_not("id").alias("tie_break"), "id", "price")
-    shelves = priced.groupBy("symbol", "stretch").agg(
-        F.sort_array(F.collect_list(entry), asc=False).alias("entries")
-    )
-    return shelves.select(
-        "symbol",
-        day_of("stretch").alias("day"),
-        F.array_min("entries.ts").alias("oldest"),
-        F.array_max("entries.ts").alias("newest"),
-        F.array_min("entries.price").alias("cheapest"),
-        F.array_max("entries.price").alias("dearest"),
-        F.size("entries").alias("length"),
-        F.col("entries.ts").alias("times"),
-        F.col("entries.id").alias("ids"),
-        F.col("entries.price").alias("prices"),
-        F.sort_array("entries.price").alias("sorted_prices"),
-    )
-
-
-def _matches_per_shelf(asked: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Each row of ``asked`` once per shelf that its filter overlaps, with the ``matches`` there.
-
-    They lie among the ``span`` entries after the first ``too_new``, and unless ``all_prices`` are
-    wanted they must also cost from ``low`` to ``high``.
-    """
-    start, end, low, high = map(F.col, ("start", "end", "low", "high"))
-    too_new = F.when(end == F.col("newest"), 0).otherwise(_leading("times", lambda ts: ts > end))
-    not_too_old = F.when(start == F.col("oldest"), F.col("length")).otherwise(
-        _leading("times", lambda ts: ts >= start)
-    )
-    timed = (
-        _overlaps(asked, shelves)
-        .withColumn("too_new", too_new)
-        .withColumn("span", not_too_old - F.col("too_new"))
-    )
-    affordable = _leading("sorted_prices", lambda price: price <= high)
-    too_cheap = _leading("sorted_prices", lambda price: price < low)
-    matches = (
-        F.when(F.col("all_prices"), F.col("span"))
-        .when(F.col("span") == F.col("length"), affordable - too_cheap)
-        .otherwise(F.size(_passing("prices")))
-    )
-    found = ["newest", "too_new", "span", "all_prices", "low", "high"]
-    return timed.select(*asked.columns, *found, matches.alias("matches"))
-
-
-def _overlaps(asked: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Join filters to shelves, narrowing their bounds to the shelf's, which also fills in nulls.
-
-    The day is part of the join key so that a popular symbol's calls spread over its days.
-    """
-    day = F.col("asked_day")
-    daily = (
-        asked.withColumn("days", shelves.agg(F.collect_set("day")).scalar())
-        .select(*asked.columns, F.explode("days").alias("asked_day"))
-        .where(day >= F.coalesce(day_of("filter.from_ts"), day))
-        .where(day <= F.coalesce(day_of("filter.to_ts"), day))
-    )
-    start, end = F.greatest("filter.from_ts", "oldest"), F.least("filter.to_ts", "newest")
-    low, high = F.greatest("filter.price_from", "cheapest"), F.least("filter.price_to", "dearest")
-    all_times = (start == F.col("oldest")) & (end == F.col("newest"))
-    all_prices = (low == F.col("cheapest")) & (high == F.col("dearest"))
-    # Searching copies the row, so the arrays that this filter will not look at are dropped first.
-    narrowed = F.struct(
-        start.alias("start"),
-        end.alias("end"),
-        low.alias("low"),
-        high.alias("high"),
-        all_prices.alias("all_prices"),
-        F.when(~all_times, F.col("times")).alias("times"),
-        F.when(~all_times & ~all_prices, F.col("prices")).alias("prices"),
-        F.when(~all_prices, F.col("sorted_prices")).alias("sorted_prices"),
-    )
-    met = daily.join(shelves, [_same_symbol(), day == F.col("day"), start <= end, low <= high])
-    return met.select(*asked.columns, "oldest", "newest", "length", F.inline(F.array(narrowed)))
-
-
-def _same_symbol() -> Column:
-    return F.col("filter.symbol").eqNullSafe(F.col("symbol"))
-
-
-def _passing(values: str) -> Column:
-    """Those of a shelf's ``values`` whose entries pass the filter."""
-    too_new = F.col("too_new")
-
-    def in_price_range(_: Column, step: Column) -> Column:
-        return F.get("prices", too_new + step).between(F.col("low"), F.col("high"))
-
-    in_time = F.slice(values, too_new + 1, F.col("span"))
-    return F.when(F.col("all_prices"), in_time).otherwise(F.filter(in_time, in_price_range))
-
-
-def _leading(values: str, holds: Callable[[Column], Column]) -> Column:
-    """For how many of the sorted ``values``, from the first on, a condition holds.
-
-    This is a binary search that settles the count one bit at a time.
-    """
-
-    def extend(count: Column, bit: Column) -> Column:
-        longer = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(holds(F.get(values, longer - 1)), longer).otherwise(count)
-
-    bits = F.sequence(F.ceil(F.log2("length")).cast("int"), F.lit(0), F.lit(-1))
-    return F.aggregate(bits, F.lit(0), extend)

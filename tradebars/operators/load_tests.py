@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebars.functions.numbers import divide_cut, divide_half_even
+from tradebars.operators.bulk_reports import REPORT_KINDS
 from tradebars.operators.percentiles import (
     RankRule,
     percentile,
@@ -95,7 +96,7 @@ def grade_reports(
     calls: DataFrame, cached: Limits = CACHED_REPORT, uncached: Limits = UNCACHED_REPORT
 ) -> DataFrame:
     """The levels of the report tests. A load warns if one kind degrades and breaks if both do."""
-    levels = level_summaries(calls.where(F.col("kind").isin("simple", "filtered")))
+    levels = level_summaries(calls.where(F.col("kind").isin(*REPORT_KINDS)))
     degraded = F.when(F.col("kind") == "simple", cached.exceeded()).otherwise(uncached.exceeded())
     kinds = F.count_if(degraded).over(Window.partitionBy("test_id", "workers"))
     grade = F.when(kinds == 2, "break").when(kinds == 1, "warn").otherwise("ok")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.functions.wire import report_struct
-from tradebars.operators.bulk_reports import PAGE_KEY, fill_pages, symbol_shelves
+from tradebars.operators import shelves
 from tradebars.operators.lookup import salted_join
 from tradebars.operators.paging import top_per_group
 from tradebars.operators.reports import REPORT_COLUMNS
+from tradebars.operators.shelves import PAGE_KEY
 from tradebars.schemas import LATEST_BARS
 
 SERVED_BARS = 20
@@ -50,11 +51,11 @@ def first_pages(pages: DataFrame, latest: DataFrame, facts: DataFrame) -> DataFr
     """
     fits = F.col("size") <= SERVED_BARS
     on_page = [F.col("filter.symbol") == F.col("symbol"), F.col("position") <= F.col("size")]
-    hot = pages.where(fits).join(latest, on_page).select(*PAGE_KEY, "position", *REPORT_COLUMNS)
-    cold = fill_pages(pages.where(~fits), facts, symbol_shelves(facts))
-    return hot.withColumn("source", F.lit("hot")).unionByName(
-        cold.withColumn("source", F.lit("fact"))
-    )
+    hot = pages.where(fits).join(latest, on_page).withColumn("source", F.lit("hot"))
+    found = shelves.find_pages(pages.where(~fits), shelves.pack(facts, across_symbols=False))
+    cold = found.join(facts, "id").withColumn("source", F.lit("fact"))
+    columns = [*PAGE_KEY, "source", "position", *REPORT_COLUMNS]
+    return hot.select(*columns).unionByName(cold.select(*columns))
 
 
 def summarize_first_pages(calls: DataFrame, latest: DataFrame, facts: DataFrame) -> DataFrame:

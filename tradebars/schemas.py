@@ -326,6 +326,7 @@ MONITOR_SNAPSHOT = TableSpec(
     },
     key=("snapshot_id",),
     optional=tuple(_READINGS),
+    id_column="snapshot_id",
 )
 METRIC_LINE = TableSpec(
     "metric_line",

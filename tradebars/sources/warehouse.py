@@ -31,6 +31,8 @@ class Warehouse:
         self.retries = Table(spark, root, schemas.RETRY_MESSAGE)
         self.dead_letters = Table(spark, root, schemas.DEAD_LETTER)
 
+        self.snapshots = Table(spark, root, schemas.MONITOR_SNAPSHOT)
+
     @property
     def tables(self) -> dict[str, Table]:
         """All tables by name."""

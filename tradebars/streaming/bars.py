@@ -83,7 +83,8 @@ def closed_bars(
     runs from its landing to its bucket's close. A bucket's sessions all end together and merge into
     one, which Spark emits and forgets when the watermark passes it.
 
-    ``disorder`` is how far the stream may stray from the order of ``created_at``.
+    ``disorder`` is how far the stream may stray from the order of ``created_at``. A trade that
+    strays farther misses its bar; Spark counts those as ``numRowsDroppedByWatermark``.
     """
     landed = minute_of("created_at")
     timed = trades.withColumn("landed", as_instant(landed)).withWatermark("landed", disorder)

@@ -53,7 +53,9 @@ def load_stream(
         parts = _delivery_batches(batch, run) if by_delivery else [(batch, run)]
         load_batches(warehouse, parts, mode, on_duplicate)
 
-    return each_batch(normalize(messages), checkpoint, handle, list(warehouse.tables.values()))
+    others_write = (warehouse.symbols, warehouse.retries, warehouse.snapshots)
+    tables = [table for table in warehouse.tables.values() if table not in others_write]
+    return each_batch(normalize(messages), checkpoint, handle, tables)
 
 
 def load_folder(
