@@ -59,6 +59,13 @@ def test_the_mean_is_rounded_only_once(spark):
     assert rows_of(bars.minute_bars(frame(spark, RAW_TRADE, trades)), "avg_price") == [(1,)]
 
 
+def test_an_overflowed_volume_stays_unknown_when_more_trades_come(spark):
+    huge = [trade(name, "X", "1", "10:00", volume=2**62) for name in "abcde"]
+    early, late = (bars.partial_bars(frame(spark, RAW_TRADE, x)) for x in (huge[:4], huge[4:]))
+    merged = bars.merge_partial_bars(early.unionByName(late))
+    assert rows_of(merged, "total_volume", "event_count") == [(None, 5)]
+
+
 def test_a_moved_trade_counts_only_in_its_new_bucket(spark):
     stored = [trade(name, "x", "2", f"10:0{minute}") for minute, name in enumerate("abc")]
     moved = [trade("a", "X", "4", "10:01:30")]

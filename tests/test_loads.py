@@ -191,6 +191,14 @@ def test_an_older_bar_takes_the_place_of_a_served_one_that_goes(new_warehouse):
     assert rows_of(warehouse.latest_bars.read(), "ts")[0] == (at("10:14"),)
 
 
+def test_a_volume_that_overflows_kills_only_its_own_job(new_warehouse):
+    warehouse = new_warehouse("A", "B")
+    load(warehouse, [message(n, f"e{n}", s, "1", "10:00", 2**63 - 1) for n, s in enumerate("AAB")])
+    assert rows_of(warehouse.facts.read(), "symbol") == [("B",)]
+    letters = rows_of(warehouse.dead_letters.read(), "symbol", "error_msg")
+    assert letters == [("A", "total volume does not fit 64 bits")]
+
+
 def test_times_at_the_ends_of_the_calendar_load(new_warehouse):
     warehouse = new_warehouse("A")
     times = ["0000-01-01T00:00", "1582-10-10T10:00", "9999-12-31T23:59:59.9999"]

@@ -2,6 +2,8 @@
 
 A *bucket* is an upper-cased symbol and a minute. A *partial bar* summarizes some of a bucket's
 trades in a form that can be merged with others, which is what the streams keep as their state.
+
+``total_volume`` is null if it does not fit 64 bits, so that one sender cannot fail a whole load.
 """
 
 from pyspark.sql import DataFrame, GroupedData
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tradebars.functions.columns import ColumnOrName
 from tradebars.functions.numbers import divide_half_up
 from tradebars.operators.lookup import Narrowing, key_filter
-from tradebars.schemas import BAR_MEASURES, PARTIAL_BAR, STAGING_MEASURES
+from tradebars.schemas import PARTIAL_BAR, STAGING_MEASURES
 from tradebars.scratch import pin
 
 BUCKET = ["symbol", "time_bucket"]
@@ -51,7 +53,7 @@ def partial_bars(trades: DataFrame, *also_by: ColumnOrName) -> DataFrame:
         F.max_by("price", order).alias("close_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        F.sum("volume").alias("total_volume"),
+        F.try_sum("volume").alias("total_volume"),
         F.count("*").cast("int").alias("event_count"),
         F.sum("price").alias("price_sum"),
     )
@@ -60,6 +62,7 @@ def partial_bars(trades: DataFrame, *also_by: ColumnOrName) -> DataFrame:
 
 def merge_partial_bars(partials: DataFrame) -> DataFrame:
     """Combine partial bars of the same bucket that cover different trades."""
+    volume = F.col("total_volume")
     merged = _by_bucket(partials).agg(
         F.min("first_trade").alias("first_trade"),
         F.max("last_trade").alias("last_trade"),
@@ -67,7 +70,7 @@ def merge_partial_bars(partials: DataFrame) -> DataFrame:
         F.max_by("close_price", "last_trade").alias("close_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
-        F.sum("total_volume").alias("total_volume"),
+        F.when(F.bool_and(volume.isNotNull()), F.try_sum(volume)).alias("total_volume"),
         F.sum("event_count").cast("int").alias("event_count"),
         F.sum("price_sum").cast(PARTIAL_BAR.types["price_sum"]).alias("price_sum"),
     )
@@ -97,11 +100,9 @@ def corrected_bars(stored: DataFrame, winners: DataFrame) -> DataFrame:
         *BUCKET, F.col("event_count").alias("old_count"), F.col("total_volume").alias("old_volume")
     )
     after = finish_bars(merge_partial_bars(staying.unionByName(entering)))
-    return (
-        before.join(after, BUCKET, "left")
-        .fillna(0, ["total_volume", "event_count"])
-        .select(*before.columns, *BAR_MEASURES)
-    )
+    emptied = F.col("event_count").isNull()
+    zeros = {x: F.when(emptied, 0).otherwise(F.col(x)) for x in ("total_volume", "event_count")}
+    return before.join(after, BUCKET, "left").withColumns(zeros)
 
 
 def _by_bucket(rows: DataFrame, *also_by: ColumnOrName) -> GroupedData:

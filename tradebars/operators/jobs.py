@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradebars.functions.columns import first_label
 from tradebars.functions.times import interval, iso_text, parse_time, time_literal
 from tradebars.operators.bars import BUCKET, minute_bars, with_bucket
 from tradebars.operators.changes import keeping
@@ -28,11 +29,15 @@ MAX_RETRIES = 3
 RETRY_DELAY_SECONDS = 10
 MAX_ERROR_LENGTH = 500
 
-# What came of building a bucket's bar.
+# What came of building a bucket's bar. The last two fail its jobs, with these errors.
 BUILT = "built"
 EMPTY = "empty"
 UNLISTED = "unlisted"
-UNLISTED_ERROR = "symbol is not listed in dim_symbol"
+TOO_LARGE = "too_large"
+BUILD_ERRORS = {
+    UNLISTED: "symbol is not listed in dim_symbol",
+    TOO_LARGE: "total volume does not fit 64 bits",
+}
 
 # The attempt id of a dead letter whose attempt is in no log.
 UNLOGGED_ATTEMPT = 0
@@ -63,10 +68,21 @@ def build_buckets(buckets: DataFrame, trades: DataFrame, symbols: DataFrame) ->
 
 
 def with_build_result(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Add ``result``: empty without trades, else unlisted if the symbol is unknown, else built."""
-    result = F.when(F.col("event_count").isNull(), EMPTY).when(F.col("listed"), BUILT)
-    listed = with_listing(bars, symbols)
-    return listed.select(*bars.columns, result.otherwise(UNLISTED).alias("result"))
+    """Add ``result``, which says whether the bar can be stored and if not, why."""
+    obstacle = first_label(
+        [
+            (F.col("event_count").isNull(), EMPTY),
+            (~F.col("listed"), UNLISTED),
+            (F.col("total_volume").isNull(), TOO_LARGE),
+        ]
+    )
+    judged = with_listing(bars, symbols).withColumn("result", obstacle.otherwise(BUILT))
+    return judged.drop("listed")
+
+
+def build_error() -> Column:
+    """The error with which a build's ``result`` fails its jobs; null if they succeed."""
+    return first_label((F.col("result") == name, error) for name, error in BUILD_ERRORS.items())
 
 
 def attempts_for(
@@ -74,10 +90,10 @@ def attempts_for(
 ) -> DataFrame:
     """The attempts, still without ids, that one run makes at its jobs.
 
-    A job fails if its symbol is unlisted and is then tried until its retries are used up. All the
-    tries of a run see the same symbol dimension, so they are settled together and without waiting.
+    A job that fails is tried until its retries are used up. All the tries of a run see the same
+    trades and the same symbol dimension, so they are settled together and without waiting.
     """
-    fails = F.col("result") == UNLISTED
+    fails = build_error().isNotNull()
     last_try = F.when(fails, MAX_RETRIES).otherwise(F.col("retry_count"))
     return jobs.join(builds.select(*BUCKET, "result"), BUCKET).select(
         "job_id",
@@ -90,7 +106,7 @@ def attempts_for(
         time_literal(started_at + timedelta(milliseconds=duration_ms)).alias("finished_at"),
         F.when(fails, FAILED).otherwise(SUCCESS).alias("outcome"),
         F.when(~fails, duration_ms).cast("bigint").alias("duration_ms"),
-        F.when(fails, UNLISTED_ERROR).alias("error_msg"),
+        build_error().alias("error_msg"),
     )
 
 
@@ -172,11 +188,9 @@ def dead_letters_of_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def dead_letters_of_builds(builds: DataFrame, batch: str) -> DataFrame:
-    """One dead letter per unlisted bucket of a load that ran without jobs."""
-    jobs = jobs_for(builds.where(F.col("result") == UNLISTED), F.lit(batch))
-    return _unlogged_letters(
-        jobs.withColumns({"retry_count": F.lit(0), "error_msg": F.lit(UNLISTED_ERROR)})
-    )
+    """One dead letter per failed bucket of a load that ran without jobs."""
+    failed = builds.withColumns({"retry_count": F.lit(0), "error_msg": build_error()})
+    return _unlogged_letters(jobs_for(failed.dropna(subset="error_msg"), F.lit(batch)))
 
 
 def ledger_entries(attempts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradebars.functions.times import time_literal
 from tradebars.operators import jobs as lifecycle
 from tradebars.operators.bars import BUCKET, near_buckets
-from tradebars.operators.jobs import BUILT, EMPTY, UNLISTED
+from tradebars.operators.jobs import BUILT, EMPTY
 from tradebars.operators.lookup import salted_join
 from tradebars.plans import serving
 from tradebars.plans.run import Run, together
@@ -61,7 +61,7 @@ class WorkDone(Work):
             buckets = buckets.join(lookup, BUCKET, "left")
         action = (
             F.when(F.col("result") == EMPTY, "empty")
-            .when(F.col("result") == UNLISTED, "dead")
+            .when(lifecycle.build_error().isNotNull(), "dead")
             .when(F.col("replaced"), "fact_updated")
             .when(F.col("written"), "fact_inserted")
             .otherwise("fact_kept")
