@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # This size check decides whether a table is broadcast; a larger one is shuffled.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Every sort, aggregate and broadcast takes at least one page, however few rows it has.
+    "spark.buffer.pageSize": "2m",
     # A micro-batch of the whole load compiles several hundred classes; keep them for the next.
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -19,6 +19,7 @@ _STEP_NAME = r"[A-Za-z0-9_-]+"
 _LISTED_PATH = re.compile(
     rf"/(revision=(\d+)\.(full|changes)(?:\.({_STEP_NAME}))?)(?:/([\w=]+))?(?=[,}}])"
 )
+_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ class Export:
 
     def write(self, rows: DataFrame, *partition_by: str) -> str:
         """Export ``rows`` and return the folder that holds them. CSV files get a header."""
-        writer = rows.write.format(self.file_format).option("header", True)
+        writer = rows.write.format(self.file_format).options(**_CSV_OPTIONS)
         revisions = Revisions(self.spark, self.folder)
         return revisions.write(lambda: writer.partitionBy(*partition_by), full=True).path
 
@@ -107,7 +108,7 @@ class Export:
         current = Revisions(self.spark, self.folder).current()
         if not current:
             raise FileNotFoundError(f"nothing has been exported to {self.folder}")
-        reader = self.spark.read.format(self.file_format).option("header", True)
+        reader = self.spark.read.format(self.file_format).options(**_CSV_OPTIONS)
         return reader.schema(schema).load(current[-1].path)
 
     def publish(self, rows: DataFrame, *partition_by: str) -> DataFrame:
