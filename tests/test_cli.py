@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import DAY, rows_of
+from tests.support import DAY, data_folder, rows_of
 from tradebars import cli
+from tradebars.queries import audits
 from tradebars.sources.database import embedded_database
 from tradebars.sources.inputs import Inputs
 
@@ -139,3 +140,15 @@ def test_publish_stream_work_and_replay(run, tmp_path):
     assert run(f"purge-dead {warehouse}") == ["cleared 1 dead letters"]
     assert run(f"compact {warehouse}")
     assert [bar["symbol"] for bar in run(f"report {warehouse}")] == ["VCB"]
+
+
+def test_an_imported_warehouse_is_mended_by_a_backfill(spark, run, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    run(f"import-tables --inputs {data_folder('sf0.001')} --warehouse {warehouse}")
+    assert not audits.fact_drift_audit(spark, warehouse).where("stale").isEmpty()
+    run(f"backfill --warehouse {warehouse} --run mend")
+    assert audits.fact_drift_audit(spark, warehouse).where("stale").isEmpty()
+
+    (newest,) = run(f"jobs --warehouse {warehouse} --status success --size 1")
+    (replayed,) = run(f"replay {newest['job_id']} --warehouse {warehouse} --run again --mend-facts")
+    assert (replayed["status"], replayed["action"]) == ("SUCCESS", "fact_kept")

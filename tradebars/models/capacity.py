@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.operators.bars import BUCKET, with_bucket
+from tradebars.operators.bars import BUCKET, near_buckets
 from tradebars.operators.jobs import SUCCESS
 from tradebars.operators.ordered import as_of, total
 
@@ -16,7 +16,7 @@ def sized_attempts(attempts: DataFrame, trades: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    landings = with_bucket(trades).withColumnRenamed("created_at", "instant")
+    landings = trades.transform(near_buckets(timed)).withColumnRenamed("created_at", "instant")
     sizes = as_of(timed, landings, total(F.lit(1)), group=BUCKET).where(F.col("found") > 0)
     return timed.join(sizes, [*BUCKET, "instant"]).select(
         "attempt_id", F.col("found").alias("size"), "duration_ms"

@@ -41,21 +41,28 @@ def scan(
     *,
     group: Sequence[str],
     order: Sequence[ColumnOrName],
-    block: Column,
     preceding: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's group.
 
     Args:
         group: Columns that form the groups; they must not be null.
         order: The order of the rows in a group.
-        block: A non-null value that never falls along ``order``, such as the minute of a time.
         preceding: New columns that aggregate the rows strictly before each row.
         overall: New columns that aggregate the whole group.
+        block: A non-null value that never falls along ``order``, such as the minute of a time.
+            Without one the blocks are range partitions, which are even whatever the values are
+            but cost a write.
     """
     overall = overall or {}
-    blocked = rows.withColumn("_block", block)
+    if block is None:
+        # The ranges' bounds come from a sample, so they are pinned before being used twice.
+        ranges = rows.repartitionByRange(*group, *order)
+        blocked = pin(ranges.withColumn("_block", F.spark_partition_id()))
+    else:
+        blocked = rows.withColumn("_block", block)
     key = [*group, "_block"]
     totals = blocked.groupBy(*key).agg(
         *[fold.aggregate(fold.value).alias(name) for name, fold in {**preceding, **overall}.items()]
@@ -78,20 +85,14 @@ def scan(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[ColumnOrName], group: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    group: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1 as ``position``. ``order`` must leave no ties.
-
-    The blocks are range partitions, so they are even whatever the values are. Their bounds come
-    from a sample, which is why they are pinned before being used twice.
-    """
-    ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    """Number the rows of each group from 1 as ``position``. ``order`` must leave no ties."""
     counted = scan(
-        pin(ranges),
-        group=group,
-        order=order,
-        block=F.col("_range"),
-        preceding={"_before": total(F.lit(1))},
+        rows, group=group, order=order, preceding={"_before": total(F.lit(1))}, block=block
     )
     return counted.select(*rows.columns, (F.coalesce("_before", F.lit(0)) + 1).alias("position"))
 

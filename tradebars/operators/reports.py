@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradebars.functions.times import time_literal
 from tradebars.functions.wire import REPORT_NAMES
-from tradebars.operators.ordered import scan, total
+from tradebars.operators.ordered import with_position
 from tradebars.operators.paging import Page, page_of, with_totals
 from tradebars.operators.star import SYMBOL_DEFAULTS
 from tradebars.schemas import FACT_MEASURES
@@ -91,11 +91,5 @@ def with_symbol_attributes(bars: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def served_symbols(facts: DataFrame) -> DataFrame:
     """The symbols that have facts, with their ``position`` in ascending order."""
-    counted = scan(
-        facts.select("symbol").distinct(),
-        group=[],
-        order=["symbol"],
-        block=F.substring("symbol", 1, 2),
-        preceding={"before": total(F.lit(1))},
-    )
-    return counted.select("symbol", (F.coalesce("before", F.lit(0)) + 1).alias("position"))
+    symbols = facts.select("symbol").distinct()
+    return with_position(symbols, ["symbol"], block=F.substring("symbol", 1, 2))

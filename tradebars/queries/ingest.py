@@ -64,7 +64,7 @@ def trade_topic_roundtrip(
     """Publish each message once as a keyed JSON record, then stream them all back."""
     work = scratch_folder(spark, "topic")
     topic = FolderTopic(spark, f"{work}/topic", partitions)
-    topic.publish(pin(Inputs(spark, folder).read(TRADE_MESSAGE).distinct()))
+    topic.publish(Inputs(spark, folder).read(TRADE_MESSAGE).distinct())
     records = topic.stream().selectExpr(
         "message_id", "key AS record_key", "partition_no", "record_offset", *WIRE_FIELDS
     )
