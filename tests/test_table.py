@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
@@ -87,15 +88,24 @@ def test_a_named_step_happens_once(table, notes):
         table.append(notes(), step="../elsewhere")
 
 
-def test_an_unfinished_write_is_neither_read_nor_taken_as_done(table, notes):
+def test_an_unfinished_write_is_neither_read_nor_taken_as_done(spark, tmp_path, table, notes):
     before = rows_of(table.read())
-    stopped = table.merge(notes(("a", FIRST, 7)), step="load-1")
+    stopped = Table(spark, str(tmp_path), NOTES).merge(notes(("a", FIRST, 7)), step="load-1")
     Path(stopped.revision.path, "_SUCCESS").unlink()
     assert rows_of(table.read()) == before
     table.merge(notes(("a", FIRST, 8)), step="load-1")
     assert ("a", 8) in rows_of(table.read(), "name", "size")
 
 
+def test_a_write_whose_tasks_fail_changes_nothing_and_can_be_repeated(table, notes):
+    new = notes(("d", FIRST, 4))
+    failing = new.repartition(2).withColumn("size", F.raise_error("name").cast("int"))
+    with pytest.raises(PySparkException):
+        table.append(failing, step="load-1")
+    assert table.read().count() == 3
+    assert rows_of(table.append(new, step="load-1").added, "name") == [("d",)]
+
+
 def test_a_reader_is_not_disturbed_by_later_writes_or_compaction(table, notes):
     reading = table.read()
     before = rows_of(reading)

@@ -16,9 +16,8 @@ from pyspark.sql.types import StructType
 from tradebars.sources import files
 
 _STEP_NAME = r"[A-Za-z0-9_-]+"
-_LISTED_PATH = re.compile(
-    rf"/(revision=(\d+)\.(full|changes)(?:\.({_STEP_NAME}))?)(?:/([\w=]+))?(?=[,}}])"
-)
+_LISTED_FOLDER = re.compile(rf"/(revision=(\d+)\.(full|changes)(?:\.({_STEP_NAME}))?)[,}}]")
+_LISTED_ENTRY = re.compile(r"/(revision=[\w.-]+)/([\w=]+)[,}]")
 _CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -43,22 +42,34 @@ class Revision:
         return "_SUCCESS" in self.entries
 
 
-@dataclass(frozen=True)
 class Revisions:
     """The writes made to ``folder``. It may have one writer at a time and any number of readers."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._entries: dict[str, set[str]] = defaultdict(set)
 
     def all(self) -> list[Revision]:
-        """Every revision, finished or not, oldest first."""
-        wanted = f"{self.folder}/{{revision=*,revision=*/_SUCCESS,revision=*/change=*}}"
-        entries = defaultdict(set)
-        for *revision, entry in _LISTED_PATH.findall(files.glob_as_text(self.spark, wanted)):
-            entries[tuple(revision)].add(entry)
+        """Every revision, finished or not, oldest first.
+
+        A finished revision never changes, so only the others are looked into again.
+        """
+        listed = sorted(_LISTED_FOLDER.findall(self._glob("revision=*")))
+        unsettled = [name for name, *_ in listed if "_SUCCESS" not in self._entries[name]]
+        if unsettled:
+            inside = self._glob(f"{{{','.join(unsettled)}}}/{{_SUCCESS,change=*}}")
+            for name, entry in _LISTED_ENTRY.findall(inside):
+                self._entries[name].add(entry)
         return [
-            Revision(f"{self.folder}/{name}", int(number), kind == "full", step, frozenset(held))
-            for (name, number, kind, step), held in sorted(entries.items())
+            Revision(
+                path=f"{self.folder}/{name}",
+                number=int(number),
+                full=kind == "full",
+                step=step,
+                entries=frozenset(self._entries[name]),
+            )
+            for name, number, kind, step in listed
         ]
 
     def current(self) -> list[Revision]:
@@ -88,6 +99,9 @@ class Revisions:
         marking.save(f"{self.folder}/revision={name}")
         return next(revision for revision in self.all() if revision.number == number)
 
+    def _glob(self, pattern: str) -> str:
+        return files.glob_as_text(self.spark, f"{self.folder}/{pattern}")
+
 
 @dataclass(frozen=True)
 class Export:
