@@ -139,6 +139,8 @@ def test_publish_stream_work_and_replay(run, tmp_path):
     assert run(f"replay-dead {warehouse} --run two") == ["replayed 2 jobs"]
     assert run(f"purge-dead {warehouse}") == ["cleared 1 dead letters"]
     assert run(f"compact {warehouse}")
+    run(f"renew-latest {warehouse}")
+    run(f"renew-latest {warehouse} --symbol vcb")
     assert [bar["symbol"] for bar in run(f"report {warehouse}")] == ["VCB"]
 
 

@@ -9,7 +9,8 @@ from tests.support import at, frame, message, rows_of, trade
 from tradebars import schemas
 from tradebars.operators.bars import finish_bars
 from tradebars.sources.table import Table
-from tradebars.streaming import bars, loads, monitors, runner
+from tradebars.sources.topic import FolderTopic
+from tradebars.streaming import bars, ingest, loads, monitors, runner
 
 
 class Feed:
@@ -42,6 +43,19 @@ def fail(*args, **options):
     raise OSError("made-up failure")
 
 
+def test_ingest_resumes_between_topic_and_quarantine_without_doubling(spark, tmp_path, feed, table):
+    topic, quarantine = FolderTopic(spark, str(tmp_path / "topic")), table(schemas.REJECTED_TRADE)
+    endpoint = feed(schemas.TRADE_REQUEST, ingest.ingest_stream, topic, quarantine)
+    # Both bodies are made up for the test.
+    valid = '{"eventId":"a","symbol":"A","price":1,"volume":1,"eventTime":"x"}'
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(quarantine, "insert_missing", fail)
+        endpoint.deliver((1, at("10:00"), valid), (2, at("10:00"), valid[:-1]))
+    endpoint.resume()
+    assert rows_of(topic.read(), "message_id") == [(1,)]
+    assert rows_of(quarantine.read(), "arrival_id") == [(2,)]
+
+
 def test_the_consumer_resumes_between_raw_and_jobs_without_losing_a_bucket(feed, new_warehouse):
     warehouse = new_warehouse("A")
     topic = feed(schemas.TRADE_MESSAGE, loads.consume_stream, warehouse)

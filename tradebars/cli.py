@@ -26,7 +26,7 @@ from tradebars.sources.inputs import Inputs
 from tradebars.sources.revisions import Export
 from tradebars.sources.table import Table
 from tradebars.sources.text_files import requests_from_lines
-from tradebars.sources.topic import FolderTopic, KafkaTopic
+from tradebars.sources.topic import FolderTopic, KafkaTopic, Topic
 from tradebars.sources.warehouse import Warehouse
 from tradebars.streaming.loads import consume_stream, load_stream
 from tradebars.streaming.runner import drain
@@ -155,6 +155,12 @@ def purge_dead(warehouse: Warehouse) -> None:
     print(f"cleared {job_control.purge_dead_letters(warehouse)} dead letters")
 
 
+def renew_latest(warehouse: Warehouse, symbol: str | None) -> None:
+    """Rebuild the serving table from the facts, for one symbol or for all."""
+    named = F.upper(F.lit(symbol).cast("string")).alias("symbol")
+    serving.renew(warehouse, warehouse.spark.range(1).select(named), Run())
+
+
 def report(
     warehouse: Warehouse, wanted: reports.BarFilter, page: int, size: int, sort: Sequence[str]
 ) -> None:
@@ -230,6 +236,7 @@ COMMANDS = (
     replay,
     replay_dead,
     purge_dead,
+    renew_latest,
     report,
     export,
     jobs,
@@ -280,7 +287,7 @@ def _requests(spark: SparkSession, source: str, source_format: str) -> DataFrame
     return ingest.read_requests(spark, source, source_format)
 
 
-def _topic(spark: SparkSession, topic: str, kafka: str | None) -> FolderTopic | KafkaTopic:
+def _topic(spark: SparkSession, topic: str, kafka: str | None) -> Topic:
     return KafkaTopic(spark, kafka, topic) if kafka else FolderTopic(spark, topic)
 
 

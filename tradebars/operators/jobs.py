@@ -56,7 +56,7 @@ def jobs_for(buckets: DataFrame, batch: Column) -> DataFrame:
 
 
 def jobs_per_batch(landed: DataFrame) -> DataFrame:
-    """One job per delivery batch and bucket that it touches; ``messages`` counts what asked."""
+    """One job per delivery batch and bucket that it touches, with the number of ``messages``."""
     messages = F.count_distinct("message_id").alias("messages")
     touched = with_bucket(landed).groupBy("batch_no", *BUCKET).agg(messages)
     return jobs_for(touched, F.col("batch_no"))

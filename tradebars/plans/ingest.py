@@ -10,7 +10,7 @@ from tradebars.plans.run import together
 from tradebars.schemas import REJECTED_TRADE, TRADE_REQUEST
 from tradebars.scratch import pin
 from tradebars.sources.table import Table
-from tradebars.sources.topic import FolderTopic, KafkaTopic
+from tradebars.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +31,18 @@ def ingest_files(spark: SparkSession, source: str, output: str) -> int:
     return ingest(read_requests(spark, source), folder_topic(spark, output), quarantine)
 
 
-def ingest(requests: DataFrame, topic: FolderTopic | KafkaTopic, quarantine: Table) -> int:
-    """Publish or quarantine each request, never both, and return the number accepted."""
+def ingest(requests: DataFrame, topic: Topic, quarantine: Table) -> int:
+    """Judge each request once, dispatch it, and return the number accepted."""
     if_rejected = F.when(F.col("verdict") != validation.ACCEPTED, F.col("payload"))
-    judged = pin(validation.judge_requests(requests).withColumn("payload", if_rejected))
+    judged = validation.judge_requests(requests).withColumn("payload", if_rejected)
+    return dispatch(pin(judged), topic, quarantine)
+
+
+def dispatch(judged: DataFrame, topic: Topic, quarantine: Table) -> int:
+    """Publish or quarantine each judged request, never both, and return the number accepted."""
     messages = validation.accepted_messages(judged)
     accepted, _, _ = together(
-        requests.sparkSession,
+        judged.sparkSession,
         messages.count,
         lambda: topic.publish(messages),
         lambda: quarantine.insert_missing(validation.rejected_requests(judged)),

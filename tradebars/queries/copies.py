@@ -15,6 +15,9 @@ from tradebars.sources.warehouse import Warehouse
 # The time at which the queries' runs take place, fixed so that their results repeat.
 RUN_TIME = datetime(2026, 1, 3)
 
+# The number of micro-batches in which a stored table is replayed as a stream.
+DELIVERIES = 3
+
 
 def working_copy(inputs: Inputs, *specs: TableSpec) -> Warehouse:
     """A new warehouse in the scratch folder that holds copies of the given input tables."""

@@ -10,24 +10,35 @@ from tradebars.operators.landing import OnDuplicate
 from tradebars.plans import consumer
 from tradebars.plans.ingest import folder_topic, ingest_files
 from tradebars.plans.run import Run
-from tradebars.queries.copies import working_copy
+from tradebars.queries.copies import DELIVERIES, working_copy
 from tradebars.schemas import RAW_TRADE, REJECTED_TRADE, TRADE_MESSAGE, TRADE_REQUEST, WIRE_FIELDS
 from tradebars.scratch import pin, scratch_folder
 from tradebars.sources.inputs import Inputs
 from tradebars.sources.revisions import Export
 from tradebars.sources.table import Table
 from tradebars.sources.topic import DEFAULT_PARTITIONS, FolderTopic
-from tradebars.streaming.runner import append_to, drain
+from tradebars.streaming.ingest import ingest_stream
+from tradebars.streaming.runner import append_to, drain, in_order, replay
 
 
 def trade_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the valid bodies, quarantine the rest, and return what the topic then holds."""
     output = scratch_folder(spark, "ingest")
     ingest_files(spark, Inputs(spark, folder).path(TRADE_REQUEST), output)
-    published = folder_topic(spark, output).read()
-    return published.select(
-        F.col("message_id").alias("request_id"), F.col("key").alias("record_key"), *WIRE_FIELDS
+    return _published(folder_topic(spark, output))
+
+
+def stream_trade_ingest(
+    spark: SparkSession, folder: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """The same as a stream: publish or quarantine the bodies as they arrive."""
+    output = scratch_folder(spark, "ingest")
+    topic, quarantine = folder_topic(spark, output), Table(spark, output, REJECTED_TRADE)
+    replay(
+        in_order(Inputs(spark, folder).read(TRADE_REQUEST), "request_id", deliveries),
+        lambda requests, checkpoint: ingest_stream(requests, topic, quarantine, checkpoint),
     )
+    return _published(topic)
 
 
 def trade_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,5 +115,9 @@ def dirty_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return queued.select("batch_no", "symbol", bucket_text, "job_id", "job_type", "messages")
 
 
+def _published(topic: FolderTopic) -> DataFrame:
+    return topic.read().selectExpr("message_id AS request_id", "key AS record_key", *WIRE_FIELDS)
+
+
 def _normalized(inputs: Inputs) -> DataFrame:
     return landing.normalize(inputs.read(TRADE_MESSAGE))

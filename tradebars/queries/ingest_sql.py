@@ -18,6 +18,8 @@ SELECT request_id, symbol AS record_key, event_id, symbol, price, volume, event_
 FROM {JUDGED_REQUESTS} WHERE verdict = 'accepted'
 """
 
+STREAM_TRADE_INGEST = TRADE_INGEST
+
 TRADE_VALIDATE = f"""
 SELECT request_id, j.verdict, t.event_id, t.symbol, t.price, t.volume, t.event_time
 FROM {JUDGED_REQUESTS} j LEFT JOIN ({TRADE_INGEST}) t USING (request_id)

@@ -8,7 +8,7 @@ from tradebars.operators.bars import finish_bars
 from tradebars.operators.serving import newest_per_symbol
 from tradebars.plans.imports import BAR_TABLES
 from tradebars.plans.star_load import FactMode
-from tradebars.queries.copies import working_copy, written_facts
+from tradebars.queries.copies import DELIVERIES, working_copy, written_facts
 from tradebars.schemas import BAR_MEASURES, FACT_MEASURES, RAW_TRADE, TRADE_MESSAGE
 from tradebars.scratch import scratch_folder
 from tradebars.sources.inputs import Inputs
@@ -16,8 +16,6 @@ from tradebars.sources.table import Table
 from tradebars.streaming import bars, loads, monitors
 from tradebars.streaming.runner import in_order, replay
 
-DELIVERIES = 3
-
 
 def stream_raw_ingest(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream the messages into the raw table, queue their jobs, and return the final table."""

@@ -100,6 +100,9 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers}
 
 
+Topic = FolderTopic | KafkaTopic
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages in the columns that Spark's Kafka sink takes. The id travels as a header."""
     message_id = F.col("message_id").cast("string").cast("binary")

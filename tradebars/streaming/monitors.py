@@ -31,7 +31,8 @@ def job_states(
         distinct = job_reports.attempt_states(batch)
         fresh = distinct.join(unseen, F.expr("last_attempt_id = attempt_id"), "left_semi")
         earlier = states.read_near(batch).join(batch.select("job_id").distinct(), "job_id")
-        states.swap(earlier, job_reports.merge_job_states(earlier.union(fresh)), step=run.name)
+        merged = job_reports.merge_job_states(earlier.unionByName(fresh))
+        states.swap(earlier, merged, step=run.name)
 
     return each_batch(jobs.read_attempts(attempts), checkpoint, handle, [seen, states])
 
