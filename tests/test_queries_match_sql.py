@@ -46,7 +46,9 @@ def results(request, spark, folders):
         for item in request.session.items
         if "results" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    # The streams take longest, so they start first and the short queries fill the gaps.
+    cases.sort(key=lambda case: not case[0].startswith("stream_"))
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases if os.path.isdir(folders[case[1]])}
     pool.shutdown(cancel_futures=True)
 
