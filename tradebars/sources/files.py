@@ -16,6 +16,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority under which Spark resolves it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def glob_as_text(spark: SparkSession, pattern: str) -> str:
     """The matching paths as one text, ``{a,b}``, which saves several JVM calls for each path."""
     system, location = _locate(spark, pattern)
