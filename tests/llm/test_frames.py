@@ -1,12 +1,9 @@
-from itertools import accumulate
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import frame
 from tradebars.llm import frames
-from tradebars.llm.expressions import running_sum
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -18,9 +15,3 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch,
     joined = frames.look_up(rows, table, "key", F.col("id"), how)
     assert "salt" in corpus.plan_of(joined)
     assert corpus.same_rows(joined.collect(), rows.join(table, "key", how).collect())
-
-
-def test_running_sums_of_any_length(spark):
-    arrays = frame(spark, "a array<long>", [(list(range(1, n)),) for n in range(1, 36)])
-    for values, sums in arrays.select("a", running_sum(F.col("a"))).collect():
-        assert sums == list(accumulate(values))

@@ -1,50 +1,17 @@
-"""Column expressions over arrays and spans, built from Spark's own functions.
+"""Column expressions over spans, built from Spark's own functions.
 
 A span is a struct of ``start`` and ``end``, counted from 0 with the end excluded.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tradebars.functions.arrays import let
+
 SPANS = "array<struct<start:int,end:int>>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
-
-    Spark computes an expression anew wherever a lambda mentions it, for every array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, such as a running sum or maximum.
-
-    The reach doubles with every pass, so n elements take n log n steps. Appending to an array in
-    one pass would copy it n times.
-    """
-
-    def widen(totals: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
-        return F.transform(
-            totals, lambda x, i: F.when(i >= reach, combine(totals[i - reach], x)).otherwise(x)
-        )
-
-    def scan(array: Column) -> Column:
-        last_power = F.floor(F.log2(F.greatest(F.size(array), F.lit(1))))
-        nullable = F.transform(array, lambda _, i: F.get(array, i))
-        return F.aggregate(F.sequence(F.lit(0), last_power), nullable, widen)
-
-    return let(values, scan)
-
-
-def running_sum(values: Column) -> Column:
-    return running(values, lambda a, b: a + b)
-
-
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.llm.expressions import let, running, running_sum
+from tradebars.functions.arrays import let, running, running_sum
 from tradebars.llm.frames import named, text_of
 
 CONTEXT_CHARACTERS = 40

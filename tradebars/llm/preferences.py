@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.llm.expressions import let, running_sum, span
+from tradebars.functions.arrays import let, running_sum
+from tradebars.llm.expressions import span
 from tradebars.llm.frames import named, unwrap, wrap
 
 
