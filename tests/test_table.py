@@ -1,5 +1,6 @@
 """Keyed tables and exports."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -114,7 +115,32 @@ def test_a_reader_is_not_disturbed_by_later_writes_or_compaction(table, notes):
     table.compact()
     assert rows_of(reading) == before
     assert rows_of(table.read()) == merged
-    assert (len(table.revisions.current()), len(table.revisions.superseded())) == (1, 2)
+    assert len(table.superseded()) == 3
+
+
+def test_compaction_after_many_batches_leaves_other_days_alone(table, notes):
+    untouched = table.read([SECOND.date()]).inputFiles()
+    batch = table.put(table.read([FIRST.date()]).where("name = 'a'")).revision
+    for number in range(batch.number + 1, 210):
+        shutil.copytree(batch.path, f"{table.revisions.folder}/revision={number:09d}.changes")
+    table.compact()
+    assert table.read([SECOND.date()]).inputFiles() == untouched
+    assert len(table.read([FIRST.date()]).inputFiles()) == 1
+    assert rows_of(table.read(), "name", "size") == [("a", 1), ("b", None), ("c", 3)]
+
+
+def test_writes_during_a_compaction_still_count(spark, tmp_path, table, notes, monkeypatch):
+    table.merge(notes(("a", FIRST, 7), ("c", SECOND, 0)), delete_if="size = 0")
+    upkeep = Table(spark, str(tmp_path), NOTES)
+    fold = upkeep.revisions.fold
+
+    def fold_after_a_write(*arguments):
+        table.merge(notes(("a", FIRST, 8), ("d", FIRST, 4)))
+        return fold(*arguments)
+
+    monkeypatch.setattr(upkeep.revisions, "fold", fold_after_a_write)
+    upkeep.compact()
+    assert rows_of(table.read(), "name", "size") == [("a", 8), ("b", None), ("d", 4)]
 
 
 def test_many_new_ids_are_unique_and_repeatable(spark, table):

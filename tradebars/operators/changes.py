@@ -9,8 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.operators.lookup import key_filter
-
 CHANGE = "change"
 ADDED = "added"
 REMOVED = "removed"
@@ -24,9 +22,31 @@ def tagged(rows: DataFrame, change: str) -> DataFrame:
     return rows.selectExpr("*", f"'{change}' AS {CHANGE}")
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of ``rows`` whose key is not in ``stored``."""
-    return rows.join(stored.transform(key_filter(rows, key)), list(key), "left_anti")
+def missing_from(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], same: Sequence[str] = ()
+) -> DataFrame:
+    """Those of ``rows`` whose key is not in ``stored``.
+
+    A known key that comes with other values in the columns ``same`` is no repeat. Skipping it
+    would lose a row, so the job fails instead.
+    """
+    if not same:
+        return rows.join(stored, list(key), "left_anti")
+    content, known = F.xxhash64(*same), F.col("_known")
+    complaint = F.concat_ws(" ", F.lit("other content is already stored under"), *key)
+    is_new = F.when(known != content, F.raise_error(complaint)).otherwise(known.isNull())
+    compared = rows.join(stored.select(*key, content.alias("_known")), list(key), "left")
+    return compared.where(is_new).select(*rows.columns)
+
+
+def differences(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that turn ``stored`` into ``wanted``: ``action`` is inserted, updated or deleted."""
+    new = wanted.selectExpr(*key, "struct(*) AS new")
+    old = stored.selectExpr(*key, "struct(*) AS old")
+    action = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
+    changed = new.join(old, list(key), "full").where("NOT new <=> old")
+    labelled = changed.selectExpr("coalesce(new, old) AS row", f"{action} AS action")
+    return labelled.select("row.*", "action")
 
 
 def keeping(*names: str) -> dict[str, str]:

@@ -6,6 +6,7 @@ while later writes go on, also when lost tasks are computed again.
 """
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,8 +17,8 @@ from pyspark.sql.types import StructType
 from tradebars.sources import files
 
 _STEP_NAME = r"[A-Za-z0-9_-]+"
-_LISTED_FOLDER = re.compile(rf"/(revision=(\d+)\.(full|changes)(?:\.({_STEP_NAME}))?)[,}}]")
-_LISTED_ENTRY = re.compile(r"/(revision=[\w.-]+)/([\w=]+)[,}]")
+_LISTED_FOLDER = re.compile(rf"/(revision=(\d+)\.(changes|days|full)(?:\.({_STEP_NAME}))?)[,}}]")
+_LISTED_ENTRY = re.compile(r"/(revision=[\w.-]+)/([\w=/+%-]+)[,}]")
 _CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -26,14 +27,15 @@ class Revision:
     """One write.
 
     Attributes:
-        full: Whether it stands for everything, so that earlier revisions no longer count.
+        kind: ``changes``; or ``full`` if it takes the place of all earlier revisions; or ``days``
+            if it does so for the days that it holds.
         step: The name of the work that made it, if that must happen only once; else empty.
-        entries: Its ``_SUCCESS`` marker and ``change=`` folders, as far as it has them.
+        entries: Its ``_SUCCESS`` marker and its ``change=`` and ``day=`` folders.
     """
 
     path: str
     number: int
-    full: bool
+    kind: str
     step: str
     entries: frozenset[str]
 
@@ -58,14 +60,14 @@ class Revisions:
         listed = sorted(_LISTED_FOLDER.findall(self._glob("revision=*")))
         unsettled = [name for name, *_ in listed if "_SUCCESS" not in self._entries[name]]
         if unsettled:
-            inside = self._glob(f"{{{','.join(unsettled)}}}/{{_SUCCESS,change=*}}")
+            inside = self._glob(f"{{{','.join(unsettled)}}}/{{_SUCCESS,change=*,change=*/day=*}}")
             for name, entry in _LISTED_ENTRY.findall(inside):
                 self._entries[name].add(entry)
         return [
             Revision(
                 path=f"{self.folder}/{name}",
                 number=int(number),
-                full=kind == "full",
+                kind=kind,
                 step=step,
                 entries=frozenset(self._entries[name]),
             )
@@ -75,13 +77,8 @@ class Revisions:
     def current(self) -> list[Revision]:
         """The newest finished full revision and the finished ones after it."""
         finished = [revision for revision in self.all() if revision.finished]
-        start = max((revision.number for revision in finished if revision.full), default=0)
-        return [revision for revision in finished if revision.number >= start]
-
-    def superseded(self) -> list[Revision]:
-        """Revisions that new readers no longer need, for a retention policy to clear away."""
-        start = min((revision.number for revision in self.current()), default=0)
-        return [revision for revision in self.all() if revision.number < start]
+        start = max((i for i, each in enumerate(finished) if each.kind == "full"), default=0)
+        return finished[start:]
 
     def write(
         self, writer: Callable[[], DataFrameWriter], *, full: bool, step: str | None = None
@@ -94,10 +91,20 @@ class Revisions:
             if step and revision.step == step and revision.finished:
                 return revision
         number = existing[-1].number + 1 if existing else 1
-        name = ".".join(filter(None, [f"{number:09d}", "full" if full else "changes", step]))
-        marking = writer().option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking.save(f"{self.folder}/revision={name}")
-        return next(revision for revision in self.all() if revision.number == number)
+        return self._save(writer(), number, "full" if full else "changes", step)
+
+    def fold(self, writer: DataFrameWriter, through: Revision, kind: str) -> Revision:
+        """Add a revision that sums up those ``through`` one.
+
+        It shares that one's number, and its name sorts right after it. So it can be written while
+        the folder's writer goes on, and what that writer adds meanwhile still counts as later.
+        """
+        return self._save(writer, through.number, kind, uuid.uuid4().hex)
+
+    def _save(self, writer: DataFrameWriter, number: int, kind: str, step: str | None) -> Revision:
+        path = f"{self.folder}/revision=" + ".".join(filter(None, [f"{number:09d}", kind, step]))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return next(revision for revision in self.all() if revision.path == path)
 
     def _glob(self, pattern: str) -> str:
         return files.glob_as_text(self.spark, f"{self.folder}/{pattern}")

@@ -1,8 +1,8 @@
 """Keyed tables on plain Parquet.
 
 Parquet has no ``MERGE``, and rewriting a day of trades for every micro-batch would cost far more
-than the batch itself. So a write appends only the rows it adds and the rows it removes, and a read
-is the added rows anti-joined with those removed later::
+than the batch itself. So a write appends only the rows it adds and the rows it removes. A day
+without removals is read as a plain scan, any other as its added rows less those removed later::
 
     <table>/revision=000000001.full/change=added/day=2026-01-05/part-....parquet
     <table>/revision=000000002.changes.<step>/change=removed/day=2026-01-05/part-....parquet
@@ -11,9 +11,11 @@ A write that names a ``step`` happens once: repeating it returns the changes mad
 That is what lets a job with several writes resume after a stop between any two of them.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
@@ -28,6 +30,19 @@ from tradebars.sources.revisions import Revision, Revisions
 Days = Collection[date | str] | Column | None
 
 
+class Folder(NamedTuple):
+    """The rows that one revision added to or removed from one day; "" in a table without days."""
+
+    revision: Revision
+    change: str
+    day: str
+
+    @property
+    def path(self) -> str:
+        day = f"/day={self.day}" if self.day else ""
+        return f"{self.revision.path}/{CHANGE}={self.change}{day}"
+
+
 @dataclass(frozen=True)
 class Changes:
     """What one write did, as read back from its files. An update is a removal and an addition."""
@@ -38,6 +53,10 @@ class Changes:
     def __bool__(self) -> bool:
         return bool(_folders([self.revision], ADDED, REMOVED))
 
+    @property
+    def adds_rows(self) -> bool:
+        return bool(_folders([self.revision], ADDED))
+
     @property
     def added(self) -> DataFrame:
         return self._rows(ADDED)
@@ -69,32 +88,44 @@ class Table:
 
         ``narrow`` filters the scans themselves, so the rows that it drops are never shuffled.
         """
-        current = self.revisions.current()
-        rows = narrow(self.scan(_folders(current, ADDED), days))
-        if removals := _folders(current, REMOVED):
-            removed = narrow(self.scan(removals, days))
-            rows = diff.without_removed(rows, removed, self.spec.key, "revision")
-        return rows.selectExpr(*self.spec.columns)
+        return self._read(_live_folders(self.revisions.current()), days, narrow)
 
     def read_near(self, rows: DataFrame, days: Days = None) -> DataFrame:
         """All stored rows that share a key with ``rows``, and few others."""
         return self.read(days, key_filter(rows, self.spec.key))
 
-    def scan(self, folders: Sequence[str], days: Days = None) -> DataFrame:
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days to which ``rows`` belong: a list that grows with the calendar, not the traffic.
+
+        They come as ISO texts, because a sender can name a year that Python's dates cannot hold.
+        """
+        days = rows.selectExpr(f"string(date({self.spec.day_column}))").dropna().distinct()
+        return [day for (day,) in days.collect()]
+
+    def days_holding(self, rows: DataFrame) -> list[str]:
+        """The days on which keys of ``rows`` are or were stored. Only the key is read for this."""
+        if not (folders := _live_folders(self.revisions.current())):
+            return []
+        stored = self.scan([folder for folder in folders if folder.change == ADDED])
+        key = list(self.spec.key)
+        held = stored.transform(key_filter(rows, key)).join(rows, key, "left_semi")
+        return [day for (day,) in held.selectExpr("string(day)").distinct().collect()]
+
+    def scan(self, folders: Sequence[Folder], days: Days = None) -> DataFrame:
         """The rows in some of the table's folders, whether or not they were removed later."""
-        if not folders:
-            types = self.spec.sql_types
+        if not (folders := _on_days(folders, days)):
+            types = self.spec.sql_types | {"revision": "string", "day": "date"}
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         schema = f"{self.spec.ddl}, revision string{', day date' if self.spec.day_column else ''}"
         reader = self.spark.read.schema(schema).option("basePath", self.revisions.folder)
-        rows = reader.parquet(*folders)
+        rows = reader.parquet(*_fewest_paths(folders))
         if days is None:
             return rows
         if isinstance(days, Column):
             return rows.where(days)
-        dates = ", ".join(f"DATE '{day}'" for day in days)
-        return rows.where(f"day IN ({dates})" if dates else "false")
+        dates = sorted({f"DATE '{folder.day}'" for folder in folders})
+        return rows.where(f"day IN ({', '.join(dates)})")
 
     def replace(self, rows: DataFrame, *, step: str | None = None) -> Changes:
         """Make ``rows`` the whole table."""
@@ -112,10 +143,18 @@ class Table:
         return self._write(lambda: diff.tagged(self.with_ids(rows), ADDED), step)
 
     def insert_missing(
-        self, rows: DataFrame, *, days: Days = None, step: str | None = None
+        self,
+        rows: DataFrame,
+        *,
+        days: Days = None,
+        same: Sequence[str] = (),
+        step: str | None = None,
     ) -> Changes:
-        """Add those of ``rows``, one per key, whose key is not stored on ``days``."""
-        missing = rows.join(self.read_near(rows, days), list(self.spec.key), "left_anti")
+        """Add those of ``rows``, one per key, whose key is not stored on ``days``.
+
+        The write fails if a row's key is stored with other values in the columns ``same``.
+        """
+        missing = diff.missing_from(rows, self.read_near(rows, days), self.spec.key, same)
         return self.append(missing, step=step)
 
     def put(self, rows: DataFrame, *, step: str | None = None) -> Changes:
@@ -159,13 +198,28 @@ class Table:
         return self._write(changes, step)
 
     def compact(self) -> None:
-        """Fold all changes into one full revision, so that a read is a plain scan again."""
-        if len(self.revisions.current()) < 2:
+        """Rewrite each day that lies in several folders as one, and leave all other days alone.
+
+        This is a job of its own, which may run while a stream writes to the table. A table without
+        days counts as one day.
+        """
+        current = self.revisions.current()
+        folders = _live_folders(current)
+        per_day = Counter(folder.day for folder in folders)
+        scattered = [folder for folder in folders if per_day[folder.day] > 1]
+        if not scattered or current[-1].kind != "changes":
             return
         # Rebalancing gathers a small day into one file and still splits a large one.
         day = f"date({self.spec.day_column})" if self.spec.day_column else "0"
-        rows = self.read().selectExpr("*", f"{day} AS day")
-        self.replace(rows.hint("rebalance", "day").drop("day"))
+        rows = self._read(scattered).selectExpr("*", f"{day} AS day").hint("rebalance", "day")
+        writer = self._writer(diff.tagged(rows.drop("day"), ADDED))
+        self.revisions.fold(writer, current[-1], "days" if self.spec.day_column else "full")
+
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention policy to clear away."""
+        finished = [revision for revision in self.revisions.all() if revision.finished]
+        live = set(_live_folders(finished))
+        return [folder.path for folder in _folders(finished, ADDED, REMOVED) if folder not in live]
 
     def with_ids(self, rows: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
         """Give ``rows`` unused surrogate ids, if the table has such ids and the rows do not.
@@ -179,6 +233,20 @@ class Table:
         ids = diff.new_ids(self._highest_id(), spread_by, order or self.spec.key)
         return rows.withColumn(name, ids)
 
+    def _read(
+        self, folders: Sequence[Folder], days: Days = None, narrow: Narrowing = lambda rows: rows
+    ) -> DataFrame:
+        folders, columns = _on_days(folders, days), self.spec.columns
+        removals = [folder for folder in folders if folder.change == REMOVED]
+        if not removals:
+            return narrow(self.scan(folders, days)).selectExpr(*columns)
+        changed = {folder.day for folder in removals}
+        additions = [f for f in folders if f.change == ADDED and f.day in changed]
+        added, removed = (narrow(self.scan(part, days)) for part in (additions, removals))
+        rows = diff.without_removed(added, removed, self.spec.key, "revision").selectExpr(*columns)
+        plain = [folder for folder in folders if folder.day not in changed]
+        return rows.union(self._read(plain, days, narrow)) if plain else rows
+
     def _highest_id(self) -> int:
         """Revisions never change, so a long-running stream looks at each one only once."""
         unseen = [r for r in self.revisions.current() if r.number > self._ids_seen_through]
@@ -206,6 +274,41 @@ class Table:
         return rows.write.format("parquet").partitionBy(*folders)
 
 
-def _folders(revisions: Sequence[Revision], *kinds: str) -> list[str]:
-    names = [f"{CHANGE}={kind}" for kind in kinds]
-    return [f"{r.path}/{name}" for r in revisions for name in names if name in r.entries]
+def _folders(revisions: Sequence[Revision], *changes: str) -> list[Folder]:
+    found = []
+    for revision in revisions:
+        for change in changes:
+            entries = [e for e in revision.entries if e.startswith(f"{CHANGE}={change}")]
+            days = sorted(entry.partition("/day=")[2] for entry in entries)
+            found += [Folder(revision, change, day) for day in days[1:] or days]
+    return found
+
+
+def _live_folders(revisions: Sequence[Revision]) -> list[Folder]:
+    """The folders of finished revisions whose place no later revision has taken."""
+    live = []
+    for revision in revisions:
+        own = _folders([revision], ADDED, REMOVED)
+        if revision.kind != "changes":
+            days = {folder.day for folder in own}
+            live = [f for f in live if revision.kind == "days" and f.day not in days]
+        live += own
+    return live
+
+
+def _on_days(folders: Sequence[Folder], days: Days) -> Sequence[Folder]:
+    if days is None or isinstance(days, Column):
+        return folders
+    wanted = set(map(str, days))
+    return [folder for folder in folders if folder.day in wanted]
+
+
+def _fewest_paths(folders: Sequence[Folder]) -> list[str]:
+    """Names a parent in place of all its days, since Spark lists many paths in a job of its own."""
+    siblings, paths = defaultdict(list), []
+    for folder in folders:
+        siblings[folder._replace(day="")].append(folder)
+    for parent, days in siblings.items():
+        whole = len(days) == len(_folders([parent.revision], parent.change))
+        paths += [parent.path] if whole else [day.path for day in days]
+    return paths
