@@ -4,11 +4,13 @@ import random
 from datetime import datetime
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from tradebars.functions import numbers, times
+from tradebars.functions.arrays import running_sum
 
 
 def test_divisions_agree_with_exact_arithmetic(spark):
@@ -101,3 +103,9 @@ def test_minutes_before_1970_are_floored(spark):
     early = frame(spark, "t timestamp_ntz", [(datetime(1969, 12, 31, 23, 59, 30),)])
     floored = early.select(times.minute_of("t").alias("minute"))
     assert rows_of(floored) == [(datetime(1969, 12, 31, 23, 59),)]
+
+
+def test_running_sums_of_any_length(spark):
+    arrays = frame(spark, "a array<long>", [(list(range(1, n)),) for n in range(1, 36)])
+    for values, sums in arrays.select("a", running_sum(F.col("a"))).collect():
+        assert sums == list(accumulate(values))

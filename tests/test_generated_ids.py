@@ -1,5 +1,7 @@
 """The columns whose values a query is free to choose, which its SQL cannot state."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tests.support import data_folder, rows_of
 from tradebars import schemas
 from tradebars.queries import ingest, warehouse
 from tradebars.sources.inputs import Inputs
+from tradebars.sources.revisions import Export
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,15 @@ def test_job_ids_are_short_unique_and_repeatable(spark, inputs):
     assert jobs == rows_of(ingest.dirty_buckets(spark, inputs.folder), "job_id")
 
 
+def test_each_job_is_written_as_a_message(spark, inputs, tmp_path):
+    jobs = ingest.dirty_buckets(spark, inputs.folder, str(tmp_path))
+    lines = Export(spark, str(tmp_path), "text").read("value string")
+    messages = [json.loads(line) for (line,) in rows_of(lines)]
+    assert {tuple(message) for message in messages} == {("jobId", "type", "symbol", "timeBucket")}
+    sent = sorted(tuple(message.values()) for message in messages)
+    assert sent == rows_of(jobs, "job_id", "job_type", "symbol", "time_bucket")
+
+
 def test_a_key_stays_in_one_partition_and_in_order(spark, inputs):
     records = ingest.trade_topic_roundtrip(spark, inputs.folder, partitions=5)
     assert rows_of(records.select("partition_no").distinct()) == [(n,) for n in range(5)]

@@ -154,3 +154,19 @@ def test_randomly_damaged_bodies_are_judged_as_by_pythons_json(spark):
     verdicts = {payload: row.verdict for payload, row in judge(spark, payloads).items()}
     assert verdicts == {payload: verdict_by_python(payload) for payload in payloads}
     assert set(verdicts.values()) == {"accepted", "invalid", "malformed"}
+
+
+def test_values_are_taken_as_they_were_sent(spark):
+    nested, escaped = '{ "price" : 1.50, "x":["]\\"", {}]\n}', '"pri\\u0063e"'
+    payloads = [
+        body(eventId=nested, symbol="[1e6]", eventTime="-0"),
+        body(symbol="[1.000000000]"),
+        body(price="9999999.99990000001").replace('"price"', escaped),
+        body(price="1.123456789012345678").replace('"price"', escaped),
+        body(eventId="[1,,2]"),
+    ]
+    rows = list(map(judge(spark, payloads).get, payloads))
+    assert (rows[0].event_id, rows[0].symbol, rows[0].event_time) == (nested, "[1e6]", "-0")
+    assert (rows[0].verdict, rows[0].price) == ("accepted", Decimal("85.5"))
+    assert (rows[1].errors, rows[2].errors) == ({"symbol": "too_long"}, {"price": "too_large"})
+    assert (rows[3].price, rows[4].flaw) == (Decimal("1.123456789012345678"), "not_json")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -28,3 +28,8 @@ def evaluated_once(expression: Column) -> Column:
     Catalyst pushes filters through projections by inlining them, but never through a generator.
     """
     return F.explode(F.array(expression))
+
+
+def source_of(rows: DataFrame) -> Column:
+    """What gave requests or messages their ids, such as a file; empty if they do not say."""
+    return F.col("source") if "source" in rows.columns else F.lit("")

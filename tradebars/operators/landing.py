@@ -5,7 +5,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.functions.columns import evaluated_once, first_label
+from tradebars.functions.columns import evaluated_once, first_label, source_of
 from tradebars.functions.times import minute_of, parse_time
 from tradebars.functions.wire import trade_struct
 from tradebars.operators.paging import top_per_group
@@ -60,6 +60,7 @@ def rejected_messages(normalized: DataFrame) -> DataFrame:
     """The messages that do not land, each once, as rows of the quarantine table."""
     payload = F.col("payload") if "payload" in normalized.columns else F.to_json("as_sent")
     rejected = normalized.where(F.col("landing") != LANDS).select(
+        F.concat(F.lit("message:"), source_of(normalized)).alias("source"),
         F.col("message_id").alias("arrival_id"),
         F.col("published_at").alias("arrived_at"),
         F.col("landing").alias("reason"),

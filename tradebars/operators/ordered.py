@@ -6,6 +6,7 @@ the blocks' totals, and the two results are combined.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -112,7 +113,7 @@ def as_of(
     are merged into one timeline, so they are never paired with each other.
     """
     key = [*group, "instant"]
-    timeline = (
+    timeline = pin(
         probes.select(*key, F.lit(1).alias("probes"))
         .unionByName(events.select(*key, fold.value).toDF(*key, "own"), allowMissingColumns=True)
         .where(F.col("instant").isNotNull())
@@ -132,5 +133,25 @@ def as_of(
     return swept.where(F.col("probes") > 0).select(*key, "probes", found.alias("found"))
 
 
+def in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """Cut all of ``rows`` into at most ``parts`` deliveries of like size, ascending by ``column``.
+
+    Rows with equal values stay together, and nulls come first.
+    """
+    if parts == 1:
+        return [rows]
+    value, kind = F.col(column), rows.schema[column].dataType
+    shares = [part / parts for part in range(1, parts)]
+    (texts,) = rows.agg(F.percentile_approx(value, shares, 100).cast("array<string>")).first()
+    cuts = [F.lit(text).cast(kind) for text in dict.fromkeys(texts or [])]
+    if not cuts:
+        return [rows]
+    return [
+        rows.where(value.isNull() | (value <= cuts[0])),
+        *[rows.where((value > low) & (value <= high)) for low, high in pairwise(cuts)],
+        rows.where(value > cuts[-1]),
+    ]
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.functions.columns import evaluated_once, first_label
+from tradebars.functions.arrays import let, running_sum
+from tradebars.functions.columns import evaluated_once, first_label, source_of
 from tradebars.functions.times import minute_of
 from tradebars.functions.wire import TRADE_NAMES
 from tradebars.schemas import WIRE_PRICE
@@ -29,11 +30,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _BODY = f"struct<{', '.join(f'{name}: string' for name in TRADE_NAMES)}>"
-# Spark reads an unquoted fraction as a double. Quoting it first keeps every digit that was sent.
-_FIELD_WITH_FRACTION = (
-    rf'("(?:{"|".join(TRADE_NAMES)})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
-)
+
+# A trade field up to its value. Any letter of its name may be written as an escape.
+_NAMES = ["".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in TRADE_NAMES]
+_FIELD = rf'("(?:{"|".join(_NAMES)})"\s*+:\s*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
+_STRING_OR_BRACKET_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
@@ -47,8 +49,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     - ``errors``: for an invalid body, each failing field with the first rule that it breaks.
     """
     payload = F.col("payload")
-    exact = F.regexp_replace(payload, _FIELD_WITH_FRACTION, '$1"$2"')
-    parsed = requests.withColumn("_read", evaluated_once(_read_sealed(exact, _BODY)))
+    parsed = requests.withColumn("_read", evaluated_once(_read_sealed(_verbatim(payload), _BODY)))
     body, second = F.get("_read.values", 0), F.get("_read.values", 1)
     is_object = (
         F.col("_read.unreadable").isNull()
@@ -91,6 +92,7 @@ def rejected_requests(judged: DataFrame) -> DataFrame:
     """The other requests as rows of the quarantine table."""
     malformed = F.col("verdict") == MALFORMED
     return judged.where(F.col("verdict") != ACCEPTED).select(
+        F.concat(F.lit("request:"), source_of(judged)).alias("source"),
         F.col("request_id").alias("arrival_id"),
         F.col("received_at").alias("arrived_at"),
         F.when(malformed, "decoding").otherwise("validation").alias("stage"),
@@ -135,10 +137,46 @@ def _seal_json() -> Column:
     return F.concat(F.lit('{"eventId":"'), _seal(), F.lit('"}'))
 
 
-def _flaw(payload: Column) -> Column:
+def _is_json(payload: Column) -> Column:
     read = _read_sealed(payload, "string")
-    is_json = read["unreadable"].isNull() & (F.get(read["values"], 1) == _seal_json())
-    return F.when(_is_blank(payload), "empty").when(is_json, "not_object").otherwise("not_json")
+    return read["unreadable"].isNull() & (F.get(read["values"], 1) == _seal_json())
+
+
+def _flaw(payload: Column) -> Column:
+    flaws = [(_is_blank(payload), "empty"), (_is_json(payload), "not_object")]
+    return first_label(flaws).otherwise("not_json")
+
+
+def _verbatim(payload: Column) -> Column:
+    """The body with the numbers, objects and arrays in its trade fields turned into strings.
+
+    Spark would read a fraction as a double, and write a nested value anew. A string keeps every
+    character that was sent.
+    """
+    nests = payload.rlike(_FIELD + r"[\[{]") & _is_json(payload)
+    flat = F.when(nests, _quote_nested(payload)).otherwise(payload)
+    return F.regexp_replace(flat, _FIELD + _NUMBER, '$1"$2"')
+
+
+def _quote_nested(json: Column) -> Column:
+    """Valid JSON in which each object or array inside the outermost is a string of its text."""
+
+    def step(token: Column) -> Column:
+        return token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+
+    def rewrite(token: Column, depth: Column) -> Column:
+        escaped = F.regexp_replace(F.to_json(F.array(token)), r'\A\["|"\]\z', "")
+        return (
+            F.when((depth == 2) & (step(token) > 0), F.concat(F.lit('"'), token))
+            .when((depth == 1) & (step(token) < 0), F.concat(token, F.lit('"')))
+            .when(depth >= 2, escaped)
+            .otherwise(token)
+        )
+
+    def rewrite_all(tokens: Column) -> Column:
+        return F.array_join(F.zip_with(tokens, running_sum(F.transform(tokens, step)), rewrite), "")
+
+    return let(F.regexp_extract_all(json, F.lit(_STRING_OR_BRACKET_OR_REST), 0), rewrite_all)
 
 
 def _is_blank(text: Column) -> Column:

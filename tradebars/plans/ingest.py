@@ -45,7 +45,14 @@ def dispatch(judged: DataFrame, topic: Topic, quarantine: Table) -> int:
         judged.sparkSession,
         messages.count,
         lambda: topic.publish(messages),
-        lambda: quarantine.insert_missing(validation.rejected_requests(judged)),
+        lambda: set_aside(judged, quarantine),
     )
     log.info("accepted %d trades", accepted)
     return accepted
+
+
+def set_aside(judged: DataFrame, quarantine: Table, step: str | None = None) -> None:
+    """Quarantine each refused request once. Fails if another body is stored under its identity."""
+    rejected = validation.rejected_requests(judged)
+    days = quarantine.days_of(rejected)
+    quarantine.insert_missing(rejected, days=days, same=["payload"], step=step)

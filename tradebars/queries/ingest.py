@@ -7,6 +7,7 @@ from tradebars.functions.times import iso_text, minute_of
 from tradebars.functions.wire import job_json
 from tradebars.operators import jobs, landing, validation
 from tradebars.operators.landing import OnDuplicate
+from tradebars.operators.ordered import in_order
 from tradebars.plans import consumer
 from tradebars.plans.ingest import folder_topic, ingest_files
 from tradebars.plans.run import Run
@@ -18,7 +19,7 @@ from tradebars.sources.revisions import Export
 from tradebars.sources.table import Table
 from tradebars.sources.topic import DEFAULT_PARTITIONS, FolderTopic
 from tradebars.streaming.ingest import ingest_stream
-from tradebars.streaming.runner import append_to, drain, in_order, replay
+from tradebars.streaming.runner import append_to, drain, replay
 
 
 def trade_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,11 +107,12 @@ def raw_insert_first(spark: SparkSession, folder: str) -> DataFrame:
     return changes.added.select(*RAW_TRADE.columns)
 
 
-def dirty_buckets(spark: SparkSession, folder: str) -> DataFrame:
+def dirty_buckets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one JSON job message per delivery batch and bucket that it touches."""
     landed = landing.landed(_normalized(Inputs(spark, folder)))
     queued = pin(jobs.jobs_per_batch(landed))
-    Export(spark, scratch_folder(spark, "job-messages"), "text").write(queued.select(job_json()))
+    output = output or scratch_folder(spark, "job-messages")
+    Export(spark, output, "text").write(queued.select(job_json()))
     bucket_text = iso_text("time_bucket").alias("time_bucket")
     return queued.select("batch_no", "symbol", bucket_text, "job_id", "job_type", "messages")
 

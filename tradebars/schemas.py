@@ -96,21 +96,24 @@ TRADE_MESSAGE = TableSpec(
     {"message_id": LONG, "batch_no": INT, "published_at": TIME, **WIRE_FIELDS},
     key=("message_id",),
 )
+TRADE_REDELIVERY = replace(TRADE_MESSAGE, name="trade_redelivery", key=("batch_no", "message_id"))
+# An id is unique only among the rows of one source, such as one file of posted bodies.
 TOPIC_RECORD = TableSpec(
     "topic_record",
     {
+        "source": TEXT,
         "message_id": LONG,
         "published_at": TIME,
         "key": TEXT,
         "value": TEXT,
         "partition_no": INT,
-        "record_offset": LONG,
     },
-    key=("message_id",),
+    key=("source", "message_id"),
 )
 REJECTED_TRADE = TableSpec(
     "rejected_trade",
     {
+        "source": TEXT,
         "arrival_id": LONG,
         "arrived_at": TIME,
         "stage": TEXT,
@@ -118,7 +121,7 @@ REJECTED_TRADE = TableSpec(
         "errors": T.MapType(TEXT, TEXT),
         "payload": TEXT,
     },
-    key=("arrival_id",),
+    key=("source", "arrival_id"),
     optional=("errors", "payload"),
     day_column="arrived_at",
 )
@@ -171,6 +174,9 @@ FACT_MARKET_1M = TableSpec(
     key=("symbol", "time_id"),
     id_column="id",
 )
+FEED_BAR = TableSpec(
+    "feed_bar", {"bar_id": LONG, "symbol": TEXT, "ts": TIME, **FACT_MEASURES}, key=("bar_id",)
+)
 
 # In the warehouse a trade remembers the message that brought it, so that an old message delivered
 # again cannot undo a correction.
@@ -192,7 +198,7 @@ STORED_FACT = replace(
 
 LATEST_BARS = TableSpec(
     "latest_bars",
-    {"symbol": TEXT, "position": INT, "id": LONG, "ts": TIME, **FACT_MEASURES},
+    {"symbol": TEXT, "position": INT, "id": LONG, "ts": TIME, **FACT_MEASURES, "total_rows": LONG},
     key=("symbol", "position"),
 )
 CHANGE_NOTICE = TableSpec(
@@ -200,22 +206,26 @@ CHANGE_NOTICE = TableSpec(
     {"run": TEXT, "symbol": TEXT, "changed_at": TIME},
     key=("run", "symbol"),
     optional=("symbol",),
+    day_column="changed_at",
 )
 
 # Jobs, each of which builds the bar of one symbol and minute.
 
 JOB_QUEUE = TableSpec(
     "job_queue",
-    {"run": TEXT, **JOB_FIELDS, "retry_count": INT, "queued_at": TIME},
+    {"run": TEXT, "batch_no": INT, **JOB_FIELDS, "retry_count": INT, "queued_at": TIME},
     key=("run", "job_id"),
+    optional=("batch_no",),
+    day_column="queued_at",
 )
-# The jobs that a worker or a replay has taken on, fixed at the start of its run.
+# The jobs at which a run makes one attempt, fixed at its start.
 JOB_TAKEN = replace(JOB_QUEUE, name="job_taken")
 BAR_BUILD = TableSpec(
     "bar_build",
     {"run": TEXT, "symbol": TEXT, "time_bucket": TIME, "result": TEXT, **BAR_MEASURES},
     key=("run", "symbol", "time_bucket"),
     optional=tuple(BAR_MEASURES),
+    day_column="time_bucket",
 )
 JOB_ATTEMPT = TableSpec(
     "job_attempt",
@@ -340,6 +350,7 @@ MINUTE_BAR = TableSpec(
     "minute_bar",
     {"symbol": TEXT, "time_bucket": TIME, **BAR_MEASURES},
     key=("symbol", "time_bucket"),
+    day_column="time_bucket",
 )
 _TRADE_ORDER = _struct(event_time=TIME, event_id=TEXT)
 PARTIAL_BAR = TableSpec(
@@ -356,6 +367,9 @@ PARTIAL_BAR = TableSpec(
     day_column="time_bucket",
 )
 LATEST_PARTIAL_BAR = replace(PARTIAL_BAR, name="latest_partial_bar", day_column=None)
+OPEN_BAR = replace(PARTIAL_BAR, name="open_bar", day_column=None)
+LATE_TRADE = replace(RAW_TRADE, name="late_trade", day_column="created_at")
+LANDING_CLOCK = TableSpec("landing_clock", {"minute": LONG}, key=("minute",))
 SEEN_EVENT = TableSpec("seen_event", {"event_id": TEXT}, key=("event_id",))
 SEEN_ATTEMPT = TableSpec("seen_attempt", {"attempt_id": LONG}, key=("attempt_id",))
 INGEST_COUNT = TableSpec(

@@ -3,7 +3,10 @@
 They go through Hadoop, so they work on any path that Spark can read.
 """
 
-from pyspark.sql import SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,6 +33,29 @@ def glob_as_text(spark: SparkSession, pattern: str) -> str:
     return getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
 
 
+def append_segments(rows: DataFrame, folder: str) -> None:
+    """Add the partitions of ``rows`` to ``folder`` as consecutively numbered Parquet files.
+
+    The tasks write side by side, into a folder that readers ignore. The files are then moved in
+    one by one, each with a later time than the last, which is the order that a file stream reads.
+    """
+    incoming = f"{folder}/_incoming-{uuid.uuid4().hex}"
+    rows.write.parquet(incoming)
+    system, written = _locate(rows.sparkSession, incoming)
+    target = written.getParent()
+    number = stamp = 0
+    if present := system.globStatus(target.suffix("/segment-*")):
+        last = present[len(present) - 1]
+        number = int(last.getPath().getName().removeprefix("segment-").removesuffix(".parquet"))
+        stamp = last.getModificationTime()
+    for part in system.globStatus(written.suffix("/part-*")):
+        number, stamp = number + 1, max(stamp + 1, time.time_ns() // 10**6)
+        system.setTimes(part.getPath(), stamp, -1)
+        if not system.rename(part.getPath(), target.suffix(f"/segment-{number:010d}.parquet")):
+            raise OSError(f"could not add segment {number} to {folder}")
+    system.delete(written, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,13 +12,15 @@ _LINE_ORDER = ["file_block_start", "read_order"]
 def requests_from_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each line as a request that was received when its file was written.
 
-    A request's id is that time in nanoseconds plus the line's position. So ids rise with arrival,
-    also from one load to the next, and reading the same files again gives the same ids.
+    A request is identified by its file, as ``source``, and its id. The id is the file's time in
+    nanoseconds plus the line's number, so ids rise with arrival and do not depend on which files
+    are read together. Files of one millisecond start at different points within it, by their paths.
     """
-    order = ["file_modification_time", "file_path", *_LINE_ORDER]
-    return with_position(_lines(spark, source), order).select(
-        (1000 * F.unix_micros("file_modification_time") + F.col("position")).alias("request_id"),
+    start = 1000 * F.unix_micros("file_modification_time") + F.pmod(F.xxhash64("file_path"), 10**6)
+    return with_position(_lines(spark, source), _LINE_ORDER, ["file_path"]).select(
+        (start + F.col("position")).alias("request_id"),
         as_wall_clock("file_modification_time").alias("received_at"),
+        F.col("file_path").alias("source"),
         F.col("value").alias("payload"),
     )
 

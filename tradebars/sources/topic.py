@@ -3,12 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tradebars.functions.columns import source_of
 from tradebars.functions.times import as_wall_clock
 from tradebars.functions.wire import trade_from_json, trade_struct
 from tradebars.operators.changes import missing_from
+from tradebars.operators.ordered import in_order
 from tradebars.schemas import TOPIC_RECORD
 from tradebars.sources import files
 
@@ -17,13 +20,15 @@ DEFAULT_PARTITIONS = 3
 # A record counts as sent once all replicas have it, and a resend never doubles it.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.enable.idempotence": "true"}
 
-_ID_HEADER = "message_id"
+_HEADERS = ("message_id", "source")
+_SEGMENT_BITS = 32
 
 
 def encode(messages: DataFrame) -> DataFrame:
-    """One record per message: its ``key`` and ``value``, with id and time beside them."""
+    """One record per message: its ``key`` and ``value``, with source, id and time beside them."""
     key, value = F.col("symbol").alias("key"), F.to_json(trade_struct()).alias("value")
-    return messages.select("message_id", "published_at", key, value)
+    source = source_of(messages).alias("source")
+    return messages.select(source, "message_id", "published_at", key, value)
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -34,10 +39,11 @@ def decode(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files.
+    """A topic kept as numbered Parquet files, with one publisher at a time.
 
-    A record's offset is its message id. Offsets then rise within a partition, with gaps as in a
-    compacted Kafka topic, and no task has to count through a whole partition.
+    Each file holds a range of message ids in order, so a busy symbol is spread over all the files
+    of a batch and still comes back in order. A record's offset is the number of its file and its
+    place there: it rises within a partition, with gaps as in a compacted Kafka topic.
     """
 
     spark: SparkSession
@@ -45,29 +51,34 @@ class FolderTopic:
     partitions: int = DEFAULT_PARTITIONS
 
     def publish(self, messages: DataFrame) -> None:
-        """Append those of ``messages``, one row per id, that the topic does not have yet."""
-        records = encode(messages).withColumns(
-            {
-                "partition_no": F.pmod(F.hash("key"), F.lit(self.partitions)),
-                "record_offset": F.col("message_id"),
-            }
-        )
-        files.make_folder(self.spark, self.folder)
-        published = self.spark.read.schema(TOPIC_RECORD.schema).parquet(self.folder)
-        missing_from(records, published, TOPIC_RECORD.key).write.mode("append").parquet(self.folder)
+        """Append those of ``messages``, one row per source and id, that the topic lacks.
+
+        If it holds another trade under the source and id of one, nothing is appended and this fails.
+        """
+        records = encode(messages)
+        lowest, highest = records.agg(F.min("message_id"), F.max("message_id")).first()
+        if lowest is None:
+            return
+        known = self._records(self.spark.read).where(F.col("message_id").between(lowest, highest))
+        new = missing_from(records, known, TOPIC_RECORD.key, same=["value"])
+        keyed = new.withColumn("partition_no", F.pmod(F.hash("key"), F.lit(self.partitions)))
+        files.append_segments(keyed.orderBy("message_id", "source"), self.folder)
 
     def read(self) -> DataFrame:
         """All messages."""
-        files.make_folder(self.spark, self.folder)
-        return decode(self.spark.read.schema(TOPIC_RECORD.schema).parquet(self.folder))
+        return decode(self._records(self.spark.read))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The messages from the earliest offset on, at most ``max_files`` files per micro-batch."""
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+        return decode(self._records(self.spark.readStream.options(**limit)))
+
+    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files.make_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(TOPIC_RECORD.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return decode(reader.parquet(self.folder))
+        segment = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("bigint")
+        offset = F.shiftleft(segment, _SEGMENT_BITS) + F.col("_metadata.row_index")
+        records = reader.schema(TOPIC_RECORD.schema).parquet(self.folder)
+        return records.withColumn("record_offset", offset)
 
 
 @dataclass(frozen=True)
@@ -78,10 +89,12 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    wave_size: int = 2_000_000
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages at least once, in no order. The consumer goes by their message ids."""
-        to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
+        """Send the messages at least once, each symbol's in the order of their ids."""
+        for wave in ordered_waves(messages, self.wave_size):
+            to_kafka(wave).write.format("kafka").options(**self.write_options()).save()
 
     def stream(self, max_records: int | None = None) -> DataFrame:
         """The messages from the earliest offset on, at most ``max_records`` per micro-batch."""
@@ -103,11 +116,23 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def ordered_waves(messages: DataFrame, size: int) -> list[DataFrame]:
+    """The messages in parts of about ``size``, to be sent one after another.
+
+    In a part each symbol is with one task, in order. So no task sends more than a part, however
+    busy its symbol is.
+    """
+    parts = in_order(messages, "message_id", messages.count() // size + 1)
+    return [part.repartition("symbol").sortWithinPartitions("message_id") for part in parts]
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages in the columns that Spark's Kafka sink takes. The id travels as a header."""
-    message_id = F.col("message_id").cast("string").cast("binary")
-    header = F.struct(F.lit(_ID_HEADER).alias("key"), message_id.alias("value"))
-    return encode(messages).select("key", "value", F.array(header).alias("headers"))
+    """Messages in the columns that Spark's Kafka sink takes. Id and source travel as headers."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _HEADERS
+    ]
+    return encode(messages).select("key", "value", F.array(*headers).alias("headers"))
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -116,12 +141,15 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     A record from another producer has no id header. Its id is then made of offset and partition,
     which orders the versions of a trade for as long as they keep one symbol.
     """
-    header = F.get(F.filter("headers", lambda header: header["key"] == _ID_HEADER), 0)
-    sent_id = header["value"].cast("string").try_cast("bigint")
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda h: h["key"] == name), 0)["value"].cast("string")
+
     position = F.shiftleft("offset", 16) + F.col("partition")
     return decode(
         rows.select(
-            F.coalesce(sent_id, position).alias("message_id"),
+            F.coalesce(header("source"), F.lit("")).alias("source"),
+            F.coalesce(header("message_id").try_cast("bigint"), position).alias("message_id"),
             as_wall_clock("timestamp").alias("published_at"),
             F.col("key").cast("string"),
             F.col("value").cast("string"),
