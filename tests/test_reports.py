@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from tests.support import at, frame, rows_of
-from tradebars.operators import bulk_reports, paging, reports, serving
-from tradebars.operators.paging import Page
+from tradebars import scratch
+from tradebars.operators import bulk_reports, reports, serving
+from tradebars.operators.paging import Page, page_of
 from tradebars.schemas import DIM_TIME, FACT_MEASURES, REQUEST_LOG, STORED_FACT
 
 MINUTES = [at("09:00") + timedelta(days=day, minutes=3 * n) for day in (0, 1, 5) for n in range(25)]
@@ -80,9 +81,7 @@ def test_bulk_totals_equal_a_search_through_all_facts(spark, facts, calls):
     assert rows_of(counted, "call_id", "total_rows") == expected
 
 
-@pytest.mark.parametrize("depth", [paging.TOP_K_DEPTH, 0], ids=["top-k", "deep"])
-def test_pages_are_disjoint_and_together_hold_every_fact(spark, facts, monkeypatch, depth):
-    monkeypatch.setattr(paging, "TOP_K_DEPTH", depth)
+def test_pages_are_disjoint_and_together_hold_every_fact(spark, facts):
     stored = frame(spark, STORED_FACT, facts)
     sort = ["totalVolume,desc"]
     pages = [reports.bars_page(stored, page=Page(number, 80), sort=sort) for number in range(3)]
@@ -91,6 +90,14 @@ def test_pages_are_disjoint_and_together_hold_every_fact(spark, facts, monkeypat
     assert found == [(position, fact["id"], 3) for position, fact in enumerate(ordered, 1)]
 
 
+def test_a_deep_page_writes_nothing(spark, monkeypatch):
+    monkeypatch.delattr(scratch, "scratch_folder")
+    minute = "TIMESTAMP_NTZ '2026-04-02 10:00' - INTERVAL 1 MINUTE * (id DIV 7) AS ts"
+    rows = spark.range(50_000).selectExpr("id", minute)
+    page = page_of(rows, "ts", reports.report_order(), Page(number=4000, size=10))
+    assert rows_of(page, "position", "id") == [(n + 1, n) for n in range(40_000, 40_010)]
+
+
 @pytest.mark.parametrize("key", ["colour", "id,sideways", "id; DROP"])
 def test_an_unknown_sort_is_refused(spark, key):
     with pytest.raises(ValueError, match="cannot sort by"):

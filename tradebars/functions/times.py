@@ -48,6 +48,18 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def times_between(time: ColumnOrName, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time lies within the bounds that are given, both inclusive."""
+    within = F.lit(True) if start is None else as_column(time) >= time_literal(start)
+    return within if end is None else within & (as_column(time) <= time_literal(end))
+
+
+def days_between(start: datetime | None, end: datetime | None) -> Column:
+    """Whether the date in the column ``day`` has any time within the bounds that are given."""
+    within = F.lit(True) if start is None else F.col("day") >= day_of(time_literal(start))
+    return within if end is None else within & (F.col("day") <= day_of(time_literal(end)))
+
+
 def minute_of(time: ColumnOrName) -> Column:
     """The start of a time's minute."""
     return _origin() + (as_column(time) - _origin()).cast("interval minute")

@@ -1,30 +1,33 @@
-"""Answer a whole log of report calls at once. Calls with equal arguments are answered once."""
+"""Answer a whole log of report calls at once. Calls with equal arguments are answered once.
 
-from pyspark.sql import DataFrame
+The facts are first summed up per *cell*, which is one symbol's day and so holds at most 1,440 of
+them. A filter takes the count of a cell that lies wholly within its bounds from that summary. It
+meets single facts only in a cell that one of its bounds cuts or that lies under its page.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradebars.functions.numbers import ticks
-from tradebars.operators import shelves
-from tradebars.operators.lookup import salted_join
+from tradebars.functions.times import day_of, interval, minute_of
+from tradebars.operators.lookup import key_filter, salted_join
 from tradebars.operators.ordered import as_of, greatest, least
 from tradebars.operators.paging import DEFAULT_PAGE_SIZE, page_count
 from tradebars.operators.reports import REPORT_COLUMNS
-from tradebars.operators.shelves import PAGE_KEY
+from tradebars.scratch import pin
 
 REPORT_KINDS = ("simple", "filtered")
 
+# What makes two calls ask for the same page.
+PAGE_KEY = ["filter", "offset", "size"]
+CELL = ["symbol", "day"]
+
 
 def report_calls(request_log: DataFrame) -> DataFrame:
     """The logged report calls as ``call_id``, a ``filter`` struct, ``offset`` and ``size``."""
     size = F.when(F.col("page_size") >= 1, F.col("page_size")).otherwise(DEFAULT_PAGE_SIZE)
     page_no = F.greatest("page_no", F.lit(0)).cast("bigint")
-    wanted = F.struct(
-        F.upper("symbol").alias("symbol"),
-        "from_ts",
-        "to_ts",
-        ticks("price_from").alias("price_from"),
-        ticks("price_to").alias("price_to"),
-    )
+    symbol = F.upper("symbol").alias("symbol")
+    wanted = F.struct(symbol, "from_ts", "to_ts", "price_from", "price_to")
     return request_log.where(F.col("kind").isin(*REPORT_KINDS)).select(
         "call_id", wanted.alias("filter"), (page_no * size).alias("offset"), size.alias("size")
     )
@@ -32,31 +35,101 @@ def report_calls(request_log: DataFrame) -> DataFrame:
 
 def answer_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per call and bar on its page, with the bar's ``position`` among all matches."""
-    pages = shelves.find_pages(calls.select(*PAGE_KEY).distinct(), shelves.pack(facts))
-    answered = salted_join(calls, pages.join(facts, "id"), PAGE_KEY, "call_id")
+    answered = salted_join(calls, find_pages(calls, facts), PAGE_KEY, "call_id")
     return answered.select("call_id", "position", *REPORT_COLUMNS)
 
 
 def count_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
     """Each call's ``total_rows`` and ``total_pages``."""
-    totals = shelves.count_matches(calls.select("filter").distinct(), shelves.pack(facts))
+    counted = _matches_per_cell(_questions(calls, ["filter"]), facts)
+    totals = counted.groupBy("filter").agg(F.sum("matches").alias("total_rows"))
     answered = salted_join(calls, totals, ["filter"], "call_id", "left").fillna(0, ["total_rows"])
     pages = page_count(F.col("total_rows"), F.col("size"))
     return answered.select("call_id", "total_rows", pages.alias("total_pages"))
 
 
+def find_pages(calls: DataFrame, facts: DataFrame) -> DataFrame:
+    """For each distinct page that ``calls`` ask for, its bars with their ``position``."""
+    offset, end, before = F.col("offset"), F.col("offset") + F.col("size"), F.col("before")
+    newest_first = Window.partitionBy("question").orderBy(F.desc("day"))
+    through_day = F.sum("matches").over(newest_first)
+    on_day = F.sum("matches").over(newest_first.rangeBetween(0, 0))
+    under_page = (
+        _matches_per_cell(_questions(calls, PAGE_KEY), facts)
+        .withColumns({"before": through_day - on_day, "through": through_day})
+        .where((before < end) & (F.col("through") > offset))
+    )
+    in_day = F.row_number().over(Window.partitionBy("question", "day").orderBy(F.desc("ts"), "id"))
+    ranked = _open(pin(under_page), facts).withColumn("position", before + in_day)
+    on_page = ranked.where(F.col("position").between(offset + 1, end))
+    return on_page.select(*PAGE_KEY, "position", *REPORT_COLUMNS)
+
+
 def snap_bounds(request_log: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Move each call's lower bound forward and its upper bound back to a known minute."""
+    """Move each call's lower bound forward and its upper bound back to a known minute.
+
+    A bound is first rounded inward to a whole minute, and each distinct minute is looked up once.
+    """
+    just_under_a_minute = interval(1, "minute") - interval(1, "microsecond")
+    bounds = request_log.dropna(how="all", subset=["from_ts", "to_ts"]).select(
+        "call_id",
+        minute_of(F.col("from_ts") + just_under_a_minute).alias("first"),
+        minute_of("to_ts").alias("last"),
+    )
+    asked = pin(bounds.select(F.explode(F.array("first", "last")).alias("instant")).distinct())
     known = minutes.select(F.col("ts").alias("instant"), F.struct("ts", "time_id").alias("minute"))
+    for side, nearest in (("first", least), ("last", greatest)):
+        found = as_of(asked, known, nearest("minute"), forward=side == "first")
+        named = found.select("instant", "found.*").toDF(side, f"{side}_ts", f"{side}_time_id")
+        bounds = bounds.join(pin(named), side, "left").drop(side)
+    return bounds
+
+
+def _questions(calls: DataFrame, key: list[str]) -> DataFrame:
+    """Each distinct ``key``, numbered as ``question`` by the first call that asks it."""
+    return calls.groupBy(*key).agg(F.min("call_id").alias("question"))
+
+
+def _matches_per_cell(questions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each question once per cell in which its ``filter`` has ``matches``."""
+    oldest, newest, cheapest, dearest = map(F.col, ("oldest", "newest", "cheapest", "dearest"))
+    cells = facts.groupBy("symbol", day_of("ts").alias("day")).agg(
+        F.count("*").alias("matches"),
+        F.min("ts").alias("oldest"),
+        F.max("ts").alias("newest"),
+        F.min("avg_price").alias("cheapest"),
+        F.max("avg_price").alias("dearest"),
+    )
+    # A cell is offered to the filters of its symbol and to those without one.
+    offered = cells.withColumn("scope", F.explode(F.array(F.array("symbol"), F.array())))
+    asking = questions.withColumn("scope", F.array_compact(F.array("filter.symbol")))
+    met = pin(
+        salted_join(asking, offered, ["scope"], "question")
+        .where(_above_lower_bounds(newest, dearest) & _below_upper_bounds(oldest, cheapest))
+        .drop("scope")
+    )
+    whole = _above_lower_bounds(oldest, cheapest) & _below_upper_bounds(newest, dearest)
+    key = [*questions.columns, *CELL]
+    cut = _open(met.where(~whole), facts).groupBy(*key).agg(F.count("*").alias("matches"))
+    return met.where(whole).select(*key, "matches").unionByName(cut)
+
+
+def _open(cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each row of a question and a cell, with the facts there that pass its filter.
+
+    Only the facts of those cells are shuffled, and a cell's questions are spread by a salt.
+    """
+    near = facts.withColumn("day", day_of("ts")).transform(key_filter(cells, CELL))
+    fact = F.col("ts"), F.col("avg_price")
+    paired = salted_join(cells, near, CELL, "question")
+    return paired.where(_above_lower_bounds(*fact) & _below_upper_bounds(*fact))
+
+
+def _above_lower_bounds(time: Column, price: Column) -> Column:
+    start, low = F.coalesce("filter.from_ts", time), F.coalesce("filter.price_from", price)
+    return (time >= start) & (price >= low)
+
 
-    def snapped(bound: str, side: str, forward: bool) -> DataFrame:
-        probes = request_log.select("call_id", F.col(bound).alias("instant")).dropna()
-        nearest = as_of(probes, known, (least if forward else greatest)("minute"), forward=forward)
-        return salted_join(probes, nearest, ["instant"], "call_id").select(
-            "call_id",
-            F.col("found.ts").alias(f"{side}_ts"),
-            F.col("found.time_id").alias(f"{side}_time_id"),
-        )
-
-    first, last = snapped("from_ts", "first", forward=True), snapped("to_ts", "last", forward=False)
-    return first.join(last, "call_id", "full")
+def _below_upper_bounds(time: Column, price: Column) -> Column:
+    end, high = F.coalesce("filter.to_ts", time), F.coalesce("filter.price_to", price)
+    return (time <= end) & (price <= high)

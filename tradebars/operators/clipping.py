@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradebars.functions.numbers import price_of, quotient, ticks
 from tradebars.functions.times import day_of
+from tradebars.operators.lookup import salted_join
 from tradebars.scratch import pin
 
 DEVIATIONS = Fraction(7, 2)
@@ -61,8 +62,7 @@ def removed_trades(trades: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     survived = F.filter("ranges", lambda kept: level.between(kept["low"], kept["high"]))
     return (
-        _with_level(trades)
-        .join(history, _GROUP)
+        salted_join(_with_level(trades), history.where(F.size("ranges") > 1), _GROUP, "event_id")
         .where(~level.between(F.col("low"), F.col("high")))
         .select(*trades.columns, F.size(survived).alias("round"))
     )

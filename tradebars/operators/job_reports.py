@@ -7,7 +7,7 @@ from tradebars.functions.numbers import divide_half_up
 from tradebars.operators import jobs
 from tradebars.operators.bars import BUCKET
 from tradebars.operators.jobs import FAILED, RUNNING, SUCCESS
-from tradebars.operators.paging import Page, page_of, top, with_totals
+from tradebars.operators.paging import Page, page_of, top
 from tradebars.operators.summaries import side_by_side
 
 OPEN_STATES = ["pending", "retrying", "running", "dead"]
@@ -93,7 +93,7 @@ def status_summary(ledger: DataFrame) -> DataFrame:
 def jobs_page(ledger: DataFrame, status: str | None = None, page: Page = Page()) -> DataFrame:
     """A page of jobs, newest first, with totals. ``status`` may be in any case."""
     matches = ledger if status is None else ledger.where(F.col("status") == status.upper())
-    return with_totals(page_of(matches, _newest_first(), page), matches, page)
+    return page_of(matches, "created_at", _newest_first(), page)
 
 
 def find_jobs(ledger: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 
 from tradebars.functions.columns import ColumnOrName
 from tradebars.functions.numbers import quotient
-from tradebars.operators.ordered import with_position
+from tradebars.functions.times import minute_of
 
 DEFAULT_PAGE_SIZE = 20
 
-# Up to this depth a page is a top-k: each task keeps its best rows and one task merges them.
-TOP_K_DEPTH = 10_000
-
 
 @dataclass(frozen=True)
 class Page:
@@ -49,18 +46,30 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def page_of(rows: DataFrame, order: Sequence[ColumnOrName], page: Page) -> DataFrame:
-    """The rows on ``page``, with their ``position`` among all rows."""
-    end = page.offset + page.length
-    numbered = top(rows, order, end) if end <= TOP_K_DEPTH else with_position(rows, order)
-    position = F.col("position").cast("bigint")
-    return numbered.withColumn("position", position).where(position.between(page.offset + 1, end))
-
+def page_of(rows: DataFrame, time: str, order: Sequence[ColumnOrName], page: Page) -> DataFrame:
+    """The rows on ``page``, with their ``position``, ``total_rows`` and ``total_pages``.
 
-def with_totals(paged: DataFrame, rows: DataFrame, page: Page) -> DataFrame:
-    """Add ``total_rows`` and ``total_pages`` of ``rows`` to one of their pages."""
-    counted = paged.withColumn("total_rows", rows.agg(F.count("*")).scalar())
-    return counted.withColumn("total_pages", page_count(F.col("total_rows"), F.lit(page.length)))
+    ``order`` must begin with the column ``time``, newest first. The rows are counted per minute,
+    and only the minutes under the page are ranked, so a deep page costs no more than the first.
+    Those minutes are at most as many as the page has rows, which makes them safe to broadcast.
+    """
+    end, minute = page.offset + page.length, minute_of(time)
+    count, before, total = F.col("count"), F.col("_before"), F.col("total_rows")
+    newer = F.sum(count).over(Window.orderBy(F.desc("_minute"))) - count
+    covering = (
+        rows.groupBy(minute.alias("_minute"))
+        .count()
+        .withColumns({"_before": newer, "total_rows": F.sum(count).over(Window.partitionBy())})
+        .where((before < end) & (before + count > page.offset))
+    )
+    near = rows.withColumn("_minute", minute).join(F.broadcast(covering), "_minute")
+    placed = top_per_group(near, ["_minute"], order, end).select(
+        *rows.columns,
+        (before + F.col("position")).alias("position"),
+        total,
+        page_count(total, F.lit(page.length)).alias("total_pages"),
+    )
+    return placed.where(F.col("position").between(page.offset + 1, end))
 
 
 def page_count(total_rows: Column, size: Column) -> Column:

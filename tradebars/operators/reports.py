@@ -3,17 +3,17 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.functions.times import time_literal
+from tradebars.functions.times import days_between, times_between
 from tradebars.functions.wire import REPORT_NAMES
 from tradebars.operators.ordered import with_position
-from tradebars.operators.paging import Page, page_of, with_totals
+from tradebars.operators.paging import Page, page_of
 from tradebars.operators.star import SYMBOL_DEFAULTS
 from tradebars.schemas import FACT_MEASURES
 
@@ -36,24 +36,18 @@ class BarFilter:
     max_price: Decimal | None = None
 
     def condition(self) -> Column:
-        parts = []
+        parts = [times_between("ts", self.start, self.end)]
         if self.symbol is not None:
             parts.append(F.col("symbol") == F.upper(F.lit(self.symbol)))
-        if self.start is not None:
-            parts.append(F.col("ts") >= time_literal(self.start))
-        if self.end is not None:
-            parts.append(F.col("ts") <= time_literal(self.end))
         if self.min_price is not None:
             parts.append(F.col("avg_price") >= self.min_price)
         if self.max_price is not None:
             parts.append(F.col("avg_price") <= self.max_price)
-        return reduce(operator.and_, parts, F.lit(True))
+        return reduce(operator.and_, parts)
 
     def days(self) -> Column:
         """The time bounds as a condition on ``day``, which lets a table skip whole folders."""
-        first = self.start.date() if self.start else date.min
-        last = self.end.date() if self.end else date.max
-        return F.col("day").between(first.isoformat(), last.isoformat())
+        return days_between(self.start, self.end)
 
 
 def report_order(sort: Sequence[str] = ()) -> list[Column]:
@@ -80,8 +74,7 @@ def bars_page(
     facts: DataFrame, wanted: BarFilter = BarFilter(), page: Page = Page(), sort: Sequence[str] = ()
 ) -> DataFrame:
     """One page of the report, with ``position``, ``total_rows`` and ``total_pages``."""
-    matches = matching_bars(facts, wanted)
-    return with_totals(page_of(matches, report_order(sort), page), matches, page)
+    return page_of(matching_bars(facts, wanted), "ts", report_order(sort), page)
 
 
 def with_symbol_attributes(bars: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.functions.wire import report_struct
-from tradebars.operators import shelves
-from tradebars.operators.lookup import salted_join
+from tradebars.operators.bulk_reports import PAGE_KEY, find_pages
+from tradebars.operators.lookup import key_filter, salted_join
 from tradebars.operators.paging import top_per_group
 from tradebars.operators.reports import REPORT_COLUMNS
-from tradebars.operators.shelves import PAGE_KEY
 from tradebars.schemas import LATEST_BARS
 
 SERVED_BARS = 20
@@ -22,9 +21,12 @@ def newest_per_symbol(bars: DataFrame, time: str) -> DataFrame:
     return top_per_group(bars, ["symbol"], [F.desc(time)], SERVED_BARS)
 
 
-def latest_bars(facts: DataFrame) -> DataFrame:
-    """The rows of the serving table."""
-    return newest_per_symbol(facts, "ts").select(*LATEST_BARS.columns)
+def latest_bars(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The rows of the serving table. Each symbol's ``total_rows`` are counted unless given."""
+    if totals is None:
+        totals = facts.groupBy("symbol").agg(F.count("*").alias("total_rows"))
+    newest = newest_per_symbol(facts.select(*REPORT_COLUMNS), "ts")
+    return newest.join(totals, "symbol").select(*LATEST_BARS.columns)
 
 
 def cache_documents(latest: DataFrame) -> DataFrame:
@@ -44,28 +46,27 @@ def first_page_calls(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("filter.symbol").isNotNull() & unbounded & (F.col("offset") == 0))
 
 
-def first_pages(pages: DataFrame, latest: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows of distinct first ``pages``.
+def first_pages(calls: DataFrame, latest: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows of the distinct first pages that ``calls`` ask for.
 
     Their ``source`` is ``hot`` where the serving table is long enough for the page, else ``fact``.
+    Only the facts of symbols with such a longer page are used.
     """
     fits = F.col("size") <= SERVED_BARS
     on_page = [F.col("filter.symbol") == F.col("symbol"), F.col("position") <= F.col("size")]
-    hot = pages.where(fits).join(latest, on_page).withColumn("source", F.lit("hot"))
-    found = shelves.find_pages(pages.where(~fits), shelves.pack(facts, across_symbols=False))
-    cold = found.join(facts, "id").withColumn("source", F.lit("fact"))
-    columns = [*PAGE_KEY, "source", "position", *REPORT_COLUMNS]
-    return hot.select(*columns).unionByName(cold.select(*columns))
+    served = calls.where(fits).select(*PAGE_KEY).distinct().join(latest, on_page)
+    hot = served.select(*PAGE_KEY, "position", *REPORT_COLUMNS, F.lit("hot").alias("source"))
+    longer = calls.where(~fits)
+    if longer.isEmpty():
+        return hot
+    asked = facts.transform(key_filter(longer.select("filter.symbol"), ["symbol"]))
+    return hot.unionByName(find_pages(longer, asked).withColumn("source", F.lit("fact")))
 
 
 def summarize_first_pages(calls: DataFrame, latest: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per first-page call: where its page came from and what is on it.
-
-    ``total_rows`` always comes from the facts, since the serving table knows only the newest.
-    """
-    pages = calls.select(*PAGE_KEY).distinct()
+    """Per first-page call: where its page came from, what is on it, and its ``total_rows``."""
     summaries = (
-        first_pages(pages, latest, facts)
+        first_pages(calls, latest, facts)
         .groupBy(*PAGE_KEY, "symbol", "source")
         .agg(
             F.count("*").cast("int").alias("page_rows"),
@@ -73,7 +74,7 @@ def summarize_first_pages(calls: DataFrame, latest: DataFrame, facts: DataFrame)
             F.max("ts").alias("newest_ts"),
             F.min("ts").alias("oldest_ts"),
         )
-        .join(facts.groupBy("symbol").agg(F.count("*").alias("total_rows")), "symbol")
+        .join(latest.where("position = 1").select("symbol", "total_rows"), "symbol")
     )
     answered = salted_join(calls, summaries, PAGE_KEY, "call_id", "left")
     return answered.drop(*PAGE_KEY, "symbol").fillna(

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradebars.operators.paging import Page, page_of, with_totals
-from tradebars.operators.reports import BarFilter, matching_bars, report_order
+from tradebars.operators.paging import Page, page_count
+from tradebars.operators.reports import BarFilter, bars_page
 from tradebars.operators.serving import SERVED_BARS, latest_bars
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import announce
@@ -29,7 +30,7 @@ def renew(warehouse: Warehouse, notices: DataFrame, run: Run) -> None:
     warehouse.latest_bars.swap(served, latest_bars(facts), step=run.name)
 
 
-def follow(warehouse: Warehouse, facts: Changes, run: Run) -> None:
+def follow(warehouse: Warehouse, facts: Changes | None, run: Run) -> None:
     """After a write to the facts, announce the changed symbols and renew their served bars.
 
     The newest bars are among those served and those just written. Only if a served bar has been
@@ -41,7 +42,14 @@ def follow(warehouse: Warehouse, facts: Changes, run: Run) -> None:
     served, written = warehouse.latest_bars.read().join(notices, "symbol", "left_semi"), facts.added
     others = served.join(written, key, "left_anti")
     if others.join(facts.removed, key, "left_semi").isEmpty():
-        newest = latest_bars(others.unionByName(written, allowMissingColumns=True))
+        counts = (
+            served.where("position = 1")
+            .select("symbol", "total_rows")
+            .union(written.select("symbol", F.lit(1)))
+            .union(facts.removed.select("symbol", F.lit(-1)))
+        )
+        totals = counts.groupBy("symbol").agg(F.sum("total_rows").alias("total_rows"))
+        newest = latest_bars(others.unionByName(written, allowMissingColumns=True), totals)
         warehouse.latest_bars.swap(served, newest, step=run.name)
     else:
         renew(warehouse, notices, run)
@@ -56,10 +64,12 @@ def report(
     """One page of bars with its totals.
 
     A page of one symbol's newest bars comes from the serving table and any other from the facts.
-    Both give the same rows, and the totals always come from the facts.
+    Both give the same rows and totals.
     """
-    matches = matching_bars(warehouse.facts.read(wanted.days()), wanted)
     symbol_only = wanted.symbol is not None and wanted == BarFilter(wanted.symbol)
-    hot = symbol_only and page.offset + page.length <= SERVED_BARS
-    source = matching_bars(warehouse.latest_bars.read(), wanted) if hot else matches
-    return with_totals(page_of(source, report_order(sort), page), matches, page)
+    if not symbol_only or page.offset + page.length > SERVED_BARS:
+        return bars_page(warehouse.facts.read(wanted.days()), wanted, page, sort)
+    served = warehouse.latest_bars.read().where(wanted.condition())
+    paged = bars_page(served, wanted, page, sort)
+    counted = paged.withColumn("total_rows", served.agg(F.max("total_rows")).scalar())
+    return counted.withColumn("total_pages", page_count(F.col("total_rows"), F.lit(page.length)))

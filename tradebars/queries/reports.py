@@ -38,8 +38,8 @@ def bars_report(
     spark: SparkSession, folder: str, wanted: BarFilter = REPORT_FILTER, page: Page = Page()
 ) -> DataFrame:
     """One page of a symbol's bars within time and price bounds, newest first, with totals."""
-    paged = reports.bars_page(Inputs(spark, folder).timed_facts(), wanted, page)
-    return paged.select(
+    facts = Inputs(spark, folder).timed_facts(wanted.start, wanted.end)
+    return reports.bars_page(facts, wanted, page).select(
         "id", "position", "symbol", "ts", *FACT_MEASURES, "total_rows", "total_pages"
     )
 
@@ -58,7 +58,7 @@ def bars_sorted(
 def bars_export(spark: SparkSession, folder: str, wanted: BarFilter = EXPORT_FILTER) -> DataFrame:
     """Export all bars that pass a filter, with their symbols' attributes, for bulk readers."""
     inputs = Inputs(spark, folder)
-    matches = reports.matching_bars(inputs.timed_facts(), wanted)
+    matches = reports.matching_bars(inputs.timed_facts(wanted.start, wanted.end), wanted)
     rows = reports.with_symbol_attributes(matches, inputs.read(DIM_SYMBOL))
     export = Export(spark, scratch_folder(spark, "bars"))
     return export.publish(rows.select("id", "symbol", *SYMBOL_DEFAULTS, "ts", *FACT_MEASURES))
@@ -113,7 +113,8 @@ def latest_bars_serve(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export each symbol's newest bars as one keyed JSON document for a cache."""
-    documents = serving.cache_documents(serving.latest_bars(Inputs(spark, folder).timed_facts()))
+    newest = serving.newest_per_symbol(Inputs(spark, folder).timed_facts(), "ts")
+    documents = serving.cache_documents(newest)
     return Export(spark, scratch_folder(spark, "cache-documents")).publish(documents)
 
 

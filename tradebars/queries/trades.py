@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradebars.functions.times import iso_text
+from tradebars.functions.times import days_between, iso_text
 from tradebars.operators import bars, jobs, landing, trade_scans
 from tradebars.operators.landing import OnDuplicate
 from tradebars.plans.reviews import screen_prices
@@ -46,7 +46,8 @@ def raw_bucket_scan(
     end: datetime = datetime(2025, 12, 31, 9, 2),
 ) -> DataFrame:
     """The trades behind a bar: one symbol's, in a half-open time range, oldest first."""
-    trades = trade_scans.trades_between(Inputs(spark, folder).read(RAW_TRADE), symbol, start, end)
+    stored = Inputs(spark, folder).read(RAW_TRADE, days_between(start, end))
+    trades = trade_scans.trades_between(stored, symbol, start, end)
     return trades.select("event_id", "position", "symbol", *_TRADE, "created_at")
 
 
@@ -58,7 +59,8 @@ def raw_recent_scan(
     count: int = 200,
 ) -> DataFrame:
     """One symbol's newest trades of the last hour."""
-    trades = trade_scans.recent_trades(Inputs(spark, folder).read(RAW_TRADE), symbol, as_of, count)
+    stored = Inputs(spark, folder).read(RAW_TRADE, days_between(as_of - trade_scans.RECENT, None))
+    trades = trade_scans.recent_trades(stored, symbol, as_of, count)
     return trades.select("event_id", "position", "symbol", *_TRADE, "created_at")
 
 

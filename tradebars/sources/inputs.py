@@ -1,12 +1,16 @@
 """A folder of input tables."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tradebars.functions.times import days_between, times_between
 from tradebars.operators.star import with_minutes
 from tradebars.schemas import DIM_TIME, FACT_MARKET_1M, TableSpec
 from tradebars.sources import files
+from tradebars.sources.table import Days, Table
 from tradebars.sources.warehouse import Warehouse
 
 
@@ -21,20 +25,35 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table under its declared schema."""
-        table = Warehouse(self.spark, self.folder).tables.get(spec.name)
-        if table and files.exists(self.spark, table.revisions.folder):
-            return table.read().select(*spec.columns)
+    def read(self, spec: TableSpec, days: Days = None) -> DataFrame:
+        """A table under its declared schema. A warehouse's may leave out all but ``days``."""
+        if table := self._in_warehouse(spec):
+            return table.read(days).select(*spec.columns)
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def read_as_found(self, spec: TableSpec) -> DataFrame:
         """A table under the schema of its files, to check that against the declared one."""
         return self.spark.read.parquet(self.path(spec))
 
-    def timed_facts(self) -> DataFrame:
-        """The facts, each with the start of its minute as ``ts``."""
-        return with_minutes(self.read(FACT_MARKET_1M), self.read(DIM_TIME))
+    def timed_facts(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The facts within the given times, each with the start of its minute as ``ts``.
+
+        The bounds reach the scan: as days in a warehouse, else as the range of their minutes' ids.
+        """
+        in_time = times_between("ts", start, end)
+        if table := self._in_warehouse(FACT_MARKET_1M):
+            facts = table.read(days_between(start, end)).where(in_time)
+        else:
+            facts, minutes = self.read(FACT_MARKET_1M), self.read(DIM_TIME).where(in_time)
+            if start or end:
+                lowest, highest = minutes.agg(F.min("time_id"), F.max("time_id")).first()
+                facts = facts.where(F.col("time_id").between(lowest, highest))
+            facts = with_minutes(facts, minutes)
+        return facts.select(*FACT_MARKET_1M.columns, "ts")
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
+
+    def _in_warehouse(self, spec: TableSpec) -> Table | None:
+        table = Warehouse(self.spark, self.folder).tables.get(spec.name)
+        return table if table and files.exists(self.spark, table.revisions.folder) else None
