@@ -93,6 +93,9 @@ def test_an_unlisted_symbol_dies_after_four_attempts_and_loads_once_listed(spark
     logged = warehouse.attempts.read().where("symbol = 'ZZZ'")
     attempts = rows_of(logged, "attempt_id", "retry_count")
     assert [retry_count for _, retry_count in attempts] == [0, 1, 2, 3]
+    assert warehouse.builds.read().where("symbol = 'ZZZ'").count() == 4
+    assert logged.select("started_at").distinct().count() == 4
+    assert warehouse.retries.read().isEmpty()
     assert rows_of(warehouse.ledger.read(), "status", "retry_count") == [("FAILED", 3)] * 2
     assert warehouse.raw.read().count() == 2
     assert warehouse.staging.read().isEmpty() and warehouse.minutes.read().isEmpty()
@@ -123,10 +126,43 @@ def test_a_replay_adds_no_job_and_keeps_bars_whose_trades_are_gone(spark, new_wa
     assert rows_of(warehouse.ledger.read(), "job_id") == job_ids
 
 
+def test_a_symbol_listed_between_two_attempts_succeeds_on_its_retry(spark, new_warehouse):
+    warehouse, state = new_warehouse("VCB"), ("status", "retry_count", "duration_ms")
+    first, second = (normalize(frame(spark, TRADE_MESSAGE, [FIRST_BATCH[n]])) for n in (3, 0))
+    loads.load_batch(warehouse, first, Run())
+    assert rows_of(warehouse.ledger.read(), *state) == [("RUNNING", 0, None)]
+    assert rows_of(warehouse.retries.read(), "symbol", "retry_count") == [("ZZZ", 1)]
+
+    star_load.add_symbols(warehouse, frame(spark, "symbol string", [("ZZZ",)]), Run())
+    loads.load_batch(warehouse, second, Run())
+    assert rows_of(warehouse.ledger.read(), *state) == [("SUCCESS", 0, None), ("SUCCESS", 1, None)]
+    assert rows_of(warehouse.facts.read(), "symbol") == [("VCB",), ("ZZZ",)]
+    assert warehouse.attempts.read().count() == 3
+    assert warehouse.retries.read().isEmpty() and warehouse.dead_letters.read().isEmpty()
+
+
 class Stopped(Exception):
     pass
 
 
+def test_a_crashed_worker_leaves_running_jobs_for_the_next(spark, new_warehouse):
+    def crash(*arguments, **options):
+        raise Stopped
+
+    warehouse = new_warehouse("VCB")
+    consume(warehouse, normalize(frame(spark, TRADE_MESSAGE, FIRST_BATCH[:1])), Run())
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(warehouse.builds, "append", crash)
+        worker.work_off_queue(warehouse, Run())
+    assert rows_of(warehouse.ledger.read(), "status") == [("RUNNING",)]
+
+    worker.work_off_queue(warehouse, Run())
+    drained = contents(warehouse)
+    assert rows_of(warehouse.ledger.read(), "status") == [("SUCCESS",)]
+    worker.work_off_queue(warehouse, Run())
+    assert contents(warehouse) == drained
+
+
 def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse, monkeypatch):
     monkeypatch.setattr(worker, "monotonic", lambda: 0.0)
     steady, stopping = new_warehouse("VCB"), new_warehouse("VCB")
@@ -152,7 +188,7 @@ def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse
             break
         except Stopped:
             continue
-    assert len(stopped_at) == 12
+    assert len(stopped_at) == 14
     assert contents(stopping) == contents(steady)
 
 

@@ -6,14 +6,20 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import data_folder
+from tests.support import at, data_folder, frame, message
 from tradebars import schemas, scratch
+from tradebars.operators.bulk_reports import report_calls
 from tradebars.operators.reports import BarFilter
-from tradebars.operators.serving import latest_bars
-from tradebars.plans import serving
+from tradebars.operators.serving import first_page_calls, latest_bars, summarize_first_pages
+from tradebars.plans import loads, serving
+from tradebars.plans.run import Run
 from tradebars.queries import ingest, reports, trades
 from tradebars.queries.copies import working_copy
 from tradebars.sources.inputs import Inputs
+from tradebars.sources.revisions import Export
+from tradebars.sources.table import Table
+
+BY_DAY = r"PartitionFilters: \[[^\]]*day#\d+ >= "
 
 
 @pytest.fixture(scope="module")
@@ -32,18 +38,30 @@ def plan(spark, capsys):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def scans_of(table: str, plan_text: str) -> list[str]:
+    return [line for line in plan_text.splitlines() if "FileScan" in line and f"/{table}" in line]
+
+
 def test_bars_take_one_shuffle_of_partial_bars(spark, inputs, plan):
     text = plan(trades.ohlcv_1m(spark, inputs.folder))
     assert text.count("Exchange") == 1 and "partial_min_by" in text
     assert "created_at" not in text and "Python" not in text
 
 
-def test_the_report_pushes_its_filters_down_and_takes_a_top_k(spark, inputs, plan):
+def test_the_report_pushes_its_filters_down_and_takes_a_top_k_per_minute(spark, inputs, plan):
     text = plan(reports.bars_report(spark, inputs.folder))
     pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", text))
     for condition in ("EqualTo(symbol,QEMEL)", "OrEqual(avg_price", "OrEqual(ts"):
         assert condition in pushed
-    assert "TakeOrderedAndProject" in text and "NestedLoop" not in text
+    assert re.search(r"WindowGroupLimit .*Partial", text) and "NestedLoop" not in text
 
 
 def test_latest_bars_are_cut_to_size_before_the_shuffle(inputs, plan):
@@ -52,25 +70,70 @@ def test_latest_bars_are_cut_to_size_before_the_shuffle(inputs, plan):
 
 def test_a_body_is_decoded_once_whatever_filters_follow(spark, inputs, plan):
     text = plan(ingest.validation_errors(spark, inputs.folder).where("field = 'price'"))
-    assert text.count("regexp_replace(payload") == 1
+    assert text.count('$1"$2"') == 1
 
 
 def test_a_warehouse_report_reads_only_the_days_that_it_asks_for(inputs, plan):
     warehouse = working_copy(inputs, schemas.FACT_MARKET_1M)
     text = plan(serving.report(warehouse, BarFilter(start=datetime(2025, 12, 29, 10))))
     assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2025-12-29", text)
-    assert "Join" not in text
-    assert "latest_bars" in plan(serving.report(warehouse, BarFilter("qemel")))
+    assert "dim_time" not in text
+    hot = plan(serving.report(warehouse, BarFilter("qemel")))
+    assert "latest_bars" in hot and "fact_market_1m" not in hot
+
+
+def test_time_bounds_reach_the_scan_of_files_and_of_a_warehouse(spark, inputs, plan, monkeypatch):
+    monkeypatch.setattr(Export, "publish", lambda _, rows: rows)
+    warehouse = working_copy(inputs, schemas.FACT_MARKET_1M, schemas.DIM_SYMBOL, schemas.RAW_TRADE)
+    for query in (reports.bars_report, reports.bars_export):
+        for folder, bound in ((inputs.folder, r"OrEqual\(time_id"), (warehouse.root, BY_DAY)):
+            scans = scans_of("fact_market_1m", plan(query(spark, folder)))
+            assert scans and all(re.search(bound, scan) for scan in scans)
+    assert re.search(BY_DAY, plan(trades.raw_recent_scan(spark, warehouse.root)))
+
 
+def test_hot_calls_read_no_facts_and_bounds_are_joined_to_one_scan(spark, inputs, plan):
+    calls = first_page_calls(report_calls(inputs.read(schemas.REQUEST_LOG))).where("size <= 20")
+    latest = working_copy(inputs, schemas.FACT_MARKET_1M).latest_bars.read()
+    assert "fact_market_1m" not in plan(summarize_first_pages(calls, latest, inputs.timed_facts()))
+    assert len(scans_of("request_log", plan(reports.time_asof_bounds(spark, inputs.folder)))) == 1
 
-def test_looking_up_a_batch_too_large_to_broadcast_does_not_shuffle_the_table(spark, inputs, plan):
+
+def test_a_batch_reads_whole_rows_of_its_own_days_only(spark, new_warehouse, plan, monkeypatch):
+    def load(*messages):
+        loads.load_messages(warehouse, frame(spark, schemas.TRADE_MESSAGE, messages), Run())
+
+    def recording(table, *arguments):
+        rows = scan(table, *arguments)
+        if table in (warehouse.raw, warehouse.ledger, warehouse.quarantine):
+            read.extend((table.spec.name, path) for path in rows.inputFiles() if "2020-" in path)
+        return rows
+
+    warehouse, scan, read = new_warehouse("A"), Table.scan, []
+    long_ago = (0, 1, at("2020-01-01T10:00"), *message(0, "x", "A", "1", "no time")[3:])
+    load(long_ago, message(1, "a", "A", "1", "2020-01-01T10:00"))
+    load(message(2, "b", "A", "1", "10:00"))
+    monkeypatch.setattr(Table, "scan", recording)
+    load(message(3, "b", "A", "2", "10:00"), message(4, "y", "A", "1", "no time"))
+    assert [name for name, _ in read] == ["raw_trade"], "only the search for ids covers old days"
+
+    searches = []
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda r: searches.append(plan(r)) or [])
+    warehouse.raw.days_holding(frame(spark, "event_id string", [("a",)]))
+    assert re.findall(r"ReadSchema: (\S+)", searches[0]) == ["struct<event_id:string>"]
+
+
+def test_days_without_removals_pass_no_shuffle(inputs, plan, no_broadcasts):
     raw = working_copy(inputs, schemas.RAW_TRADE).raw
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        text = plan(raw.read_near(inputs.read(schemas.TRADE_MESSAGE)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    raw.put(raw.read(["2025-12-31"]).limit(1))
+    joined, plain = plan(raw.read()).split("\n   +- ")
+    assert "SortMergeJoin" in joined and "day=2026-01-02" not in joined
+    assert "day=2026-01-02" in plain and "Exchange" not in plain
+
+
+def test_looking_up_a_large_batch_does_not_shuffle_the_table(inputs, plan, no_broadcasts):
+    raw = working_copy(inputs, schemas.RAW_TRADE).raw
+    text = plan(raw.read_near(inputs.read(schemas.TRADE_MESSAGE)))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["_groupingexpression"]
 
 

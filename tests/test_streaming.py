@@ -1,6 +1,6 @@
 """Streams: what they show after each micro-batch, and how they resume."""
 
-from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, frame, message, rows_of, trade
 from tradebars import schemas
 from tradebars.operators.bars import finish_bars
+from tradebars.operators.ordered import in_order
 from tradebars.sources.table import Table
 from tradebars.sources.topic import FolderTopic
 from tradebars.streaming import bars, ingest, loads, monitors, runner
@@ -91,40 +92,61 @@ def test_live_bars_count_a_trade_once_across_resends_and_a_stop(feed, table):
     assert rows_of(finish_bars(live.read()), "open_price", "avg_price") == [(1, 1.5)]
 
 
-def test_running_bars_ignore_late_trades_only_with_a_watermark(feed, table):
+def test_running_bars_count_a_trade_of_any_lateness_without_executor_state(feed, table):
     live = table(schemas.PARTIAL_BAR)
-    landed = feed(schemas.RAW_TRADE, partial(bars.running_bars, max_lateness="5 minutes"), live)
-    landed.deliver(trade("a", "A", "1", "10:00"), trade("b", "A", "1", "10:30"))
-    landed.deliver(trade("c", "A", "1", "10:00"), trade("d", "A", "1", "10:30"))
+    landed = feed(schemas.RAW_TRADE, bars.running_bars, live)
+    landed.deliver(trade("a", "A", "1", "10:00"), trade("b", "A", "1", "2027-01-01T10:00"))
+    landed.deliver(trade("c", "A", "1", "10:00"))
     counts = dict(rows_of(live.read(), "time_bucket", "event_count"))
-    assert counts == {at("10:00"): 1, at("10:30"): 2}
+    assert counts == {at("10:00"): 2, at("2027-01-01T10:00"): 1}
+    assert not Path(landed.checkpoint, "state").exists()
 
 
 def test_a_bar_closes_by_landing_time_and_is_emitted_once(spark, feed, tmp_path):
-    closed, late = str(tmp_path / "closed"), str(tmp_path / "late")
-    closing = feed(schemas.RAW_TRADE, bars.closed_bars, closed)
-    setting_aside = feed(schemas.RAW_TRADE, bars.late_trades, late)
+    tables = bars.ClosingTables(spark, str(tmp_path))
+    closing = feed(schemas.RAW_TRADE, bars.closed_bars, tables)
 
     def deliver(*trades):
         closing.deliver(*trades)
-        setting_aside.deliver(*trades)
-        emitted = spark.read.schema(schemas.MINUTE_BAR.schema).parquet(closed)
-        return rows_of(emitted, "time_bucket", "event_count")
+        return rows_of(tables.closed.read(), "time_bucket", "event_count")
 
     from_the_future = trade("b", "A", "1", "10:09", landed="10:02:59.998")
     assert deliver(trade("a", "A", "1", "10:00:05"), from_the_future) == []
     assert deliver(trade("c", "a", "1", "10:00:06", landed="10:02:59.999")) == []
     assert deliver(trade("d", "A", "1", "10:00:07", landed="10:03")) == [(at("10:00"), 2)]
     assert deliver(trade("e", "B", "1", "10:12")) == [(at("10:00"), 2), (at("10:09"), 1)]
-    assert rows_of(spark.read.parquet(late), "event_id") == [("d",)]
+    assert rows_of(tables.late.read(), "event_id") == [("d",)]
 
 
-def test_a_late_trade_joins_a_served_bar_but_displaces_none(feed, table, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+def test_a_trade_out_of_order_or_far_ahead_is_kept_also_across_a_stop(spark, feed, tmp_path):
+    tables = bars.ClosingTables(spark, str(tmp_path))
+    closing = feed(schemas.RAW_TRADE, bars.closed_bars, tables)
+    far_ahead = trade("far", "A", "1", "9026-01-01T10:00", landed="10:03")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(tables.clock, "replace", fail)
+        closing.deliver(trade("a", "A", "1", "10:00"), far_ahead)
+    closing.deliver(trade("overtaken", "A", "1", "10:00", landed="10:02:59"))
+    assert rows_of(tables.closed.read(), "time_bucket", "event_count") == [(at("10:00"), 1)]
+    assert rows_of(tables.late.read(), "event_id") == [("overtaken",)]
+    assert rows_of(tables.open.read(), "time_bucket") == [(at("9026-01-01T10:00"),)]
+
+
+def test_a_replay_resumes_with_its_waiting_retries(spark, tmp_path, new_warehouse):
+    warehouse = new_warehouse("A")
+    messages = frame(spark, schemas.TRADE_MESSAGE, [message(1, "z", "Z", "1", "10:00")])
+    with pytest.raises(OSError):
+        loads.replay_batches(messages, warehouse, str(tmp_path), lambda n: n == 3 and fail())
+    loads.replay_batches(messages, warehouse, str(tmp_path), lambda n: None)
+    assert rows_of(warehouse.attempts.read(), "retry_count") == [(0,), (1,), (2,), (3,)]
+    assert rows_of(warehouse.dead_letters.read(), "symbol") == [("Z",)]
+
+
+def test_a_late_trade_joins_a_served_bar_but_displaces_none(feed, table):
     latest = table(schemas.LATEST_PARTIAL_BAR)
     landed = feed(schemas.RAW_TRADE, bars.latest_bars, latest)
     landed.deliver(*[trade(f"e{minute}", "A", "1", f"10:{minute}") for minute in range(10, 35)])
     landed.deliver(trade("old", "A", "1", "10:14"), trade("late", "A", "1", "10:15"))
+    latest.compact()
     served = rows_of(latest.read(), "time_bucket", "event_count")
     assert (len(served), served[0]) == (20, (at("10:15"), 2))
     assert len(latest.revisions.current()) == 1
@@ -162,6 +184,6 @@ def test_an_episode_spans_micro_batches_and_failed_readings(feed, table):
 def test_deliveries_keep_the_order_and_hold_every_row(spark):
     values = [None, *[5] * 40, *range(2**62, 2**62 + 20)]
     rows = frame(spark, "n bigint", [(value,) for value in values])
-    parts = [[n for (n,) in rows_of(part) if n] for part in runner.in_order(rows, "n", 4)]
+    parts = [[n for (n,) in rows_of(part) if n] for part in in_order(rows, "n", 4)]
     assert len(parts) > 1 and sum(parts, []) == values[1:]
-    assert sum(part.count() for part in runner.in_order(rows, "n", 4)) == len(values)
+    assert sum(part.count() for part in in_order(rows, "n", 4)) == len(values)

@@ -4,7 +4,7 @@ A job builds the bar of one bucket. The attempt log is the source of truth; rout
 ledger are all derived from it.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tradebars.functions.columns import first_label
 from tradebars.functions.times import interval, iso_text, parse_time, time_literal
 from tradebars.operators.bars import BUCKET, minute_bars, with_bucket
 from tradebars.operators.changes import keeping
+from tradebars.operators.lookup import salted_join
 from tradebars.operators.paging import top_per_group
 from tradebars.operators.star import with_listing
 from tradebars.schemas import DEAD_LETTER, JOB_FIELDS
@@ -42,6 +43,9 @@ BUILD_ERRORS = {
 # The attempt id of a dead letter whose attempt is in no log.
 UNLOGGED_ATTEMPT = 0
 
+# What a stored job keeps when it starts again.
+LEDGER_START = keeping("job_type", "time_bucket", "created_at", "duration_ms", "error_msg")
+
 # How a ledger entry updates a stored job: what none of its attempts sets carries over.
 LEDGER_UPDATE = keeping("job_type", "time_bucket", "created_at") | {
     "duration_ms": "if(sets_duration, duration_ms, stored.duration_ms)",
@@ -85,27 +89,35 @@ def build_error() -> Column:
     return first_label((F.col("result") == name, error) for name, error in BUILD_ERRORS.items())
 
 
+def running_entries(jobs: DataFrame, started_at: datetime) -> DataFrame:
+    """The ledger rows of jobs that are about to run, to merge by ``LEDGER_START``."""
+    now = time_literal(started_at)
+    unknown = {"duration_ms": F.lit(None).cast("bigint"), "error_msg": F.lit(None).cast("string")}
+    return jobs.select(*JOB_FIELDS, "retry_count").withColumns(
+        {"status": F.lit(RUNNING), "created_at": now, "updated_at": now, **unknown}
+    )
+
+
 def attempts_for(
-    jobs: DataFrame, builds: DataFrame, started_at: datetime, duration_ms: int
+    jobs: DataFrame, builds: DataFrame, started_at: datetime, finished_at: datetime
 ) -> DataFrame:
-    """The attempts, still without ids, that one run makes at its jobs.
+    """The one attempt, still without an id, that a run has made at each of its jobs.
 
-    A job that fails is tried until its retries are used up. All the tries of a run see the same
-    trades and the same symbol dimension, so they are settled together and without waiting.
+    The jobs of a run are done together. They share its start and finish, and have no duration of
+    their own.
     """
-    fails = build_error().isNotNull()
-    last_try = F.when(fails, MAX_RETRIES).otherwise(F.col("retry_count"))
-    return jobs.join(builds.select(*BUCKET, "result"), BUCKET).select(
+    fails, retry_count = build_error().isNotNull(), F.col("retry_count")
+    return salted_join(jobs, builds.select(*BUCKET, "result"), BUCKET, "job_id").select(
         "job_id",
         "job_type",
         "symbol",
         iso_text("time_bucket").alias("time_bucket"),
-        F.explode(F.sequence(F.least("retry_count", last_try), last_try)).alias("retry_count"),
+        F.least(retry_count, F.when(fails, MAX_RETRIES)).alias("retry_count"),
         "queued_at",
         time_literal(started_at).alias("started_at"),
-        time_literal(started_at + timedelta(milliseconds=duration_ms)).alias("finished_at"),
+        time_literal(finished_at).alias("finished_at"),
         F.when(fails, FAILED).otherwise(SUCCESS).alias("outcome"),
-        F.when(~fails, duration_ms).cast("bigint").alias("duration_ms"),
+        F.lit(None).cast("bigint").alias("duration_ms"),
         build_error().alias("error_msg"),
     )
 

@@ -22,19 +22,22 @@ def land(
     """Merge normalized messages into the raw table and return its changes.
 
     Those that cannot land go to the quarantine. A message that is older than the stored version of
-    its trade changes nothing.
+    its trade changes nothing. That version may be of any day, so the ids of all days are read, but
+    whole rows only of the days that hold one of the batch's.
     """
     winners = landing.winning_trades(normalized, on_duplicate)
 
     def store() -> Changes:
         if on_duplicate is OnDuplicate.FIRST:
             return warehouse.raw.insert_missing(winners, step=run.name)
+        days = warehouse.raw.days_holding(winners)
         newer = "stored.message_id IS NULL OR message_id > stored.message_id"
-        return warehouse.raw.merge(winners, update_if=newer, step=run.name)
+        return warehouse.raw.merge(winners, update_if=newer, days=days, step=run.name)
 
     def quarantine() -> Changes:
         rejected = landing.rejected_messages(normalized)
-        return warehouse.quarantine.insert_missing(rejected, step=f"{run.name}-landing")
+        days = warehouse.quarantine.days_of(rejected)
+        return warehouse.quarantine.insert_missing(rejected, days=days, step=f"{run.name}-landing")
 
     changes, _ = together(warehouse.spark, store, quarantine)
     return changes

@@ -8,7 +8,7 @@ from tradebars.operators import jobs as lifecycle
 from tradebars.operators.job_reports import find_jobs
 from tradebars.plans.run import Run, together
 from tradebars.plans.star_load import FactMode
-from tradebars.plans.worker import WorkDone, run_jobs
+from tradebars.plans.worker import Rules, WorkDone, run_jobs
 from tradebars.schemas import JOB_FIELDS
 from tradebars.scratch import pin
 from tradebars.sources.warehouse import Warehouse
@@ -61,6 +61,6 @@ def route_finished(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
 def _replay(
     warehouse: Warehouse, jobs: DataFrame, run: Run, mode: FactMode, trades: DataFrame | None
 ) -> WorkDone:
-    done = run_jobs(warehouse, jobs.select(*JOB_FIELDS).distinct(), run, mode, trades)
+    done = run_jobs(warehouse, jobs.select(*JOB_FIELDS).distinct(), run, Rules(mode, trades=trades))
     log.info("replayed %d jobs", done.jobs.count())
     return done

@@ -1,8 +1,5 @@
 """Whole loads: from messages or posted bodies to the star schema, and rebuilds from raw trades."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +7,12 @@ from tradebars.operators import jobs as lifecycle
 from tradebars.operators import landing, validation
 from tradebars.operators.bars import minute_bars
 from tradebars.operators.landing import OnDuplicate
-from tradebars.plans import serving
+from tradebars.plans import serving, worker
 from tradebars.plans.consumer import consume
-from tradebars.plans.ingest import read_requests
+from tradebars.plans.ingest import read_requests, set_aside
 from tradebars.plans.run import Run, together
-from tradebars.plans.star_load import FactMode, check_star, days_of, store_bars
-from tradebars.plans.worker import Work, WorkDone, build, store
+from tradebars.plans.star_load import FactMode, check_star, store_bars
+from tradebars.plans.worker import MESSAGE, Rules, WorkDone
 from tradebars.schemas import WIRE_FIELDS
 from tradebars.scratch import pin
 from tradebars.sources.warehouse import Warehouse
@@ -29,29 +26,28 @@ def load_messages(
     on_duplicate: OnDuplicate = OnDuplicate.LAST,
 ) -> WorkDone:
     """Land messages and rebuild every bar that they touch, however old it is."""
-    return load_batches(warehouse, [(landing.normalize(messages), run)], mode, on_duplicate)
+    jobs = consume(warehouse, landing.normalize(messages), run, on_duplicate)
+    return worker.run_jobs(warehouse, jobs, run, Rules(mode, drop_empty=True))
 
 
-def load_batches(
+def load_batch(
     warehouse: Warehouse,
-    batches: Sequence[tuple[DataFrame, Run]],
+    normalized: DataFrame,
+    run: Run,
     mode: FactMode = FactMode.REFRESH,
     on_duplicate: OnDuplicate = OnDuplicate.LAST,
 ) -> WorkDone:
-    """Load batches of normalized messages in order, and return the work done for the last.
-
-    While one batch's bars are being stored, the next is landed and built. The two halves write to
-    different tables, so the result is that of loading the batches strictly one after another.
-    """
+    """One step of a stream: land a batch, then try its jobs and the waiting retries once each."""
+    jobs = consume(warehouse, normalized, run, on_duplicate).select(*MESSAGE)
+    due = jobs.unionByName(worker.waiting_retries(warehouse))
+    return worker.attempt(warehouse, due, run, Rules(mode, drop_empty=True))
 
-    def prepare(normalized: DataFrame, run: Run) -> Work:
-        return build(warehouse, consume(warehouse, normalized, run, on_duplicate), run)
 
-    work = prepare(*batches[0])
-    for batch in batches[1:]:
-        storing = partial(store, work, mode, drop_empty=True)
-        _, work = together(warehouse.spark, storing, partial(prepare, *batch))
-    return store(work, mode, drop_empty=True)
+def finish_retries(warehouse: Warehouse, run: Run, mode: FactMode = FactMode.REFRESH) -> None:
+    """After a stream has ended, retry the jobs that were waiting for its next batch."""
+    waiting = worker.waiting_retries(warehouse)
+    if not waiting.isEmpty():
+        worker.run_jobs(warehouse, waiting, run, Rules(mode, drop_empty=True))
 
 
 def load_requests(
@@ -69,8 +65,9 @@ def load_requests(
     loads = (F.col("verdict") == validation.ACCEPTED) & (F.col("landing") == landing.LANDS)
     judged = pin(normalized.withColumn("payload", F.when(~loads, F.col("payload"))))
     run = run or Run(f"load-{_fingerprint(judged)}")
-    warehouse.quarantine.insert_missing(validation.rejected_requests(judged), step=run.name)
-    return load_batches(warehouse, [(validation.accepted_messages(judged), run)], mode)
+    set_aside(judged, warehouse.quarantine, run.name)
+    jobs = consume(warehouse, validation.accepted_messages(judged), run)
+    return worker.run_jobs(warehouse, jobs, run, Rules(mode, drop_empty=True))
 
 
 def load_files(spark: SparkSession, source: str, warehouse_root: str) -> WorkDone:
@@ -88,7 +85,7 @@ def backfill(warehouse: Warehouse, run: Run, trades: DataFrame | None = None) ->
     built = lifecycle.with_build_result(minute_bars(trades), warehouse.symbols.read())
     builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name).added
     bars = builds.where(F.col("result") == lifecycle.BUILT)
-    facts = store_bars(warehouse, bars, run, FactMode.REFRESH, days_of(bars))
+    facts = store_bars(warehouse, bars, run, FactMode.REFRESH, warehouse.staging.days_of(bars))
     letters = lifecycle.dead_letters_of_builds(builds, "backfill")
     together(
         warehouse.spark,

@@ -24,14 +24,6 @@ class FactMode(Enum):
     INSERT_ONCE = "insert_once"  # It stays as the first job to see trades wrote it.
 
 
-def days_of(buckets: DataFrame) -> list[str]:
-    """The dates of the buckets: a list that grows with the calendar, not with the traffic.
-
-    They come as ISO texts, because a sender can name a year that Python's dates cannot hold.
-    """
-    return [day for (day,) in buckets.selectExpr("string(date(time_bucket))").distinct().collect()]
-
-
 def add_symbols(warehouse: Warehouse, offered: DataFrame, run: Run) -> Changes:
     """List the ``offered`` symbols that the dimension lacks. Listed ones are left as they are."""
     new = star.symbol_rows(offered, run.at).join(warehouse.symbols.read(), "symbol", "left_anti")

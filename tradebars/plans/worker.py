@@ -1,15 +1,20 @@
 """The worker: run a set of jobs, each of which rebuilds one bucket's bar from its raw trades.
 
-All the jobs of a run are done together, in these writes::
+A run makes one attempt at all of its jobs together, in these writes::
 
-    queue -> builds -> staging            -> attempts -> ledger, dead letters
-                    -> minutes -> facts   -> notices  -> serving table
+    taken -> ledger -> builds -> staging          -> attempts -> ledger, retries, dead letters
+                              -> minutes -> facts -> notices  -> serving table
 
 Every write reads what an earlier one stored, so a run that is started again after a stop carries on
-from the same bars. The ledger comes after the bars and never reports work that is not stored.
+from the same bars. The ledger shows a job as running first, and as done once its bar is stored.
+
+A failed job leaves a retry message. A stream takes those up with its next batch; a batch job goes
+on at once, until none is left. Each attempt sees trades and symbols as they then are.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from functools import reduce
 from time import monotonic
 
 from pyspark.sql import DataFrame
@@ -22,39 +27,58 @@ from tradebars.operators.jobs import BUILT, EMPTY
 from tradebars.operators.lookup import salted_join
 from tradebars.plans import serving
 from tradebars.plans.run import Run, together
-from tradebars.plans.star_load import FactMode, days_of, store_bars
+from tradebars.plans.star_load import FactMode, store_bars
 from tradebars.schemas import JOB_FIELDS, STAGING_MEASURES
-from tradebars.sources.table import Changes, Table
+from tradebars.sources.table import Changes, Days, Table
 from tradebars.sources.warehouse import Warehouse
 
+MESSAGE = [*JOB_FIELDS, "retry_count"]
+
 
 @dataclass(frozen=True)
-class Work:
-    """A run's jobs, the days of their buckets and the bar that was built for each bucket."""
+class Rules:
+    """How jobs are run.
+
+    Attributes:
+        mode: What happens to a stored fact.
+        drop_empty: Whether a bucket without trades loses its bar. That is right when a trade has
+            just moved away, and wrong for an old bucket whose trades are no longer kept.
+        trades: The trades to build from, if not the warehouse's.
+    """
 
-    warehouse: Warehouse
-    run: Run
-    jobs: DataFrame
-    days: list[str]
-    builds: DataFrame
-    began: float
+    mode: FactMode
+    drop_empty: bool = False
+    trades: DataFrame | None = None
 
 
 @dataclass(frozen=True)
-class WorkDone(Work):
-    """Work that has been stored, with its changes to the fact table."""
+class WorkDone:
+    """Jobs that have run, the days of their buckets, and what came of them.
 
-    facts: Changes
+    ``builds`` has each bucket's last result, ``facts`` the writes that changed the fact table, and
+    ``retries`` the last write of retry messages.
+    """
+
+    warehouse: Warehouse
+    jobs: DataFrame
+    days: list[str]
+    builds: DataFrame
+    facts: list[Changes]
+    retries: Changes
+    finished_at: datetime
 
     def per_bucket(self) -> DataFrame:
         """Each bucket's ``action``, with its staging bar and its fact as they are now."""
         key = ["symbol", "ts AS time_bucket"]
         stored = self.warehouse.facts.read(self.days)
+        none = self.warehouse.facts.read([])
+        added = reduce(DataFrame.union, [changes.added for changes in self.facts], none)
+        removed = reduce(DataFrame.union, [changes.removed for changes in self.facts], none)
         lookups = [
             self.warehouse.staging.read(self.days),
             stored.selectExpr(*key, "trade_count AS fact_count", "avg_price AS fact_avg"),
-            self.facts.added.selectExpr(*key, "true AS written"),
-            self.facts.removed.selectExpr(*key, "true AS replaced"),
+            added.selectExpr(*key, "true AS written"),
+            removed.selectExpr(*key, "true AS replaced"),
         ]
         buckets = self.builds.select(*BUCKET, "result")
         for lookup in lookups:
@@ -72,7 +96,7 @@ class WorkDone(Work):
 
     def per_job(self) -> DataFrame:
         """Each job with its ledger ``status`` and ``retry_count`` and its bucket's row."""
-        ledger = self.warehouse.ledger.read().select("job_id", "status", "retry_count")
+        ledger = self.warehouse.ledger.read(self.days).select("job_id", "status", "retry_count")
         jobs = self.jobs.select("job_id", *BUCKET)
         return salted_join(jobs, self.per_bucket(), BUCKET, "job_id").join(ledger, "job_id")
 
@@ -82,6 +106,7 @@ def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
     retry_count = F.col("retry_count") if "retry_count" in jobs.columns else F.lit(0)
     messages = jobs.withColumn("symbol", F.upper("symbol")).select(
         F.lit(run.name).alias("run"),
+        F.lit(run.batch_no).cast("int").alias("batch_no"),
         *JOB_FIELDS,
         retry_count.alias("retry_count"),
         time_literal(run.at).alias("queued_at"),
@@ -89,67 +114,106 @@ def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
     return queue.append(messages, step=run.name).added
 
 
-def build(warehouse: Warehouse, jobs: DataFrame, run: Run, trades: DataFrame | None = None) -> Work:
-    """Compute the bars of queued ``jobs``, from the warehouse's trades unless others are given."""
-    began, days, near = monotonic(), days_of(jobs), near_buckets(jobs)
-    trades = warehouse.raw.read(days, near) if trades is None else near(trades)
-    buckets = jobs.select(*BUCKET).distinct()
-    built = lifecycle.build_buckets(buckets, trades, warehouse.symbols.read())
-    builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name)
-    return Work(warehouse, run, jobs, days, builds.added, began)
+def attempt(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
+    """Take ``jobs``, store them as running, and try each once."""
+    taken = enqueue(warehouse.taken, jobs, run)
+    days = warehouse.ledger.days_of(taken)
+    running, step = lifecycle.running_entries(taken, run.at), f"{run.name}-start"
+    warehouse.ledger.merge(running, on_update=lifecycle.LEDGER_START, days=days, step=step)
+    return _try_once(warehouse, taken, days, run, rules)
 
 
-def store(work: Work, mode: FactMode, drop_empty: bool = False) -> WorkDone:
-    """Write built bars and end their jobs: in success, or dead once the retries are used up.
-
-    ``drop_empty`` removes the bar of a bucket without trades. That is right when a trade has just
-    moved away, and wrong for an old bucket whose trades are no longer kept.
-    """
-    warehouse, run = work.warehouse, work.run
-    bars = work.builds.where(F.col("result").isin([BUILT, EMPTY] if drop_empty else [BUILT]))
-    facts = store_bars(warehouse, bars, run, mode, work.days)
-    together(warehouse.spark, lambda: serving.follow(warehouse, facts, run), lambda: _record(work))
-    return WorkDone(**vars(work), facts=facts)
+def run_jobs(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
+    """Try ``jobs``, and those that fail again from their retry messages, until all have ended."""
+    done, retries = attempt(warehouse, jobs, run, rules), 0
+    while done.retries.adds_rows:
+        retries += 1
+        again = replace(run, name=f"{run.name}-retry-{retries}", at=done.finished_at)
+        failed = enqueue(warehouse.taken, done.retries.added, again)
+        last = _try_once(warehouse, failed, done.days, again, rules)
+        builds = done.builds.join(last.builds, BUCKET, "left_anti").unionByName(last.builds)
+        done = replace(last, jobs=done.jobs, builds=builds, facts=done.facts + last.facts)
+    return done
 
 
-def run_jobs(
-    warehouse: Warehouse, jobs: DataFrame, run: Run, mode: FactMode, trades: DataFrame | None = None
-) -> WorkDone:
-    """Take, build and store ``jobs``. A bucket without trades is left as it is."""
-    return store(build(warehouse, enqueue(warehouse.taken, jobs, run), run, trades), mode)
+def waiting_retries(warehouse: Warehouse) -> DataFrame:
+    """The jobs that have a retry message."""
+    return _once_each(warehouse.retries.read())
 
 
 def waiting_in_queue(warehouse: Warehouse) -> DataFrame:
-    """The jobs that a consumer has queued and the ledger does not know yet."""
-    return warehouse.queue.read().join(warehouse.ledger.read(), "job_id", "left_anti")
+    """The queued jobs that have not ended, and those that wait for a retry."""
+    ended = warehouse.ledger.read().where(F.col("status") != lifecycle.RUNNING)
+    queued = warehouse.queue.read().join(ended, "job_id", "left_anti")
+    return _once_each(queued.select(*MESSAGE).union(warehouse.retries.read().select(*MESSAGE)))
 
 
-def work_off_queue(warehouse: Warehouse, run: Run, mode: FactMode = FactMode.REFRESH) -> WorkDone:
+def work_off_queue(
+    warehouse: Warehouse, run: Run, rules: Rules = Rules(FactMode.REFRESH, drop_empty=True)
+) -> WorkDone:
     """Run the waiting jobs. A consumer may go on meanwhile, as the two share no table to write."""
-    jobs = enqueue(warehouse.taken, waiting_in_queue(warehouse), run)
-    return store(build(warehouse, jobs, run), mode, drop_empty=True)
+    return run_jobs(warehouse, waiting_in_queue(warehouse), run, rules)
+
+
+def job_histories(warehouse: Warehouse) -> DataFrame:
+    """Per job: the batches of its first and last attempt, its state, and the ``trades`` it saw."""
+    tried = warehouse.taken.read().groupBy("job_id", *BUCKET).agg(
+        F.min("batch_no").alias("batch_no"),
+        F.max("batch_no").alias("last_batch_no"),
+        F.max_by("run", F.struct("batch_no", "queued_at")).alias("run"),
+    )
+    built = tried.join(warehouse.builds.read(), ["run", *BUCKET])
+    trades = F.zeroifnull("event_count").cast("bigint").alias("trades")
+    ended = built.join(warehouse.ledger.read().select("job_id", "status", "retry_count"), "job_id")
+    return ended.select("batch_no", *BUCKET, "status", "retry_count", "last_batch_no", trades)
 
 
-def update_ledger(warehouse: Warehouse, attempts: DataFrame, run: Run) -> Changes:
+def update_ledger(
+    warehouse: Warehouse, attempts: DataFrame, run: Run, days: Days = None
+) -> Changes:
     """Apply attempts, as :func:`jobs.read_attempts` returns them, to the ledger."""
-    entries = lifecycle.ledger_entries(attempts)
-    return warehouse.ledger.merge(entries, on_update=lifecycle.LEDGER_UPDATE, step=run.name)
+    entries, rules = lifecycle.ledger_entries(attempts), lifecycle.LEDGER_UPDATE
+    return warehouse.ledger.merge(entries, on_update=rules, days=days, step=run.name)
 
 
-def _record(work: Work) -> None:
-    """Log the attempts, update the ledger, and keep a dead letter for just the jobs that died.
+def _once_each(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(*JOB_FIELDS).agg(F.max("retry_count").alias("retry_count"))
 
-    The jobs of a run are done together, so each took as long as building and storing them all.
-    """
-    warehouse, run, jobs = work.warehouse, work.run, work.jobs
-    duration_ms = round(1000 * (monotonic() - work.began))
-    made = lifecycle.attempts_for(jobs, work.builds, run.at, duration_ms)
+
+def _try_once(
+    warehouse: Warehouse, jobs: DataFrame, days: list[str], run: Run, rules: Rules
+) -> WorkDone:
+    began, near = monotonic(), near_buckets(jobs)
+    trades = warehouse.raw.read(days, near) if rules.trades is None else near(rules.trades)
+    buckets = jobs.select(*BUCKET).distinct()
+    built = lifecycle.build_buckets(buckets, trades, warehouse.symbols.read())
+    builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name).added
+
+    bars = builds.where(F.col("result").isin([BUILT, EMPTY] if rules.drop_empty else [BUILT]))
+    facts = None if bars.isEmpty() else store_bars(warehouse, bars, run, rules.mode, days)
+    finished_at = run.at + timedelta(milliseconds=round(1000 * (monotonic() - began)))
+    made = lifecycle.attempts_for(jobs, builds, run.at, finished_at)
+    retries, _ = together(
+        warehouse.spark,
+        lambda: _record(warehouse, made, run, days),
+        lambda: serving.follow(warehouse, facts, run),
+    )
+    return WorkDone(warehouse, jobs, days, builds, [facts] if facts else [], retries, finished_at)
+
+
+def _record(warehouse: Warehouse, made: DataFrame, run: Run, days: list[str]) -> Changes:
+    """Log attempts and update the ledger. Their jobs' messages and letters give way to new ones."""
     numbered = warehouse.attempts.with_ids(made, order=["job_id", "retry_count"])
     attempts = lifecycle.read_attempts(warehouse.attempts.append(numbered, step=run.name).added)
-    old_letters = warehouse.dead_letters.read().join(jobs, "job_id", "left_semi")
-    new_letters = lifecycle.dead_letters(lifecycle.route_attempts(attempts))
-    together(
+    routed = lifecycle.route_attempts(attempts)
+
+    def renew(table: Table, rows: DataFrame) -> Changes:
+        return table.swap(table.read().join(attempts, "job_id", "left_semi"), rows, step=run.name)
+
+    retries, _, _ = together(
         warehouse.spark,
-        lambda: update_ledger(warehouse, attempts, run),
-        lambda: warehouse.dead_letters.swap(old_letters, new_letters, step=run.name),
+        lambda: renew(warehouse.retries, lifecycle.retry_messages(routed)),
+        lambda: renew(warehouse.dead_letters, lifecycle.dead_letters(routed)),
+        lambda: update_ledger(warehouse, attempts, run, days),
     )
+    return retries

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebars.operators import job_reports, jobs
+from tradebars.operators import job_reports, jobs, redundancy
 from tradebars.operators.bars import BUCKET
 from tradebars.operators.paging import Page
 from tradebars.plans import job_control, worker
@@ -21,8 +21,8 @@ def staging_job_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all waiting jobs into staging and the star schema, and say what became of each."""
     inputs = Inputs(spark, folder)
     warehouse, run = working_copy(inputs, *BAR_TABLES, JOB_EXECUTION), Run(at=RUN_TIME)
-    waiting, trades = jobs.waiting_jobs(_attempts(inputs)), inputs.read(RAW_TRADE)
-    return _outcomes(worker.run_jobs(warehouse, waiting, run, FactMode.INSERT_ONCE, trades))
+    rules = worker.Rules(FactMode.INSERT_ONCE, trades=inputs.read(RAW_TRADE))
+    return _outcomes(worker.run_jobs(warehouse, jobs.waiting_jobs(_attempts(inputs)), run, rules))
 
 
 def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +126,13 @@ def job_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
     return job_reports.failure_causes(_attempts(Inputs(spark, folder)))
 
 
+def job_redundancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and day, the jobs that rebuilt an unchanged bucket and the time they wasted."""
+    inputs = Inputs(spark, folder)
+    runs = redundancy.successful_runs(inputs.read(JOB_EXECUTION), _attempts(inputs))
+    return redundancy.redundancy(runs, inputs.read(RAW_TRADE))
+
+
 def _attempts(inputs: Inputs) -> DataFrame:
     return jobs.read_attempts(inputs.read(JOB_ATTEMPT))
 

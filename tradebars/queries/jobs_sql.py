@@ -16,12 +16,12 @@ _LEDGER = """job_id, job_type, symbol, time_bucket, status, retry_count, duratio
 _LAST_OF_JOB = "row_number() OVER (PARTITION BY job_id ORDER BY attempt_id DESC) = 1"
 
 
-def _after_running(jobs: str) -> str:
+def after_running(jobs: str, trades: str = TRADES) -> str:
     """Each row of a relation with a bucket, with what running that bucket leaves behind."""
     return f"""(
     WITH bars AS (
         SELECT symbol, time_bucket, avg_price, struct_pack({STAGING_MEASURES}) AS bar
-        FROM {bars_of(TRADES)}),
+        FROM {bars_of(trades)}),
     staged AS (
         SELECT symbol, time_bucket, struct_pack({STAGING_MEASURES}) AS was FROM stg_trade_1m),
     facts AS (
@@ -50,20 +50,20 @@ STAGING_JOB_RUN = f"""
 SELECT job_id, symbol, time_bucket, action, if(action = 'dead', 'FAILED', 'SUCCESS') AS status,
        if(action = 'dead', 3, retry_count) AS retry_count, staged.event_count AS staged_count,
        staged.close_price AS staged_close, fact_count, fact_avg
-FROM {_after_running(_WAITING)}
+FROM {after_running(_WAITING)}
 """
 
 DEAD_LETTER_REPLAY = f"""
 SELECT job_id, symbol, time_bucket, action, if(action = 'dead', 'FAILED', 'SUCCESS') AS status,
        if(action = 'dead', 3, 0) AS retry_count, staged.event_count AS staged_count,
        fact_count, fact_avg
-FROM {_after_running(_DEAD)}
+FROM {after_running(_DEAD)}
 """
 
 JOB_REPLAY = f"""
 SELECT symbol, time_bucket, jobs, action LIKE 'fact%' AS rebuilt, unnest(staged), fact_count,
        action = 'fact_inserted' AS fact_inserted
-FROM {_after_running(_SUCCEEDED)}
+FROM {after_running(_SUCCEEDED)}
 """
 
 DEAD_LETTER_PURGE = """
@@ -175,3 +175,26 @@ SELECT cause, count(*) AS failures, count(DISTINCT job_id) AS jobs,
        count(DISTINCT job_id) FILTER (recovered) AS recovered_jobs
 FROM judged GROUP BY cause
 """
+
+JOB_REDUNDANCY = f"""
+WITH runs AS (
+    SELECT upper(symbol) AS symbol, time_bucket, 0 AS origin, id, duration_ms,
+           coalesce(updated_at - to_milliseconds(duration_ms), created_at) AS started_at
+    FROM job_execution WHERE status = 'SUCCESS'
+    UNION ALL
+    SELECT symbol, time_bucket, 1, attempt_id, duration_ms, started_at
+    FROM {ATTEMPTS} WHERE outcome = 'SUCCESS' AND started_at IS NOT NULL),
+landings AS (SELECT symbol, time_bucket, list(created_at) AS landed FROM {TRADES} GROUP BY 1, 2),
+paired AS (
+    SELECT *, lag(started_at) OVER (
+        PARTITION BY symbol, time_bucket ORDER BY started_at, origin, id) AS previous
+    FROM runs),
+judged AS (
+    SELECT *, previous IS NOT NULL
+        AND len([t FOR t IN landed IF t > previous AND t <= started_at]) = 0 AS is_redundant
+    FROM paired LEFT JOIN landings USING (symbol, time_bucket))
+SELECT symbol, time_bucket::DATE AS day, count(DISTINCT time_bucket) AS buckets, count(*) AS runs,
+       count(*) FILTER (landed IS NULL) AS unjudged, count(*) FILTER (is_redundant) AS redundant,
+       coalesce(sum(duration_ms) FILTER (is_redundant), 0)::BIGINT AS wasted_ms
+FROM judged GROUP BY 1, 2
+"""

@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebars import schemas
-from tradebars.operators.bars import finish_bars
+from tradebars.operators import landing
+from tradebars.operators.bars import BUCKET, finish_bars
+from tradebars.operators.ordered import in_order
 from tradebars.operators.serving import newest_per_symbol
+from tradebars.plans import worker
 from tradebars.plans.imports import BAR_TABLES
-from tradebars.plans.star_load import FactMode
+from tradebars.plans.loads import finish_retries
+from tradebars.plans.run import Run
+from tradebars.plans.star_load import FactMode, add_symbols
 from tradebars.queries.copies import DELIVERIES, working_copy, written_facts
 from tradebars.schemas import BAR_MEASURES, FACT_MEASURES, RAW_TRADE, TRADE_MESSAGE
 from tradebars.scratch import scratch_folder
 from tradebars.sources.inputs import Inputs
 from tradebars.sources.table import Table
+from tradebars.sources.topic import FolderTopic
 from tradebars.streaming import bars, loads, monitors
-from tradebars.streaming.runner import in_order, replay
+from tradebars.streaming.runner import drain, replay
 
 
 def stream_raw_ingest(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -38,6 +44,7 @@ def stream_warehouse_refresh(
         in_order(inputs.read(TRADE_MESSAGE), "message_id", deliveries),
         lambda messages, checkpoint: loads.load_stream(messages, warehouse, checkpoint),
     )
+    finish_retries(warehouse, Run())
     return written_facts(warehouse).select("symbol", "ts", *FACT_MEASURES)
 
 
@@ -54,6 +61,41 @@ def stream_facts_insert_once(
     return written_facts(warehouse).select("symbol", "ts", "batch_no", *FACT_MEASURES)
 
 
+def queue_work_off(spark: SparkSession, folder: str) -> DataFrame:
+    """Land a topic with one stream, then let a separate worker drain the jobs that it queued."""
+    inputs, work = Inputs(spark, folder), scratch_folder(spark, "topic")
+    warehouse = working_copy(inputs, RAW_TRADE, *BAR_TABLES)
+    topic = FolderTopic(spark, f"{work}/topic")
+    messages = inputs.read(TRADE_MESSAGE).union(inputs.read(schemas.TRADE_REDELIVERY))
+    for number in loads.batch_numbers(messages):
+        batch = messages.where(F.col("batch_no") == number).distinct()
+        topic.publish(batch.withColumn("source", F.lit(f"batch-{number}")))
+        drain(loads.consume_stream(topic.stream(), warehouse, f"{work}/checkpoint"))
+
+    done = worker.work_off_queue(warehouse, Run(), worker.Rules(FactMode.INSERT_ONCE))
+    counts = done.jobs.groupBy(*BUCKET).agg(F.count("*").alias("jobs"))
+    staged = ["event_count AS staged_count", "close_price AS staged_close"]
+    buckets = counts.join(done.per_bucket(), BUCKET)
+    return buckets.selectExpr(*BUCKET, "jobs", "action", *staged, "fact_count", "fact_avg")
+
+
+def stream_job_retries(spark: SparkSession, folder: str, listed_from: int = 5) -> DataFrame:
+    """Stream batch by batch, with failed jobs coming back, and say how each job ended.
+
+    Just before the batch ``listed_from``, all symbols that have traded so far are listed.
+    """
+    inputs = Inputs(spark, folder)
+    warehouse, messages = working_copy(inputs, schemas.DIM_SYMBOL), inputs.read(TRADE_MESSAGE)
+    traded = landing.landed(landing.normalize(messages.where(F.col("batch_no") < listed_from)))
+
+    def list_when_due(number: int) -> None:
+        if number >= listed_from:
+            add_symbols(warehouse, traded.select("symbol"), Run("listing"))
+
+    loads.replay_batches(messages, warehouse, scratch_folder(spark, "replay"), list_when_due)
+    return worker.job_histories(warehouse).withColumnRenamed("last_batch_no", "last_round")
+
+
 def stream_ohlcv_1m(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Live bars straight from the messages, ignoring resent event ids."""
     seen, live = _new_table(spark, schemas.SEEN_EVENT), _new_table(spark, schemas.PARTIAL_BAR)
@@ -67,7 +109,7 @@ def stream_ohlcv_1m(spark: SparkSession, folder: str, deliveries: int = DELIVERI
 def stream_running_bars(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Live bars from landed trades, as a windowed aggregate in Spark's own state store."""
+    """Live bars from landed trades, however late they come."""
     live = _new_table(spark, schemas.PARTIAL_BAR)
     replay(
         in_order(Inputs(spark, folder).read(RAW_TRADE), "created_at", deliveries),
@@ -78,13 +120,12 @@ def stream_running_bars(
 
 def stream_closed_bars(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Emit each bar once, as final, when its minute closes; later trades go to a side table."""
-    closed, late = scratch_folder(spark, "closed-bars"), scratch_folder(spark, "late-trades")
+    tables = bars.ClosingTables(spark, scratch_folder(spark, "closed-bars"))
     replay(
         in_order(Inputs(spark, folder).read(RAW_TRADE), "created_at", deliveries),
-        lambda trades, checkpoint: bars.closed_bars(trades, closed, checkpoint),
-        lambda trades, checkpoint: bars.late_trades(trades, late, checkpoint),
+        lambda trades, checkpoint: bars.closed_bars(trades, tables, checkpoint),
     )
-    return spark.read.schema(schemas.MINUTE_BAR.schema).parquet(closed)
+    return tables.closed.read()
 
 
 def stream_latest_bars(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:

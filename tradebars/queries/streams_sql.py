@@ -1,5 +1,6 @@
 """What the queries of :mod:`tradebars.queries.streams` end with, in DuckDB SQL."""
 
+from tradebars.queries.jobs_sql import after_running
 from tradebars.queries.shared_sql import (
     ATTEMPTS,
     BAR_AS_FACT,
@@ -91,3 +92,53 @@ SELECT first(snapshot_id ORDER BY taken_at, snapshot_id) AS first_snapshot_id, r
        if(peak_ready > 200, 'overload', 'warning') AS severity
 FROM numbered WHERE queue_ready > 50 GROUP BY run_id, calm_so_far
 """
+
+
+def _queued(messages: str, stored: str) -> str:
+    """Per batch, the buckets of its landing messages and of the trades that they replace."""
+    return f"""(
+    WITH versions AS (
+        SELECT batch_no, message_id, event_id, symbol, time_bucket FROM {landed(messages)}),
+    earlier AS (
+        FROM versions UNION ALL SELECT NULL, NULL, event_id, symbol, time_bucket FROM {stored}),
+    newest AS (SELECT batch_no, event_id, max(message_id) AS offered FROM versions GROUP BY 1, 2),
+    held AS (
+        SELECT n.batch_no, symbol, time_bucket, coalesce(offered > message_id, true) AS replaced
+        FROM newest n JOIN earlier e
+          ON n.event_id = e.event_id AND coalesce(e.batch_no < n.batch_no, true)
+        QUALIFY row_number() OVER (
+            PARTITION BY n.batch_no, n.event_id ORDER BY message_id DESC NULLS LAST) = 1)
+    SELECT batch_no, symbol, time_bucket FROM versions
+    UNION SELECT batch_no, symbol, time_bucket FROM held WHERE replaced)"""
+
+
+_QUEUED_BUCKETS = f"""(
+    SELECT symbol, time_bucket, count(*) AS jobs
+    FROM {_queued("(FROM trade_message UNION ALL BY NAME FROM trade_redelivery)", TRADES)}
+    GROUP BY 1, 2)"""
+
+QUEUE_WORK_OFF = f"""
+SELECT symbol, time_bucket, jobs, action, staged.event_count AS staged_count,
+       staged.close_price AS staged_close, fact_count, fact_avg
+FROM {after_running(_QUEUED_BUCKETS, MERGED_TRADES)}
+"""
+
+STREAM_JOB_RETRIES = f"""
+WITH messages AS {landed("trade_message")},
+tries AS (
+    SELECT *, batch_no + retry_count AS last_round
+    FROM {_queued("trade_message", f"(FROM {TRADES} LIMIT 0)")}, range(4) AS r(retry_count)),
+held AS (
+    SELECT last_round, symbol, time_bucket
+    FROM (SELECT DISTINCT last_round FROM tries) JOIN messages ON batch_no <= last_round
+    QUALIFY row_number() OVER (PARTITION BY last_round, event_id ORDER BY message_id DESC) = 1),
+outcomes AS (
+    SELECT *, trades IS NULL OR {IS_LISTED}
+        OR last_round >= 5 AND symbol IN (SELECT symbol FROM messages WHERE batch_no < 5) AS succeeds
+    FROM tries LEFT JOIN (SELECT *, count(*) AS trades FROM held GROUP BY ALL)
+    USING (last_round, symbol, time_bucket))
+SELECT batch_no, symbol, time_bucket, if(succeeds, 'SUCCESS', 'FAILED') AS status,
+       retry_count::INT AS retry_count, last_round::INT AS last_round, coalesce(trades, 0) AS trades
+FROM outcomes WHERE succeeds OR retry_count = 3
+QUALIFY row_number() OVER (PARTITION BY batch_no, symbol, time_bucket ORDER BY retry_count) = 1
+"""

@@ -1,18 +1,18 @@
 """Live bars straight from a stream, without the warehouse."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradebars.functions.times import as_instant, interval, minute_of, units_between
+from tradebars import schemas
+from tradebars.functions.times import clock
 from tradebars.operators import landing
 from tradebars.operators.bars import BUCKET, finish_bars, merge_partial_bars, partial_bars
 from tradebars.operators.landing import OnDuplicate
 from tradebars.operators.serving import newest_per_symbol
-from tradebars.plans.run import Run
-from tradebars.plans.star_load import days_of
+from tradebars.plans.run import Run, together
 from tradebars.sources.table import Table
-from tradebars.streaming.runner import append_to, cached, each_batch, upsert_updates
+from tradebars.streaming.runner import cached, each_batch
 
 # A minute takes trades until this many minutes after its start.
 CLOSE_AFTER_MINUTES = 3
@@ -31,29 +31,18 @@ def first_version_bars(
     def handle(batch: DataFrame, run: Run) -> None:
         firsts = landing.winning_trades(batch, OnDuplicate.FIRST)
         unseen = seen.insert_missing(firsts.select("event_id"), step=run.name).added
-        fresh = partial_bars(firsts.join(unseen, "event_id", "left_semi")).persist()
-        try:
-            days = days_of(fresh)
-            earlier = bars.read_near(fresh, days).join(fresh, BUCKET, "left_semi")
-            bars.swap(earlier, merge_partial_bars(earlier.unionByName(fresh)), step=run.name)
-        finally:
-            fresh.unpersist()
+        _add_to_bars(firsts.join(unseen, "event_id", "left_semi"), bars, run)
 
-    return each_batch(landing.normalize(messages), checkpoint, handle, [seen, bars])
+    return each_batch(landing.normalize(messages), checkpoint, handle)
 
 
-def running_bars(
-    trades: DataFrame, bars: Table, checkpoint: str, max_lateness: str | None = None
-) -> DataStreamWriter:
+def running_bars(trades: DataFrame, bars: Table, checkpoint: str) -> DataStreamWriter:
     """Keep partial ``bars`` current from a feed of trades that are never resent or corrected.
 
-    The state is Spark's own, one entry per bar. With ``max_lateness``, such as ``"3 days"``, older
-    bars leave the state and their late trades are ignored; without it no trade is too late.
+    No trade is too late, and the executors hold no state: a batch reads back just the bars that it
+    adds to, from the days that it touches.
     """
-    timed = trades.withColumn("instant", as_instant("event_time"))
-    if max_lateness:
-        timed = timed.withWatermark("instant", max_lateness)
-    return upsert_updates(partial_bars(timed, F.window("instant", "1 minute")), bars, checkpoint)
+    return each_batch(trades, checkpoint, cached(lambda batch, run: _add_to_bars(batch, bars, run)))
 
 
 def latest_bars(trades: DataFrame, latest: Table, checkpoint: str) -> DataStreamWriter:
@@ -71,33 +60,52 @@ def latest_bars(trades: DataFrame, latest: Table, checkpoint: str) -> DataStream
         newest = newest_per_symbol(merged, "time_bucket").drop("position")
         latest.swap(earlier, newest, step=run.name)
 
-    return each_batch(trades, checkpoint, handle, [latest])
-
+    return each_batch(trades, checkpoint, handle)
 
-def closed_bars(
-    trades: DataFrame, folder: str, checkpoint: str, disorder: str = "0 seconds"
-) -> DataStreamWriter:
-    """Append each bar to ``folder`` once, when a trade lands at or after its minute's close.
 
-    Bars follow event time but close by landing time. So each trade opens a session window that
-    runs from its landing to its bucket's close. A bucket's sessions all end together and merge into
-    one, which Spark emits and forgets when the watermark passes it.
+class ClosingTables:
+    """What :func:`closed_bars` writes under ``root``: its two outputs and its state."""
 
-    ``disorder`` is how far the stream may stray from the order of ``created_at``. A trade that
-    strays farther misses its bar; Spark counts those as ``numRowsDroppedByWatermark``.
-    """
-    landed = minute_of("created_at")
-    timed = trades.withColumn("landed", as_instant(landed)).withWatermark("landed", disorder)
-    # Spark leaves out a row whose session has no length, after it has moved the watermark.
-    open_for = F.greatest(units_between(landed, _close(), "minute"), F.lit(0)).cast("int")
-    session = F.session_window("landed", F.make_interval(mins=open_for))
-    return append_to(finish_bars(partial_bars(timed, session)), folder, checkpoint)
+    def __init__(self, spark: SparkSession, root: str):
+        self.closed = Table(spark, root, schemas.MINUTE_BAR)
+        self.late = Table(spark, root, schemas.LATE_TRADE)
+        self.open = Table(spark, root, schemas.OPEN_BAR)
+        self.clock = Table(spark, root, schemas.LANDING_CLOCK)
 
 
-def late_trades(trades: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
-    """Append to ``folder`` the trades that :func:`closed_bars` leaves out."""
-    return append_to(trades.where(F.col("created_at") >= _close()), folder, checkpoint)
+def closed_bars(trades: DataFrame, tables: ClosingTables, checkpoint: str) -> DataStreamWriter:
+    """Append each bar once, as final, when any trade lands at or after its minute's close.
 
+    Every trade ends in its bar or among the late trades. It is late if it landed after the close,
+    or if it is delivered so far out of order that an earlier batch has closed its minute. The
+    state is the bars that are still open and the latest minute in which a trade has landed.
+    """
+    landed = clock("created_at", "minute")
 
-def _close() -> Column:
-    return minute_of("event_time") + interval(CLOSE_AFTER_MINUTES, "minute")
+    @cached
+    def handle(batch: DataFrame, run: Run) -> None:
+        (before,) = tables.clock.read().agg(F.max("minute")).first()
+        reached = F.greatest(landed, F.lit(before))
+        (now,) = batch.agg(F.max(reached)).first()
+        late = clock("event_time", "minute") + CLOSE_AFTER_MINUTES <= reached
+        bars = merge_partial_bars(tables.open.read().unionByName(partial_bars(batch.where(~late))))
+        closes = clock("time_bucket", "minute") + CLOSE_AFTER_MINUTES <= now
+        together(
+            batch.sparkSession,
+            lambda: tables.late.append(batch.where(late), step=run.name),
+            lambda: tables.closed.append(finish_bars(bars.where(closes)), step=run.name),
+        )
+        # The state is written last, so a batch that is repeated after a stop decides alike.
+        tables.open.replace(bars.where(~closes), step=run.name)
+        tables.clock.replace(batch.sparkSession.range(now, now + 1).toDF("minute"), step=run.name)
+
+    return each_batch(trades, checkpoint, handle)
+
+
+def _add_to_bars(trades: DataFrame, bars: Table, run: Run) -> None:
+    fresh = partial_bars(trades).persist()
+    try:
+        earlier = bars.read_near(fresh, bars.days_of(fresh)).join(fresh, BUCKET, "left_semi")
+        bars.swap(earlier, merge_partial_bars(earlier.unionByName(fresh)), step=run.name)
+    finally:
+        fresh.unpersist()

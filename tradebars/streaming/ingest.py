@@ -19,4 +19,4 @@ def ingest_stream(
     the quarantine or in a folder topic.
     """
     handle = cached(lambda judged, _: dispatch(judged, topic, quarantine))
-    return each_batch(judge_requests(requests), checkpoint, handle, [quarantine])
+    return each_batch(judge_requests(requests), checkpoint, handle)

@@ -4,18 +4,24 @@ Their state is the warehouse itself. A watermark would drop late trades and a st
 cannot take back a corrected one, while a bar rebuilt from the raw table is right in both cases.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tradebars.operators.jobs import MAX_RETRIES
 from tradebars.operators.landing import OnDuplicate, normalize
+from tradebars.plans import worker
 from tradebars.plans.consumer import consume
-from tradebars.plans.loads import load_batches
+from tradebars.plans.loads import load_batch
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import FactMode
+from tradebars.plans.worker import Rules
 from tradebars.schemas import TRADE_MESSAGE
+from tradebars.sources import files
 from tradebars.sources.warehouse import Warehouse
-from tradebars.streaming.runner import cached, each_batch
+from tradebars.streaming.runner import cached, drain, each_batch
 
 
 def consume_stream(
@@ -30,8 +36,7 @@ def consume_stream(
     def handle(batch: DataFrame, run: Run) -> None:
         consume(warehouse, batch, run, on_duplicate)
 
-    tables = [warehouse.quarantine, warehouse.raw, warehouse.queue]
-    return each_batch(normalize(messages), checkpoint, handle, tables)
+    return each_batch(normalize(messages), checkpoint, handle)
 
 
 def load_stream(
@@ -43,6 +48,8 @@ def load_stream(
 ) -> DataStreamWriter:
     """Take each micro-batch all the way to the facts and the serving table.
 
+    A job that fails is tried again with each of the next batches.
+
     Facts that are inserted once depend on where batches end. If the messages have a ``batch_no``,
     those batches are then loaded one after another, whichever micro-batch brings them.
     """
@@ -50,12 +57,10 @@ def load_stream(
 
     @cached
     def handle(batch: DataFrame, run: Run) -> None:
-        parts = _delivery_batches(batch, run) if by_delivery else [(batch, run)]
-        load_batches(warehouse, parts, mode, on_duplicate)
+        for rows, step in _delivery_batches(batch, run) if by_delivery else [(batch, run)]:
+            load_batch(warehouse, rows, step, mode, on_duplicate)
 
-    others_write = (warehouse.symbols, warehouse.retries, warehouse.snapshots)
-    tables = [table for table in warehouse.tables.values() if table not in others_write]
-    return each_batch(normalize(messages), checkpoint, handle, tables)
+    return each_batch(normalize(messages), checkpoint, handle)
 
 
 def load_folder(
@@ -70,9 +75,39 @@ def load_folder(
     return load_stream(messages, Warehouse(spark, warehouse_root), checkpoint, mode)
 
 
+def replay_batches(
+    messages: DataFrame, warehouse: Warehouse, folder: str, before: Callable[[int], None]
+) -> None:
+    """Stream stored messages one ``batch_no`` at a time, with facts inserted once.
+
+    A number without messages is a pause in which only the waiting retries run, and such pauses
+    follow the last batch until no job waits. ``before`` is called with each number first. A replay
+    that was stopped is finished by starting it again with the same ``folder``.
+    """
+    spark, mode, numbers = warehouse.spark, FactMode.INSERT_ONCE, batch_numbers(messages)
+    for number in sorted({first + wait for first in numbers for wait in range(MAX_RETRIES + 1)}):
+        if files.exists(spark, done := f"{folder}/done/{number}"):
+            continue
+        before(number)
+        if number in numbers:
+            inbox = f"{folder}/inbox/{number}"
+            if not files.exists(spark, f"{inbox}/_SUCCESS"):
+                messages.where(F.col("batch_no") == number).write.mode("append").parquet(inbox)
+            stream = spark.readStream.schema(messages.schema).parquet(inbox)
+            drain(load_stream(stream, warehouse, f"{folder}/checkpoint/{number}", mode))
+        else:
+            run, rules = Run(f"pause-{number}", batch_no=number), Rules(mode, drop_empty=True)
+            worker.attempt(warehouse, worker.waiting_retries(warehouse), run, rules)
+        files.make_folder(spark, done)
+
+
+def batch_numbers(messages: DataFrame) -> list[int]:
+    """The delivery batches that ``messages`` belong to, ascending."""
+    return sorted(number for (number,) in messages.select("batch_no").distinct().collect())
+
+
 def _delivery_batches(batch: DataFrame, run: Run) -> list[tuple[DataFrame, Run]]:
-    numbers = sorted(number for (number,) in batch.select("batch_no").distinct().collect())
     return [
         (batch.where(F.col("batch_no") == number), Run(f"{run.name}-{number}", run.at, number))
-        for number in numbers
+        for number in batch_numbers(batch)
     ]

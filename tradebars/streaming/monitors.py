@@ -27,14 +27,17 @@ def job_states(
 
     @cached
     def handle(batch: DataFrame, run: Run) -> None:
-        unseen = seen.insert_missing(batch.select("attempt_id").distinct(), step=run.name).added
+        ids = batch.select("attempt_id").distinct()
+        lowest, highest = batch.agg(F.min("attempt_id"), F.max("attempt_id")).first()
+        known = seen.read().where(F.col("attempt_id").between(lowest, highest))
+        unseen = seen.append(ids.join(known, "attempt_id", "left_anti"), step=run.name).added
         distinct = job_reports.attempt_states(batch)
         fresh = distinct.join(unseen, F.expr("last_attempt_id = attempt_id"), "left_semi")
         earlier = states.read_near(batch).join(batch.select("job_id").distinct(), "job_id")
         merged = job_reports.merge_job_states(earlier.unionByName(fresh))
         states.swap(earlier, merged, step=run.name)
 
-    return each_batch(jobs.read_attempts(attempts), checkpoint, handle, [seen, states])
+    return each_batch(jobs.read_attempts(attempts), checkpoint, handle)
 
 
 def backlog_episodes(snapshots: DataFrame, episodes: Table, checkpoint: str) -> DataStreamWriter:
@@ -46,4 +49,4 @@ def backlog_episodes(snapshots: DataFrame, episodes: Table, checkpoint: str) ->
         going_on = still_open.join(batch.select("run_id").distinct(), "run_id", "left_semi")
         episodes.swap(going_on, monitoring.backlog_episodes(batch, going_on), step=run.name)
 
-    return each_batch(snapshots, checkpoint, handle, [episodes])
+    return each_batch(snapshots, checkpoint, handle)

@@ -1,29 +1,22 @@
 """Micro-batch plumbing that the streams share."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradebars.plans.run import Run
 from tradebars.scratch import scratch_folder
 from tradebars.sources.table import Table
 
-# A stream compacts its tables after this many micro-batches, so that reading them stays cheap.
-COMPACT_EVERY = 200
-
 BatchHandler = Callable[[DataFrame, Run], object]
 
 # Sets up a job, given its input stream and its checkpoint folder.
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
-def each_batch(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, tables: Sequence[Table]
-) -> DataStreamWriter:
-    """Call ``handle`` with every micro-batch; it may write to ``tables``.
+def each_batch(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> DataStreamWriter:
+    """Call ``handle`` with every micro-batch.
 
     The run is named after the query and the batch. Spark keeps both in the checkpoint and hands
     out the same rows after a restart, so each write takes effect exactly once.
@@ -32,9 +25,6 @@ def each_batch(
     def process(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Run(f"{query_id}-{batch_id}"))
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            for table in tables:
-                table.compact()
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
 
@@ -56,9 +46,7 @@ def cached(handle: BatchHandler) -> BatchHandler:
 
 def upsert_updates(aggregate: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """Write the rows that a streaming aggregate changes to ``table``, after each micro-batch."""
-    writer = each_batch(
-        aggregate, checkpoint, lambda rows, run: table.put(rows, step=run.name), [table]
-    )
+    writer = each_batch(aggregate, checkpoint, lambda rows, run: table.put(rows, step=run.name))
     return writer.outputMode("update")
 
 
@@ -78,35 +66,15 @@ def drain(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(deliveries: Sequence[DataFrame], *jobs: StreamJob) -> None:
-    """Feed stored rows to streaming jobs, as if they arrived in the given ``deliveries``.
+def replay(deliveries: Sequence[DataFrame], job: StreamJob) -> None:
+    """Feed stored rows to a streaming job, as if they arrived in the given ``deliveries``.
 
     Each delivery is written to an inbox folder and becomes one micro-batch, however many files it
-    has. The jobs stop after it and resume from their checkpoints for the next.
+    has. The job stops after it and resumes from its checkpoint for the next.
     """
     spark = deliveries[0].sparkSession
     work = scratch_folder(spark, "replay")
     for rows in deliveries:
         rows.write.mode("append").parquet(f"{work}/inbox")
         stream = spark.readStream.schema(rows.schema).parquet(f"{work}/inbox")
-        drain(*[job(stream, f"{work}/checkpoint-{number}") for number, job in enumerate(jobs)])
-
-
-def in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Cut all of ``rows`` into at most ``parts`` deliveries of like size, ascending by ``column``.
-
-    Rows with equal values stay together, and nulls come first.
-    """
-    if parts == 1:
-        return [rows]
-    value, kind = F.col(column), rows.schema[column].dataType
-    shares = [part / parts for part in range(1, parts)]
-    (texts,) = rows.agg(F.percentile_approx(value, shares, 100).cast("array<string>")).first()
-    cuts = [F.lit(text).cast(kind) for text in dict.fromkeys(texts or [])]
-    if not cuts:
-        return [rows]
-    return [
-        rows.where(value.isNull() | (value <= cuts[0])),
-        *[rows.where((value > low) & (value <= high)) for low, high in pairwise(cuts)],
-        rows.where(value > cuts[-1]),
-    ]
+        drain(job(stream, f"{work}/checkpoint"))
