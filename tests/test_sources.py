@@ -1,24 +1,29 @@
 """The topic, the database and text files. Bodies and metric lines are made up for the tests."""
 
 import json
+import os
 from datetime import UTC, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, at, frame, message, rows_of, trade
 from tradebars import schemas
 from tradebars.operators import landing
 from tradebars.operators.constraints import ConstraintViolation, SchemaMismatch
-from tradebars.plans import imports, ingest, reviews
+from tradebars.plans import consumer, imports, ingest, loads, reviews
+from tradebars.plans.database_sync import sync_database
+from tradebars.plans.run import Run
 from tradebars.sources import text_files, topic
-from tradebars.sources.database import STAR_TABLES, embedded_database
+from tradebars.sources.database import STAR_TABLES, SYNCED_TABLES, embedded_database
 from tradebars.sources.inputs import Inputs
 from tradebars.sources.table import Table
 from tradebars.sources.warehouse import Warehouse
+from tradebars.streaming import runner
 
 MESSAGES = [
     message(1, "a", "vcb", "0.000000000000000001", "10:00"),
@@ -56,6 +61,84 @@ def test_every_request_is_published_or_quarantined_once(spark, tmp_path):
     ]
 
 
+def test_files_with_equal_times_publish_and_quarantine_all_their_lines(spark, tmp_path):
+    folder = topic.FolderTopic(spark, str(tmp_path / "topic"))
+    quarantine = Table(spark, str(tmp_path), schemas.REJECTED_TRADE)
+    for name in ("a", "b"):
+        valid = {"eventId": name, "symbol": "A", "price": 1, "volume": 1, "eventTime": "x"}
+        (tmp_path / name).write_text(f"{json.dumps(valid)}\nnot json\n{json.dumps(valid)}\n")
+        os.utime(tmp_path / name, (1_700_000_000, 1_700_000_000))
+        requests = text_files.requests_from_lines(spark, str(tmp_path / name))
+        assert ingest.ingest(requests, folder, quarantine) == 2
+    assert (folder.read().count(), quarantine.read().count()) == (4, 2)
+
+
+def test_a_known_id_with_another_trade_is_refused_not_skipped(spark, tmp_path):
+    folder = topic.FolderTopic(spark, str(tmp_path))
+    folder.publish(frame(spark, schemas.TRADE_MESSAGE, MESSAGES[:1]))
+    with pytest.raises(PySparkException, match="other content is already stored"):
+        folder.publish(frame(spark, schemas.TRADE_MESSAGE, [message(1, "b", "A", "1", "10:00")]))
+    assert rows_of(folder.read(), "event_id") == [("a",)]
+
+
+def test_a_request_and_a_message_with_one_id_are_both_quarantined(spark, new_warehouse):
+    warehouse, refused = new_warehouse(), [message(1, "a", "A", "1", "no time")]
+    loads.load_requests(warehouse, frame(spark, schemas.TRADE_REQUEST, [(1, at("10:00"), "{")]))
+    consumer.land(warehouse, landing.normalize(frame(spark, schemas.TRADE_MESSAGE, refused)), Run())
+    assert rows_of(warehouse.quarantine.read(), "reason") == [("bad_time",), ("not_json",)]
+
+
+def mostly_one_symbol(spark):
+    rows = [message(n, f"e{n}", "HOT" if n % 5 else "B", "1", "10:00") for n in range(300)]
+    return frame(spark, schemas.TRADE_MESSAGE, rows).repartition(4, "event_id")
+
+
+def test_a_replay_in_small_batches_gives_each_key_in_order(spark, tmp_path):
+    folder, batches = topic.FolderTopic(spark, str(tmp_path / "topic")), []
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        for half in ("message_id < 150", "message_id >= 150"):
+            folder.publish(mostly_one_symbol(spark).where(half))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    reading = folder.stream(max_files=1), str(tmp_path / "checkpoint")
+    runner.drain(runner.each_batch(*reading, lambda batch, _: batches.append(batch.collect())))
+    records = sum(batches, [])
+    assert len(batches) > 8 and [record.message_id for record in records] == list(range(300))
+    assert [r.record_offset for r in records] == sorted({r.record_offset for r in records})
+
+
+def test_waves_for_kafka_keep_each_key_in_order_and_no_task_sends_all(spark):
+    sent = []
+    for number, wave in enumerate(topic.ordered_waves(mostly_one_symbol(spark), 100)):
+        rows = wave.select("symbol", "message_id", F.spark_partition_id()).collect()
+        sent += [(message_id, (number, task)) for key, message_id, task in rows if key == "HOT"]
+    ids, tasks = zip(*sent)
+    assert list(ids) == [n for n in range(300) if n % 5] and len(set(tasks)) == 4
+
+
+def test_a_sync_writes_only_what_differs_and_leaves_an_equal_copy(spark, new_warehouse):
+    def load_and_sync(*messages):
+        loads.load_messages(warehouse, frame(spark, schemas.TRADE_MESSAGE, messages), Run())
+        written = sync_database(warehouse, database)
+        return {name: [row.action for row in rows.collect()] for name, rows in written.items()}
+
+    warehouse = new_warehouse("A")
+    with embedded_database(spark) as database:
+        load_and_sync(*[message(n, f"e{n}", "A", "1", f"10:0{n}") for n in range(3)])
+        actions = load_and_sync(message(5, "e1", "A", "2", "10:00"))
+        assert sorted(actions["fact_market_1m"]) == ["deleted", "updated"]
+        assert (actions["raw_trade"], actions["job_execution"]) == (["updated"], ["inserted"] * 2)
+        for spec in SYNCED_TABLES:
+            stored = warehouse.tables[spec.name].read()
+            assert rows_of(database.read(spec)) == rows_of(stored, *spec.columns)
+        assert all(rows.isEmpty() for rows in sync_database(warehouse, database).values())
+
+        warehouse.symbols.put(warehouse.symbols.read().withColumn("sector", F.lit("é" * 40_000)))
+        sync_database(warehouse, database)
+        assert database.read(schemas.DIM_SYMBOL).first().sector == "é" * 40_000
+
+
 def test_kafka_rows_round_trip_and_foreign_records_are_quarantined(spark):
     sent = topic.to_kafka(frame(spark, schemas.TRADE_MESSAGE, MESSAGES))
     foreign = spark.sql("SELECT 'k' AS key, 'not json' AS value")
@@ -89,7 +172,7 @@ def test_the_star_survives_a_database_and_its_keys_hold(spark):
     in_gap = datetime(2026, 3, 8, 2, 30)
     top = Decimal("99999999999999.9999")
     tables = [
-        [("É1", 'O\'Neil, "Sons" & Søn', "", "HOSE", at("09:00:00.123"))],
+        [("É1", 'O\'Neil, "Sons" & Søn' * 3000, "", "HOSE", at("09:00:00.123"))],
         [(4, in_gap, 30, 2, 8, 3, 2026)],
         [(2**62, "É1", 4, top, top, top, Decimal("0.0001"), top, 2**40, 3, at("09:00"))],
     ]
@@ -130,7 +213,7 @@ def test_lines_of_text_become_requests_in_order(spark, tmp_path):
     requests = text_files.requests_from_lines(spark, str(tmp_path))
     assert [payload for *_, payload in rows_of(requests)] == ["first", "", "third"]
     assert rows_of(requests)[:2] == before
-    assert dict(requests.dtypes) == schemas.TRADE_REQUEST.sql_types
+    assert dict(requests.dtypes) == schemas.TRADE_REQUEST.sql_types | {"source": "string"}
 
 
 def test_metric_files_are_rewritten_as_typed_csv(spark, tmp_path):

@@ -16,7 +16,17 @@ from tradebars.operators.jobs import read_attempts
 from tradebars.operators.landing import OnDuplicate
 from tradebars.operators.paging import DEFAULT_PAGE_SIZE, Page
 from tradebars.operators.star import STARTER_SYMBOLS
-from tradebars.plans import imports, ingest, job_control, loads, monitor, serving, star_load, worker
+from tradebars.plans import (
+    database_sync,
+    imports,
+    ingest,
+    job_control,
+    loads,
+    monitor,
+    serving,
+    star_load,
+    worker,
+)
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import FactMode
 from tradebars.queries.catalog import QUERIES
@@ -127,11 +137,14 @@ def stream(
         writer.trigger(processingTime=every).start().awaitTermination()
     else:
         drain(writer)
+        if not land_only:
+            loads.finish_retries(warehouse, Run(), fact_mode)
 
 
 def work(warehouse: Warehouse, run: Run, fact_mode: FactMode) -> None:
-    """Run the jobs that a landing-only stream has queued."""
-    print(f"ran {worker.work_off_queue(warehouse, run, fact_mode).jobs.count()} jobs")
+    """Run the jobs that a landing-only stream has queued, and those that wait for a retry."""
+    done = worker.work_off_queue(warehouse, run, worker.Rules(fact_mode, drop_empty=True))
+    print(f"ran {done.jobs.count()} jobs")
 
 
 def backfill(warehouse: Warehouse, run: Run) -> None:
@@ -205,6 +218,13 @@ def copy_to_database(warehouse: Warehouse, url: str, time_type: str) -> None:
     Database(warehouse.spark, url, time_type=time_type).export_star(*star)
 
 
+def sync_database(warehouse: Warehouse, url: str, time_type: str) -> None:
+    """Make a relational database equal to the warehouse's six tables, writing only what differs."""
+    database = Database(warehouse.spark, url, time_type=time_type)
+    for name, rows in database_sync.sync_database(warehouse, database).items():
+        print(f"changed {rows.count()} rows of {name}")
+
+
 def copy_from_database(spark: SparkSession, url: str, tables: Sequence[str], folder: str) -> None:
     """Copy tables of a relational database to a folder, ready for 'import-tables' or 'query'."""
     for spec in imports.ALL_TABLES:
@@ -213,11 +233,11 @@ def copy_from_database(spark: SparkSession, url: str, tables: Sequence[str], fol
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Fold each table's changes together, and print the folders that are no longer read."""
+    """Rewrite the days that have changes, and print the folders that are no longer read."""
     for table in warehouse.tables.values():
         table.compact()
-        for revision in table.revisions.superseded():
-            print(revision.path)
+        for path in table.superseded():
+            print(path)
 
 
 def query(spark: SparkSession, name: str, inputs: str, output: str | None) -> None:
@@ -244,6 +264,7 @@ COMMANDS = (
     status,
     snapshot,
     copy_to_database,
+    sync_database,
     copy_from_database,
     compact,
     query,
@@ -297,7 +318,8 @@ def _ids(warehouse: Warehouse, job_ids: Sequence[str]) -> DataFrame:
 
 def _print(rows: DataFrame) -> None:
     """Print a page or a summary as JSON lines."""
-    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator():
         print(line)
 
 

@@ -88,3 +88,24 @@ WAREHOUSE_DATABASE_COPY = f"""
 SELECT id, symbol, company_name, ts, {FACT_MEASURES}
 FROM {TIMED_FACTS} JOIN dim_symbol USING (symbol)
 """
+
+WAREHOUSE_DATABASE_SYNC = f"""
+SELECT table_name, upper(symbol) AS symbol, time::DATE AS day, count(*) AS row_count,
+       count(*) FILTER (action = 'inserted') AS inserted,
+       count(*) FILTER (action = 'updated') AS updated, sum(volume)::BIGINT AS volume_sum,
+       sum(price)::DECIMAL(38, 4) AS price_sum, sum(duration_ms)::BIGINT AS duration_sum
+FROM (
+    SELECT 'raw_trade' AS table_name, symbol, event_time AS time, volume, price FROM raw_trade
+    UNION ALL BY NAME
+    SELECT 'stg_trade_1m' AS table_name, symbol, time_bucket AS time, total_volume AS volume,
+           close_price AS price, action
+    FROM ({STAGING_UPSERT})
+    UNION ALL BY NAME
+    SELECT 'fact_market_1m' AS table_name, symbol, ts AS time, total_volume AS volume,
+           close_price AS price, action
+    FROM ({FACT_REFRESH})
+    UNION ALL BY NAME
+    SELECT 'job_execution' AS table_name, symbol, time_bucket AS time, duration_ms
+    FROM job_execution)
+GROUP BY 1, 2, 3
+"""
