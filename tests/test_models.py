@@ -6,13 +6,14 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import at, data_folder, frame, rows_of, run_sql
 from tradebars.models import anomalies, capacity, tiers, volume
 from tradebars.operators import feed_audits
 from tradebars.queries import audits, models, telemetry
-from tradebars.schemas import FACT_MARKET_1M, FACT_MEASURES, STORED_FACT
+from tradebars.schemas import FACT_MARKET_1M, FACT_MEASURES, FEED_BAR, STORED_FACT
 from tradebars.sources.inputs import Inputs
 from tradebars.sources.revisions import Export
 
@@ -86,6 +87,33 @@ def test_planted_faults_are_the_suspect_bars(spark, tmp_path):
     assert suspects == [(30, "range"), (60, "volume"), (119, "move")]
 
 
+def test_a_spike_blames_its_own_bar_wherever_in_a_day_it_is(spark, tmp_path):
+    spikes = [0, 40, 60, 61, 79, 80, 159]
+    facts = []
+    for n in range(160):
+        # On the last of four days the price has rightly halved.
+        price = Decimal(f"50.0{n % 7}") / (2 if n >= 120 else 1) * (10 if n in spikes else 1)
+        time = at("09:00") + timedelta(days=n // 40, minutes=n % 40)
+        facts.append(fact(n, "A", str(price)) | {"ts": time})
+    scored = anomalies.learn_and_score(frame(spark, STORED_FACT, facts), str(tmp_path))
+    assert rows_of(scored.where("suspect"), "id") == [(n,) for n in spikes]
+
+
+def test_a_feed_is_screened_against_the_stored_facts(spark, tmp_path):
+    facts = frame(spark, STORED_FACT, [fact(n, "A") for n in range(30)])
+    bars = [fact(30, "a", "5"), fact(31, "a"), fact(32, "new")]
+    feed = frame(spark, FEED_BAR, [bar | {"bar_id": n} for n, bar in enumerate(bars)])
+    screened = anomalies.screen_feed(feed, facts, str(tmp_path))
+    assert rows_of(screened, "bar_id", "suspect") == [(0, True), (1, False), (2, False)]
+
+
+def test_a_tier_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(tiers, "_SEEDS", range(1))
+    alike = spark.range(3).select(array_to_vector(F.array(F.lit(1.0))).alias("features"))
+    with pytest.raises(RuntimeError, match="empty"):
+        tiers._fit(alike, 2)
+
+
 def test_a_duration_line_needs_two_sizes(spark):
     def fit(*examples):
         sized = frame(spark, "size int, duration_ms int", examples)

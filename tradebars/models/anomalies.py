@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebars.functions.times import day_of
+from tradebars.scratch import pin
 from tradebars.sources.revisions import Export
 
 # The signals, each with the least spread that is assumed, so that a symbol whose price hardly
 # ever moves does not raise an alarm at its first tick.
 MIN_SPREADS = {"move": 0.002, "range": 0.002, "volume": 0.5}
 
+# A close is compared with this many bars before and after it, also on other days.
+NEIGHBOURS = 4
+
 # A bar is suspect from this many spreads away from the median.
 SUSPECT_SCORE = 6.0
 
@@ -25,14 +29,17 @@ _SKETCH_ACCURACY = 2000
 def signals(facts: DataFrame) -> DataFrame:
     """Each bar's ``move``, ``range`` and ``volume`` on a log scale.
 
-    The move is from the day's previous close, or for the day's first bar from its own open.
+    The move is the close against the median close of the bars around it, its own included. A fault
+    or two cannot shift that median, so their neighbours stay healthy, and a price that changes for
+    good takes the median along.
     """
-    previous = F.lag("close_price").over(Window.partitionBy("symbol", day_of("ts")).orderBy("ts"))
-    return facts.select(
+    closes = F.sort_array(F.array_compact("closes"))
+    usual = F.get(closes, F.shiftright(F.size(closes), 1))
+    return _with_nearby_closes(facts).select(
         "id",
         "symbol",
         "ts",
-        _log_ratio(F.col("close_price"), F.coalesce(previous, "open_price")).alias("move"),
+        _log_ratio(F.col("close_price"), usual).alias("move"),
         _log_ratio(F.col("max_price"), F.col("min_price")).alias("range"),
         F.log1p("total_volume").alias("volume"),
     )
@@ -73,11 +80,42 @@ def score(bar_signals: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def learn_and_score(facts: DataFrame, model_folder: str) -> DataFrame:
     """Learn the profiles from ``facts``, save them, and score the same facts."""
-    bar_signals = signals(facts)
+    bar_signals = pin(signals(facts))
     profiles = Export(facts.sparkSession, model_folder).publish(learn_profiles(bar_signals))
     return score(bar_signals, profiles)
 
 
+def screen_feed(feed: DataFrame, facts: DataFrame, model_folder: str) -> DataFrame:
+    """Score a feed's bars before they are stored.
+
+    Profiles are learned from the facts and the feed together, so a symbol without facts has one.
+    """
+    offered = feed.withColumns({"id": F.col("bar_id"), "symbol": F.upper("symbol")})
+    stored = facts.join(offered, ["symbol", "ts"], "left_anti")
+    scored = learn_and_score(stored.unionByName(offered, allowMissingColumns=True), model_folder)
+    own = scored.join(offered, ["symbol", "ts"], "left_semi").select(*scored.columns)
+    return own.withColumnRenamed("id", "bar_id")
+
+
+def _with_nearby_closes(facts: DataFrame) -> DataFrame:
+    """Add ``closes``, those of each bar and of its neighbours as far as it has any.
+
+    The window covers one day, not a symbol's whole history. The few bars near the ends of each day
+    then find their missing neighbours among each other.
+    """
+
+    def around(*group: Column | str) -> Column:
+        window = Window.partitionBy(*group).orderBy("ts")
+        steps = range(-NEIGHBOURS, NEIGHBOURS + 1)
+        return F.array(*[F.lag("close_price", step).over(window) for step in steps])
+
+    daily = facts.withColumn("closes", around("symbol", day_of("ts")))
+    at_edge = F.exists("closes", lambda close: close.isNull())
+    edges = daily.where(at_edge).withColumn("across", around("symbol"))
+    filled = F.zip_with("closes", "across", lambda own, other: F.coalesce(own, other))
+    return daily.where(~at_edge).unionByName(edges.withColumn("closes", filled).drop("across"))
+
+
 def _log_ratio(price: Column, base: Column) -> Column:
     """One tick is added to both prices, so a price of 0 gives a large value and not null."""
     tick = 0.0001

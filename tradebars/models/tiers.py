@@ -14,7 +14,7 @@ TIERS = 4
 SCALING_SCHEMA = "feature string, mean double, deviation double"
 CENTRES_SCHEMA = "cluster int, activity double, size double, spread double"
 
-_SYMBOLS_PER_TASK = 200_000
+_TASKS = 4
 _MAX_ITERATIONS = 300
 _SEEDS = range(10)
 # The scaling is rounded so that the order in which tasks finish does not show in the result.
@@ -54,7 +54,7 @@ def cluster_symbols(facts: DataFrame, model_folder: str, tiers: int = TIERS) ->
         standard = [(F.col(x) - mean) / dev if dev else F.lit(0.0) for x, mean, dev in scaling]
         # The starting centres are sampled per task, so rows must reach the tasks the same way.
         placed = (
-            features.repartition(1 + points // _SYMBOLS_PER_TASK, "symbol")
+            features.repartition(_TASKS, "symbol")
             .sortWithinPartitions("symbol")
             .withColumn("features", array_to_vector(F.array(*standard)))
         )
@@ -75,5 +75,5 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+            return model
+    raise RuntimeError(f"each of {len(_SEEDS)} seeds left one of {clusters} clusters empty")

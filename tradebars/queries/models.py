@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradebars.models import anomalies, capacity, tiers, volume
 from tradebars.operators.jobs import read_attempts
-from tradebars.schemas import FACT_MARKET_1M, JOB_ATTEMPT, RAW_TRADE
+from tradebars.schemas import FACT_MARKET_1M, FEED_BAR, JOB_ATTEMPT, RAW_TRADE
 from tradebars.scratch import scratch_folder
 from tradebars.sources.inputs import Inputs
 from tradebars.sources.revisions import Export
@@ -38,3 +38,9 @@ def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every bar's price move, range and volume against its symbol's normal minute."""
     facts = Inputs(spark, folder).timed_facts()
     return anomalies.learn_and_score(facts, scratch_folder(spark, "anomaly-model"))
+
+
+def feed_bar_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the unscreened bars of a feed, so that faulty ones can be held back from the facts."""
+    inputs, model = Inputs(spark, folder), scratch_folder(spark, "anomaly-model")
+    return anomalies.screen_feed(inputs.read(FEED_BAR), inputs.timed_facts(), model)
