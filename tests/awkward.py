@@ -29,6 +29,7 @@ class AwkwardTables:
 
     def __init__(self, seed: int):
         self.draw = random.Random(seed)
+        self.made = {}
         self.pick = lambda *values: self.draw.choice(values)
         known = self.draw.sample(MINUTES, 16)
         self.time_ids = dict(zip(known, self.draw.sample(range(-5, 40), 16)))
@@ -37,7 +38,9 @@ class AwkwardTables:
         }
 
     def rows(self, spec: schemas.TableSpec) -> list[tuple]:
-        return list(getattr(self, spec.name)())
+        if spec.name not in self.made:
+            self.made[spec.name] = list(getattr(self, spec.name)())
+        return self.made[spec.name]
 
     def trade_request(self):
         for number in range(250):
@@ -55,6 +58,15 @@ class AwkwardTables:
             row = number, number // 60, published_at, event_id, symbol, Decimal(price), volume, time
             yield from [row] * self.pick(1, 1, 1, 2)
 
+    def trade_redelivery(self):
+        for message_id, batch_no, *rest in self.draw.choices(self.rows(schemas.TRADE_MESSAGE), k=50):
+            yield message_id, self.draw.randint(batch_no + 1, 3), *rest
+
+    def feed_bar(self):
+        keys = self.draw.sample([(symbol, ts) for symbol in LISTED for ts in MINUTES], 30)
+        for number, (symbol, ts) in enumerate(keys):
+            yield number, symbol.lower(), ts + timedelta(days=30), *self._measures(5)
+
     def raw_trade(self):
         for number in range(30, 200):
             time = self.pick(*MINUTES[6:]) + timedelta(milliseconds=self.pick(0, 30_000, 59_999))

@@ -28,6 +28,8 @@ INPUT_TABLES = (
     schemas.REQUEST_LOG,
     schemas.MONITOR_SNAPSHOT,
     schemas.METRIC_LINE,
+    schemas.TRADE_REDELIVERY,
+    schemas.FEED_BAR,
 )
 
 DAY = "2026-04-02"

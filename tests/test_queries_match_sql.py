@@ -1,8 +1,10 @@
-"""Every query that SQL can state returns the same rows as that SQL."""
+"""Every query has its documented columns, and the same rows as the SQL that states it."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +17,8 @@ SQL = {
     name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
     for name, query in QUERIES.items()
 }
+DOCUMENTED = (Path(__file__).parents[1] / "docs" / "columns.md").read_text()
+COLUMNS = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", DOCUMENTED, re.MULTILINE))
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +43,8 @@ def results(request, spark, folders):
     """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
 
     def run(name, tables):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        result = QUERIES[name](spark, folders[tables])
+        return ", ".join(map(" ".join, result.dtypes)), result.toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -47,7 +52,7 @@ def results(request, spark, folders):
         if "results" in item.fixturenames
     ]
     # The streams take longest, so they start first and the short queries fill the gaps.
-    cases.sort(key=lambda case: not case[0].startswith("stream_"))
+    cases.sort(key=lambda case: not case[0].startswith(("stream_", "queue_work")))
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases if os.path.isdir(folders[case[1]])}
     pool.shutdown(cancel_futures=True)
@@ -58,7 +63,8 @@ def results(request, spark, folders):
 def test_query_matches_its_sql(results, folders, name, tables):
     if (name, tables) not in results:
         pytest.skip(f"{folders[tables]} is absent")
-    rows = results[name, tables].result()
+    columns, rows = results[name, tables].result()
+    assert columns == COLUMNS[name]
     if SQL[name]:
         assert_same_rows(rows, run_sql(folders[tables], SQL[name]))
     else:
