@@ -41,7 +41,8 @@ def leaky(seed: int) -> tuple[list, list]:
         first = rng.choice([0, 0, rng.randrange(len(words) + 1)])
         quoted = rng.choice([" ", ", ", "_\n"]).join(words[first : first + rng.choice([9, 10, 50])])
         shouted = quoted.encode().upper().decode() if doc_id % 2 else quoted
-        rows.append((doc_id, f"{prose(rng, rng.randint(0, 8))} {shouted}. {prose(rng, doc_id % 3)}"))
+        before, after = prose(rng, rng.randint(0, 8)), prose(rng, doc_id % 3)
+        rows.append((doc_id, f"{before} {shouted}. {after}"))
     return [*rows, (5000, f"{prose(rng, 60_000)} {texts[6]}")], items
 
 
@@ -50,7 +51,7 @@ def test_matches_brute_force_also_with_a_full_bit_set(spark, monkeypatch, gram,
     monkeypatch.setattr(decontamination, "FILTER_BITS", filter_bits)
     rows, items = leaky(gram)
     found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), gram=gram)
-    actual = [(r.doc_id, r.n_words, list(map(tuple, r.hit_spans)), r.item_ids) for r in found.collect()]
+    actual = [(i, n, list(map(tuple, spans)), ids) for i, n, spans, ids in found.collect()]
     assert sorted(actual) == sorted((doc_id, *brute_force(text, items)) for doc_id, text in rows)
 
 
@@ -58,7 +59,7 @@ def test_rows_are_judged_by_their_own_text(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "b"), (None, "x a-b"), (None, "a"), (2, None)]
     table = corpus.with_clashes(documents(spark, rows))
     benchmark = corpus.with_clashes(documents(spark, [(7, "A b")], ITEMS))
-    found = [(r.doc_id, r.n_words, *r.item_ids) for r in find_contamination(table, benchmark).collect()]
+    found = [(i, n, *ids) for i, n, _, ids in find_contamination(table, benchmark).collect()]
     assert corpus.same_rows(found, [(1, 2, 7), (1, 2, 7), (1, 1), (None, 3, 7), (None, 1), (2, 0)])
     kept = drop_contaminated(table, benchmark).collect()
     assert corpus.same_rows([row[:2] for row in kept], [(1, "b"), (None, "a"), (2, None)])
@@ -68,4 +69,4 @@ def test_rows_are_judged_by_their_own_text(spark):
 def test_empty_tables(spark):
     some, benchmark = documents(spark, [(1, "a b")]), documents(spark, [(1, "a b")], ITEMS)
     assert find_contamination(some.limit(0), benchmark).collect() == []
-    assert list(map(tuple, find_contamination(some, benchmark.limit(0)).collect())) == [(1, 2, [], [])]
+    assert find_contamination(some, benchmark.limit(0)).collect() == [(1, 2, [], [])]

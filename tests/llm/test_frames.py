@@ -11,7 +11,7 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch,
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 2)
     monkeypatch.setattr(frames, "ROWS_PER_SALT", 10)
     rows = spark.range(300).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    table = frame(spark, "key long, name string", [(0, "hot"), (0, "too"), (4, "cold"), (5, "idle")])
+    table = frame(spark, "key long, name string", [(0, "a"), (0, "b"), (4, "c"), (5, "d")])
     joined = frames.look_up(rows, table, "key", F.col("id"), how)
     assert "salt" in corpus.plan_of(joined)
     assert corpus.same_rows(joined.collect(), rows.join(table, "key", how).collect())

@@ -58,7 +58,8 @@ def test_classes_and_links_match_brute_force(spark, monkeypatch, block_texts, br
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = families(3)
     kept = keep_one_per_class(corpus.with_clashes(documents(spark, rows))).collect()
-    assert sorted(row.doc_id for row in kept) == sorted({label for _, label, _ in brute_force(rows)})
+    classes = {label for _, label, _ in brute_force(rows)}
+    assert sorted(row.doc_id for row in kept) == sorted(classes)
     assert corpus.clashes_survive(kept)
 
 

@@ -17,7 +17,8 @@ WEIGHTS = {"big": 1, "mid": 2, "small": 5, "tiny": 5, "": 1, None: 2, "blank": 5
 
 def sourced() -> list[tuple]:
     rng = random.Random(9)
-    counts = {"big": 900, "mid": 120, "small": 60, "tiny": 1, "": 90, None: 200, "banned": 9, "new": 5}
+    counts = {"big": 900, "mid": 120, "small": 60, "tiny": 1, "": 90, None: 200}
+    counts |= {"banned": 9, "unweighted": 5}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(i, "w\t" * rng.randint(0, 40), source) for i, source in enumerate(sources)]
     return [*rows, (-1, None, "blank"), (-2, None, "big")]
@@ -41,7 +42,9 @@ def water_filled(sizes: dict, recipe: Recipe) -> dict:
     return targets
 
 
-@pytest.mark.parametrize("recipe, slot_bits", [(Recipe(), 12), (Recipe(1.25, 1.5), 2), (Recipe(9), 12)])
+@pytest.mark.parametrize(
+    "recipe, slot_bits", [(Recipe(), 12), (Recipe(1.25, 1.5), 2), (Recipe(9), 12)]
+)
 def test_targets_are_water_filled_and_met_to_half_a_document(spark, monkeypatch, recipe, slot_bits):
     monkeypatch.setattr(mixing, "SLOT_BITS", slot_bits)
     rows, sizes, taken = sourced(), Counter(), Counter()
@@ -63,7 +66,7 @@ def test_targets_are_water_filled_and_met_to_half_a_document(spark, monkeypatch,
 def test_the_mix_follows_the_allotment_and_only_the_seed_changes_it(spark):
     table = corpus.with_clashes(documents(spark, sourced(), SOURCED))
     weights = weights_of(spark, WEIGHTS)
-    planned = {(row.doc_id, i) for row in allot(table, weights).collect() for i in range(row.copies)}
+    planned = {(r.doc_id, i) for r in allot(table, weights).collect() for i in range(r.copies)}
     mixed = mix(table.repartition(5), weights)
     rows = mixed.collect()
     assert corpus.same_rows([(row.doc_id, row.epoch) for row in rows], planned)

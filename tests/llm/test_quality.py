@@ -20,7 +20,7 @@ def brute_force(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    repeated = len({i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(5)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -29,7 +29,8 @@ def brute_force(text: str | None) -> tuple:
 def test_measures_match_brute_force(spark):
     rng = random.Random(4)
     fifth = "a b c d e " + " ".join(map(str, range(40))) + " a b c d e"
-    extra = ["x\nx\n x\nx\r\n \n \nx", "<a> #*$%&| é", fifth, fifth.replace(" 7 ", " "), prose(rng, 70_000)]
+    extra = ["x\nx\n x\nx\r\n \n \nx", "<a> #*$%&| é", fifth, fifth.replace(" 7 ", " ")]
+    extra.append(prose(rng, 70_000))
     rows = corpus.patchwork(4) + [(None, text) for text in extra * 2]
     judged = judge_quality(documents(spark, rows), NEUTRAL)
     found = judged.select("doc_id", *MEASURES, "base_failed", ~judged.kept).collect()
@@ -43,7 +44,7 @@ def test_score_is_the_mean_log_ratio_of_tokens_and_pairs(spark):
         return [*tokens, *zip(tokens, tokens[1:])]
 
     rows = list(enumerate(["a b. c", "a b a", "a!! b!! d!!", ""]))
-    trusted, raw = (Counter(g for _, text in part for g in grams(text)) for part in (rows[:2], rows))
+    trusted, raw = (Counter(g for _, t in part for g in grams(t)) for part in (rows[:2], rows))
     scale = trusted.total() / raw.total()
     ratios = fit_log_ratios(documents(spark, rows[:2]), documents(spark, rows), smoothing=0.5)
     for row in judge_quality(documents(spark, rows), ratios).collect():

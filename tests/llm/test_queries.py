@@ -36,7 +36,8 @@ def test_query_matches_its_sql(spark, name):
             connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     found = getattr(queries, name)(spark, folder).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected.to_pylist())
 
 
@@ -71,12 +72,13 @@ def test_quality_rules(spark, folder, texts):
 
 def test_token_counts(spark, folder, texts):
     counts = dict(queries.token_counts(spark, folder).collect())
-    assert all(len(text.split()) <= counts[i] <= len(text.encode()) + 1 for i, text in texts.items())
+    assert all(len(t.split()) <= counts[i] <= len(t.encode()) + 1 for i, t in texts.items())
 
 
 def test_source_mix_is_about_as_large_as_the_corpus(spark, folder, texts):
     rows = queries.source_mix(spark, folder).collect()
-    assert {r.doc_id: r.size for r in rows} == {i: len(corpus.words_of(t)) for i, t in texts.items()}
+    sizes = {doc_id: len(corpus.words_of(text)) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
     assert sum(r.taken for r in rows) == pytest.approx(sum(r.size for r in rows), rel=0.1)
     assert all(row.taken <= 3 * row.size for row in rows)
 
@@ -84,4 +86,4 @@ def test_source_mix_is_about_as_large_as_the_corpus(spark, folder, texts):
 def test_warc_round_trip(spark, folder):
     pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
     found = queries.warc_round_trip(spark, folder).select("page_id", "payload_bytes").collect()
-    assert corpus.same_rows(found, [(page["page_id"], len(page["html"].encode())) for page in pages])
+    assert corpus.same_rows(found, [(p["page_id"], len(p["html"].encode())) for p in pages])

@@ -15,7 +15,8 @@ def assert_exact(found: list, rows: list[tuple], window: int) -> None:
     by_id = {row.doc_id: row for row in found}
     for (doc_id, text), own, gone in zip(rows, words, corpus.covered_by_repeats(words, window)):
         row = by_id[doc_id]
-        assert (row.n_words, list(map(tuple, row.removed_spans))) == (len(own), corpus.runs_of(gone))
+        assert row.n_words == len(own)
+        assert list(map(tuple, row.removed_spans)) == corpus.runs_of(gone)
         assert words_of(row.text) == [word for i, word in enumerate(own) if i not in gone]
         assert gone or row.text == text
 

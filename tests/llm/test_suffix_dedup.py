@@ -62,7 +62,8 @@ def test_matches_stop_at_documents_and_cut_characters_leave_the_text(spark):
 
 
 def test_repeated_rows_and_null_or_shared_ids(spark):
-    rows = [(1, "abcdef"), (1, "abcdef"), (1, "uvwxyz"), (None, "+abcd"), (None, None), (2, "wxyz.")]
+    rows = [(1, "abcdef"), (1, "abcdef"), (1, "uvwxyz")]
+    rows += [(None, "+abcd"), (None, None), (2, "wxyz.")]
     found = remove_repeated_bytes(documents(spark, rows), 4).select("doc_id", "text").collect()
     assert corpus.same_rows(found, [*rows[:3], (None, "+"), (None, None), (2, ".")])
 

@@ -30,7 +30,9 @@ def library_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
 # Few letters and whole scores make many paths tie.
 @settings(deadline=None, max_examples=500)
 @given(
-    st.dictionaries(st.text("abé▁", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.dictionaries(
+        st.text("abé▁", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1
+    ),
     st.text("abé▁😀", max_size=14),
     st.booleans(),
 )
@@ -58,7 +60,8 @@ def test_whole_texts_count_as_in_a_unigram_tokenizer(spark, model_path):
 
 
 def test_sentences_count_as_in_sentencepiece(model_path):
-    unigram = sentencepiece.SentencePieceProcessor(model_proto=Path(model_path).read_bytes() + AS_UNIGRAM)
+    proto = Path(model_path).read_bytes() + AS_UNIGRAM
+    unigram = sentencepiece.SentencePieceProcessor(model_proto=proto)
     counter, rng = UnigramCounter.of(unigram), random.Random(6)
     for text in (prose(rng, 30) for _ in range(200)):
         assert counter.count(unigram.normalize(text)) == len(unigram.encode(text))

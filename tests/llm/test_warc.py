@@ -33,7 +33,8 @@ def archives(folder) -> dict[str, bytes]:
 @pytest.mark.parametrize("least", [0, 5])
 def test_round_trip(spark, tmp_path, least):
     rows, folder = pages(), str(tmp_path / "an archive")
-    write_warc(corpus.with_clashes(documents(spark, rows, PAGES)), folder, Layout(min_revisit_bytes=least))
+    table = corpus.with_clashes(documents(spark, rows, PAGES))
+    write_warc(table, folder, Layout(min_revisit_bytes=least))
     records = read_warc(spark, folder).collect()
     found, first = {row.page_id: row for row in records}, {}
     assert len(records) == len(rows)
@@ -53,7 +54,8 @@ def test_files_are_sorted_rolled_and_the_same_on_every_run(spark, tmp_path):
     write_warc(documents(spark, rows[::-1], PAGES).repartition(7), f"{tmp_path}/b", SMALL_FILES)
     written = archives(tmp_path / "a")
     assert written == archives(tmp_path / "b")
-    assert {e.file: e.sha256 for e in manifest} == {n: hashlib.sha256(c).hexdigest() for n, c in written.items()}
+    digests = {name: hashlib.sha256(content).hexdigest() for name, content in written.items()}
+    assert {entry.file: entry.sha256 for entry in manifest} == digests
     assert {entry.shard for entry in manifest} == {0, 1, 2, 3} and len(manifest) > 8
 
     keys, places = [], {(entry.shard, entry.part) for entry in manifest}
@@ -63,7 +65,8 @@ def test_files_are_sorted_rolled_and_the_same_on_every_run(spark, tmp_path):
         while rest:
             assert entry.bytes - len(rest) < 5000
             member = zlib.decompressobj(31)
-            url, page_id = re.search(rb"URI: (\S+).*?Page-ID: (\S+)", member.decompress(rest), re.S).groups()
+            record = member.decompress(rest)
+            url, page_id = re.search(rb"URI: (\S+).*?Page-ID: (\S+)", record, re.S).groups()
             keys.append((url.decode(), int(page_id)))
             rest = member.unused_data
     assert keys == sorted((url, page_id) for page_id, url, _ in rows)
