@@ -143,8 +143,8 @@ RECOGNIZERS = (
         opposing=("placeholder", "dummy"),
     ),
     Recognizer(
-        "password",
-        r"(?=[pPsSaA])(?<![A-Za-z])(?i:password|passwd|secret|api_?key) ?[=:] ?\S{6,}+",
+        "secret",
+        r"(?=[pPsStTaA])(?<![A-Za-z])(?i:password|passwd|secret|token|api_?key) ?[=:] ?\S{6,}+",
         0.6,
         lambda match: match.rlike("[0-9]"),
         supporting=("login", "user", "username"),
