@@ -59,7 +59,8 @@ class AwkwardTables:
             yield from [row] * self.pick(1, 1, 1, 2)
 
     def trade_redelivery(self):
-        for message_id, batch_no, *rest in self.draw.choices(self.rows(schemas.TRADE_MESSAGE), k=50):
+        messages = self.rows(schemas.TRADE_MESSAGE)
+        for message_id, batch_no, *rest in self.draw.choices(messages, k=50):
             yield message_id, self.draw.randint(batch_no + 1, 3), *rest
 
     def feed_bar(self):

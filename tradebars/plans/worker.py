@@ -129,7 +129,7 @@ def run_jobs(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> W
     while done.retries.adds_rows:
         retries += 1
         again = replace(run, name=f"{run.name}-retry-{retries}", at=done.finished_at)
-        failed = enqueue(warehouse.taken, done.retries.added, again)
+        failed = done.retries.added.withColumn("queued_at", time_literal(again.at))
         last = _try_once(warehouse, failed, done.days, again, rules)
         builds = done.builds.join(last.builds, BUCKET, "left_anti").unionByName(last.builds)
         done = replace(last, jobs=done.jobs, builds=builds, facts=done.facts + last.facts)
@@ -156,11 +156,11 @@ def work_off_queue(
 
 
 def job_histories(warehouse: Warehouse) -> DataFrame:
-    """Per job: the batches of its first and last attempt, its state, and the ``trades`` it saw."""
+    """Per job of a stream: the first and last batch that tried it, its state and its ``trades``."""
     tried = warehouse.taken.read().groupBy("job_id", *BUCKET).agg(
         F.min("batch_no").alias("batch_no"),
         F.max("batch_no").alias("last_batch_no"),
-        F.max_by("run", F.struct("batch_no", "queued_at")).alias("run"),
+        F.max_by("run", "batch_no").alias("run"),
     )
     built = tried.join(warehouse.builds.read(), ["run", *BUCKET])
     trades = F.zeroifnull("event_count").cast("bigint").alias("trades")

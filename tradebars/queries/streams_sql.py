@@ -134,7 +134,8 @@ held AS (
     QUALIFY row_number() OVER (PARTITION BY last_round, event_id ORDER BY message_id DESC) = 1),
 outcomes AS (
     SELECT *, trades IS NULL OR {IS_LISTED}
-        OR last_round >= 5 AND symbol IN (SELECT symbol FROM messages WHERE batch_no < 5) AS succeeds
+        OR last_round >= 5 AND symbol IN (SELECT symbol FROM messages WHERE batch_no < 5)
+        AS succeeds
     FROM tries LEFT JOIN (SELECT *, count(*) AS trades FROM held GROUP BY ALL)
     USING (last_round, symbol, time_bucket))
 SELECT batch_no, symbol, time_bucket, if(succeeds, 'SUCCESS', 'FAILED') AS status,

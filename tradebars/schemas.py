@@ -218,7 +218,7 @@ JOB_QUEUE = TableSpec(
     optional=("batch_no",),
     day_column="queued_at",
 )
-# The jobs at which a run makes one attempt, fixed at its start.
+# The jobs that a run has taken on, fixed at its start.
 JOB_TAKEN = replace(JOB_QUEUE, name="job_taken")
 BAR_BUILD = TableSpec(
     "bar_build",

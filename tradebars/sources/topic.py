@@ -53,7 +53,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append those of ``messages``, one row per source and id, that the topic lacks.
 
-        If it holds another trade under the source and id of one, nothing is appended and this fails.
+        If it holds another trade under one of their identities, nothing is appended and this fails.
         """
         records = encode(messages)
         lowest, highest = records.agg(F.min("message_id"), F.max("message_id")).first()
