@@ -2,13 +2,15 @@
 
 There is about one hash per word, too many to shuffle as a row each. A task gathers a pack of
 them, settles the repeats within the pack, and sends each distinct hash once, in one row per hash
-bucket. Spark brings each bucket together, where the hashes are counted again. A passage that a
-third of the corpus shares thus reaches its bucket once per pack, and the number of buckets grows
-with the corpus so that their size does not.
+bucket. Spark brings each bucket together, where the hashes are counted again, and the places found
+travel back to their documents packed in the same way. A passage that a third of the corpus shares
+reaches its bucket once per pack, and the number of buckets grows with the corpus so that their
+size does not.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.llm.arrays import lists, opens_run, run_heads, tied
-from tradebars.llm.frames import named, shuffle_partitions, text_of, wrap
+from tradebars.llm.frames import BROADCAST_ROWS, named, shuffle_partitions, text_of, wrap
 from tradebars.llm.hashing import mix
 from tradebars.llm.texts import Texts, blocks
 
@@ -26,7 +28,8 @@ HASHES_PER_BUCKET = 2_000_000
 LAST_ID = 2**63 - 1
 
 DOCUMENT = ["doc", "variant"]
-PACKED = "bucket long, settled boolean, hashes binary, places binary"
+# Without hashes, a row holds places that are already known to recur, in their document's bucket.
+PACKED = "bucket long, marks long, hashes binary, places binary"
 
 # Gives the marked places in a block of texts: row, start, 64 bits of hash and 32 more.
 Marker = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -56,6 +59,12 @@ class Corpus:
     def texts(self) -> DataFrame:
         return self.rows.select(*DOCUMENT, "text")
 
+    def with_spans(self, removals: DataFrame) -> DataFrame:
+        """``row`` and its document's ``spans``, which are broadcast if they are counted as few."""
+        (count,) = removals.agg(F.sum(F.size("spans"))).first()
+        side = F.broadcast(removals) if (count or 0) <= BROADCAST_ROWS else removals
+        return self.rows.drop("text").join(side, DOCUMENT, "left")
+
 
 class Occurrences(NamedTuple):
     key: np.ndarray
@@ -75,28 +84,35 @@ def recurring(corpus: Corpus, mark: Marker, bytes_per_mark: int, with_first: boo
     without any has no row. ``bytes_per_mark`` is how close marks may lie, and sizes the buckets.
     """
     expected = corpus.text_bytes // bytes_per_mark
-    buckets = max(4 * shuffle_partitions(corpus.rows), expected // HASHES_PER_BUCKET)
+    homes = max(shuffle_partitions(corpus.rows), expected // (2 * HASHES_PER_BUCKET))
+    buckets = 2 * homes
+
+    def send_home(found: Occurrences) -> pa.RecordBatch:
+        found = found.take(np.argsort(found.doc, kind="stable"))
+        return _encode(found, mix(found.doc ^ found.variant) % homes, with_hashes=False)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in _packs(batches, mark):
             found, redundant = _count(pack, with_first)
-            distinct = np.delete(np.arange(len(pack.key)), redundant)
-            yield from _encode(pack, distinct, pack.key[distinct] % buckets, settled=False)
-            home = mix(pack.doc[found] ^ pack.variant[found]) % buckets
-            yield from _encode(pack, found, home, settled=True)
+            yield send_home(pack.take(found))
+            distinct = pack.take(np.delete(np.arange(len(pack.key)), redundant))
+            yield _encode(distinct, distinct.key % buckets, with_hashes=True)
 
     def count_bucket(rows: pa.Table) -> pa.Table:
-        settled = rows["settled"].to_numpy()
-        sent = _decode(rows.filter(~settled))
-        found = sent.take(_count(sent, with_first)[0])
-        return _by_document(_together([found, _decode(rows.filter(settled))]))
+        sent = _decode(rows.filter(rows["hashes"].is_valid()))
+        known = _decode(rows.filter(rows["hashes"].is_null()))
+        found = _together([sent.take(_count(sent, with_first)[0]), known])
+        return pa.Table.from_batches([send_home(found)])
+
+    def gather(rows: pa.Table) -> pa.Table:
+        return _by_document(_decode(rows))
 
     return (
         corpus.texts.mapInArrow(send, PACKED)
         .groupBy("bucket")
-        .applyInArrow(count_bucket, "doc long, variant long, starts array<int>")
-        .groupBy(*DOCUMENT)
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .applyInArrow(count_bucket, PACKED)
+        .groupBy("bucket")
+        .applyInArrow(gather, "doc long, variant long, starts array<int>")
     )
 
 
@@ -132,28 +148,30 @@ def _count(marks: Occurrences, with_first: bool) -> tuple[np.ndarray, np.ndarray
     return np.sort(rows[found]), rows[~earliest]
 
 
-def _encode(
-    marks: Occurrences, rows: np.ndarray, bucket: np.ndarray, settled: bool
-) -> Iterator[pa.RecordBatch]:
+def _encode(marks: Occurrences, bucket: np.ndarray, with_hashes: bool) -> pa.RecordBatch:
     """One row per bucket. Places are stored byte plane by byte plane, which compresses well."""
-    if not len(rows):
-        return
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
-    heads = np.flatnonzero(opens_run(bucket[order]))
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bounds = np.append(np.flatnonzero(opens_run(bucket[order])), len(order))
     hashes, places = [], []
-    for own in np.split(rows[order], heads[1:]):
-        key, check, doc, variant, start = marks.take(own)
+    for first, last in pairwise(bounds):
+        key, check, doc, variant, start = marks.take(order[first:last])
         numbers = np.column_stack((np.diff(doc, prepend=0), variant, start))
         places.append(pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
-        hashes.append(bytes(12 * len(own)) if settled else key.tobytes() + check.tobytes())
-    columns = [bucket[order[heads]].astype(np.int64), [settled] * len(heads), hashes, places]
-    yield pa.record_batch(columns, ["bucket", "settled", "hashes", "places"])
+        hashes.append(key.tobytes() + check.tobytes() if with_hashes else None)
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
+            "marks": np.diff(bounds),
+            "hashes": pa.array(hashes, pa.binary()),
+            "places": pa.array(places, pa.binary()),
+        }
+    )
 
 
 def _decode(rows: pa.Table) -> Occurrences:
     parts = []
-    for hashes, places in zip(rows["hashes"].to_pylist(), rows["places"].to_pylist()):
-        n = len(hashes) // 12
+    for n, hashes, places in zip(*rows.select(["marks", "hashes", "places"]).to_pydict().values()):
+        hashes = hashes or bytes(12 * n)
         planes = np.frombuffer(pa.decompress(places, 24 * n, "zstd"), np.uint8).reshape(24, n)
         steps, variant, start = planes.T.copy().view(np.int64).T
         key, check = np.frombuffer(hashes, np.uint64, n), np.frombuffer(hashes, np.uint32, n, 8 * n)

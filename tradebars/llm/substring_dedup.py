@@ -51,9 +51,8 @@ def remove_repeated_windows(
     removals = settle(repeats.select(*DOCUMENT, intervals("starts").alias("spans")))
 
     text = F.col("row")[text_col].cast("string")
-    rows = corpus.rows.drop("text").join(removals, DOCUMENT, "left")
     return unwrap(
-        rows.withColumn("located", locate(text, "spans")),
+        corpus.with_spans(removals).withColumn("located", locate(text, "spans")),
         {
             text_col: F.when(F.col("spans").isNull(), text).otherwise(
                 F.array_join(pieces_outside(text, F.col("located.byte_spans")), "")

@@ -70,7 +70,7 @@ def remove_repeated_bytes(
     kept = pieces_outside(text, F.col("spans"))
     mended = F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
     return unwrap(
-        corpus.rows.drop("text").join(removals, DOCUMENT, "left"),
+        corpus.with_spans(removals),
         {
             text_col: F.when(untouched, text).otherwise(F.array_join(mended, "")),
             "n_bytes": F.octet_length(whole).cast("long"),
