@@ -2,7 +2,7 @@
 
 A run makes one attempt at all of its jobs together, in these writes::
 
-    taken -> ledger -> builds -> staging          -> attempts -> ledger, retries, dead letters
+    taken -> ledger -> builds -> staging          -> attempts -> retries -> ledger, dead letters
                               -> minutes -> facts -> notices  -> serving table
 
 Every write reads what an earlier one stored, so a run that is started again after a stop carries on
@@ -55,8 +55,8 @@ class Rules:
 class WorkDone:
     """Jobs that have run, the days of their buckets, and what came of them.
 
-    ``builds`` has each bucket's last result, ``facts`` the writes that changed the fact table, and
-    ``retries`` the last write of retry messages.
+    ``builds`` has each bucket's last result, ``facts`` the writes that changed the fact table,
+    ``attempts`` what was logged, and ``retries`` the last write of retry messages.
     """
 
     warehouse: Warehouse
@@ -64,9 +64,20 @@ class WorkDone:
     days: list[str]
     builds: DataFrame
     facts: list[Changes]
+    attempts: DataFrame
     retries: Changes
     finished_at: datetime
 
+    def followed_by(self, retry: "WorkDone") -> "WorkDone":
+        """This work and a later attempt at some of its jobs, as one."""
+        return replace(
+            retry,
+            jobs=self.jobs,
+            builds=self.builds.join(retry.builds, BUCKET, "left_anti").unionByName(retry.builds),
+            facts=self.facts + retry.facts,
+            attempts=self.attempts.union(retry.attempts),
+        )
+
     def per_bucket(self) -> DataFrame:
         """Each bucket's ``action``, with its staging bar and its fact as they are now."""
         key = ["symbol", "ts AS time_bucket"]
@@ -115,25 +126,19 @@ def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
 
 
 def attempt(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
-    """Take ``jobs``, store them as running, and try each once."""
-    taken = enqueue(warehouse.taken, jobs, run)
-    days = warehouse.ledger.days_of(taken)
-    running, step = lifecycle.running_entries(taken, run.at), f"{run.name}-start"
-    warehouse.ledger.merge(running, on_update=lifecycle.LEDGER_START, days=days, step=step)
-    return _try_once(warehouse, taken, days, run, rules)
+    """Try each of ``jobs`` once."""
+    return _conclude(_start(warehouse, jobs, run, rules), run)
 
 
 def run_jobs(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
     """Try ``jobs``, and those that fail again from their retry messages, until all have ended."""
-    done, retries = attempt(warehouse, jobs, run, rules), 0
+    done, retries = _start(warehouse, jobs, run, rules), 0
     while done.retries.adds_rows:
         retries += 1
         again = replace(run, name=f"{run.name}-retry-{retries}", at=done.finished_at)
         failed = done.retries.added.withColumn("queued_at", time_literal(again.at))
-        last = _try_once(warehouse, failed, done.days, again, rules)
-        builds = done.builds.join(last.builds, BUCKET, "left_anti").unionByName(last.builds)
-        done = replace(last, jobs=done.jobs, builds=builds, facts=done.facts + last.facts)
-    return done
+        done = done.followed_by(_try_once(warehouse, failed, done.days, again, rules))
+    return _conclude(done, run)
 
 
 def waiting_retries(warehouse: Warehouse) -> DataFrame:
@@ -180,6 +185,15 @@ def _once_each(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*JOB_FIELDS).agg(F.max("retry_count").alias("retry_count"))
 
 
+def _start(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
+    """Take the jobs, store them as running, and make the first attempt."""
+    taken = enqueue(warehouse.taken, jobs, run)
+    days = warehouse.ledger.days_of(taken)
+    running, step = lifecycle.running_entries(taken, run.at), f"{run.name}-start"
+    warehouse.ledger.merge(running, on_update=lifecycle.LEDGER_START, days=days, step=step)
+    return _try_once(warehouse, taken, days, run, rules)
+
+
 def _try_once(
     warehouse: Warehouse, jobs: DataFrame, days: list[str], run: Run, rules: Rules
 ) -> WorkDone:
@@ -193,27 +207,31 @@ def _try_once(
     facts = None if bars.isEmpty() else store_bars(warehouse, bars, run, rules.mode, days)
     finished_at = run.at + timedelta(milliseconds=round(1000 * (monotonic() - began)))
     made = lifecycle.attempts_for(jobs, builds, run.at, finished_at)
-    retries, _ = together(
+    logged, _ = together(
         warehouse.spark,
-        lambda: _record(warehouse, made, run, days),
+        lambda: _log(warehouse, made, run),
         lambda: serving.follow(warehouse, facts, run),
     )
-    return WorkDone(warehouse, jobs, days, builds, [facts] if facts else [], retries, finished_at)
+    return WorkDone(warehouse, jobs, days, builds, [facts] if facts else [], *logged, finished_at)
 
 
-def _record(warehouse: Warehouse, made: DataFrame, run: Run, days: list[str]) -> Changes:
-    """Log attempts and update the ledger. Their jobs' messages and letters give way to new ones."""
+def _log(warehouse: Warehouse, made: DataFrame, run: Run) -> tuple[DataFrame, Changes]:
+    """Log attempts, and put the retry messages that they cause in place of those they answer."""
     numbered = warehouse.attempts.with_ids(made, order=["job_id", "retry_count"])
     attempts = lifecycle.read_attempts(warehouse.attempts.append(numbered, step=run.name).added)
-    routed = lifecycle.route_attempts(attempts)
+    answered = warehouse.retries.read().join(attempts, "job_id", "left_semi")
+    caused = lifecycle.retry_messages(lifecycle.route_attempts(attempts))
+    return attempts, warehouse.retries.swap(answered, caused, step=run.name)
 
-    def renew(table: Table, rows: DataFrame) -> Changes:
-        return table.swap(table.read().join(attempts, "job_id", "left_semi"), rows, step=run.name)
 
-    retries, _, _ = together(
+def _conclude(done: WorkDone, run: Run) -> WorkDone:
+    """Update the ledger, and keep a dead letter for just the jobs that died."""
+    warehouse = done.warehouse
+    old_letters = warehouse.dead_letters.read().join(done.jobs, "job_id", "left_semi")
+    new_letters = lifecycle.dead_letters(lifecycle.route_attempts(done.attempts))
+    together(
         warehouse.spark,
-        lambda: renew(warehouse.retries, lifecycle.retry_messages(routed)),
-        lambda: renew(warehouse.dead_letters, lifecycle.dead_letters(routed)),
-        lambda: update_ledger(warehouse, attempts, run, days),
+        lambda: update_ledger(warehouse, done.attempts, run, done.days),
+        lambda: warehouse.dead_letters.swap(old_letters, new_letters, step=run.name),
     )
-    return retries
+    return done
