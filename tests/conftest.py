@@ -1,27 +1,43 @@
+import multiprocessing
+import os
+from collections import defaultdict
+from concurrent.futures import ProcessPoolExecutor
+
 import pytest
 
-from tests.support import frame
+from tests.background import TABLE_SETS, run_queries, table_folder
+from tests.support import frame, small_session
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import add_symbols
-from tradebars.session import build_session
 from tradebars.sources.warehouse import Warehouse
 
 
+def compares_a_query(item: pytest.Function) -> bool:
+    return item.originalname == "test_query_matches_its_sql"
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=compares_a_query)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, tmp_path_factory):
+    """Starts the selected queries before the first test; their results are compared last."""
+    selected, runs = defaultdict(list), {}
+    for item in filter(compares_a_query, request.session.items):
+        selected[item.callspec.params["tables"]].append(item.callspec.params["name"])
+    with ProcessPoolExecutor(len(TABLE_SETS), multiprocessing.get_context("spawn")) as pool:
+        for tables, names in selected.items():
+            scratch = tmp_path_factory.mktemp(tables)
+            if os.path.isdir(folder := table_folder(tables, scratch)):
+                runs[tables] = folder, pool.submit(run_queries, names, folder, scratch)
+        yield runs
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        # A zone with daylight saving, so that any dependence on the session's zone shows.
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=400m",
-    }
-    session = build_session("tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    with small_session(tmp_path_factory.mktemp("catalog")) as session:
+        yield session
 
 
 @pytest.fixture

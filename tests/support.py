@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tradebars import schemas
+from tradebars.session import build_session
 
 INPUT_TABLES = (
     schemas.TRADE_REQUEST,
@@ -35,6 +37,24 @@ INPUT_TABLES = (
 DAY = "2026-04-02"
 
 
+def small_session(catalog: Path) -> SparkSession:
+    """A session for many short jobs, which the quick compiler alone serves best."""
+    jvm = "-XX:+UseSerialGC -Xmn256m -XX:MetaspaceSize=400m"
+    compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, so that any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(catalog),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": f"{jvm} {compiler}",
+    }
+    session = build_session("tests", "local[4]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def at(time: str) -> datetime:
     """A time of day on ``DAY``, or a whole ISO time."""
     return datetime.fromisoformat(time if "T" in time else f"{DAY}T{time}")

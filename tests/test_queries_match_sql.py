@@ -1,16 +1,13 @@
 """Every query has its documented columns, and the same rows as the SQL that states it."""
 
-import os
 import re
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward import AwkwardTables
-from tests.support import INPUT_TABLES, arrow_table, assert_same_rows, data_folder, run_sql
+from tests.background import TABLE_SETS
+from tests.support import assert_same_rows, run_sql
 from tradebars.queries.catalog import QUERIES
 
 SQL = {
@@ -21,51 +18,17 @@ DOCUMENTED = (Path(__file__).parents[1] / "docs" / "columns.md").read_text()
 COLUMNS = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", DOCUMENTED, re.MULTILINE))
 
 
-@pytest.fixture(scope="module")
-def folders(tmp_path_factory):
-    def written(name, rows_for):
-        folder = tmp_path_factory.mktemp(name)
-        for spec in INPUT_TABLES:
-            rows = arrow_table(spec.schema, rows_for(spec))
-            pq.write_table(rows, folder / f"{spec.name}.parquet")
-        return str(folder)
-
-    return {
-        "regular": data_folder("sf0.01"),
-        "odd": data_folder("odd"),
-        "awkward": written("awkward", AwkwardTables(seed=1).rows),
-        "empty": written("empty", lambda spec: []),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
-
-    def run(name, tables):
-        result = QUERIES[name](spark, folders[tables])
-        return ", ".join(map(" ".join, result.dtypes)), result.toArrow()
-
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "results" in item.fixturenames
-    ]
-    # The streams take longest, so they start first and the short queries fill the gaps.
-    cases.sort(key=lambda case: not case[0].startswith(("stream_", "queue_work")))
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases if os.path.isdir(folders[case[1]])}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["regular", "odd", "awkward", "empty"])
-def test_query_matches_its_sql(results, folders, name, tables):
-    if (name, tables) not in results:
-        pytest.skip(f"{folders[tables]} is absent")
-    columns, rows = results[name, tables].result()
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_query_matches_its_sql(query_runs, name, tables):
+    if tables not in query_runs:
+        pytest.skip(f"the {tables} tables are absent")
+    folder, results = query_runs[tables]
+    if isinstance(outcome := results.result()[name], Exception):
+        raise outcome
+    columns, rows = outcome
     assert columns == COLUMNS[name]
     if SQL[name]:
-        assert_same_rows(rows, run_sql(folders[tables], SQL[name]))
+        assert_same_rows(rows, run_sql(folder, SQL[name]))
     else:
         assert (rows.num_rows == 0) == (tables == "empty")

@@ -89,7 +89,7 @@ def time_asof_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_bars_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Build the serving table of each symbol's newest bars and return it."""
-    return _serving_table(Inputs(spark, folder))
+    return _serving_table(Inputs(spark, folder)).drop("total_rows")
 
 
 def latest_bars_refresh(spark: SparkSession, folder: str) -> DataFrame:
