@@ -138,7 +138,7 @@ def stream(
     else:
         drain(writer)
         if not land_only:
-            loads.finish_retries(warehouse, Run(), fact_mode)
+            loads.finish_retries(warehouse, fact_mode)
 
 
 def work(warehouse: Warehouse, run: Run, fact_mode: FactMode) -> None:

@@ -43,10 +43,15 @@ def load_batch(
     return worker.attempt(warehouse, due, run, Rules(mode, drop_empty=True))
 
 
-def finish_retries(warehouse: Warehouse, run: Run, mode: FactMode = FactMode.REFRESH) -> None:
-    """After a stream has ended, retry the jobs that were waiting for its next batch."""
-    waiting = worker.waiting_retries(warehouse)
-    if not waiting.isEmpty():
+def finish_retries(warehouse: Warehouse, mode: FactMode = FactMode.REFRESH) -> None:
+    """After a stream has ended, retry the jobs that were waiting for its next batch.
+
+    The run is named after the stream's last batch, so calling this again finishes a stopped one.
+    """
+    last_batch = max((revision.number for revision in warehouse.queue.revisions.all()), default=0)
+    run, waiting = Run(f"after-batch-{last_batch}"), worker.waiting_retries(warehouse)
+    begun = any(revision.step == run.name for revision in warehouse.taken.revisions.all())
+    if begun or not waiting.isEmpty():
         worker.run_jobs(warehouse, waiting, run, Rules(mode, drop_empty=True))
 
 

@@ -44,7 +44,7 @@ def stream_warehouse_refresh(
         in_order(inputs.read(TRADE_MESSAGE), "message_id", deliveries),
         lambda messages, checkpoint: loads.load_stream(messages, warehouse, checkpoint),
     )
-    finish_retries(warehouse, Run())
+    finish_retries(warehouse)
     return written_facts(warehouse).select("symbol", "ts", *FACT_MEASURES)
 
 

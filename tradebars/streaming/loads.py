@@ -80,9 +80,9 @@ def replay_batches(
 ) -> None:
     """Stream stored messages one ``batch_no`` at a time, with facts inserted once.
 
-    A number without messages is a pause in which only the waiting retries run, and such pauses
-    follow the last batch until no job waits. ``before`` is called with each number first. A replay
-    that was stopped is finished by starting it again with the same ``folder``.
+    A number without messages is a pause in which only the waiting retries run, and enough pauses
+    follow the last batch for every job to end. ``before`` is called with each number first. A
+    replay that was stopped is finished by starting it again with the same ``folder``.
     """
     spark, mode, numbers = warehouse.spark, FactMode.INSERT_ONCE, batch_numbers(messages)
     for number in sorted({first + wait for first in numbers for wait in range(MAX_RETRIES + 1)}):
