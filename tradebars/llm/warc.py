@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tradebars.llm.frames import digest_of, look_up, named, settle, shuffle_partitions, text_of
 from tradebars.llm.warc_records import RECORD, decode_records, encode_record
 from tradebars.sources import files
+from tradebars.sources.revisions import Export, Revisions
 
 SAMPLES_PER_SHARD = 32
 BOUND_BYTES = 512
@@ -72,7 +73,7 @@ def write_warc(
     first. Other columns are ignored. No rows give an empty manifest.
     """
     spark = pages.sparkSession
-    if files.exists(spark, f"{folder}/manifest/_SUCCESS"):
+    if Revisions(spark, _manifest(spark, folder).folder).current():
         raise FileExistsError(f"{folder} already holds an archive")
     records = _records(pages, named(id_col).cast("long"), text_of(url_col), text_of(html_col))
     index = settle(records.select("sort_key", "identity", "page_id", "content", "size"))
@@ -87,6 +88,7 @@ def write_warc(
         return pa.array([bisect_right(bounds.value, key) for key in keys.to_pylist()], pa.int32())
 
     address = files.qualified(spark, folder)
+    manifest_schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -94,7 +96,6 @@ def write_warc(
             entries = list(_write_shard(address, shard, _members(own, layout), layout))
             yield pa.RecordBatch.from_pylist(entries, manifest_schema)
 
-    manifest_schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
     ranged = (
         linked.withColumn("payload", F.when(stored, F.col("payload")))
         .withColumn("shard", shard_of("sort_key"))
@@ -102,15 +103,12 @@ def write_warc(
         .sortWithinPartitions("sort_key", "identity")
         .drop("sort_key", "content")
     )
-    ranged.mapInArrow(write, MANIFEST).write.mode("append").json(f"{folder}/manifest")
-    return read_manifest(spark, folder)
+    return _manifest(spark, folder).publish(ranged.mapInArrow(write, MANIFEST))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a committed archive."""
-    if not files.exists(spark, f"{folder}/manifest/_SUCCESS"):
-        raise FileNotFoundError(f"{folder} holds no committed archive")
-    return spark.read.schema(MANIFEST).json(f"{folder}/manifest").distinct()
+    """One row per file of an archive. Raises FileNotFoundError if none has been committed."""
+    return _manifest(spark, folder).read(MANIFEST)
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -138,6 +136,10 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return manifest.repartition(shuffle_partitions(manifest), "file").mapInArrow(read, columns)
 
 
+def _manifest(spark: SparkSession, folder: str) -> Export:
+    return Export(spark, f"{folder}/manifest", "json")
+
+
 def _records(pages: DataFrame, page_id: Column, url: Column, html: Column) -> DataFrame:
     """``content`` stands for the payload and ``identity`` for the whole row."""
     rows = pages.select(page_id, url.cast("binary"), html.cast("binary"))
@@ -186,7 +188,7 @@ def _members(pages: Iterable[dict], layout: Layout) -> Iterator[bytes]:
 
 
 def _open_store(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(address, ":/@"))
+    return pyarrow.fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), ":/@"))
 
 
 def _write_shard(
