@@ -40,5 +40,5 @@ def run_queries(names: list[str], folder: str, scratch: Path) -> dict[str, tuple
 
     # The streams take longest, so they start first and the short queries fill the gaps.
     names = sorted(names, key=lambda name: not QUERIES[name].__module__.endswith("streams"))
-    with spark, ThreadPoolExecutor(2) as pool:
+    with spark, ThreadPoolExecutor(3) as pool:
         return dict(zip(names, pool.map(run, names)))

@@ -13,7 +13,6 @@ from tradebars.functions.columns import first_label
 from tradebars.functions.times import interval, iso_text, parse_time, time_literal
 from tradebars.operators.bars import BUCKET, minute_bars, with_bucket
 from tradebars.operators.changes import keeping
-from tradebars.operators.lookup import salted_join
 from tradebars.operators.paging import top_per_group
 from tradebars.operators.star import with_listing
 from tradebars.schemas import DEAD_LETTER, JOB_FIELDS
@@ -40,9 +39,12 @@ BUILD_ERRORS = {
     TOO_LARGE: "total volume does not fit 64 bits",
 }
 
-# The attempt id of a dead letter whose attempt is in no log.
+# The attempt id of a dead letter or retry message whose attempt is in no log, or not yet.
 UNLOGGED_ATTEMPT = 0
 
+# The jobs of one bucket meet its build in up to this many tasks.
+FAILURE_SALTS = 64
+
 # What a stored job keeps when it starts again.
 LEDGER_START = keeping("job_type", "time_bucket", "created_at", "duration_ms", "error_msg")
 
@@ -101,24 +103,24 @@ def running_entries(jobs: DataFrame, started_at: datetime) -> DataFrame:
 def attempts_for(
     jobs: DataFrame, builds: DataFrame, started_at: datetime, finished_at: datetime
 ) -> DataFrame:
-    """The one attempt, still without an id, that a run has made at each of its jobs.
+    """The one attempt, still without an id, that ``builds`` were at each of ``jobs``.
 
-    The jobs of a run are done together. They share its start and finish, and have no duration of
-    their own.
+    The jobs were done together. They share a start and a finish, and have no duration of their
+    own. Only the failed builds are joined, and they are copied so that a bucket's jobs can spread.
     """
-    fails, retry_count = build_error().isNotNull(), F.col("retry_count")
-    return salted_join(jobs, builds.select(*BUCKET, "result"), BUCKET, "job_id").select(
-        "job_id",
-        "job_type",
-        "symbol",
-        iso_text("time_bucket").alias("time_bucket"),
-        F.least(retry_count, F.when(fails, MAX_RETRIES)).alias("retry_count"),
+    failures = builds.select(*BUCKET, build_error().alias("error_msg")).dropna()
+    copies = failures.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FAILURE_SALTS - 1))))
+    salted = jobs.withColumn("salt", F.pmod(F.hash("job_id"), F.lit(FAILURE_SALTS)))
+    fails = F.col("error_msg").isNotNull()
+    return salted.join(copies, [*BUCKET, "salt"], "left").select(
+        *JOB_FIELDS,
+        F.least("retry_count", F.when(fails, MAX_RETRIES)).alias("retry_count"),
         "queued_at",
         time_literal(started_at).alias("started_at"),
         time_literal(finished_at).alias("finished_at"),
         F.when(fails, FAILED).otherwise(SUCCESS).alias("outcome"),
         F.lit(None).cast("bigint").alias("duration_ms"),
-        build_error().alias("error_msg"),
+        "error_msg",
     )
 
 
@@ -166,10 +168,10 @@ def fatal_error() -> Column:
 
 
 def route_attempts(attempts: DataFrame) -> DataFrame:
-    """Each finished attempt once, with its ``route`` and, for a retry, how and when."""
+    """The finished attempts, each with its ``route`` and, for a retry, how and when."""
     retried = route() == "retry"
     due_at = F.col("finished_at") + interval(RETRY_DELAY_SECONDS, "second")
-    routed = attempts.where(F.col("outcome").isin(SUCCESS, FAILED)).select(
+    return attempts.where(F.col("outcome").isin(SUCCESS, FAILED)).select(
         "attempt_id",
         *JOB_FIELDS,
         "retry_count",
@@ -178,7 +180,6 @@ def route_attempts(attempts: DataFrame) -> DataFrame:
         F.when(retried, due_at).alias("due_at"),
         fatal_error().alias("error_msg"),
     )
-    return routed.distinct()
 
 
 def retry_messages(routed: DataFrame) -> DataFrame:
@@ -233,6 +234,10 @@ def ledger_entries(attempts: DataFrame) -> DataFrame:
     )
 
 
+def unlogged(rows: DataFrame) -> DataFrame:
+    """Give ``rows`` the attempt id that stands for none."""
+    return rows.withColumn("attempt_id", F.lit(UNLOGGED_ATTEMPT).cast("bigint"))
+
+
 def _unlogged_letters(jobs: DataFrame) -> DataFrame:
-    letters = jobs.withColumn("attempt_id", F.lit(UNLOGGED_ATTEMPT).cast("bigint"))
-    return letters.select(*DEAD_LETTER.columns)
+    return unlogged(jobs).select(*DEAD_LETTER.columns)

@@ -30,7 +30,7 @@ def land(
     def store() -> Changes:
         if on_duplicate is OnDuplicate.FIRST:
             return warehouse.raw.insert_missing(winners, step=run.name)
-        days = warehouse.raw.days_holding(winners)
+        days = warehouse.raw.days_holding(landing.landed(normalized))
         newer = "stored.message_id IS NULL OR message_id > stored.message_id"
         return warehouse.raw.merge(winners, update_if=newer, days=days, step=run.name)
 

@@ -49,7 +49,7 @@ def purge_dead_letters(warehouse: Warehouse) -> int:
 
 def route_finished(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
     """Write each failed attempt's retry message or dead letter once, and return the routes."""
-    routed = pin(lifecycle.route_attempts(attempts))
+    routed = pin(lifecycle.route_attempts(attempts).distinct())
     together(
         warehouse.spark,
         lambda: warehouse.retries.insert_missing(lifecycle.retry_messages(routed)),

@@ -27,7 +27,7 @@ def load_messages(
 ) -> WorkDone:
     """Land messages and rebuild every bar that they touch, however old it is."""
     jobs = consume(warehouse, landing.normalize(messages), run, on_duplicate)
-    return worker.run_jobs(warehouse, jobs, run, Rules(mode, drop_empty=True))
+    return worker.run_queued(warehouse, jobs, run, Rules(mode, drop_empty=True))
 
 
 def load_batch(
@@ -72,7 +72,7 @@ def load_requests(
     run = run or Run(f"load-{_fingerprint(judged)}")
     set_aside(judged, warehouse.quarantine, run.name)
     jobs = consume(warehouse, validation.accepted_messages(judged), run)
-    return worker.run_jobs(warehouse, jobs, run, Rules(mode, drop_empty=True))
+    return worker.run_queued(warehouse, jobs, run, Rules(mode, drop_empty=True))
 
 
 def load_files(spark: SparkSession, source: str, warehouse_root: str) -> WorkDone:
@@ -88,7 +88,7 @@ def backfill(warehouse: Warehouse, run: Run, trades: DataFrame | None = None) ->
     """
     trades = warehouse.raw.read() if trades is None else trades
     built = lifecycle.with_build_result(minute_bars(trades), warehouse.symbols.read())
-    builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name).added
+    builds = worker.record_builds(warehouse, built, run)
     bars = builds.where(F.col("result") == lifecycle.BUILT)
     facts = store_bars(warehouse, bars, run, FactMode.REFRESH, warehouse.staging.days_of(bars))
     letters = lifecycle.dead_letters_of_builds(builds, "backfill")

@@ -1,9 +1,10 @@
 """The worker: run a set of jobs, each of which rebuilds one bucket's bar from its raw trades.
 
-A run makes one attempt at all of its jobs together, in these writes::
+All the jobs of a run are done together, in these writes::
 
-    taken -> ledger -> builds -> staging          -> attempts -> retries -> ledger, dead letters
-                              -> minutes -> facts -> notices  -> serving table
+    taken -> ledger -> builds -> staging               -> attempts -> ledger, dead letters
+                              -> minutes -> facts      -> notices  -> serving table
+                              -> retries -> builds ...
 
 Every write reads what an earlier one stored, so a run that is started again after a stop carries on
 from the same bars. The ledger shows a job as running first, and as done once its bar is stored.
@@ -13,14 +14,14 @@ on at once, until none is left. Each attempt sees trades and symbols as they the
 """
 
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebars.functions.times import time_literal
+from tradebars.functions.times import iso_text, time_literal
 from tradebars.operators import jobs as lifecycle
 from tradebars.operators.bars import BUCKET, near_buckets
 from tradebars.operators.jobs import BUILT, EMPTY
@@ -55,8 +56,7 @@ class Rules:
 class WorkDone:
     """Jobs that have run, the days of their buckets, and what came of them.
 
-    ``builds`` has each bucket's last result, ``facts`` the writes that changed the fact table,
-    ``attempts`` what was logged, and ``retries`` the last write of retry messages.
+    ``builds`` has each bucket's last result, and ``facts`` the writes that changed the fact table.
     """
 
     warehouse: Warehouse
@@ -64,19 +64,6 @@ class WorkDone:
     days: list[str]
     builds: DataFrame
     facts: list[Changes]
-    attempts: DataFrame
-    retries: Changes
-    finished_at: datetime
-
-    def followed_by(self, retry: "WorkDone") -> "WorkDone":
-        """This work and a later attempt at some of its jobs, as one."""
-        return replace(
-            retry,
-            jobs=self.jobs,
-            builds=self.builds.join(retry.builds, BUCKET, "left_anti").unionByName(retry.builds),
-            facts=self.facts + retry.facts,
-            attempts=self.attempts.union(retry.attempts),
-        )
 
     def per_bucket(self) -> DataFrame:
         """Each bucket's ``action``, with its staging bar and its fact as they are now."""
@@ -127,18 +114,23 @@ def enqueue(queue: Table, jobs: DataFrame, run: Run) -> DataFrame:
 
 def attempt(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
     """Try each of ``jobs`` once."""
-    return _conclude(_start(warehouse, jobs, run, rules), run)
+    return _Shift(warehouse, enqueue(warehouse.taken, jobs, run), run, rules).work(retry=False)
 
 
 def run_jobs(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
     """Try ``jobs``, and those that fail again from their retry messages, until all have ended."""
-    done, retries = _start(warehouse, jobs, run, rules), 0
-    while done.retries.adds_rows:
-        retries += 1
-        again = replace(run, name=f"{run.name}-retry-{retries}", at=done.finished_at)
-        failed = done.retries.added.withColumn("queued_at", time_literal(again.at))
-        done = done.followed_by(_try_once(warehouse, failed, done.days, again, rules))
-    return _conclude(done, run)
+    return run_queued(warehouse, enqueue(warehouse.taken, jobs, run), run, rules)
+
+
+def run_queued(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
+    """Like :func:`run_jobs`, for jobs that :func:`enqueue` has already fixed."""
+    return _Shift(warehouse, jobs, run, rules).work(retry=True)
+
+
+def record_builds(warehouse: Warehouse, built: DataFrame, run: Run) -> DataFrame:
+    """Store the buckets that a run has built, and return them as stored."""
+    stamped = built.withColumns({"run": F.lit(run.name), "built_at": time_literal(run.at)})
+    return warehouse.builds.append(stamped, step=run.name).added
 
 
 def waiting_retries(warehouse: Warehouse) -> DataFrame:
@@ -185,53 +177,85 @@ def _once_each(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*JOB_FIELDS).agg(F.max("retry_count").alias("retry_count"))
 
 
-def _start(warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules) -> WorkDone:
-    """Take the jobs, store them as running, and make the first attempt."""
-    taken = enqueue(warehouse.taken, jobs, run)
-    days = warehouse.ledger.days_of(taken)
-    running, step = lifecycle.running_entries(taken, run.at), f"{run.name}-start"
-    warehouse.ledger.merge(running, on_update=lifecycle.LEDGER_START, days=days, step=step)
-    return _try_once(warehouse, taken, days, run, rules)
+class _Shift:
+    """One run's work on its stored jobs."""
 
+    def __init__(self, warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules):
+        self.warehouse, self.jobs, self.run, self.rules = warehouse, jobs, run, rules
+        self.began = monotonic()
+        self.days = warehouse.ledger.days_of(jobs)
 
-def _try_once(
-    warehouse: Warehouse, jobs: DataFrame, days: list[str], run: Run, rules: Rules
-) -> WorkDone:
-    began, near = monotonic(), near_buckets(jobs)
-    trades = warehouse.raw.read(days, near) if rules.trades is None else near(rules.trades)
-    buckets = jobs.select(*BUCKET).distinct()
-    built = lifecycle.build_buckets(buckets, trades, warehouse.symbols.read())
-    builds = warehouse.builds.append(built.withColumn("run", F.lit(run.name)), step=run.name).added
-
-    bars = builds.where(F.col("result").isin([BUILT, EMPTY] if rules.drop_empty else [BUILT]))
-    facts = None if bars.isEmpty() else store_bars(warehouse, bars, run, rules.mode, days)
-    finished_at = run.at + timedelta(milliseconds=round(1000 * (monotonic() - began)))
-    made = lifecycle.attempts_for(jobs, builds, run.at, finished_at)
-    logged, _ = together(
-        warehouse.spark,
-        lambda: _log(warehouse, made, run),
-        lambda: serving.follow(warehouse, facts, run),
-    )
-    return WorkDone(warehouse, jobs, days, builds, [facts] if facts else [], *logged, finished_at)
-
-
-def _log(warehouse: Warehouse, made: DataFrame, run: Run) -> tuple[DataFrame, Changes]:
-    """Log attempts, and put the retry messages that they cause in place of those they answer."""
-    numbered = warehouse.attempts.with_ids(made, order=["job_id", "retry_count"])
-    attempts = lifecycle.read_attempts(warehouse.attempts.append(numbered, step=run.name).added)
-    answered = warehouse.retries.read().join(attempts, "job_id", "left_semi")
-    caused = lifecycle.retry_messages(lifecycle.route_attempts(attempts))
-    return attempts, warehouse.retries.swap(answered, caused, step=run.name)
-
-
-def _conclude(done: WorkDone, run: Run) -> WorkDone:
-    """Update the ledger, and keep a dead letter for just the jobs that died."""
-    warehouse = done.warehouse
-    old_letters = warehouse.dead_letters.read().join(done.jobs, "job_id", "left_semi")
-    new_letters = lifecycle.dead_letters(lifecycle.route_attempts(done.attempts))
-    together(
-        warehouse.spark,
-        lambda: update_ledger(warehouse, done.attempts, run, done.days),
-        lambda: warehouse.dead_letters.swap(old_letters, new_letters, step=run.name),
-    )
-    return done
+    def work(self, retry: bool) -> WorkDone:
+        warehouse, run = self.warehouse, self.run
+        warehouse.ledger.merge(
+            lifecycle.running_entries(self.jobs, run.at),
+            on_update=lifecycle.LEDGER_START,
+            days=self.days,
+            step=f"{run.name}-start",
+        )
+        builds = self._build(self.jobs, run)
+        facts, (attempts, rebuilt) = together(
+            warehouse.spark, lambda: self._store(builds, run), lambda: self._route(builds, retry)
+        )
+        stored = {run: facts}
+        if rebuilt:
+            again = replace(run, name=f"{run.name}-retried")
+            stored[again] = self._store(reduce(_superseded_by, rebuilt), again)
+        together(
+            warehouse.spark,
+            lambda: [serving.follow(warehouse, facts, step) for step, facts in stored.items()],
+            lambda: self._record(attempts),
+        )
+        last_builds = reduce(_superseded_by, rebuilt, builds)
+        changes = list(filter(None, stored.values()))
+        return WorkDone(warehouse, self.jobs, self.days, last_builds, changes)
+
+    def _build(self, jobs: DataFrame, run: Run) -> DataFrame:
+        warehouse, given, near = self.warehouse, self.rules.trades, near_buckets(jobs)
+        trades = warehouse.raw.read(self.days, near) if given is None else near(given)
+        buckets = jobs.select(*BUCKET).distinct()
+        built = lifecycle.build_buckets(buckets, trades, warehouse.symbols.read())
+        return record_builds(warehouse, built, run)
+
+    def _store(self, builds: DataFrame, run: Run) -> Changes | None:
+        results = [BUILT, EMPTY] if self.rules.drop_empty else [BUILT]
+        bars = builds.where(F.col("result").isin(results))
+        if bars.isEmpty():
+            return None
+        return store_bars(self.warehouse, bars, run, self.rules.mode, self.days)
+
+    def _route(self, builds: DataFrame, retry: bool) -> tuple[DataFrame, list[DataFrame]]:
+        """Write the retry messages of failed jobs, and with ``retry`` build those jobs again.
+
+        Returns all the attempts, and the builds after the first.
+        """
+        table, jobs, run, attempts, rebuilt = self.warehouse.retries, self.jobs, self.run, [], []
+        while True:
+            now = self.run.at + timedelta(milliseconds=round(1000 * (monotonic() - self.began)))
+            attempts.append(lifecycle.attempts_for(jobs, builds, run.at, now))
+            routed = lifecycle.route_attempts(lifecycle.unlogged(attempts[-1]))
+            answered = table.read().join(jobs, "job_id", "left_semi")
+            sent = table.swap(answered, lifecycle.retry_messages(routed), step=run.name)
+            if not (retry and sent.adds_rows):
+                return reduce(DataFrame.union, attempts), rebuilt
+            run = replace(self.run, name=f"{self.run.name}-retry-{len(attempts)}", at=now)
+            jobs = sent.added.withColumn("queued_at", time_literal(now))
+            rebuilt.append(builds := self._build(jobs, run))
+
+    def _record(self, attempts: DataFrame) -> None:
+        """Log the attempts, update the ledger, and keep letters for just the jobs that died."""
+        warehouse, run = self.warehouse, self.run
+        as_messages = attempts.withColumn("time_bucket", iso_text("time_bucket"))
+        numbered = warehouse.attempts.with_ids(as_messages, order=["job_id", "retry_count"])
+        logged = lifecycle.read_attempts(warehouse.attempts.append(numbered, step=run.name).added)
+        old_letters = warehouse.dead_letters.read().join(self.jobs, "job_id", "left_semi")
+        new_letters = lifecycle.dead_letters(lifecycle.route_attempts(logged))
+        together(
+            warehouse.spark,
+            lambda: update_ledger(warehouse, logged, run, self.days),
+            lambda: warehouse.dead_letters.swap(old_letters, new_letters, step=run.name),
+        )
+
+
+def _superseded_by(builds: DataFrame, later: DataFrame) -> DataFrame:
+    return builds.join(later, BUCKET, "left_anti").unionByName(later)

@@ -222,10 +222,17 @@ JOB_QUEUE = TableSpec(
 JOB_TAKEN = replace(JOB_QUEUE, name="job_taken")
 BAR_BUILD = TableSpec(
     "bar_build",
-    {"run": TEXT, "symbol": TEXT, "time_bucket": TIME, "result": TEXT, **BAR_MEASURES},
+    {
+        "run": TEXT,
+        "symbol": TEXT,
+        "time_bucket": TIME,
+        "result": TEXT,
+        **BAR_MEASURES,
+        "built_at": TIME,
+    },
     key=("run", "symbol", "time_bucket"),
     optional=tuple(BAR_MEASURES),
-    day_column="time_bucket",
+    day_column="built_at",
 )
 JOB_ATTEMPT = TableSpec(
     "job_attempt",
@@ -266,7 +273,7 @@ JOB_EXECUTION = TableSpec(
 RETRY_MESSAGE = TableSpec(
     "retry_message",
     {"attempt_id": LONG, **JOB_FIELDS, "retry_count": INT, "due_at": TIME},
-    key=("attempt_id",),
+    key=("job_id", "attempt_id"),
     optional=("due_at",),
 )
 DEAD_LETTER = TableSpec(
