@@ -1,4 +1,4 @@
-"""Runs ready-made queries in processes of their own, while the other tests go on.
+"""Runs ready-made queries in a process of their own, while the other tests go on.
 
 One small query leaves most cores idle, and a separate session is safe from other tests' patches.
 """
@@ -27,11 +27,11 @@ def table_folder(tables: str, scratch: Path) -> str:
     return str(scratch)
 
 
-def run_queries(names: list[str], folder: str, scratch: Path) -> dict[str, tuple | Exception]:
-    """Each query's columns and rows, or its error."""
+def run_queries(cases: list[tuple[str, str]], scratch: Path) -> dict[tuple, tuple | Exception]:
+    """For each query name and folder, the columns and rows of the result, or the error."""
     spark = small_session(scratch)
 
-    def run(name: str) -> tuple[str, pa.Table] | Exception:
+    def run(name: str, folder: str) -> tuple[str, pa.Table] | Exception:
         try:
             result = QUERIES[name](spark, folder)
             return ", ".join(map(" ".join, result.dtypes)), result.toArrow()
@@ -39,6 +39,6 @@ def run_queries(names: list[str], folder: str, scratch: Path) -> dict[str, tuple
             return RuntimeError(traceback.format_exc())
 
     # The streams take longest, so they start first and the short queries fill the gaps.
-    names = sorted(names, key=lambda name: not QUERIES[name].__module__.endswith("streams"))
-    with spark, ThreadPoolExecutor(3) as pool:
-        return dict(zip(names, pool.map(run, names)))
+    cases = sorted(cases, key=lambda case: not QUERIES[case[0]].__module__.endswith("streams"))
+    with spark, ThreadPoolExecutor(6) as pool:
+        return dict(zip(cases, pool.map(run, *zip(*cases))))

@@ -1,11 +1,10 @@
 import multiprocessing
 import os
-from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 
 import pytest
 
-from tests.background import TABLE_SETS, run_queries, table_folder
+from tests.background import run_queries, table_folder
 from tests.support import frame, small_session
 from tradebars.plans.run import Run
 from tradebars.plans.star_load import add_symbols
@@ -23,15 +22,14 @@ def pytest_collection_modifyitems(items):
 @pytest.fixture(scope="session", autouse=True)
 def query_runs(request, tmp_path_factory):
     """Starts the selected queries before the first test; their results are compared last."""
-    selected, runs = defaultdict(list), {}
-    for item in filter(compares_a_query, request.session.items):
-        selected[item.callspec.params["tables"]].append(item.callspec.params["name"])
-    with ProcessPoolExecutor(len(TABLE_SETS), multiprocessing.get_context("spawn")) as pool:
-        for tables, names in selected.items():
-            scratch = tmp_path_factory.mktemp(tables)
-            if os.path.isdir(folder := table_folder(tables, scratch)):
-                runs[tables] = folder, pool.submit(run_queries, names, folder, scratch)
-        yield runs
+    selected = [item.callspec.params for item in request.session.items if compares_a_query(item)]
+    wanted = {case["tables"] for case in selected}
+    folders = {tables: table_folder(tables, tmp_path_factory.mktemp(tables)) for tables in wanted}
+    cases = [(case["name"], folders[case["tables"]]) for case in selected]
+    present = [(name, folder) for name, folder in cases if os.path.isdir(folder)]
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        catalog = tmp_path_factory.mktemp("catalog")
+        yield folders, pool.submit(run_queries, present, catalog) if present else None
 
 
 @pytest.fixture(scope="session")

@@ -38,19 +38,17 @@ DAY = "2026-04-02"
 
 
 def small_session(catalog: Path) -> SparkSession:
-    """A session for many short jobs, which the quick compiler alone serves best."""
-    jvm = "-XX:+UseSerialGC -Xmn256m -XX:MetaspaceSize=400m"
-    compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    jvm = "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(catalog),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": f"{jvm} {compiler}",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": jvm,
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

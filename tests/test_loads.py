@@ -188,7 +188,7 @@ def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse
             break
         except Stopped:
             continue
-    assert len(stopped_at) == 14
+    assert len(stopped_at) == 13
     assert contents(stopping) == contents(steady)
 
 

@@ -21,10 +21,10 @@ COLUMNS = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", DOCUMENTED, re.MULTILINE))
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", TABLE_SETS)
 def test_query_matches_its_sql(query_runs, name, tables):
-    if tables not in query_runs:
-        pytest.skip(f"the {tables} tables are absent")
-    folder, results = query_runs[tables]
-    if isinstance(outcome := results.result()[name], Exception):
+    folders, results = query_runs
+    if not Path(folder := folders[tables]).is_dir():
+        pytest.skip(f"{folder} is absent")
+    if isinstance(outcome := results.result()[name, folder], Exception):
         raise outcome
     columns, rows = outcome
     assert columns == COLUMNS[name]
