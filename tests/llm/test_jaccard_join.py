@@ -7,7 +7,7 @@ import pytest
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import frame
-from tradebars.llm import frames
+from tradebars.llm import frames, jaccard_join
 from tradebars.llm.components import connected_components
 from tradebars.llm.jaccard_join import keep_one_per_class, similarity_classes
 from tradebars.llm.minhash import Similarity, plausible
@@ -55,14 +55,28 @@ def test_classes_and_links_match_brute_force(spark, monkeypatch, block_texts, br
     assert sorted(map(tuple, found)) == sorted(brute_force(rows))
 
 
-def test_one_row_of_each_class_stays_with_its_columns(spark):
+def test_one_row_of_each_class_stays_although_connected_tiles_are_skipped(spark):
     rows = families(3)
-    kept = keep_one_per_class(corpus.with_clashes(documents(spark, rows))).collect()
+    kept = keep_one_per_class(corpus.with_clashes(documents(spark, rows)), block_texts=2).collect()
     classes = {label for _, label, _ in brute_force(rows)}
     assert sorted(row.doc_id for row in kept) == sorted(classes)
     assert corpus.clashes_survive(kept)
 
 
+def test_a_large_group_of_near_copies_is_deduplicated_with_linear_work(spark, monkeypatch):
+    def counting(buckets):
+        made = tiles(buckets)
+        sizes.append((buckets.count(), made.count()))
+        return made
+
+    tiles, sizes, template = jaccard_join._tiles, [], prose(random.Random(0), 100)
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    rows = documents(spark, [(i, f"{template} {i}") for i in range(1000)])
+    assert [row.doc_id for row in keep_one_per_class(rows, block_texts=25).collect()] == [0]
+    ((members, tile_members),) = sizes
+    assert tile_members < 3 * members
+
+
 def test_repeated_rows_and_null_or_shared_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (None, "a b"), (None, "c"), (None, "c"), (1, None)]
     table = corpus.with_clashes(documents(spark, rows))

@@ -10,10 +10,12 @@
 
 Pairs are never written out as rows. A tile passes on one row per member, with its partners as a
 bit set, and verification passes on each member's link count and one edge that keeps it connected.
-No bucket is capped.
+No bucket is capped. Counting links takes every tile; finding just the classes skips the tiles whose
+members are already known to be connected.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -53,8 +55,10 @@ def similarity_classes(
     Repeated rows are copies of each other. Rows with null or repeated ids are linked by their
     texts like any others, and a class in which all ids are null is named null.
     """
-    members, classes = _classify(documents, similarity, block_texts, id_col, text_col)
-    found = look_up(members, classes, "digest", F.col("id"), "left")
+    search = _Search.of(documents, similarity, id_col, text_col)
+    links = search.links(search.buckets(block_texts).withColumn("leading", F.col("blocks")))
+    classes = _classes(search.nodes, links, _components(links))
+    found = look_up(search.members, classes, "digest", F.col("id"), "left")
     return found.select(
         F.col("id").alias(id_col),
         F.nvl2("n_links", "class_id", "id").alias("class_id"),
@@ -71,10 +75,22 @@ def keep_one_per_class(
 ) -> DataFrame:
     """The row of least id from each class of ``similarity_classes``, unchanged.
 
-    If several rows of a class have that id, exactly one of them stays. Rows without links all
-    stay and are not shuffled while the linked texts are few enough to broadcast.
+    If several rows of a class have that id, exactly one of them stays. Rows without links all stay.
+
+    The classes are the same, but a large group of near copies costs only linear work. A bucket is
+    first compared with one of its blocks, which connects such a group. Only the members that are
+    then still outside the bucket's largest class go on to meet all the others.
     """
-    _, classes = _classify(documents, similarity, block_texts, id_col, text_col)
+    search = _Search.of(documents, similarity, id_col, text_col)
+    buckets = search.buckets(block_texts)
+    links = search.links(buckets.withColumn("leading", F.lit(1)))
+    components = _components(links)
+    if not (divided := _led_by_outsiders(buckets, components)).isEmpty():
+        if not (further := search.links(divided)).isEmpty():
+            links = links.union(further)
+            components = _components(links)
+    classes = _classes(search.nodes, links, components)
+
     rows = wrap(documents, id=named(id_col), digest=digest_of(text_of(text_col)))
     alone = look_up(rows, classes.select("digest"), "digest", F.col("id"), "left_anti")
     leading = classes.where("leads").select("digest", "class_id")
@@ -82,57 +98,94 @@ def keep_one_per_class(
     return unwrap(alone).union(unwrap(leaders.dropDuplicates(["digest"])))
 
 
-def _classify(
-    documents: DataFrame, similarity: Similarity, block_texts: int, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """The ``id`` and ``digest`` of every row, and the class of every text that has links."""
-    text = text_of(text_col)
-    rows = documents.select(named(id_col), digest_of(text), text).toDF("id", "digest", "text")
+@dataclass(frozen=True)
+class _Search:
+    """A sketched corpus.
 
-    @F.arrow_udf("size long, signature binary")
-    def sketch(column: pa.Array) -> pa.Array:
-        return by_block(partial(minhash.sketch, similarity=similarity), column)
+    ``rows`` have ``id``, ``digest`` and ``text``, and ``members`` the first two. ``nodes`` has one
+    row per distinct text with words.
+    """
 
-    sketched = rows.withColumn("sketch", sketch("text"))
-    members = settle(sketched.select("id", "digest", "sketch.*"))
-    distinct = (
-        members.where("size > 0")
-        .groupBy("digest", "size", "signature")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    similarity: Similarity
+    rows: DataFrame
+    members: DataFrame
+    nodes: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> "_Search":
+        @F.arrow_udf("size long, signature binary")
+        def sketch(column: pa.Array) -> pa.Array:
+            return by_block(partial(minhash.sketch, similarity=similarity), column)
+
+        text = text_of(text_col)
+        rows = table.select(named(id_col), digest_of(text), text).toDF("id", "digest", "text")
+        sketched = rows.withColumn("sketch", sketch("text"))
+        members = settle(sketched.select("id", "digest", "sketch.*"))
+        distinct = (
+            members.where("size > 0")
+            .groupBy("digest", "size", "signature")
+            .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        )
+        nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
+        return cls(similarity, rows, members.select("id", "digest"), nodes)
+
+    def buckets(self, block_texts: int) -> DataFrame:
+        """The nodes of every bucket that has several, each in one ``block`` of its ``blocks``."""
+        width = minhash.VALUE_BYTES * self.similarity.band_values
+        keys = [
+            F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
+            for band in range(self.similarity.bands)
+        ]
+        banded = self.nodes.select("*", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+        n = F.count("*")
+        blocks = F.least(n, F.ceil(F.greatest(n / block_texts, F.sum("size") / SHINGLES_PER_BLOCK)))
+        sizes = banded.groupBy("bucket").agg(n.alias("n"), blocks.alias("blocks"))
+        shared = settle(sizes.where("n > 1").drop("n"))
+        placed = look_up(banded.select("bucket", "band", "node"), shared, "bucket", F.col("node"))
+        return placed.withColumn("block", _one_of(F.col("blocks")))
+
+    def links(self, buckets: DataFrame) -> DataFrame:
+        """The links that have an end in one of their bucket's first ``leading`` blocks."""
+        tiles = _tiles(buckets.join(self.nodes.select("node", "signature"), "node"))
+        dealt = tiles.repartition("tile").sortWithinPartitions("tile", "side")
+        survivors = settle(dealt.mapInArrow(partial(_prune, similarity=self.similarity), SURVIVORS))
+        return settle(_verify(survivors, self.nodes, self.rows, self.similarity))
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _led_by_outsiders(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The buckets of several blocks and components, with all but the largest component leading."""
+    large = buckets.where("blocks > 1").join(components, "node", "left")
+    labelled = settle(large.withColumn("component", F.coalesce("component", "node")))
+    shares = (
+        labelled.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", F.struct("count", "component")).alias("largest"),
+            (1 - F.max("count") / F.sum("count")).alias("outside"),
+        )
     )
-    nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
+    blocks, leading = F.col("blocks"), F.ceil(F.col("blocks") * F.col("outside"))
+    inside = F.col("component") == F.col("largest")
+    block = F.when(inside, leading + _one_of(blocks)).otherwise(_one_of(leading))
+    divided = look_up(labelled, settle(shares.where("outside > 0")), "bucket", F.col("node"))
+    return divided.withColumns({"leading": leading, "block": block, "blocks": leading + blocks})
 
-    tiles = _tiles(nodes, similarity, block_texts).repartition("tile")
-    prune = partial(_prune, similarity=similarity)
-    survivors = settle(tiles.sortWithinPartitions("tile", "side").mapInArrow(prune, SURVIVORS))
-    links = settle(_verify(survivors, nodes, rows, similarity))
-    return members.select("id", "digest"), settle(_classes(nodes, links))
 
-
-def _tiles(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _tiles(buckets: DataFrame) -> DataFrame:
     """The members of every tile. ``side`` is 0 or 1 between two blocks, and 2 within one."""
-    width = minhash.VALUE_BYTES * similarity.band_values
-    keys = [
-        F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
-        for band in range(similarity.bands)
-    ]
-    banded = nodes.select("*", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    load = F.greatest(F.count("*") / block_texts, F.sum("size") / SHINGLES_PER_BLOCK)
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.ceil(load).alias("blocks"))
-    shared = settle(sizes.where("n > 1").select("bucket", F.least("n", "blocks").alias("blocks")))
-
-    placed = look_up(banded.select("bucket", "band", "node"), shared, "bucket", F.col("node"))
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    return (
-        placed.join(nodes.select("node", "signature"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.when(own == other, 2).otherwise((own > other).cast("int")).alias("side"),
-            "band",
-            "node",
-            "signature",
-        )
+    own, other, leading = F.col("block"), F.col("other"), F.col("leading")
+    meets = F.when(own < leading, F.col("blocks")).otherwise(leading)
+    return buckets.withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1))).select(
+        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.when(own == other, 2).otherwise((own > other).cast("int")).alias("side"),
+        "band",
+        "node",
+        "signature",
     )
 
 
@@ -208,9 +261,12 @@ def _verify(
     return clusters.applyInArrow(check, "node long, root long, links long")
 
 
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("node", "root").toDF("a", "b"))
+
+
+def _classes(nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """Per text with links: ``digest``, ``n_links``, ``class_id`` and whether it ``leads`` it."""
-    components = connected_components(links.select("node", "root").toDF("a", "b"))
     totals = links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     linked = nodes.join(totals, "node", "left").select(
         "digest",
