@@ -11,7 +11,12 @@ from tradebars.scratch import pin
 
 BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 100_000
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold a few copies of each batch of texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def named(name: str) -> Column:
@@ -51,12 +56,14 @@ def settle(rows: DataFrame) -> DataFrame:
     steps then needs the disk of its largest step rather than of all of them.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            conf.set(name, value)
         return pin(rows)
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
