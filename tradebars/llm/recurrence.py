@@ -23,7 +23,7 @@ from tradebars.llm.frames import BROADCAST_ROWS, named, shuffle_partitions, text
 from tradebars.llm.hashing import mix
 from tradebars.llm.texts import Texts, blocks
 
-HASHES_PER_PACK = 1_000_000
+HASHES_PER_PACK = 400_000
 HASHES_PER_BUCKET = 2_000_000
 LAST_ID = 2**63 - 1
 
