@@ -90,7 +90,7 @@ def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("compared", [16, 64, 160])
+@pytest.mark.parametrize("compared", [16, 64, 160, 240])
 def test_a_candidate_goes_when_its_posterior_is_below_the_tolerance(compared):
     similarity, s = Similarity(), np.linspace(0, 1, 200_001)
 
@@ -104,20 +104,21 @@ def test_a_candidate_goes_when_its_posterior_is_below_the_tolerance(compared):
 
 @pytest.mark.parametrize("agreement, survivors", [(0.8, 5000), (0.4, 0)])
 def test_pruning_spares_pairs_at_the_threshold(agreement, survivors):
-    signatures = (np.random.default_rng(0).random((5001, 160)) > agreement).astype(np.uint16)
+    draws = np.random.default_rng(0).random((5001, Similarity().values))
+    signatures = (draws > agreement).astype(np.uint16)
     signatures[0] = 0
     alive = plausible(signatures, np.zeros(5000, int), np.arange(1, 5001), Similarity())
     assert len(alive) == survivors
 
 
-def test_a_pair_at_the_threshold_is_missed_less_than_once_in_100_000_times():
+def test_a_pair_at_the_threshold_is_missed_less_than_once_in_100_million_times():
     similarity, chance_of_matches = Similarity(), np.ones(1)
     for compared in range(1, similarity.values + 1):
         chance_of_matches = np.convolve(chance_of_matches, [0.2, 0.8])
         if compared % similarity.step == 0:
             chance_of_matches[: similarity.needed_matches(compared)] = 0
     no_band = (1 - 0.8**similarity.band_values) ** similarity.bands
-    assert no_band + 1 - chance_of_matches.sum() < 1e-5
+    assert no_band + 1 - chance_of_matches.sum() <= similarity.miss_probability < 1e-8
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

@@ -48,8 +48,8 @@ def similarity_classes(
     Two rows are linked if their texts are similar; words lie between ASCII white space and compare
     exactly. ``n_links`` counts a row's links, copies included. A class is all rows that links
     connect, and is named by its least id. No link is false, and with the defaults a pair right at
-    the threshold is missed less than once in 100,000 times. ``block_texts`` bounds a tile and does
-    not change the result.
+    the threshold is missed less than once in 100 million times. ``block_texts`` bounds a tile and
+    does not change the result.
 
     A text without words, null included, is like no other: its class is its own id, with no links.
     Repeated rows are copies of each other. Rows with null or repeated ids are linked by their

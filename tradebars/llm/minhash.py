@@ -28,10 +28,10 @@ class Similarity:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
+    bands: int = 48
     band_values: int = 5
     step: int = 16
-    tolerance: float = 1e-8
+    tolerance: float = 1e-10
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or not 0 <= self.tolerance < 1:
@@ -50,10 +50,23 @@ class Similarity:
         posterior. Its mass above t is the chance of at most m successes in n + 1 trials of
         probability t.
         """
-        trials, t = compared + 1, self.threshold
-        chances = (comb(trials, m) * t**m * (1 - t) ** (trials - m) for m in range(compared))
+        chances = self._match_chances(compared + 1)[:compared]
         return sum(posterior < self.tolerance for posterior in accumulate(chances))
 
+    @property
+    def miss_probability(self) -> float:
+        """At most how likely a pair right at the threshold shares no band or is pruned.
+
+        Choose the settings so that this, times the links expected in a corpus, is well below 1.
+        """
+        decisions = [*range(self.step, self.values, self.step), self.values]
+        pruned = sum(sum(self._match_chances(n)[: self.needed_matches(n)]) for n in decisions)
+        return (1 - self.threshold**self.band_values) ** self.bands + pruned
+
+    def _match_chances(self, trials: int) -> list[float]:
+        t = self.threshold
+        return [comb(trials, m) * t**m * (1 - t) ** (trials - m) for m in range(trials + 1)]
+
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word and number of words of every shingle."""
@@ -66,7 +79,8 @@ def sketch(texts: Texts, similarity: Similarity) -> pa.Array:
     """Each text's number of shingles as ``size``, and 16 bits of each MinHash as ``signature``."""
     words = split_words(texts)
     row, first, width = shingles(words, similarity.shingle_words)
-    hashes = rabin_karp(words.hashes(), first, width).astype(np.uint32)
+    # Multiplying permutes the odd numbers evenly, whereas a hash of 0 would be every minimum.
+    hashes = rabin_karp(words.hashes(), first, width).astype(np.uint32) | 1
     heads = np.flatnonzero(opens_run(row))
     least = np.empty((similarity.values, len(heads)), np.uint32)
     permuted = np.empty_like(hashes)
