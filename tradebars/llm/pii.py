@@ -74,6 +74,30 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _iban_pattern() -> str:
+    """Two capitals, two check digits and the rest, whole or in groups of four.
+
+    After a full last group, a word such as BIC or a year would pass for one more group and spoil
+    the checksum. So the numbers of such countries end at their known length.
+    """
+    group = "(?: ?[A-Z0-9]{4})"
+    exact = [
+        f"(?<=(?:{countries.replace(' ', '|')})..){group}{{{length // 4 - 1}}}"
+        for length, countries in IBANS_OF_FULL_GROUPS.items()
+    ]
+    any_length = f"{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join([*exact, any_length])})(?!\w)"
+
+
+# The IBAN lengths that are multiples of four, with the countries registered for them.
+IBANS_OF_FULL_GROUPS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    32: "LC",
+}
+
 PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "call", "fax", "telefon", "teléfono")
 
 # Confirmed spans of these kinds reach MIN_SCORE in any context.
@@ -113,7 +137,7 @@ RECOGNIZERS = (
     *CERTAIN,
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        _iban_pattern(),
         0.7,
         lambda match: _checked(F.replace(match, F.lit(" ")), 15, 34, passes_mod_97),
         supporting=("iban", "account", "bank", "konto", "compte", "cuenta"),
