@@ -2,9 +2,9 @@
 
 All the jobs of a run are done together, in these writes::
 
-    taken -> ledger -> builds -> staging               -> attempts -> ledger, dead letters
-                              -> minutes -> facts      -> notices  -> serving table
-                              -> retries -> builds ...
+    taken -> ledger, builds -> staging               -> attempts -> ledger, dead letters
+                            -> minutes -> facts      -> notices  -> serving table
+                            -> retries -> builds ...
 
 Every write reads what an earlier one stored, so a run that is started again after a stop carries on
 from the same bars. The ledger shows a job as running first, and as done once its bar is stored.
@@ -187,13 +187,7 @@ class _Shift:
 
     def work(self, retry: bool) -> WorkDone:
         warehouse, run = self.warehouse, self.run
-        warehouse.ledger.merge(
-            lifecycle.running_entries(self.jobs, run.at),
-            on_update=lifecycle.LEDGER_START,
-            days=self.days,
-            step=f"{run.name}-start",
-        )
-        builds = self._build(self.jobs, run)
+        _, builds = together(warehouse.spark, self._start, lambda: self._build(self.jobs, run))
         facts, (attempts, rebuilt) = together(
             warehouse.spark, lambda: self._store(builds, run), lambda: self._route(builds, retry)
         )
@@ -210,6 +204,14 @@ class _Shift:
         changes = list(filter(None, stored.values()))
         return WorkDone(warehouse, self.jobs, self.days, last_builds, changes)
 
+    def _start(self) -> None:
+        self.warehouse.ledger.merge(
+            lifecycle.running_entries(self.jobs, self.run.at),
+            on_update=lifecycle.LEDGER_START,
+            days=self.days,
+            step=f"{self.run.name}-start",
+        )
+
     def _build(self, jobs: DataFrame, run: Run) -> DataFrame:
         warehouse, given, near = self.warehouse, self.rules.trades, near_buckets(jobs)
         trades = warehouse.raw.read(self.days, near) if given is None else near(given)
