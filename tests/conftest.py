@@ -12,7 +12,7 @@ from tradebars.sources.warehouse import Warehouse
 
 
 def compares_a_query(item: pytest.Function) -> bool:
-    return item.originalname == "test_query_matches_its_sql"
+    return item.path == Path(__file__).with_name("test_queries_match_sql.py")
 
 
 def pytest_collection_modifyitems(items):
