@@ -163,6 +163,24 @@ def test_a_crashed_worker_leaves_running_jobs_for_the_next(spark, new_warehouse)
     assert contents(warehouse) == drained
 
 
+def queue_up(warehouse, *messages):
+    consume(warehouse, normalize(frame(warehouse.spark, TRADE_MESSAGE, messages)), Run())
+
+
+def test_a_worker_reads_only_what_was_queued_since_the_queue_was_drained(new_warehouse):
+    warehouse, run = new_warehouse("A"), Run()
+    queue_up(warehouse, message(1, "a", "A", "1", "2020-01-01T10:00"))
+    worker.work_off_queue(warehouse, run)
+    queue_up(warehouse, message(2, "b", "A", "1", "10:00"))
+    read = worker.waiting_in_queue(warehouse).inputFiles()
+    assert read and all("job_queue/revision=000000002" in path for path in read)
+
+    worker.work_off_queue(warehouse, run)
+    warehouse.queue.compact()
+    waiting = rows_of(worker.waiting_in_queue(warehouse), "time_bucket")
+    assert waiting == [(at("10:00"),)], "neither a repeated run nor compaction may hide a job"
+
+
 def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse, monkeypatch):
     monkeypatch.setattr(worker, "monotonic", lambda: 0.0)
     steady, stopping = new_warehouse("VCB"), new_warehouse("VCB")

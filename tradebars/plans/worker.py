@@ -13,6 +13,7 @@ A failed job leaves a retry message. A stream takes those up with its next batch
 on at once, until none is left. Each attempt sees trades and symbols as they then are.
 """
 
+import re
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
@@ -30,11 +31,16 @@ from tradebars.plans import serving
 from tradebars.plans.run import Run, together
 from tradebars.plans.star_load import FactMode, store_bars
 from tradebars.schemas import JOB_FIELDS, STAGING_MEASURES
+from tradebars.sources import files
 from tradebars.sources.table import Changes, Days, Table
 from tradebars.sources.warehouse import Warehouse
 
 MESSAGE = [*JOB_FIELDS, "retry_count"]
 
+# Like a consumer's offset: a folder of this name and a number says that all jobs in the queue's
+# writes up to that number have ended. Without it the same jobs are found, by reading more.
+WORKED_THROUGH = "_worked-through-"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -139,9 +145,15 @@ def waiting_retries(warehouse: Warehouse) -> DataFrame:
 
 
 def waiting_in_queue(warehouse: Warehouse) -> DataFrame:
-    """The queued jobs that have not ended, and those that wait for a retry."""
-    ended = warehouse.ledger.read().where(F.col("status") != lifecycle.RUNNING)
-    queued = warehouse.queue.read().join(ended, "job_id", "left_anti")
+    """The queued jobs that have not ended, and those that wait for a retry.
+
+    The queue is read from where a worker last drained it, and the ledger on those jobs' days.
+    """
+    marks = files.glob_as_text(warehouse.spark, _queue_mark(warehouse, "*"))
+    drained = max(map(int, re.findall(rf"/{WORKED_THROUGH}(\d+)[,}}]", marks)), default=0)
+    recent = warehouse.queue.read_since(drained)
+    ledger = warehouse.ledger.read(warehouse.ledger.days_of(recent))
+    queued = recent.join(ledger.where(F.col("status") != lifecycle.RUNNING), "job_id", "left_anti")
     return _once_each(queued.select(*MESSAGE).union(warehouse.retries.read().select(*MESSAGE)))
 
 
@@ -149,7 +161,13 @@ def work_off_queue(
     warehouse: Warehouse, run: Run, rules: Rules = Rules(FactMode.REFRESH, drop_empty=True)
 ) -> WorkDone:
     """Run the waiting jobs. A consumer may go on meanwhile, as the two share no table to write."""
-    return run_jobs(warehouse, waiting_in_queue(warehouse), run, rules)
+    # A resumed run keeps the jobs that it first took, and the queue may have grown since.
+    resumed = warehouse.taken.revisions.made_by(run.name)
+    through = warehouse.queue.revisions.latest_number()
+    done = run_jobs(warehouse, waiting_in_queue(warehouse), run, rules)
+    if not resumed:
+        files.make_folder(warehouse.spark, _queue_mark(warehouse, through))
+    return done
 
 
 def job_histories(warehouse: Warehouse) -> DataFrame:
@@ -173,6 +191,10 @@ def update_ledger(
     return warehouse.ledger.merge(entries, on_update=rules, days=days, step=run.name)
 
 
+def _queue_mark(warehouse: Warehouse, number: int | str) -> str:
+    return f"{warehouse.queue.revisions.folder}/{WORKED_THROUGH}{number}"
+
+
 def _once_each(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*JOB_FIELDS).agg(F.max("retry_count").alias("retry_count"))
 

@@ -80,6 +80,14 @@ class Revisions:
         start = max((i for i, each in enumerate(finished) if each.kind == "full"), default=0)
         return finished[start:]
 
+    def latest_number(self) -> int:
+        """The number of the newest finished revision, or 0."""
+        return max((revision.number for revision in self.current()), default=0)
+
+    def made_by(self, step: str) -> bool:
+        """Whether ``step`` has finished its write."""
+        return any(revision.step == step and revision.finished for revision in self.all())
+
     def write(
         self, writer: Callable[[], DataFrameWriter], *, full: bool, step: str | None = None
     ) -> Revision:

@@ -90,6 +90,11 @@ class Table:
         """
         return self._read(_live_folders(self.revisions.current()), days, narrow)
 
+    def read_since(self, number: int) -> DataFrame:
+        """The rows written after the revision ``number``, and older ones compacted with them."""
+        live = _live_folders(self.revisions.current())
+        return self._read([folder for folder in live if folder.revision.number > number])
+
     def read_near(self, rows: DataFrame, days: Days = None) -> DataFrame:
         """All stored rows that share a key with ``rows``, and few others."""
         return self.read(days, key_filter(rows, self.spec.key))
