@@ -181,6 +181,26 @@ def test_a_worker_reads_only_what_was_queued_since_the_queue_was_drained(new_war
     assert waiting == [(at("10:00"),)], "neither a repeated run nor compaction may hide a job"
 
 
+def test_a_retry_scans_the_trades_again_only_after_some_have_landed(new_warehouse, monkeypatch):
+    def record_and_interfere(warehouse, built, run):
+        scanned.append(any("/raw_trade/" in path for path in built.inputFiles()))
+        builds = record(warehouse, built, run)
+        if len(scanned) == 2:
+            queue_up(warehouse, message(2, "b", "ZZZ", "7", "10:00:30"))
+        if len(scanned) == 3:
+            listed = frame(warehouse.spark, "symbol string", [("ZZZ",)])
+            star_load.add_symbols(warehouse, listed, Run())
+        return builds
+
+    warehouse, record, scanned = new_warehouse("A"), worker.record_builds, []
+    monkeypatch.setattr(worker, "record_builds", record_and_interfere)
+    load(warehouse, [message(1, "a", "ZZZ", "5", "10:00")])
+    assert scanned == [True, False, True, False]
+    assert rows_of(warehouse.facts.read(), *BAR) == [(5, 7, 200)]
+    assert rows_of(warehouse.ledger.read(), "status", "retry_count") == [("SUCCESS", 3)]
+    assert warehouse.retries.read().isEmpty() and warehouse.dead_letters.read().isEmpty()
+
+
 def test_a_load_stopped_before_every_write_ends_in_the_same_tables(new_warehouse, monkeypatch):
     monkeypatch.setattr(worker, "monotonic", lambda: 0.0)
     steady, stopping = new_warehouse("VCB"), new_warehouse("VCB")

@@ -206,6 +206,8 @@ class _Shift:
         self.warehouse, self.jobs, self.run, self.rules = warehouse, jobs, run, rules
         self.began = monotonic()
         self.days = warehouse.ledger.days_of(jobs)
+        # The writes to the raw table that the latest builds have seen, if that is known.
+        self.built_from = None
 
     def work(self, retry: bool) -> WorkDone:
         warehouse, run = self.warehouse, self.run
@@ -215,8 +217,9 @@ class _Shift:
         )
         stored = {run: facts}
         if rebuilt:
+            # A bucket that succeeds is not built again, so none has two bars to store.
             again = replace(run, name=f"{run.name}-retried")
-            stored[again] = self._store(reduce(_superseded_by, rebuilt), again)
+            stored[again] = self._store(reduce(DataFrame.union, rebuilt), again)
         together(
             warehouse.spark,
             lambda: [serving.follow(warehouse, facts, step) for step, facts in stored.items()],
@@ -234,11 +237,20 @@ class _Shift:
             step=f"{self.run.name}-start",
         )
 
-    def _build(self, jobs: DataFrame, run: Run) -> DataFrame:
-        warehouse, given, near = self.warehouse, self.rules.trades, near_buckets(jobs)
-        trades = warehouse.raw.read(self.days, near) if given is None else near(given)
-        buckets = jobs.select(*BUCKET).distinct()
-        built = lifecycle.build_buckets(buckets, trades, warehouse.symbols.read())
+    def _build(self, jobs: DataFrame, run: Run, earlier: DataFrame | None = None) -> DataFrame:
+        """Build the jobs' buckets and judge them by the symbols that are listed now.
+
+        The bars of ``earlier`` builds hold until a trade lands, so a retry seldom scans the trades.
+        """
+        warehouse, buckets = self.warehouse, jobs.select(*BUCKET).distinct()
+        landed, symbols = warehouse.raw.revisions.current(), warehouse.symbols.read()
+        if landed == self.built_from:
+            built = lifecycle.with_build_result(earlier.join(buckets, BUCKET, "left_semi"), symbols)
+        else:
+            given, near = self.rules.trades, near_buckets(jobs)
+            trades = warehouse.raw.read(self.days, near) if given is None else near(given)
+            built = lifecycle.build_buckets(buckets, trades, symbols)
+        self.built_from = None if warehouse.builds.revisions.made_by(run.name) else landed
         return record_builds(warehouse, built, run)
 
     def _store(self, builds: DataFrame, run: Run) -> Changes | None:
@@ -254,17 +266,18 @@ class _Shift:
         Returns all the attempts, and the builds after the first.
         """
         table, jobs, run, attempts, rebuilt = self.warehouse.retries, self.jobs, self.run, [], []
+        answered = table.read().join(jobs, "job_id", "left_semi")
         while True:
             now = self.run.at + timedelta(milliseconds=round(1000 * (monotonic() - self.began)))
             attempts.append(lifecycle.attempts_for(jobs, builds, run.at, now))
             routed = lifecycle.route_attempts(lifecycle.unlogged(attempts[-1]))
-            answered = table.read().join(jobs, "job_id", "left_semi")
             sent = table.swap(answered, lifecycle.retry_messages(routed), step=run.name)
             if not (retry and sent.adds_rows):
                 return reduce(DataFrame.union, attempts), rebuilt
             run = replace(self.run, name=f"{self.run.name}-retry-{len(attempts)}", at=now)
-            jobs = sent.added.withColumn("queued_at", time_literal(now))
-            rebuilt.append(builds := self._build(jobs, run))
+            answered = sent.added
+            jobs = answered.withColumn("queued_at", time_literal(now))
+            rebuilt.append(builds := self._build(jobs, run, builds))
 
     def _record(self, attempts: DataFrame) -> None:
         """Log the attempts, update the ledger, and keep letters for just the jobs that died."""
