@@ -61,6 +61,14 @@ def test_matches_stop_at_documents_and_cut_characters_leave_the_text(spark):
     assert corpus.clashes_survive(found)
 
 
+def test_only_split_characters_go_even_beside_a_replacement_character(spark):
+    rows = [(1, "abcdef😀"), (2, "\ufffdé abcdef😁\ufffd"), (3, "€ghijkl"), (4, "ñ↬ghijkl→")]
+    found = remove_repeated_bytes(documents(spark, rows), 6).collect()
+    assert_exact(found, rows, 6)
+    texts = {row.doc_id: row.text for row in found}
+    assert (texts[2], texts[4]) == ("\ufffdé \ufffd", "ñ→")
+
+
 def test_repeated_rows_and_null_or_shared_ids(spark):
     rows = [(1, "abcdef"), (1, "abcdef"), (1, "uvwxyz")]
     rows += [(None, "+abcd"), (None, None), (2, "wxyz.")]

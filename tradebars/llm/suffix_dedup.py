@@ -19,7 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebars.llm import arrays
@@ -38,6 +38,11 @@ PIECES_PER_COMBINE = 100_000
 PIECES = "doc long, variant long, start int, end int, anchor long, shards long, content binary"
 PLACE = [*DOCUMENT, "start"]
 
+# The bytes that a cut leaves of a UTF-8 character, at the start and at the end of a stretch.
+SPLIT_CHARACTER = (
+    r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+)
+
 
 def remove_repeated_bytes(
     documents: DataFrame,
@@ -68,7 +73,7 @@ def remove_repeated_bytes(
     text, untouched = F.col("row")[text_col].cast("string"), F.col("spans").isNull()
     whole = F.coalesce(text, F.lit(""))
     kept = pieces_outside(text, F.col("spans"))
-    mended = F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
+    mended = F.transform(kept, _whole_characters)
     return unwrap(
         corpus.with_spans(removals),
         {
@@ -80,6 +85,12 @@ def remove_repeated_bytes(
     )
 
 
+def _whole_characters(stretch: Column) -> Column:
+    """Latin-1 has one character per byte, which lets a pattern look at the bytes."""
+    trimmed = F.regexp_replace(F.decode(stretch.cast("binary"), "ISO-8859-1"), SPLIT_CHARACTER, "")
+    return F.encode(trimmed, "ISO-8859-1").cast("string")
+
+
 def _repeated_spans(corpus: Corpus, min_bytes: int, shard_pieces: int) -> DataFrame:
     """The maximal ``spans`` to remove, for each document that has any."""
     mark = partial(_anchor_marks, min_bytes=min_bytes)
