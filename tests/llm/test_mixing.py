@@ -81,6 +81,13 @@ def test_repeated_rows_null_ids_and_a_long_text(spark):
     assert corpus.same_rows(allotted.select("doc_id", "target", "copies").collect(), expected)
 
 
+def test_a_weight_that_is_no_number_counts_as_zero(spark):
+    table = documents(spark, [(1, "a b", "x"), (2, "c d", "y"), (3, "e f", "z")], SOURCED)
+    weights = [("x", 1.0), ("x", float("nan")), ("y", float("nan")), ("z", None)]
+    allotted = allot(table, frame(spark, "source string, weight double", weights))
+    assert dict(allotted.select("doc_id", "taken").collect()) == {1: 6, 2: 0, 3: 0}
+
+
 def test_weights_go_round_by_code_point_with_null_last(spark):
     names = ["", "Z", "a", "～", "😀", None]
     table = documents(spark, [(1, "", name) for name in names * 2], SOURCED)

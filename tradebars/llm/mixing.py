@@ -54,6 +54,7 @@ def allot(
     any other. A source without a positive weight gets nothing, repeated weights add up, and if all
     sources stop, the mix is smaller than the budget. A text without words has size 0 and is not
     taken. Rows equal in id and text count each and are drawn together, as one larger document.
+    A null or NaN weight counts as 0.
     """
     sized = _sized(documents, recipe, id_col, text_col, source_col)
     planned = look_up(sized, _plan(sized, weights, recipe), "origin", F.col("draw"))
@@ -118,7 +119,7 @@ def _sized(
 def _plan(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its size, ``target``, whole ``epochs`` and the ``last_draw`` taken once more."""
     given = weights.groupBy(_origin(F.col("source")).alias("origin")).agg(
-        F.sum(F.col("weight").cast("double")).alias("weight")
+        F.sum(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight")
     )
     sources = settle(
         sized.groupBy("origin")
