@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
-from tradebars.llm.warc import Layout, read_warc, write_warc
+from tradebars.llm.warc import Layout, _write_shard, read_warc, write_warc
 
 PAGES = "page_id long, url string, html string"
 SMALL_FILES = Layout(shards=4, file_bytes=5000)
@@ -102,6 +102,16 @@ def test_only_committed_and_undamaged_files_are_read(spark, tmp_path):
         read_warc(spark, folder).collect()
 
 
+def test_a_failing_task_leaves_no_half_written_file(tmp_path):
+    def members():
+        yield from [b"whole file", b"half"]
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(_write_shard(tmp_path.as_uri(), 0, members(), Layout(file_bytes=10)))
+    assert list(archives(tmp_path).values()) == [b"whole file"]
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(documents(spark, [], PAGES), str(tmp_path)).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []

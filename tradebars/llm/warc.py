@@ -198,20 +198,30 @@ def _write_shard(
     store.create_dir(folder)
     for part, first in enumerate(members):
         temporary = f"{folder}/_{uuid.uuid4().hex}.open"
-        digest, records, size = hashlib.sha256(), 0, 0
-        with store.open_output_stream(temporary, compression=None, buffer_size=1 << 20) as out:
-            for member in chain([first], members):
-                out.write(member)
-                digest.update(member)
-                records, size = records + 1, size + len(member)
-                if size >= layout.file_bytes:
-                    break
-        sha256 = digest.hexdigest()
+        out = store.open_output_stream(temporary, compression=None, buffer_size=1 << 20)
+        try:
+            with out:
+                records, size, sha256 = _fill(out, chain([first], members), layout.file_bytes)
+        except BaseException:
+            store.delete_file(temporary)
+            raise
         name = f"{shard:05d}-{part:05d}-{sha256[:16]}.warc.gz"
         store.move(temporary, f"{folder}/{name}")
         yield dict(file=name, shard=shard, part=part, records=records, bytes=size, sha256=sha256)
 
 
+def _fill(out: pa.NativeFile, members: Iterator[bytes], file_bytes: int) -> tuple[int, int, str]:
+    """Write members until the file is full, and return their number, size and digest."""
+    digest, records, size = hashlib.sha256(), 0, 0
+    for member in members:
+        out.write(member)
+        digest.update(member)
+        records, size = records + 1, size + len(member)
+        if size >= file_bytes:
+            break
+    return records, size, digest.hexdigest()
+
+
 def _read_file(address: str, entry: dict) -> Iterator[dict]:
     store, folder = _open_store(address)
     found = 0
