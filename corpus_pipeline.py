@@ -2,13 +2,20 @@
 
 Each stage takes (spark, docs, sf_dir). ``docs`` is all that the stage before kept, and ``sf_dir``
 is the folder that also holds the ``labels`` and ``benchmark`` tables.
+
+Run it as ``spark-submit corpus_pipeline.py <folder> <output>``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebars.llm import decontamination, jaccard_join, mixing, pii, quality, tables
 from tradebars.llm.frames import settle
+from tradebars.session import build_session
+from tradebars.sources import files
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("folder", help="holds the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus_pipeline")
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} already exists")
+    run(spark, options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
