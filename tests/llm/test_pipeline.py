@@ -61,4 +61,11 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = spark.read.parquet(f"{folder}/{name}.parquet").limit(0)
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/mix"])
+    assert spark.read.parquet(f"{tmp_path}/mix").collect() == []
+
+
+def test_the_command_refuses_an_output_that_exists(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path), str(tmp_path)])
+    assert "already exists" in capsys.readouterr().err
