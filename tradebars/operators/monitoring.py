@@ -10,6 +10,7 @@ from tradebars.functions.numbers import divide_cut, parse_digits
 from tradebars.functions.times import clock, units_between
 from tradebars.operators.ordered import greatest, least, scan
 from tradebars.schemas import BACKLOG_EPISODE
+from tradebars.scratch import pin
 
 # Severities and the values above which they apply, worst first.
 QUEUE_LEVELS = {"overload": 200, "warning": 50}
@@ -104,13 +105,15 @@ def counter_rates(snapshots: DataFrame, counters: Sequence[str] = COUNTERS) -> D
     series = ["run_id", "counter"]
     reading, minute = _reading("value"), clock("taken_at", "minute")
     readings = snapshots.unpivot([*STAGE, *SNAPSHOT_ORDER], list(counters), "counter", "value")
-    steps = scan(
+    paired = scan(
         readings.where(F.col("value").isNotNull()),
         group=series,
         order=SNAPSHOT_ORDER,
         block=minute,
         preceding={"previous": greatest(reading)},
-    ).withColumns({"step_rate": _rate(F.col("previous"), reading), "minute": minute})
+    )
+    step_rate = _rate(F.col("previous"), reading)
+    steps = pin(paired.withColumns({"step_rate": step_rate, "minute": minute}).drop("previous"))
 
     # The stage's and the run's figures come back per minute, so a long run is not one join key.
     block = [*series, "stage", "minute"]
