@@ -15,3 +15,17 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch,
     joined = frames.look_up(rows, table, "key", F.col("id"), how)
     assert "salt" in corpus.plan_of(joined)
     assert corpus.same_rows(joined.collect(), rows.join(table, "key", how).collect())
+
+
+@pytest.mark.parametrize("kind, shuffled", [("long", 3), ("int", 1000)])
+def test_rows_without_a_partner_stay_out_of_the_shuffle(spark, monkeypatch, kind, shuffled):
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return join(rows, *arguments)
+
+    join, sizes = frames.salted_join, []
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "salted_join", counting)
+    table = frame(spark, f"id {kind}", [(1,), (500,), (999,), (None,)])
+    found = frames.look_up(spark.range(1000), table, "id", F.col("id"), "left_semi").collect()
+    assert corpus.same_rows(found, [(1,), (500,), (999,)]) and sizes == [shuffled]

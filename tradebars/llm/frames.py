@@ -7,6 +7,7 @@ columns therefore never clash with them, whatever they are called.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradebars.operators.lookup import key_filter
 from tradebars.scratch import pin
 
 BROADCAST_ROWS = 500_000
@@ -77,10 +78,14 @@ def look_up(
 
     The table is counted, and broadcast if it has at most ``BROADCAST_ROWS`` rows. Otherwise both
     sides are shuffled, and each frequent key is salted in proportion to its rows. ``spread`` is
-    any value that differs among the rows of one key.
+    any value that differs among the rows of one key. Where the join drops rows without a partner,
+    a Bloom filter of bounded size keeps most of them out of the shuffle.
     """
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
+    # Equal values of different types hash differently, so the filter would lose them.
+    if how in ("inner", "left_semi") and dict(rows.dtypes)[key] == dict(table.dtypes)[key]:
+        rows = rows.transform(key_filter(table, [key]))
     return salted_join(rows, table, key, spread, how)
 
 
