@@ -86,6 +86,22 @@ def test_repeated_rows_and_null_or_shared_ids(spark):
     assert corpus.same_rows(kept, [(1, "a", "b"), (None, "c"), (1,)])
 
 
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_the_same_one_of_tied_rows_stays_whatever_their_order(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    rows = [(1, b"tied", f"source {n}") for n in range(20)] + [(2, b"tied", "later")]
+    rows += [(3, b"near", "led"), (4, b"sole", "first"), (5, b"sole", "copy"), (6, b"", "alone")]
+    classes = [(b"tied", 1, True), (b"near", 1, False), (b"sole", 4, True)]
+    classes = frame(spark, "digest binary, class_id long, leads boolean", classes)
+    kept = []
+    for ordered in (rows, rows[::-1]):
+        table = frame(spark, "id long, digest binary, row string", ordered)
+        found = jaccard_join._representatives(table, table.drop("row"), classes)
+        kept.append(sorted(row for (row,) in found.collect()))
+    assert kept[0] == kept[1]
+    assert [row.split()[0] for row in kept[0]] == ["alone", "first", "source"]
+
+
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 

@@ -75,7 +75,8 @@ def keep_one_per_class(
 ) -> DataFrame:
     """The row of least id from each class of ``similarity_classes``, unchanged.
 
-    If several rows of a class have that id, exactly one of them stays. Rows without links all stay.
+    If several rows of a class have that id, exactly one of them stays, the same on every run. Rows
+    without links all stay.
 
     The classes are the same, but a large group of near copies costs only linear work. A bucket is
     first compared with one of its blocks, which connects such a group. Only the members that are
@@ -89,13 +90,9 @@ def keep_one_per_class(
         if not (further := search.links(divided)).isEmpty():
             links = links.union(further)
             components = _components(links)
-    classes = _classes(search.nodes, links, components)
-
+    classes = settle(_classes(search.nodes, links, components).drop("n_links"))
     rows = wrap(documents, id=named(id_col), digest=digest_of(text_of(text_col)))
-    alone = look_up(rows, classes.select("digest"), "digest", F.col("id"), "left_anti")
-    leading = classes.where("leads").select("digest", "class_id")
-    leaders = look_up(rows, leading, "digest", F.col("id")).where("id <=> class_id")
-    return unwrap(alone).union(unwrap(leaders.dropDuplicates(["digest"])))
+    return unwrap(_representatives(rows, search.members, classes))
 
 
 @dataclass(frozen=True)
@@ -284,5 +281,25 @@ def _classes(nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataF
     )
 
 
+def _representatives(rows: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``row`` of each of ``rows`` that is in no class or is the first of its class.
+
+    One join decides for nearly all of them. Only where a class's first row is repeated, which the
+    short ``members`` show, are the texts read again to pick one of the repeats.
+    """
+    first, spread = F.expr("leads AND id <=> class_id"), F.col("id")
+    firsts = look_up(members, classes.where("leads"), "digest", spread).where(first)
+    tied = settle(firsts.groupBy(*classes.columns).count().where("count > 1"))
+    counted = classes.join(tied.select("digest", "count"), "digest", "left")
+    untied = counted.selectExpr("digest", "class_id", "leads AND count IS NULL AS leads")
+    judged = look_up(rows, untied, "digest", spread, "left")
+    kept = judged.where(F.col("leads").isNull() | first).select("row")
+    if tied.isEmpty():
+        return kept
+    repeats = look_up(rows, tied, "digest", spread).where(first).groupBy("digest")
+    chosen = F.min_by("row", digest_of(F.col("row").cast("string")))
+    return kept.union(repeats.agg(chosen.alias("row")).select("row"))
+
+
 def _precedence() -> Column:
     return F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest")
