@@ -77,6 +77,29 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def rows_moved(rows: DataFrame) -> Counter:
+    """Compute ``rows`` and count the rows that were ``shuffled`` and ``broadcast`` for them."""
+    counters = {
+        "Exchange": ("shuffled", "shuffleRecordsWritten"),
+        "BroadcastExchange": ("broadcast", "numOutputRows"),
+    }
+    execution, moved = rows._jdf.queryExecution(), Counter()
+    execution.toRdd().count()
+    nodes = [execution.executedPlan()]
+    while nodes:
+        name = (node := nodes.pop()).nodeName()
+        if name in counters:
+            kind, metric = counters[name]
+            moved[kind] += node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return moved
+
+
 def trade(event_id: str, symbol: str, price: str, time: str, volume=100, landed=None) -> tuple:
     """A row of ``raw_trade``."""
     return event_id, symbol, Decimal(price), volume, at(time), at(landed or time)

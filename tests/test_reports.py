@@ -6,9 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_moved, rows_of
 from tradebars import scratch
-from tradebars.operators import bulk_reports, reports, serving
+from tradebars.operators import bulk_reports, lookup, reports, serving
 from tradebars.operators.paging import Page, page_of
 from tradebars.schemas import DIM_TIME, FACT_MEASURES, REQUEST_LOG, STORED_FACT
 
@@ -81,6 +81,33 @@ def test_bulk_totals_equal_a_search_through_all_facts(spark, facts, calls):
     assert rows_of(counted, "call_id", "total_rows") == expected
 
 
+def test_busy_pages_and_cells_give_the_same_rows_in_lanes(spark, facts, calls, monkeypatch):
+    monkeypatch.setattr(lookup, "LANE_ROWS", 1)
+    test_bulk_pages_equal_a_search_through_all_facts(spark, facts, calls)
+
+
+def test_bulk_pages_do_not_shuffle_the_matches_of_each_call(spark, monkeypatch):
+    def counting(rows):
+        shuffled.append(rows_moved(rows)["shuffled"])
+        return scratch.pin(rows)
+
+    minutes = [at("09:00") + timedelta(minutes=n) for n in range(400)]
+    facts = [
+        {"id": 10 * n + k, "symbol": symbol, "ts": ts, "avg_price": Decimal(500 + n)}
+        for n, ts in enumerate(minutes)
+        for k, symbol in enumerate("ABCDEFGHIJ")
+    ]
+    made = [{"symbol": "A", "price_from": Decimal(n)} for n in range(600)]
+    made += [{"page_no": n} for n in range(40)]
+    calls = [call | {"call_id": n, "kind": "filtered"} for n, call in enumerate(made)]
+    shuffled = []
+    monkeypatch.setattr(bulk_reports, "pin", counting)
+    asked = bulk_reports.report_calls(frame(spark, REQUEST_LOG, calls))
+    answered = counting(bulk_reports.answer_calls(asked, frame(spark, STORED_FACT, facts)))
+    assert answered.count() == 20 * len(calls)
+    assert sum(shuffled) < 5 * (len(calls) + len(facts))
+
+
 def test_pages_are_disjoint_and_together_hold_every_fact(spark, facts):
     stored = frame(spark, STORED_FACT, facts)
     sort = ["totalVolume,desc"]

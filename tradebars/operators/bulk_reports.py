@@ -2,14 +2,21 @@
 
 The facts are first summed up per *cell*, which is one symbol's day and so holds at most 1,440 of
 them. A filter takes the count of a cell that lies wholly within its bounds from that summary. It
-meets single facts only in a cell that one of its bounds cuts or that lies under its page.
+meets single facts only in a cell that one of its bounds cuts or that lies under its page. A page of
+all symbols is narrowed down from its days to its minutes, which then take the place of cells.
+
+The facts of a cell travel as one array, and a page is sliced out of it after the last shuffle. So
+what is shuffled grows with the calls and with the facts, but not with the matches of each call.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebars.functions.columns import evaluated_once
 from tradebars.functions.times import day_of, interval, minute_of
-from tradebars.operators.lookup import key_filter, salted_join
+from tradebars.operators.lookup import key_filter, lane_join, salted_join, with_lane
 from tradebars.operators.ordered import as_of, greatest, least
 from tradebars.operators.paging import DEFAULT_PAGE_SIZE, page_count
 from tradebars.operators.reports import REPORT_COLUMNS
@@ -20,6 +27,7 @@ REPORT_KINDS = ("simple", "filtered")
 # What makes two calls ask for the same page.
 PAGE_KEY = ["filter", "offset", "size"]
 CELL = ["symbol", "day"]
+MINUTE = ["day", "ts"]
 
 
 def report_calls(request_log: DataFrame) -> DataFrame:
@@ -35,8 +43,10 @@ def report_calls(request_log: DataFrame) -> DataFrame:
 
 def answer_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per call and bar on its page, with the bar's ``position`` among all matches."""
-    answered = salted_join(calls, find_pages(calls, facts), PAGE_KEY, "call_id")
-    return answered.select("call_id", "position", *REPORT_COLUMNS)
+    alike = with_lane(calls, PAGE_KEY, "call_id").groupBy(*PAGE_KEY, "_lane")
+    pages = alike.agg(F.min("call_id").alias("question"), F.collect_list("call_id").alias("calls"))
+    answered = _fill(pin(pages.drop("_lane")), facts)
+    return answered.select(F.explode("calls").alias("call_id"), "position", *REPORT_COLUMNS)
 
 
 def count_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
@@ -50,19 +60,8 @@ def count_calls(calls: DataFrame, facts: DataFrame) -> DataFrame:
 
 def find_pages(calls: DataFrame, facts: DataFrame) -> DataFrame:
     """For each distinct page that ``calls`` ask for, its bars with their ``position``."""
-    offset, end, before = F.col("offset"), F.col("offset") + F.col("size"), F.col("before")
-    newest_first = Window.partitionBy("question").orderBy(F.desc("day"))
-    through_day = F.sum("matches").over(newest_first)
-    on_day = F.sum("matches").over(newest_first.rangeBetween(0, 0))
-    under_page = (
-        _matches_per_cell(_questions(calls, PAGE_KEY), facts)
-        .withColumns({"before": through_day - on_day, "through": through_day})
-        .where((before < end) & (F.col("through") > offset))
-    )
-    in_day = F.row_number().over(Window.partitionBy("question", "day").orderBy(F.desc("ts"), "id"))
-    ranked = _open(pin(under_page), facts).withColumn("position", before + in_day)
-    on_page = ranked.where(F.col("position").between(offset + 1, end))
-    return on_page.select(*PAGE_KEY, "position", *REPORT_COLUMNS)
+    filled = _fill(_questions(calls, PAGE_KEY), facts)
+    return filled.select(*PAGE_KEY, "position", *REPORT_COLUMNS)
 
 
 def snap_bounds(request_log: DataFrame, minutes: DataFrame) -> DataFrame:
@@ -90,39 +89,114 @@ def _questions(calls: DataFrame, key: list[str]) -> DataFrame:
     return calls.groupBy(*key).agg(F.min("call_id").alias("question"))
 
 
+def _fill(pages: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each of ``pages`` once per bar on it, with the bar's ``position``."""
+    filters = pages.groupBy("filter").agg(F.min("question").alias("question"))
+    per_day = _matches_per_cell(filters, facts).groupBy("filter", "day")
+    days = per_day.agg(F.sum("matches").alias("matches")).withColumn("before", _newer("day"))
+    on_days, symbol = pin(_under_page(pages, days)), F.col("filter.symbol")
+    on_cells = on_days.where(symbol.isNotNull()).withColumn("symbol", symbol)
+    minutes = _matches_per_minute(on_days.where(symbol.isNull()), facts)
+    on_minutes = pin(_under_page(pages.where(symbol.isNull()), minutes))
+    return _slice(on_cells, facts, CELL).unionByName(_slice(on_minutes, facts, MINUTE))
+
+
 def _matches_per_cell(questions: DataFrame, facts: DataFrame) -> DataFrame:
     """Each question once per cell in which its ``filter`` has ``matches``."""
-    oldest, newest, cheapest, dearest = map(F.col, ("oldest", "newest", "cheapest", "dearest"))
-    cells = facts.groupBy("symbol", day_of("ts").alias("day")).agg(
+    # A cell is offered to the filters of its symbol and to those without one.
+    scopes = F.explode(F.array(F.array("symbol"), F.array()))
+    offered = _summaries(facts, CELL).withColumn("scope", scopes)
+    asking = questions.withColumn("scope", F.array_compact(F.array("filter.symbol")))
+    return _count(salted_join(asking, offered, ["scope"], "question").drop("scope"), facts, CELL)
+
+
+def _matches_per_minute(days: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per filter and minute of its ``days``: all symbols' ``matches``, and those ``before``."""
+    asking = days.groupBy("filter", "day", "before").agg(F.min("question").alias("question"))
+    met = salted_join(asking, _summaries(facts, MINUTE), ["day"], "question")
+    before = (F.col("before") + _newer("ts", "day")).alias("before")
+    return _count(met, facts, MINUTE).select("filter", *MINUTE, "matches", before)
+
+
+def _summaries(facts: DataFrame, cell: list[str]) -> DataFrame:
+    return facts.withColumn("day", day_of("ts")).groupBy(*cell).agg(
         F.count("*").alias("matches"),
         F.min("ts").alias("oldest"),
         F.max("ts").alias("newest"),
         F.min("avg_price").alias("cheapest"),
         F.max("avg_price").alias("dearest"),
     )
-    # A cell is offered to the filters of its symbol and to those without one.
-    offered = cells.withColumn("scope", F.explode(F.array(F.array("symbol"), F.array())))
-    asking = questions.withColumn("scope", F.array_compact(F.array("filter.symbol")))
-    met = pin(
-        salted_join(asking, offered, ["scope"], "question")
-        .where(_above_lower_bounds(newest, dearest) & _below_upper_bounds(oldest, cheapest))
-        .drop("scope")
-    )
+
+
+def _count(met: DataFrame, facts: DataFrame, cell: list[str]) -> DataFrame:
+    """Of the pairs of a question and a cell's summary, those with ``matches``, and how many."""
+    oldest, newest, cheapest, dearest = map(F.col, ("oldest", "newest", "cheapest", "dearest"))
+    overlaps = _above_lower_bounds(newest, dearest) & _below_upper_bounds(oldest, cheapest)
     whole = _above_lower_bounds(oldest, cheapest) & _below_upper_bounds(newest, dearest)
-    key = [*questions.columns, *CELL]
-    cut = _open(met.where(~whole), facts).groupBy(*key).agg(F.count("*").alias("matches"))
-    return met.where(whole).select(*key, "matches").unionByName(cut)
+    judged = met.where(overlaps).withColumn("whole", whole)
+    near = pin(judged.drop("oldest", "newest", "cheapest", "dearest"))
+    opened = _open(near.where("NOT whole"), facts, cell, F.struct("ts", "avg_price"))
+    cut = opened.withColumn("matches", evaluated_once(F.size("bars"))).where("matches > 0")
+    return near.where("whole").unionByName(cut.drop("bars")).drop("whole")
+
+
+def _newer(time: str, *within: str) -> Column:
+    """The number of a filter's matches that are later than the row's ``time``."""
+    newest_first = Window.partitionBy("filter", *within).orderBy(F.desc(time))
+    return F.sum("matches").over(newest_first) - F.col("matches")
+
+
+def _under_page(pages: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each page with those of its filter's days or minutes that hold a part of it."""
+    overlaps = "before < offset + size AND before + matches > offset"
+    return pages.join(counted, "filter").where(overlaps)
+
 
+def _slice(parts: DataFrame, facts: DataFrame, cell: list[str]) -> DataFrame:
+    """Each row of a page and a cell, once per bar there that is on the page."""
+    first = F.col("offset") - F.col("before")
+    skipped, end = F.greatest(first, F.lit(0)), F.least(first + F.col("size"), "matches")
+    on_page = F.slice("bars", (skipped + 1).cast("int"), (end - skipped).cast("int"))
+    # The complement turns the order of the ids around, so that they ascend within a minute.
+    rest = [name for name in REPORT_COLUMNS if name != "ts"]
+    bar = F.struct("ts", F.bitwise_not("id").alias("turn"), *rest)
+    page = [name for name in parts.columns if name not in cell]
+    bars = _open(parts, facts, cell, bar).select(*page, F.posexplode(on_page).alias("place", "bar"))
+    position = F.col("before") + skipped + F.col("place") + 1
+    return bars.select(*page, position.alias("position"), "bar.*")
 
-def _open(cells: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each row of a question and a cell, with the facts there that pass its filter.
 
-    Only the facts of those cells are shuffled, and a cell's questions are spread by a salt.
+def _open(asking: DataFrame, facts: DataFrame, cell: list[str], bar: Column) -> DataFrame:
+    """Each row of a question and a cell, with the ``bars`` there that pass its filter, descending.
+
+    Only the facts of those cells are shuffled, and only a cell with many questions is copied.
     """
-    near = facts.withColumn("day", day_of("ts")).transform(key_filter(cells, CELL))
-    fact = F.col("ts"), F.col("avg_price")
-    paired = salted_join(cells, near, CELL, "question")
-    return paired.where(_above_lower_bounds(*fact) & _below_upper_bounds(*fact))
+    near = facts.withColumn("day", day_of("ts")).transform(key_filter(asking, cell))
+    descending = F.sort_array(F.collect_list(bar), asc=False)
+    packed = near.dropna(subset="avg_price").groupBy(*cell).agg(descending.alias("bars"))
+    start, end = F.col("filter.from_ts"), F.col("filter.to_ts")
+    low, high = F.col("filter.price_from"), F.col("filter.price_to")
+
+    def in_price(one: Column) -> Column:
+        return (low.isNull() | (one.avg_price >= low)) & (high.isNull() | (one.avg_price <= high))
+
+    too_new = F.when(end.isNull(), 0).otherwise(_leading(lambda ts: ts > end))
+    through = F.when(start.isNull(), F.size("bars")).otherwise(_leading(lambda ts: ts >= start))
+    timely = F.slice("bars", F.col("too_new") + 1, F.greatest(through - F.col("too_new"), F.lit(0)))
+    passing = F.when(low.isNull() & high.isNull(), timely).otherwise(F.filter(timely, in_price))
+    paired = lane_join(asking, packed, cell, "question").withColumn("too_new", too_new)
+    return paired.withColumn("bars", passing).drop("too_new")
+
+
+def _leading(holds: Callable[[Column], Column]) -> Column:
+    """For how many of the descending ``bars`` a lower bound on the time ``holds``, by bisection."""
+
+    def advance(found: Column, power: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(holds(F.get("bars", further - 1)["ts"]), further).otherwise(found)
+
+    powers = F.sequence(F.ceil(F.log2(F.size("bars"))).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)
 
 
 def _above_lower_bounds(time: Column, price: Column) -> Column:
