@@ -6,12 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, data_folder, frame, message
+from tests.support import at, data_folder, frame, message, rows_moved
 from tradebars import schemas, scratch
 from tradebars.operators.bulk_reports import report_calls
+from tradebars.operators.landing import normalize
 from tradebars.operators.reports import BarFilter
 from tradebars.operators.serving import first_page_calls, latest_bars, summarize_first_pages
-from tradebars.plans import loads, serving
+from tradebars.plans import consumer, loads, serving
 from tradebars.plans.run import Run
 from tradebars.queries import ingest, reports, trades
 from tradebars.queries.copies import working_copy
@@ -137,6 +138,32 @@ def test_looking_up_a_large_batch_does_not_shuffle_the_table(inputs, plan, no_br
     assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["_groupingexpression"]
 
 
+def test_a_batch_and_its_failed_jobs_are_not_broadcast(spark, new_warehouse, monkeypatch):
+    def batch(first_id):
+        messages = spark.range(size).selectExpr(
+            f"id + {first_id} AS message_id",
+            "TIMESTAMP_NTZ '2026-04-02 12:00' AS published_at",
+            f"string(id + {first_id}) AS event_id",
+            "concat('S', id % 40) AS symbol",
+            "CAST(1 AS decimal(38,18)) AS price",
+            "100L AS volume",
+            "printf('2026-04-02T%02d:%02d', id DIV 2400, id DIV 40 % 60) AS event_time",
+        )
+        return normalize(messages)
+
+    def counting(table, changes):
+        broadcast.append((rows_moved(changes)["broadcast"], table.spec.name))
+        return writer(table, changes)
+
+    size, writer, broadcast = 40_000, Table._writer, []
+    warehouse = new_warehouse(*[f"S{n}" for n in range(38)])
+    consumer.land(warehouse, batch(0), Run())
+    monkeypatch.setattr(Table, "_writer", counting)
+    loads.load_batch(warehouse, batch(size), Run())
+    assert warehouse.retries.read().count() == size // 20
+    assert max(broadcast)[0] < size, broadcast
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

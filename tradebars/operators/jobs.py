@@ -13,6 +13,7 @@ from tradebars.functions.columns import first_label
 from tradebars.functions.times import interval, iso_text, parse_time, time_literal
 from tradebars.operators.bars import BUCKET, minute_bars, with_bucket
 from tradebars.operators.changes import keeping
+from tradebars.operators.lookup import SMALL_BATCH, lane_join, shuffled_if_large
 from tradebars.operators.paging import top_per_group
 from tradebars.operators.star import with_listing
 from tradebars.schemas import DEAD_LETTER, JOB_FIELDS
@@ -42,9 +43,6 @@ BUILD_ERRORS = {
 # The attempt id of a dead letter or retry message whose attempt is in no log, or not yet.
 UNLOGGED_ATTEMPT = 0
 
-# The jobs of one bucket meet its build in up to this many tasks.
-FAILURE_SALTS = 64
-
 # What a stored job keeps when it starts again.
 LEDGER_START = keeping("job_type", "time_bucket", "created_at", "duration_ms", "error_msg")
 
@@ -68,9 +66,12 @@ def jobs_per_batch(landed: DataFrame) -> DataFrame:
     return jobs_for(touched, F.col("batch_no"))
 
 
-def build_buckets(buckets: DataFrame, trades: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Each of the distinct ``buckets`` with its bar and its ``result``."""
-    return with_build_result(buckets.join(minute_bars(trades), BUCKET, "left"), symbols)
+def build_buckets(
+    buckets: DataFrame, trades: DataFrame, symbols: DataFrame, count: int | None = None
+) -> DataFrame:
+    """Each of the distinct ``buckets``, at most ``count``, with its bar and its ``result``."""
+    bars = shuffled_if_large(minute_bars(trades), count)
+    return with_build_result(buckets.join(bars, BUCKET, "left"), symbols)
 
 
 def with_build_result(bars: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -101,18 +102,25 @@ def running_entries(jobs: DataFrame, started_at: datetime) -> DataFrame:
 
 
 def attempts_for(
-    jobs: DataFrame, builds: DataFrame, started_at: datetime, finished_at: datetime
+    jobs: DataFrame,
+    builds: DataFrame,
+    started_at: datetime,
+    finished_at: datetime,
+    count: int | None = None,
 ) -> DataFrame:
     """The one attempt, still without an id, that ``builds`` were at each of ``jobs``.
 
     The jobs were done together. They share a start and a finish, and have no duration of their
-    own. Only the failed builds are joined, and they are copied so that a bucket's jobs can spread.
+    own. Only the failed builds are joined, and only those with many jobs are copied. A small
+    ``count`` of jobs needs no spreading at all.
     """
     failures = builds.select(*BUCKET, build_error().alias("error_msg")).dropna()
-    copies = failures.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FAILURE_SALTS - 1))))
-    salted = jobs.withColumn("salt", F.pmod(F.hash("job_id"), F.lit(FAILURE_SALTS)))
     fails = F.col("error_msg").isNotNull()
-    return salted.join(copies, [*BUCKET, "salt"], "left").select(
+    if count is not None and count <= SMALL_BATCH:
+        judged = jobs.join(failures, BUCKET, "left")
+    else:
+        judged = lane_join(jobs, failures, BUCKET, "job_id", "left")
+    return judged.select(
         *JOB_FIELDS,
         F.least("retry_count", F.when(fails, MAX_RETRIES)).alias("retry_count"),
         "queued_at",

@@ -28,11 +28,12 @@ def land(
     winners = landing.winning_trades(normalized, on_duplicate)
 
     def store() -> Changes:
+        count = normalized.count()
         if on_duplicate is OnDuplicate.FIRST:
-            return warehouse.raw.insert_missing(winners, step=run.name)
-        days = warehouse.raw.days_holding(landing.landed(normalized))
+            return warehouse.raw.insert_missing(winners, count=count, step=run.name)
+        days = warehouse.raw.days_holding(landing.landed(normalized), count)
         newer = "stored.message_id IS NULL OR message_id > stored.message_id"
-        return warehouse.raw.merge(winners, update_if=newer, days=days, step=run.name)
+        return warehouse.raw.merge(winners, update_if=newer, days=days, count=count, step=run.name)
 
     def quarantine() -> Changes:
         rejected = landing.rejected_messages(normalized)

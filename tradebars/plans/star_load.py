@@ -1,6 +1,7 @@
 """Write bars to staging and to the star schema.
 
-A bar with a null ``event_count`` stands for a bucket that has lost its last trade.
+A bar with a null ``event_count`` stands for a bucket that has lost its last trade. A caller that
+knows the ``days`` of its bars, or their ``count`` at most, makes the writes cheaper by saying so.
 """
 
 from enum import Enum
@@ -36,19 +37,27 @@ def add_minutes(warehouse: Warehouse, buckets: DataFrame, run: Run) -> Changes:
     return warehouse.minutes.append(new, step=run.name)
 
 
-def upsert_staging(warehouse: Warehouse, bars: DataFrame, run: Run, days: Days = None) -> Changes:
+def upsert_staging(
+    warehouse: Warehouse, bars: DataFrame, run: Run, days: Days = None, count: int | None = None
+) -> Changes:
     """Insert, overwrite or remove staging bars. A stored bar keeps its id and ``created_at``."""
     return warehouse.staging.merge(
         bars.withColumn("created_at", time_literal(run.at)),
         on_update=keeping("created_at"),
         delete_if="event_count IS NULL",
         days=days,
+        count=count,
         step=run.name,
     )
 
 
 def load_facts(
-    warehouse: Warehouse, bars: DataFrame, run: Run, mode: FactMode, days: Days = None
+    warehouse: Warehouse,
+    bars: DataFrame,
+    run: Run,
+    mode: FactMode,
+    days: Days = None,
+    count: int | None = None,
 ) -> Changes:
     """Write the facts of listed symbols' bars, after adding their minutes to the dimension."""
     add_minutes(warehouse, bars.where("event_count IS NOT NULL"), run)
@@ -62,19 +71,26 @@ def load_facts(
     )
     if mode is FactMode.INSERT_ONCE:
         filled = facts.where(f"NOT {emptied}")
-        return warehouse.facts.insert_missing(filled, days=days, step=run.name)
+        return warehouse.facts.insert_missing(filled, days=days, count=count, step=run.name)
     kept = keeping("created_at", "batch_no")
-    return warehouse.facts.merge(facts, on_update=kept, delete_if=emptied, days=days, step=run.name)
+    return warehouse.facts.merge(
+        facts, on_update=kept, delete_if=emptied, days=days, count=count, step=run.name
+    )
 
 
 def store_bars(
-    warehouse: Warehouse, bars: DataFrame, run: Run, mode: FactMode, days: Days = None
+    warehouse: Warehouse,
+    bars: DataFrame,
+    run: Run,
+    mode: FactMode,
+    days: Days = None,
+    count: int | None = None,
 ) -> Changes:
     """Write staging and the star schema, and return the fact table's changes."""
     _, facts = together(
         warehouse.spark,
-        lambda: upsert_staging(warehouse, bars, run, days),
-        lambda: load_facts(warehouse, bars, run, mode, days),
+        lambda: upsert_staging(warehouse, bars, run, days, count),
+        lambda: load_facts(warehouse, bars, run, mode, days, count),
     )
     return facts
 

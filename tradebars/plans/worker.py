@@ -26,7 +26,7 @@ from tradebars.functions.times import iso_text, time_literal
 from tradebars.operators import jobs as lifecycle
 from tradebars.operators.bars import BUCKET, near_buckets
 from tradebars.operators.jobs import BUILT, EMPTY
-from tradebars.operators.lookup import salted_join
+from tradebars.operators.lookup import salted_join, shuffled, shuffled_if_large
 from tradebars.plans import serving
 from tradebars.plans.run import Run, together
 from tradebars.plans.star_load import FactMode, store_bars
@@ -177,18 +177,19 @@ def job_histories(warehouse: Warehouse) -> DataFrame:
         F.max("batch_no").alias("last_batch_no"),
         F.max_by("run", "batch_no").alias("run"),
     )
-    built = tried.join(warehouse.builds.read(), ["run", *BUCKET])
+    built = tried.join(shuffled(warehouse.builds.read()), ["run", *BUCKET])
     trades = F.zeroifnull("event_count").cast("bigint").alias("trades")
-    ended = built.join(warehouse.ledger.read().select("job_id", "status", "retry_count"), "job_id")
+    states = warehouse.ledger.read().select("job_id", "status", "retry_count")
+    ended = built.join(shuffled(states), "job_id")
     return ended.select("batch_no", *BUCKET, "status", "retry_count", "last_batch_no", trades)
 
 
 def update_ledger(
-    warehouse: Warehouse, attempts: DataFrame, run: Run, days: Days = None
+    warehouse: Warehouse, attempts: DataFrame, run: Run, days: Days = None, count: int | None = None
 ) -> Changes:
     """Apply attempts, as :func:`jobs.read_attempts` returns them, to the ledger."""
     entries, rules = lifecycle.ledger_entries(attempts), lifecycle.LEDGER_UPDATE
-    return warehouse.ledger.merge(entries, on_update=rules, days=days, step=run.name)
+    return warehouse.ledger.merge(entries, on_update=rules, days=days, count=count, step=run.name)
 
 
 def _queue_mark(warehouse: Warehouse, number: int | str) -> str:
@@ -205,7 +206,9 @@ class _Shift:
     def __init__(self, warehouse: Warehouse, jobs: DataFrame, run: Run, rules: Rules):
         self.warehouse, self.jobs, self.run, self.rules = warehouse, jobs, run, rules
         self.began = monotonic()
-        self.days = warehouse.ledger.days_of(jobs)
+        self.days, self.count = together(
+            warehouse.spark, lambda: warehouse.ledger.days_of(jobs), jobs.count
+        )
         # The writes to the raw table that the latest builds have seen, if that is known.
         self.built_from = None
 
@@ -234,6 +237,7 @@ class _Shift:
             lifecycle.running_entries(self.jobs, self.run.at),
             on_update=lifecycle.LEDGER_START,
             days=self.days,
+            count=self.count,
             step=f"{self.run.name}-start",
         )
 
@@ -247,9 +251,9 @@ class _Shift:
         if landed == self.built_from:
             built = lifecycle.with_build_result(earlier.join(buckets, BUCKET, "left_semi"), symbols)
         else:
-            given, near = self.rules.trades, near_buckets(jobs)
+            given, near = self.rules.trades, near_buckets(jobs, self.count)
             trades = warehouse.raw.read(self.days, near) if given is None else near(given)
-            built = lifecycle.build_buckets(buckets, trades, symbols)
+            built = lifecycle.build_buckets(buckets, trades, symbols, self.count)
         self.built_from = None if warehouse.builds.revisions.made_by(run.name) else landed
         return record_builds(warehouse, built, run)
 
@@ -258,7 +262,7 @@ class _Shift:
         bars = builds.where(F.col("result").isin(results))
         if bars.isEmpty():
             return None
-        return store_bars(self.warehouse, bars, run, self.rules.mode, self.days)
+        return store_bars(self.warehouse, bars, run, self.rules.mode, self.days, self.count)
 
     def _route(self, builds: DataFrame, retry: bool) -> tuple[DataFrame, list[DataFrame]]:
         """Write the retry messages of failed jobs, and with ``retry`` build those jobs again.
@@ -266,10 +270,10 @@ class _Shift:
         Returns all the attempts, and the builds after the first.
         """
         table, jobs, run, attempts, rebuilt = self.warehouse.retries, self.jobs, self.run, [], []
-        answered = table.read().join(jobs, "job_id", "left_semi")
+        answered = self._of_jobs(table)
         while True:
             now = self.run.at + timedelta(milliseconds=round(1000 * (monotonic() - self.began)))
-            attempts.append(lifecycle.attempts_for(jobs, builds, run.at, now))
+            attempts.append(lifecycle.attempts_for(jobs, builds, run.at, now, self.count))
             routed = lifecycle.route_attempts(lifecycle.unlogged(attempts[-1]))
             sent = table.swap(answered, lifecycle.retry_messages(routed), step=run.name)
             if not (retry and sent.adds_rows):
@@ -285,14 +289,17 @@ class _Shift:
         as_messages = attempts.withColumn("time_bucket", iso_text("time_bucket"))
         numbered = warehouse.attempts.with_ids(as_messages, order=["job_id", "retry_count"])
         logged = lifecycle.read_attempts(warehouse.attempts.append(numbered, step=run.name).added)
-        old_letters = warehouse.dead_letters.read().join(self.jobs, "job_id", "left_semi")
+        old_letters = self._of_jobs(warehouse.dead_letters)
         new_letters = lifecycle.dead_letters(lifecycle.route_attempts(logged))
         together(
             warehouse.spark,
-            lambda: update_ledger(warehouse, logged, run, self.days),
+            lambda: update_ledger(warehouse, logged, run, self.days, self.count),
             lambda: warehouse.dead_letters.swap(old_letters, new_letters, step=run.name),
         )
 
+    def _of_jobs(self, table: Table) -> DataFrame:
+        return table.read().join(shuffled_if_large(self.jobs, self.count), "job_id", "left_semi")
+
 
 def _superseded_by(builds: DataFrame, later: DataFrame) -> DataFrame:
     return builds.join(later, BUCKET, "left_anti").unionByName(later)
