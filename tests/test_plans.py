@@ -16,9 +16,11 @@ from tradebars.plans import consumer, loads, serving
 from tradebars.plans.run import Run
 from tradebars.queries import ingest, reports, trades
 from tradebars.queries.copies import working_copy
+from tradebars.sources import files
 from tradebars.sources.inputs import Inputs
 from tradebars.sources.revisions import Export
 from tradebars.sources.table import Table
+from tradebars.sources.topic import FolderTopic
 
 BY_DAY = r"PartitionFilters: \[[^\]]*day#\d+ >= "
 
@@ -164,6 +166,27 @@ def test_a_batch_and_its_failed_jobs_are_not_broadcast(spark, new_warehouse, mon
     assert max(broadcast)[0] < size, broadcast
 
 
+def test_landing_picks_the_winning_versions_once(spark, new_warehouse, plan, monkeypatch):
+    def land(*messages):
+        consumer.land(warehouse, normalize(frame(spark, schemas.TRADE_MESSAGE, messages)), Run())
+
+    warehouse, plans = new_warehouse("A"), []
+    land(message(1, "a", "A", "1", "10:00"))
+    writer = warehouse.raw._writer
+    monkeypatch.setattr(warehouse.raw, "_writer", lambda r: plans.append(plan(r)) or writer(r))
+    land(message(2, "a", "A", "2", "10:00"), message(3, "a", "A", "3", "10:00"))
+    assert [row.message_id for row in warehouse.raw.read().collect()] == [3]
+    assert plans[0].count("Window [row_number()") == 1
+
+
+def test_messages_are_encoded_after_they_are_sorted(spark, tmp_path, plan, monkeypatch):
+    plans, messages = [], [message(n, f"e{n}", "A", "1", "10:00") for n in range(3)]
+    monkeypatch.setattr(files, "append_segments", lambda rows, _: plans.append(plan(rows)))
+    FolderTopic(spark, str(tmp_path)).publish(frame(spark, schemas.TRADE_MESSAGE, messages))
+    after, before = plans[0].split("Exchange rangepartitioning")
+    assert " AS value#" in after and " AS value#" not in before
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -31,9 +31,12 @@ def land(
         count = normalized.count()
         if on_duplicate is OnDuplicate.FIRST:
             return warehouse.raw.insert_missing(winners, count=count, step=run.name)
-        days = warehouse.raw.days_holding(landing.landed(normalized), count)
+        landed = landing.landed(normalized)
+        days = warehouse.raw.days_holding(landed, count)
         newer = "stored.message_id IS NULL OR message_id > stored.message_id"
-        return warehouse.raw.merge(winners, update_if=newer, days=days, count=count, step=run.name)
+        return warehouse.raw.merge(
+            winners, update_if=newer, days=days, count=count, keys=landed, step=run.name
+        )
 
     def quarantine() -> Changes:
         rejected = landing.rejected_messages(normalized)

@@ -9,9 +9,9 @@ from tradebars.operators.bars import BUCKET, finish_bars
 from tradebars.operators.ordered import in_order
 from tradebars.operators.serving import newest_per_symbol
 from tradebars.plans import worker
-from tradebars.plans.imports import BAR_TABLES
+from tradebars.plans.imports import BAR_TABLES, import_tables
 from tradebars.plans.loads import finish_retries
-from tradebars.plans.run import Run
+from tradebars.plans.run import Run, together
 from tradebars.plans.star_load import FactMode, add_symbols
 from tradebars.queries.copies import DELIVERIES, working_copy, written_facts
 from tradebars.schemas import BAR_MEASURES, FACT_MEASURES, RAW_TRADE, TRADE_MESSAGE
@@ -64,14 +64,18 @@ def stream_facts_insert_once(
 def queue_work_off(spark: SparkSession, folder: str) -> DataFrame:
     """Land a topic with one stream, then let a separate worker drain the jobs that it queued."""
     inputs, work = Inputs(spark, folder), scratch_folder(spark, "topic")
-    warehouse = working_copy(inputs, RAW_TRADE, *BAR_TABLES)
+    warehouse = working_copy(inputs, RAW_TRADE)
     topic = FolderTopic(spark, f"{work}/topic")
     messages = inputs.read(TRADE_MESSAGE).union(inputs.read(schemas.TRADE_REDELIVERY))
-    for number in loads.batch_numbers(messages):
-        batch = messages.where(F.col("batch_no") == number).distinct()
-        topic.publish(batch.withColumn("source", F.lit(f"batch-{number}")))
-        drain(loads.consume_stream(topic.stream(), warehouse, f"{work}/checkpoint"))
 
+    def land_topic() -> None:
+        for number in loads.batch_numbers(messages):
+            batch = messages.where(F.col("batch_no") == number).distinct()
+            topic.publish(batch.withColumn("source", F.lit(f"batch-{number}")))
+            drain(loads.consume_stream(topic.stream(), warehouse, f"{work}/checkpoint"))
+
+    # Only the worker needs the bar tables, so the consumer does not wait for their copies.
+    together(spark, land_topic, lambda: import_tables(warehouse, inputs, BAR_TABLES))
     done = worker.work_off_queue(warehouse, Run(), worker.Rules(FactMode.INSERT_ONCE))
     counts = done.jobs.groupBy(*BUCKET).agg(F.count("*").alias("jobs"))
     staged = ["event_count AS staged_count", "close_price AS staged_close"]

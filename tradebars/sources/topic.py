@@ -12,7 +12,7 @@ from tradebars.functions.times import as_wall_clock
 from tradebars.functions.wire import trade_from_json, trade_struct
 from tradebars.operators.changes import missing_from
 from tradebars.operators.ordered import in_order
-from tradebars.schemas import TOPIC_RECORD
+from tradebars.schemas import TOPIC_RECORD, WIRE_FIELDS
 from tradebars.sources import files
 
 DEFAULT_PARTITIONS = 3
@@ -55,14 +55,17 @@ class FolderTopic:
 
         If it holds another trade under one of their identities, nothing is appended and this fails.
         """
-        records = encode(messages)
-        lowest, highest = records.agg(F.min("message_id"), F.max("message_id")).first()
+        source = source_of(messages).alias("source")
+        offered = messages.select(source, "message_id", "published_at", *WIRE_FIELDS)
+        lowest, highest = offered.agg(F.min("message_id"), F.max("message_id")).first()
         if lowest is None:
             return
         known = self._records(self.spark.read).where(F.col("message_id").between(lowest, highest))
-        new = missing_from(records, known, TOPIC_RECORD.key, same=["value"])
-        keyed = new.withColumn("partition_no", F.pmod(F.hash("key"), F.lit(self.partitions)))
-        files.append_segments(keyed.orderBy("message_id", "source"), self.folder)
+        new = missing_from(offered, known, TOPIC_RECORD.key, {"value": F.to_json(trade_struct())})
+        # A sort computes its input twice, first for a sample, so the encoding comes after it.
+        records = encode(new.orderBy("message_id", "source"))
+        keyed = records.withColumn("partition_no", F.pmod(F.hash("key"), F.lit(self.partitions)))
+        files.append_segments(keyed, self.folder)
 
     def read(self) -> DataFrame:
         """All messages."""

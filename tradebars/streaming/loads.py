@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradebars.operators.jobs import MAX_RETRIES
-from tradebars.operators.landing import OnDuplicate, normalize
+from tradebars.operators.landing import LANDS, OnDuplicate, normalize
 from tradebars.plans import worker
 from tradebars.plans.consumer import consume
 from tradebars.plans.loads import load_batch
@@ -36,7 +36,7 @@ def consume_stream(
     def handle(batch: DataFrame, run: Run) -> None:
         consume(warehouse, batch, run, on_duplicate)
 
-    return each_batch(normalize(messages), checkpoint, handle)
+    return each_batch(_for_landing(messages), checkpoint, handle)
 
 
 def load_stream(
@@ -60,7 +60,7 @@ def load_stream(
         for rows, step in _delivery_batches(batch, run) if by_delivery else [(batch, run)]:
             load_batch(warehouse, rows, step, mode, on_duplicate)
 
-    return each_batch(normalize(messages), checkpoint, handle)
+    return each_batch(_for_landing(messages), checkpoint, handle)
 
 
 def load_folder(
@@ -106,6 +106,14 @@ def batch_numbers(messages: DataFrame) -> list[int]:
     return sorted(number for (number,) in messages.select("batch_no").distinct().collect())
 
 
+def _for_landing(messages: DataFrame) -> DataFrame:
+    """Normalized messages, to be cached. Only those bound for the quarantine keep their payload."""
+    normalized = normalize(messages)
+    if "payload" not in normalized.columns:
+        return normalized
+    return normalized.withColumn("payload", F.when(F.col("landing") != LANDS, F.col("payload")))
+
+
 def _delivery_batches(batch: DataFrame, run: Run) -> list[tuple[DataFrame, Run]]:
     return [
         (batch.where(F.col("batch_no") == number), Run(f"{run.name}-{number}", run.at, number))
